@@ -8,18 +8,18 @@ rules there are. Those routes have the same ``slot``, and the join key is ``slot
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hornwork.functions.shapes import end_across, end_on, ends, has_two_atoms, joining_side
-from hornwork.operators.profiling import predicate_sizes
 from hornwork.operators.rules import BODY
 from hornwork.plans.joins import balanced_join
-from hornwork.plans.scratch import Table, store
+from hornwork.plans.scratch import Table, row_bytes, store
 
-MEETING_KEY = ["slot", "via"]
+_MEETING_KEY = ["slot", "via"]
 
 
 @dataclass(frozen=True)
@@ -36,39 +36,22 @@ class BodyJoin:
     @classmethod
     def from_smaller_atom(cls, bodies: DataFrame, facts: DataFrame) -> BodyJoin:
         """One route per body, starting at the predicate with fewer facts to copy the least."""
-        sizes = predicate_sizes(facts)
+        settings = _settings_of(bodies)
+        size = F.struct(F.count("*").alias("rows"), F.sum(row_bytes(facts)).alias("bytes"))
+        sizes = facts.groupBy("pred").agg(size)
         for atom in (1, 2):
             bodies = bodies.join(sizes.toDF(f"body{atom}", f"size{atom}"), f"body{atom}")
         chosen = bodies.withColumn("backwards", F.col("size2") < F.col("size1"))
-        return cls._along(chosen.drop("size1", "size2"))
+        partners = F.when(F.col("leads_slot"), F.greatest("size1", "size2"))
+        totals = {f"partner_{unit}": F.sum(partners[unit]) for unit in ("rows", "bytes")}
+        return cls(store(_routes(chosen, settings), **totals), settings)
 
     @classmethod
     def from_either_atom(cls, bodies: DataFrame) -> BodyJoin:
         """Both routes of each body, to find the derivations in which given facts take part."""
-        return cls._along(bodies.withColumn("backwards", F.explode(F.lit([False, True]))))
-
-    @classmethod
-    def _along(cls, bodies: DataFrame) -> BodyJoin:
-        settings = [name for name in bodies.columns if name not in ["body_id", "backwards", *BODY]]
-
-        def at_start(first: Column, second: Column) -> Column:
-            return F.when(F.col("backwards"), second).otherwise(first)
-
-        routes = bodies.where(has_two_atoms()).select(
-            "body_id",
-            "backwards",
-            *settings,
-            at_start(F.col("body1"), F.col("body2")).alias("pred"),
-            at_start(joining_side(1), joining_side(2)).alias("side"),
-            at_start(F.col("body2"), F.col("body1")).alias("partner_pred"),
-            at_start(joining_side(2), joining_side(1)).alias("partner_side"),
-        )
-        destination = ["partner_pred", "partner_side", *settings]
-        numbered = routes.repartition(*destination).withColumn(
-            "slot", F.monotonically_increasing_id()
-        )
-        slot = F.min("slot").over(Window.partitionBy(*destination))
-        return cls(store(numbered.withColumn("slot", slot)), settings)
+        settings = _settings_of(bodies)
+        both = bodies.withColumn("backwards", F.explode(F.lit([False, True])))
+        return cls(store(_routes(both, settings), widest_slot=F.max("slot_width")), settings)
 
     def starts(self, facts: DataFrame) -> DataFrame:
         """``body_id, backwards, slot, via, near`` for each fact and route that starts at it."""
@@ -77,22 +60,71 @@ class BodyJoin:
 
     def partners(self, facts: DataFrame) -> DataFrame:
         """``slot, via, far`` for each fact that some route can continue over."""
-        positions = self.routes.select(
+        positions = self.routes.where("leads_slot").select(
             "slot",
             F.col("partner_pred").alias("pred"),
             F.col("partner_side").alias("side"),
             *self.settings,
         )
-        return _oriented(facts, positions.distinct(), "far")
-
-    def most_routes_per_fact(self) -> int:
-        """How many rows :meth:`starts` can make of one fact."""
-        per_predicate = self.routes.df.groupBy("pred").count()
-        return per_predicate.agg(F.max("count")).first()[0] or 0
+        return _oriented(facts, positions, "far")
+
+    def meet(
+        self,
+        starts: DataFrame,
+        partners: DataFrame,
+        also_on: Sequence[str] = (),
+        max_group_size: int | None = None,
+    ) -> DataFrame:
+        """Join the two sides into derivations: ``body_id, subj, obj, via`` and their other columns.
+
+        Partners that :meth:`from_smaller_atom` measured small are broadcast, unless a
+        ``max_group_size`` asks for the shuffle with slices of that size.
+        """
+        measured = self.routes.metrics
+        if "partner_bytes" in measured and max_group_size is None:
+            partners = Table(partners, measured["partner_rows"] or 0, measured["partner_bytes"] or 0)
+        key = [*_MEETING_KEY, *also_on]
+        return _as_derivations(balanced_join(starts, partners, key, slice_rows=max_group_size))
+
+    def spread_from(self, seeds: Table, facts: DataFrame) -> DataFrame:
+        """The derivations that lead from a seed over a fact, on routes :meth:`from_either_atom`.
+
+        While the seeds are few they are broadcast, and the facts are scanned but not shuffled.
+        """
+        # As many routes start in a position as end there, and a fact has two positions.
+        copies = 2 * (self.routes.metrics["widest_slot"] or 0)
+        starts = seeds.derive(self.starts(seeds.df), copies)
+        return _as_derivations(balanced_join(self.partners(facts), starts, _MEETING_KEY))
+
+
+def _settings_of(bodies: DataFrame) -> list[str]:
+    return bodies.drop("body_id", *BODY).columns
+
+
+def _routes(bodies: DataFrame, settings: list[str]) -> DataFrame:
+    def at_start(first: Column, second: Column) -> Column:
+        return F.when(F.col("backwards"), second).otherwise(first)
+
+    positions = {
+        "pred": at_start(F.col("body1"), F.col("body2")),
+        "side": at_start(joining_side(1), joining_side(2)),
+        "partner_pred": at_start(F.col("body2"), F.col("body1")),
+        "partner_side": at_start(joining_side(2), joining_side(1)),
+    }
+    destination = ["partner_pred", "partner_side", *settings]
+    same_slot = Window.partitionBy(*destination)
+    return (
+        bodies.where(has_two_atoms())
+        .withColumns(positions)
+        .repartition(*destination)
+        .withColumn("route", F.monotonically_increasing_id())
+        .withColumn("slot", F.min("route").over(same_slot))
+        .withColumn("slot_width", F.count("*").over(same_slot))
+        .withColumn("leads_slot", F.col("route") == F.col("slot"))
+    )
 
 
-def as_derivations(joined: DataFrame) -> DataFrame:
-    """Replace ``near`` and ``far`` of joined starts and partners by the predicted ends."""
+def _as_derivations(joined: DataFrame) -> DataFrame:
     predicted = ends(F.col("near"), F.col("far"), swap=F.col("backwards"))
     return joined.select("*", *predicted).drop("slot", "near", "far")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hornwork.functions.shapes import end_across, end_on, ends, has_two_atoms
-from hornwork.operators.body_join import MEETING_KEY, BodyJoin, as_derivations
+from hornwork.operators.body_join import BodyJoin
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.profiling import POSITION
 from hornwork.operators.rules import Rules, RuleSet
@@ -49,8 +49,8 @@ def two_atom_derivations(
     starts = join.starts(facts)
     if skipping is not None:
         starts = balanced_join(starts, skipping, ["body_id", "via"], "left_anti")
-    joined = balanced_join(starts, join.partners(facts), MEETING_KEY, slice_rows=max_group_size)
-    return as_derivations(joined).select(*PAIR, "via")
+    derived = join.meet(starts, join.partners(facts), max_group_size=max_group_size)
+    return derived.select(*PAIR, "via")
 
 
 def derivations(facts: DataFrame, rules: RuleSet, max_group_size: int | None = None) -> DataFrame:
@@ -105,8 +105,7 @@ def derivations_through_hubs(facts: DataFrame, rules: Rules, hubs: DataFrame) ->
 
     join = BodyJoin.from_smaller_atom(rules.bodies().df, facts)
     starts = balanced_join(join.starts(facts), crowded, ["body_id", "via"], "left_semi")
-    partners = narrowed(join.partners(facts), crowded, ["via"])
-    derived = as_derivations(balanced_join(starts, partners, MEETING_KEY))
+    derived = join.meet(starts, narrowed(join.partners(facts), crowded, ["via"]))
     return with_heads(derived, rules, "rule_id").select("rule_id", *TRIPLE, "via")
 
 
@@ -125,16 +124,13 @@ class Consequences:
     def __init__(self, rules: RuleSet):
         self.rules = rules
         self._join = BodyJoin.from_either_atom(rules.bodies().df)
-        self._growth = self._join.most_routes_per_fact()
 
     def of(self, seeds: Table, facts: DataFrame) -> DataFrame:
         """The derivations over ``facts`` with a premise in ``seeds``, some of them twice.
 
-        While the seeds are few they are broadcast, and the facts are scanned but not shuffled.
         Further columns of both inputs pass through; those of ``facts`` describe the other
         premise and are null for one-atom bodies.
         """
-        starts = seeds.derive(self._join.starts(seeds.df), self._growth)
-        joined = as_derivations(balanced_join(self._join.partners(facts), starts, MEETING_KEY))
+        joined = self._join.spread_from(seeds, facts)
         direct = one_atom_derivations(seeds.df, self.rules.bodies())
         return direct.unionByName(joined.drop("backwards"), allowMissingColumns=True)

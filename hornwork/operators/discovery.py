@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hornwork.functions.shapes import OBJ, SUBJ, joining_side, type_joining
-from hornwork.operators.body_join import MEETING_KEY, BodyJoin
+from hornwork.operators.body_join import BodyJoin
+from hornwork.operators.derivation import PAIR
 from hornwork.operators.encoding import translate
 from hornwork.operators.facts import edges
 from hornwork.operators.profiling import PLACE, degrees, distinct_predicates, predicate_sizes
@@ -193,8 +194,7 @@ def _count_predictions(graph: DataFrame, rules: RuleSet, forks: Table) -> DataFr
         "body_id", F.col("degree1") * F.col("degree2") - F.col("forks1") * F.col("forks2")
     )
     join = BodyJoin.from_smaller_atom(rules.bodies().df, marked)
-    starts = join.starts(marked).where(is_fork("near")).select("body_id", *MEETING_KEY, "near")
-    partners = join.partners(marked).where(is_fork("far")).select(*MEETING_KEY, "far")
-    listed = balanced_join(starts, partners, MEETING_KEY).select("body_id", "near", "far").distinct()
+    starts = join.starts(marked).where(is_fork("near")).drop("subj_fork", "obj_fork")
+    listed = join.meet(starts, join.partners(marked).where(is_fork("far"))).select(*PAIR).distinct()
     counts = certain.union(listed.select("body_id", F.lit(1))).toDF("body_id", "count")
     return counts.groupBy("body_id").agg(F.sum("count").alias("n_predictions"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hornwork.functions.shapes import has_two_atoms
-from hornwork.operators.body_join import MEETING_KEY, BodyJoin, as_derivations
+from hornwork.operators.body_join import BodyJoin
 from hornwork.operators.derivation import PAIR, one_atom_derivations
 from hornwork.operators.profiling import find_hubs, predicate_sizes
 from hornwork.operators.proving import prove
@@ -128,6 +128,6 @@ def _pairs_in_equal_buckets(facts: DataFrame, plan: Table) -> DataFrame:
     join = BodyJoin.from_smaller_atom(plan.df, facts)
     starts = join.starts(facts).withColumn("bucket", bucket("near"))
     partners = join.partners(facts).withColumn("bucket", bucket("far")).drop("n_buckets")
-    joined = as_derivations(balanced_join(starts, partners, [*MEETING_KEY, "bucket"]))
+    joined = join.meet(starts, partners, also_on=["bucket"])
     sampled = direct.where(bucket("subj") == bucket("obj"))
     return sampled.select(*PAIR).union(joined.select(*PAIR).distinct())

@@ -80,8 +80,8 @@ class RuleSet:
 
     def relevant(self, rows: DataFrame, *roles: str) -> DataFrame:
         """The rows whose ``pred`` some rule has in one of the roles, such as ``"head"``."""
-        used = self.select(F.explode(F.array(*roles)).alias("pred")).distinct()
-        return balanced_join(rows, used, "pred", "left_semi")
+        used = self.select(F.explode(F.array(*roles)).alias("pred"))
+        return balanced_join(rows, used if used.is_small else used.distinct(), "pred", "left_semi")
 
 
 Rules = RuleSet | DataFrame

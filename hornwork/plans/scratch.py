@@ -94,18 +94,21 @@ def measure(df: DataFrame, **metrics: Column) -> Table:
     return _table(df, df.agg(*_measures(df, metrics)).first().asDict())
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """Roughly the bytes that one of the rows takes in memory."""
+    return sum(_size_of(F.col(column.name), column.dataType) for column in df.schema)
+
+
 def _table(df: DataFrame, measured: dict[str, Any]) -> Table:
     return Table(df, measured["n_rows"], measured["n_bytes"] or 0, measured)
 
 
 def _measures(df: DataFrame, metrics: dict[str, Column]) -> list[Column]:
-    row_bytes = sum(_size_of(F.col(column.name), column.dataType) for column in df.schema)
-    aggregates = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes), **metrics}
+    aggregates = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes(df)), **metrics}
     return [aggregate.alias(name) for name, aggregate in aggregates.items()]
 
 
 def _size_of(value: Column, data_type: DataType) -> Column:
-    """Roughly the bytes that a value takes in memory."""
     if isinstance(data_type, (StringType, BinaryType)):
         content = F.octet_length(value)
     elif isinstance(data_type, StructType):

@@ -10,14 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hornwork.functions.times import (
-    HOUR_SECONDS,
-    period_number,
-    seconds_between,
-    utc_day,
-)
+from hornwork.functions.times import HOUR_SECONDS, period_number, seconds_between, utc_day
 from hornwork.jobs.maintenance import FactStore, ScoreStore
-from hornwork.operators.body_join import MEETING_KEY, BodyJoin, as_derivations
+from hornwork.operators.body_join import BodyJoin
 from hornwork.operators.changes import Edit, valid_adds
 from hornwork.operators.derivation import Consequences, apply_rules, with_heads
 from hornwork.operators.facts import TRIPLE, dedup_facts
@@ -113,13 +108,13 @@ def pair_close_adds(
         starts = join.starts(new.drop("version").withColumnRenamed("edit", "start"))
         starts = starts.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
         partners = join.partners(nearby.withColumnRenamed("edit", "partner"))
-        met = balanced_join(starts, partners, [*MEETING_KEY, "period"]).where(
+        met = join.meet(starts, partners, also_on=["period"]).where(
             (start.change_id != partner.change_id)
             & (F.abs(seconds_between(start.changed_at, partner.changed_at)) <= max_gap_seconds)
             # Two adds of this batch meet on both routes, and are taken from the forward one.
             & (~F.col("backwards") | (F.col("version") < version))
         )
-        found = with_heads(as_derivations(met), rules, "rule_id").select(
+        found = with_heads(met, rules, "rule_id").select(
             "rule_id",
             F.when(F.col("backwards"), partner).otherwise(start).change_id.alias("change_id1"),
             F.when(F.col("backwards"), start).otherwise(partner).change_id.alias("change_id2"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hornwork.sources.dataset import SCHEMAS
+from tests.brute_force import Rule, Triple
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -28,6 +30,15 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
         return database.sql(statement).fetchall()
 
 
+@cache
+def shared_facts(data_dir: str) -> set[Triple]:
+    return {row for row in sql_rows(data_dir, "SELECT * FROM facts") if None not in row}
+
+
+def shared_rule_book(data_dir: str) -> list[Rule]:
+    return [Rule(*row) for row in sql_rows(data_dir, "SELECT * FROM rule_book")]
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return in_order(tuple(row) for row in df.select(*(columns or df.columns)).collect())
