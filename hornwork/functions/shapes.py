@@ -27,12 +27,12 @@ _JOINS_ON_SUBJECT = {1: (3, 5), 2: (3, 4)}
 
 def has_two_atoms() -> Column:
     """Whether the row's ``rule_type`` has a second atom."""
-    return F.col("rule_type") >= TWO_ATOM_TYPES[0]
+    return F.expr(f"rule_type >= {TWO_ATOM_TYPES[0]}")
 
 
 def joining_side(atom: int) -> Column:
     """The side of atom 1 or 2 that holds the joining entity, for the row's ``rule_type``."""
-    return F.when(F.col("rule_type").isin(*_JOINS_ON_SUBJECT[atom]), SUBJ).otherwise(OBJ)
+    return F.expr(f"if(rule_type IN {_JOINS_ON_SUBJECT[atom]}, '{SUBJ}', '{OBJ}')")
 
 
 def type_joining(side1: Column, side2: Column) -> Column:
@@ -45,21 +45,19 @@ def opposite(side: Column) -> Column:
     return F.when(side == SUBJ, OBJ).otherwise(SUBJ)
 
 
-def end_on(side: Column) -> Column:
-    """The entity on that side of the row's fact."""
-    return F.when(side == SUBJ, F.col(SUBJ)).otherwise(F.col(OBJ))
+def both_ends(own: str, across: str) -> dict[str, Column]:
+    """Under the given names, the entities on the row's ``side`` of its fact and across from it."""
+    return {
+        own: F.expr(f"if(side = '{SUBJ}', subj, obj)"),
+        across: F.expr(f"if(side = '{SUBJ}', obj, subj)"),
+    }
 
 
-def end_across(side: Column) -> Column:
-    """The entity opposite that side of the row's fact."""
-    return F.when(side == SUBJ, F.col(OBJ)).otherwise(F.col(SUBJ))
-
-
-def ends(first: Column, second: Column, swap: Column) -> list[Column]:
-    """``first`` and ``second`` as ``subj`` and ``obj``, exchanged where ``swap`` holds."""
+def ends(first: str, second: str, swap: str) -> list[Column]:
+    """Two columns as ``subj`` and ``obj``, exchanged where the SQL condition ``swap`` holds."""
     return [
-        F.when(swap, second).otherwise(first).alias(SUBJ),
-        F.when(swap, first).otherwise(second).alias(OBJ),
+        F.expr(f"if({swap}, {second}, {first}) AS subj"),
+        F.expr(f"if({swap}, {first}, {second}) AS obj"),
     ]
 
 
@@ -70,9 +68,9 @@ def premise(atom: int) -> Column:
     The second premise of a one-atom rule is null.
     """
     pred = F.col(f"body{atom}").alias("pred")
-    outer = F.col(SUBJ if atom == 1 else OBJ)
-    joined = F.struct(pred, *ends(F.col("via"), outer, swap=joining_side(atom) == OBJ))
+    outer = SUBJ if atom == 1 else OBJ
+    joined = F.struct(pred, *ends(outer, "via", swap=f"rule_type IN {_JOINS_ON_SUBJECT[atom]}"))
     if atom == 2:
         return F.when(has_two_atoms(), joined)
-    alone = F.struct(pred, *ends(F.col(SUBJ), F.col(OBJ), swap=F.col("rule_type") == 2))
+    alone = F.struct(pred, *ends(SUBJ, OBJ, swap="rule_type = 2"))
     return F.when(has_two_atoms(), joined).otherwise(alone)

@@ -74,21 +74,14 @@ class FactStore:
 class ScoreStore:
     """``rule_id, support, n_predictions`` for every rule; both counts are null while it is pruned.
 
-    ``max_degree=None`` prunes nothing. An edit of at most ``max_incremental_share`` of the facts
-    is applied by adjusting the counts; beyond that, recounting the touched rules is cheaper.
+    ``max_degree=None`` prunes nothing. A minor edit is applied by adjusting the counts, and a
+    larger one by recounting the rules that it touches.
     """
 
-    def __init__(
-        self,
-        root: Location,
-        rules: DataFrame,
-        max_degree: int | None,
-        max_incremental_share: float = 0.05,
-    ):
+    def __init__(self, root: Location, rules: DataFrame, max_degree: int | None):
         self.table = VersionedTable(root / "scores", key=["rule_id"])
         self.rules = materialize(rules.select(*RULE))
         self.max_degree = max_degree
-        self.max_incremental_share = max_incremental_share
 
     def create(self, facts: DataFrame) -> None:
         """Score all rules on the initial facts, unless that was done before."""
@@ -113,7 +106,7 @@ class ScoreStore:
 
     def _rescore(self, edit: Edit, stored: DataFrame) -> DataFrame:
         touched = edit.touching(self.rules)
-        if edit.flips.n_rows > self.max_incremental_share * edit.before.count():
+        if not edit.is_minor:
             facts = materialize(edit.after)
             return self._padded(measure_all_rules(facts, self._unpruned(facts, touched)), touched)
 
@@ -162,7 +155,7 @@ class InferredStore:
         """
         revised = edit.revised_predictions(Consequences(self.rules))
         due = [F.when(~F.col("is_fact"), F.col(c)).alias(c) for c in ("confidence", "rule_id")]
-        revised = store(revised.select(*TRIPLE, *due))
+        revised = revised.select(*TRIPLE, *due)
         held = narrowed(self.inferred(), revised, TRIPLE)
         held = held.select(*TRIPLE, F.col("rule_id").alias("old_rule_id"))
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hornwork.functions.shapes import end_across, end_on, ends, has_two_atoms, joining_side
+from hornwork.functions.shapes import both_ends, ends, has_two_atoms, joining_side
 from hornwork.operators.rules import BODY
 from hornwork.plans.joins import balanced_join
 from hornwork.plans.scratch import Table, row_bytes, store
@@ -125,14 +125,10 @@ def _routes(bodies: DataFrame, settings: list[str]) -> DataFrame:
 
 
 def _as_derivations(joined: DataFrame) -> DataFrame:
-    predicted = ends(F.col("near"), F.col("far"), swap=F.col("backwards"))
+    predicted = ends("near", "far", swap="backwards")
     return joined.select("*", *predicted).drop("slot", "near", "far")
 
 
 def _oriented(facts: DataFrame, positions: Table, outer: str) -> DataFrame:
-    side = F.col("side")
-    return (
-        balanced_join(facts, positions, "pred")
-        .withColumns({"via": end_on(side), outer: end_across(side)})
-        .drop("pred", "side", "subj", "obj")
-    )
+    placed = balanced_join(facts, positions, "pred").withColumns(both_ends("via", outer))
+    return placed.drop("pred", "side", "subj", "obj")

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hornwork.operators.derivation import Consequences, with_heads
+from hornwork.operators.derivation import Consequences, derivations, label_predictions, with_heads
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.inference import rule_at_priority
 from hornwork.operators.lines import sound
@@ -21,6 +21,7 @@ from hornwork.operators.proving import prove
 from hornwork.operators.rules import RULE_PREDICATES
 from hornwork.plans.joins import balanced_join, narrowed
 from hornwork.plans.scratch import Table, materialize, store
+from hornwork.settings import incremental_share
 
 ADD = "add"
 REMOVE = "remove"
@@ -90,28 +91,41 @@ class Edit:
         touched = named.join(self.flips.df.select("pred").distinct(), "pred")
         return rules.join(touched, "rule_id", "left_semi")
 
-    def revised_predictions(self, consequences: Consequences) -> DataFrame:
-        """The present standing of each triple that flipped or has a derivation that did.
+    @cached_property
+    def is_minor(self) -> bool:
+        """Whether so few facts flipped that only their surroundings are worth looking at."""
+        return self.flips.n_rows <= incremental_share(self.before.sparkSession) * self.before.count()
+
+    def revised_predictions(self, consequences: Consequences) -> Table:
+        """The present standing of each triple that flipped or whose best rule changed.
 
         Gives ``confidence`` and ``rule_id`` of its best rule after the edit, null if none predicts
         it; ``was_predicted``, by any rule before the edit; and ``is_fact``, after the edit.
         """
         rules = consequences.rules
-        reached = with_heads(self._affected_derivations(consequences), rules).select(*TRIPLE)
-        goals = store(reached.union(self.flips.df.select(*TRIPLE)).distinct())
-        proofs = prove(goals.df, self.graph, rules, _ERAS)
-        standing = (
-            balanced_join(proofs, rules.select("rule_id", "priority"), "rule_id")
+        if self.is_minor:
+            reached = with_heads(self._affected_derivations(consequences), rules).select(*TRIPLE)
+            goals = reached.union(self.flips.df.select(*TRIPLE)).distinct()
+            proofs = prove(goals, self.graph, rules, _ERAS)
+            evidence = balanced_join(proofs, rules.select("rule_id", "priority"), "rule_id")
+        else:
+            evidence = with_heads(derivations(self.graph, rules), rules, "priority")
+
+        earlier, later = (F.min(F.when(F.col(era), F.col("priority"))) for era in _ERAS)
+        revised = store(
+            evidence.unionByName(self.flips.df, allowMissingColumns=True)
             .groupBy(*TRIPLE)
             .agg(
-                F.min(F.when(F.col("after"), F.col("priority"))).alias("priority"),
-                F.bool_or("before").alias("was_predicted"),
+                later.alias("priority"),
+                earlier.isNotNull().alias("was_predicted"),
+                (~earlier.eqNullSafe(later) | (F.count("present") > 0)).alias("differs"),
             )
+            .where("differs")
         )
-        facts = narrowed(self.after, goals, TRIPLE).withColumn("is_fact", F.lit(True))
-        revised = goals.df.join(standing, TRIPLE, "left").join(facts, TRIPLE, "left")
-        revised = revised.fillna(False, ["was_predicted", "is_fact"])
-        return rule_at_priority(revised, rules, "confidence", "rule_id")
+        facts = narrowed(self.after, revised, TRIPLE)
+        labelled = label_predictions(revised.df.drop("differs"), facts)
+        standing = rule_at_priority(labelled, rules, "confidence", "rule_id")
+        return store(standing.withColumnRenamed("known", "is_fact"))
 
     def score_shifts(self, consequences: Consequences) -> DataFrame:
         """``rule_id, support, n_predictions``: what the edit adds to each rule's counts."""

@@ -5,6 +5,7 @@ A *derivation* is a choice of entities that makes every atom of a body a fact. I
 are attached last, so rules that share a body share its work.
 
 Facts must be distinct and free of nulls. They are read several times, so pass a stored table.
+Any further boolean columns of theirs are *flags*, which a derivation has if all its premises do.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hornwork.functions.shapes import end_across, end_on, ends, has_two_atoms
+from hornwork.functions.shapes import both_ends, ends, has_two_atoms
 from hornwork.operators.body_join import BodyJoin
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.profiling import POSITION
@@ -29,7 +30,7 @@ def one_atom_derivations(facts: DataFrame, bodies: Table) -> DataFrame:
     bodies = bodies.select("body_id", "rule_type", F.col("body1").alias("pred"))
     return balanced_join(facts, bodies, "pred").select(
         "body_id",
-        *ends(F.col("subj"), F.col("obj"), swap=F.col("rule_type") == 2),
+        *ends("subj", "obj", swap="rule_type = 2"),
         F.lit(None).cast(facts.schema["subj"].dataType).alias("via"),
         *[column for column in facts.columns if column not in TRIPLE],
     )
@@ -45,17 +46,20 @@ def two_atom_derivations(
 
     An entity with more than about ``max_group_size`` facts in an atom is spread over many tasks.
     """
+    flags = _flags_of(facts)
+    facts = facts.select(*TRIPLE, *flags)
     join = BodyJoin.from_smaller_atom(rules.bodies().df, facts)
     starts = join.starts(facts)
     if skipping is not None:
         starts = balanced_join(starts, skipping, ["body_id", "via"], "left_anti")
-    derived = join.meet(starts, join.partners(facts), max_group_size=max_group_size)
-    return derived.select(*PAIR, "via")
+    partners = join.partners(facts).withColumnsRenamed({flag: f"partner_{flag}" for flag in flags})
+    derived = join.meet(starts, partners, max_group_size=max_group_size)
+    return derived.selectExpr(*PAIR, "via", *[f"{f} AND partner_{f} AS {f}" for f in flags])
 
 
 def derivations(facts: DataFrame, rules: RuleSet, max_group_size: int | None = None) -> DataFrame:
     """The derivations of all bodies. Variables may be equal, and one fact may fill both atoms."""
-    direct = one_atom_derivations(facts, rules.bodies())
+    direct = one_atom_derivations(facts.select(*TRIPLE, *_flags_of(facts)), rules.bodies())
     if not rules.needs_join:
         return direct
     return direct.unionByName(two_atom_derivations(facts, rules, max_group_size=max_group_size))
@@ -112,10 +116,8 @@ def derivations_through_hubs(facts: DataFrame, rules: Rules, hubs: DataFrame) ->
 def body_edges(facts: DataFrame, rules: Rules) -> DataFrame:
     """``rule_type, atom, pred, z, other``: the facts that each type's atoms use, keyed by ``z``."""
     atoms = RuleSet.of(rules).atoms().select("rule_type", "atom", *POSITION).distinct()
-    side = F.col("side")
-    return balanced_join(facts, atoms, "pred").select(
-        "rule_type", "atom", "pred", end_on(side).alias("z"), end_across(side).alias("other")
-    )
+    placed = balanced_join(facts, atoms, "pred").withColumns(both_ends("z", "other"))
+    return placed.select("rule_type", "atom", "pred", "z", "other")
 
 
 class Consequences:
@@ -134,3 +136,7 @@ class Consequences:
         joined = self._join.spread_from(seeds, facts)
         direct = one_atom_derivations(seeds.df, self.rules.bodies())
         return direct.unionByName(joined.drop("backwards"), allowMissingColumns=True)
+
+
+def _flags_of(facts: DataFrame) -> list[str]:
+    return [name for name, data_type in facts.dtypes if data_type == "boolean"]

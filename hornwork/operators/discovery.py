@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-from itertools import permutations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hornwork.functions.shapes import OBJ, SUBJ, joining_side, type_joining
-from hornwork.operators.body_join import BodyJoin
-from hornwork.operators.derivation import PAIR
-from hornwork.operators.encoding import translate
+from hornwork.functions.shapes import OBJ, SUBJ, joining_side
 from hornwork.operators.facts import edges
-from hornwork.operators.profiling import PLACE, degrees, distinct_predicates, predicate_sizes
+from hornwork.operators.profiling import PLACE, degrees, predicate_sizes
 from hornwork.operators.pruning import join_size, meetings
-from hornwork.operators.rules import BODY, COUNTS, RULE_PREDICATES, RuleSet, restates_body
-from hornwork.plans.concurrency import run_together
-from hornwork.plans.joins import attach, balanced_join
-from hornwork.plans.ordering import number_rows
-from hornwork.plans.scratch import Table, materialize, measure, store
-from hornwork.settings import MAX_DEGREE, MIN_SUPPORT
+from hornwork.operators.rules import BODY, COUNTS, RULE_PREDICATES, restates_body
+from hornwork.plans.joins import balanced_join
+from hornwork.plans.scratch import materialize, store
 
 
 def candidates_from_schema(facts: DataFrame, declarations: DataFrame) -> DataFrame:
@@ -78,123 +70,3 @@ def discover_one_atom_rules(facts: DataFrame) -> DataFrame:
         .join(predicate_sizes(facts).toDF("body1", "n_predictions"), "body1")
         .select("rule_type", "head", "body1", *COUNTS)
     )
-
-
-def discover_two_atom_rules(
-    facts: DataFrame, min_support: int = MIN_SUPPORT, max_degree: int = MAX_DEGREE
-) -> DataFrame:
-    """``rule_type, head, body1, body2, support, n_predictions`` of all unpruned, supported rules.
-
-    The derivations of all possible bodies are far too many to list. Support comes from the
-    graph's triangles instead, and the predictions of the surviving bodies mostly from degrees.
-    """
-    predicates, ranks = run_together(
-        facts.sparkSession,
-        lambda: store(distinct_predicates(facts).withColumn("id", F.monotonically_increasing_id())),
-        lambda: _ranks_by_degree(facts),
-    )
-    graph = materialize(translate(translate(facts, ["pred"], predicates), [SUBJ, OBJ], ranks))
-    forks = store(degrees(graph).where(F.col("degree") > min(1, max_degree)))
-    explosive = store(meetings(forks.df.where(F.col("degree") > max_degree)).select(*BODY).distinct())
-
-    supported = materialize(
-        balanced_join(_confirmed_predictions(graph), explosive, BODY, "left_anti")
-        .distinct()
-        .groupBy("head", *BODY)
-        .agg(F.count("*").alias("support"))
-        .where(F.col("support") >= min_support)
-        .withColumn("rule_id", F.monotonically_increasing_id())
-    )
-    rules = RuleSet.of(supported)
-    stats = rules.df.join(_count_predictions(graph, rules, forks), "body_id")
-    stats = stats.select("rule_type", *RULE_PREDICATES, *COUNTS)
-    return translate(stats, RULE_PREDICATES, predicates.select("id", "pred"))
-
-
-def _ranks_by_degree(facts: DataFrame) -> Table:
-    """Entity ids that rise with the entity's number of facts."""
-    sizes = edges(facts).groupBy("entity").count()
-    return measure(number_rows(sizes, ["count", "entity"], "rank").select("entity", "rank"))
-
-
-def _confirmed_predictions(graph: DataFrame) -> DataFrame:
-    """``rule_type, head, body1, body2, subj, obj`` for each derivation of a fact, with repeats.
-
-    Such a derivation is a triangle, whose corners may coincide. Each triangle is found from its
-    corner ``a`` of lowest rank. An entity has few neighbours that outrank it (never more than the
-    square root of twice the facts), so hubs cause no quadratic work.
-    """
-    # A position is packed into one number: twice the predicate, plus one on the object side.
-    position = F.col("pred") * 2 + (F.col("side") == OBJ).cast("int")
-    links = store(
-        edges(graph)
-        .where(F.col("entity") <= F.col("other"))
-        .groupBy("entity", "other")
-        .agg(
-            F.collect_list(position).alias("own"),
-            F.collect_list(position.bitwiseXOR(1)).alias("across"),
-        )
-    )
-
-    def link(low: str, high: str) -> Table:
-        """Column ``low + high`` holds the positions of ``low`` in the link, and vice versa."""
-        return links.derive(links.df.toDF(low, high, low + high, high + low))
-
-    wedges = balanced_join(link("a", "b").df, link("a", "c"), "a").where(F.col("b") <= F.col("c"))
-    triangles = balanced_join(wedges, link("b", "c"), ["b", "c"])
-
-    def role(x: str, y: str, z: str) -> Column:
-        """The triangle read as a derivation, unless equal corners make that a repeat."""
-        repeat = F.lit(False)
-        for first, second in ((x, y), (x, z), (y, z)):
-            if first > second:
-                repeat |= F.col(first) == F.col(second)
-        names = {SUBJ: x, OBJ: y, "heads": x + y, "firsts": z + x, "seconds": z + y}
-        return F.when(~repeat, F.struct(*[F.col(old).alias(new) for new, old in names.items()]))
-
-    def side(packed: str) -> Column:
-        return F.when(F.col(packed) % 2 == 0, SUBJ).otherwise(OBJ)
-
-    return (
-        triangles.select(F.inline(F.array(*[role(*corners) for corners in permutations("abc")])))
-        .withColumn("head", F.explode("heads"))
-        .where(side("head") == SUBJ)
-        .withColumn("body1", F.explode("firsts"))
-        .withColumn("body2", F.explode("seconds"))
-        .select(
-            type_joining(side("body1"), side("body2")).alias("rule_type"),
-            *[F.shiftright(packed, 1).alias(packed) for packed in RULE_PREDICATES],
-            SUBJ,
-            OBJ,
-        )
-    )
-
-
-def _count_predictions(graph: DataFrame, rules: RuleSet, forks: Table) -> DataFrame:
-    """``body_id, n_predictions``, listing only the derivations that could repeat a pair.
-
-    Two derivations of one pair need both its ends to be *forks*: to have several facts in their
-    atom. Every other derivation is a prediction of its own, and degrees suffice to count those.
-    """
-
-    def place(side: str) -> Column:
-        return F.struct("pred", F.lit(side).alias("side"), F.col(side).alias("entity"))
-
-    def is_fork(end: str) -> Column:
-        return F.col(end).eqNullSafe(F.col("subj_fork")) | F.col(end).eqNullSafe(F.col("obj_fork"))
-
-    usable = rules.relevant(graph, "body1", "body2")
-    fork_names = forks.select(F.struct(*PLACE), "entity")
-    marked = materialize(attach(usable, fork_names, subj_fork=place(SUBJ), obj_fork=place(OBJ)))
-
-    places = edges(marked).groupBy(*PLACE).agg(
-        F.count("*").alias("degree"), F.count_if(is_fork("other")).alias("forks")
-    )
-    certain = meetings(places, rules).select(
-        "body_id", F.col("degree1") * F.col("degree2") - F.col("forks1") * F.col("forks2")
-    )
-    join = BodyJoin.from_smaller_atom(rules.bodies().df, marked)
-    starts = join.starts(marked).where(is_fork("near")).drop("subj_fork", "obj_fork")
-    listed = join.meet(starts, join.partners(marked).where(is_fork("far"))).select(*PAIR).distinct()
-    counts = certain.union(listed.select("body_id", F.lit(1))).toDF("body_id", "count")
-    return counts.groupBy("body_id").agg(F.sum("count").alias("n_predictions"))

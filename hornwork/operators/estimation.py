@@ -19,7 +19,7 @@ from hornwork.operators.profiling import find_hubs, predicate_sizes
 from hornwork.operators.proving import prove
 from hornwork.operators.pruning import join_costs, judge_rules
 from hornwork.operators.rules import BODY, RULE, RuleSet
-from hornwork.operators.scoring import count_hits
+from hornwork.operators.tallying import Tally
 from hornwork.plans.concurrency import run_together
 from hornwork.plans.joins import balanced_join
 from hornwork.plans.scratch import Table, materialize, store
@@ -46,7 +46,7 @@ def approx_rule_scores(
     )
     bodies = joined.select(*body).union(direct.select(*body)).distinct()
     pairs, sizes = _sample_pairs(facts, bodies, sample_size)
-    sampled = count_hits(pairs, rules, facts.withColumn("support", F.lit(True)))
+    sampled = Tally(rules).count_hits(pairs, support=facts)
     estimates = rules.df.select("rule_id", "body_id").join(sizes, "body_id")
     share = F.col("support") / F.col("n_predictions")
     return sampled.join(estimates, "rule_id").select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hornwork.functions.shapes import OBJ, SUBJ, end_across, end_on
+from hornwork.functions.shapes import OBJ, SUBJ, both_ends
 
 TRIPLE = ["pred", "subj", "obj"]
 
@@ -23,10 +23,9 @@ def dedup_facts(rows: DataFrame) -> DataFrame:
 
 def edges(facts: DataFrame) -> DataFrame:
     """Each fact seen from both ends: ``pred, side, entity, other`` and any further columns."""
-    side = F.col("side")
     return (
         facts.withColumn("side", F.explode(F.array(F.lit(SUBJ), F.lit(OBJ))))
-        .withColumns({"entity": end_on(side), "other": end_across(side)})
+        .withColumns(both_ends("entity", "other"))
         .drop(SUBJ, OBJ)
     )
 

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hornwork.functions.shapes import TWO_ATOM_TYPES, type_joining
-from hornwork.operators.profiling import PLACE, degrees
+from hornwork.functions.shapes import TWO_ATOM_TYPES, joining_side, type_joining
+from hornwork.operators.profiling import degrees
 from hornwork.operators.rules import BODY, Rules, RuleSet
-from hornwork.plans.joins import balanced_join
+from hornwork.plans.joins import balanced_join, narrowed
 
 
 def meetings(places: DataFrame, rules: RuleSet | None = None) -> DataFrame:
@@ -21,21 +21,36 @@ def meetings(places: DataFrame, rules: RuleSet | None = None) -> DataFrame:
     predicate however many facts it has, so the most crowded entity costs no more than the
     vocabulary allows. Given ``rules``, only their bodies are kept, with their ``body_id``.
     """
-    measures = [column for column in places.columns if column not in PLACE]
+    places = places.withColumn("hash", F.xxhash64(F.col("pred").cast("string"), "side"))
+    suffixed = places.drop("pred", "entity").columns
     first, second = (
         places.select(
             F.col("entity").alias("via"),
             F.col("pred").alias(f"body{atom}"),
-            *[F.col(column).alias(f"{column}{atom}") for column in ["side", *measures]],
+            *[F.col(column).alias(f"{column}{atom}") for column in suffixed],
         )
         for atom in (1, 2)
     )
     met = first.join(second.hint("merge"), "via")
+    if rules is not None:
+        met = _likely_bodies(met, rules)
     met = met.withColumn("rule_type", type_joining(F.col("side1"), F.col("side2")))
-    met = met.drop("side1", "side2")
+    met = met.drop("side1", "side2", "hash1", "hash2")
     return met if rules is None else balanced_join(met, rules.bodies(), BODY)
 
 
+def _likely_bodies(met: DataFrame, rules: RuleSet) -> DataFrame:
+    """Most meetings belong to no rule, and one number tells that faster than the names do."""
+    hashes = {
+        f"hash{atom}": F.xxhash64(F.col(f"body{atom}").cast("string"), joining_side(atom))
+        for atom in (1, 2)
+    }
+    both = F.expr("hash1 ^ shiftrightunsigned(hash2, 1)").alias("both")
+    bodies = rules.bodies()
+    wanted = bodies.derive(bodies.df.withColumns(hashes).select(both))
+    return narrowed(met.select("*", both), wanted, ["both"]).drop("both")
+
+
 def join_size() -> Column:
     """The derivations at a meeting of degrees, as a decimal because it can exceed 64 bits."""
     return F.col("degree1").cast("decimal(18, 0)") * F.col("degree2").cast("decimal(18, 0)")

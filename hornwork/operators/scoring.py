@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hornwork.operators.derivation import PAIR, body_pairs, derivations, two_atom_derivations
-from hornwork.operators.facts import TRIPLE
+from hornwork.operators.derivation import body_pairs, derivations, two_atom_derivations
 from hornwork.operators.profiling import find_hubs, predicate_sizes
 from hornwork.operators.pruning import judge_rules, meetings, prune_rules
 from hornwork.operators.rules import (
@@ -23,7 +22,8 @@ from hornwork.operators.rules import (
     restates_body,
     rule_confidence,
 )
-from hornwork.plans.joins import balanced_join
+from hornwork.operators.tallying import Tally
+from hornwork.plans.concurrency import run_together
 from hornwork.plans.ordering import first_rows
 from hornwork.plans.scratch import materialize, store
 from hornwork.settings import MAX_DEGREE, MIN_CONFIDENCE, MIN_SUPPORT
@@ -34,21 +34,18 @@ def unpruned(facts: DataFrame, rules: DataFrame, max_degree: int = MAX_DEGREE) -
     return RuleSet.of(prune_rules(rules, materialize(find_hubs(facts, max_degree))))
 
 
-def mine_rules(
-    facts: DataFrame, rules: DataFrame, max_degree: int = MAX_DEGREE, by_paths: bool = False
-) -> DataFrame:
+def mine_rules(facts: DataFrame, rules: DataFrame, max_degree: int = MAX_DEGREE) -> DataFrame:
     """Prune candidate rules of any mix of types, and measure the rest in one pass."""
-    return measure_rules(facts, unpruned(facts, rules, max_degree), by_paths)
-
+    return measure_rules(facts, unpruned(facts, rules, max_degree))
 
-def measure_rules(facts: DataFrame, rules: Rules, by_paths: bool = False) -> DataFrame:
-    """The rules that predict something, with ``support`` and ``n_predictions``. None is pruned.
 
-    With ``by_paths``, a pair reached through ``k`` joining entities counts ``k`` times in both.
-    """
+def measure_rules(facts: DataFrame, rules: Rules) -> DataFrame:
+    """The rules that predict something, with ``support`` and ``n_predictions``. None is pruned."""
     rules = RuleSet.of(rules)
-    pairs = body_pairs(derivations(facts, rules))
-    return count_hits(pairs, rules, facts.withColumn("support", F.lit(True)), by_paths)
+    tally, derived = run_together(
+        facts.sparkSession, lambda: Tally(rules), lambda: derivations(facts, rules)
+    )
+    return tally.count_hits(derived, support=facts)
 
 
 def measure_all_rules(facts: DataFrame, rules: Rules) -> DataFrame:
@@ -58,31 +55,23 @@ def measure_all_rules(facts: DataFrame, rules: Rules) -> DataFrame:
     return rules.df.select(*RULE).join(measured, "rule_id", "left").fillna(0, COUNTS)
 
 
-def count_hits(
-    pairs: DataFrame, rules: RuleSet, marked: DataFrame, by_paths: bool = False
-) -> DataFrame:
-    """Count each rule's predictions, and how many of them carry each mark.
-
-    ``marked`` has one row per triple, and one boolean column per mark. The pairs of a body are
-    matched against all heads at once, so they are never copied per rule.
-    """
-    marks = [column for column in marked.columns if column not in TRIPLE]
-    # A pair that several predicates link matches several rows, but is one prediction.
+def path_weighted_stats(facts: DataFrame, rules: Rules) -> DataFrame:
+    """Like :func:`measure_rules`, but a pair with ``k`` derivations counts ``k`` times in both."""
+    rules = RuleSet.of(rules)
+    # A pair that several heads link matches several rows, and must be counted for one of them.
     position = F.row_number().over(Window.partitionBy("subj", "obj").orderBy("pred"))
-    links = rules.relevant(marked, "head").withColumn("is_repeat", position > 1)
-    weight = F.col("n_derivations") if by_paths else F.lit(1)
-    tally = materialize(
-        pairs.join(links, ["subj", "obj"], "left")
+    links = rules.relevant(facts, "head").withColumn("is_repeat", position > 1)
+    counted_once = F.when(F.col("is_repeat"), 0).otherwise(F.col("n_derivations"))
+    by_head = materialize(
+        body_pairs(derivations(facts, rules))
+        .join(links, ["subj", "obj"], "left")
         .groupBy("body_id", F.col("pred").alias("head"))
-        .agg(
-            F.sum(F.when(F.col("is_repeat"), 0).otherwise(weight)).alias("n_pairs"),
-            *[F.sum(F.when(F.col(mark), weight)).alias(mark) for mark in marks],
-        )
+        .agg(F.sum("n_derivations").alias("support"), F.sum(counted_once).alias("n_paths"))
     )
-    totals = tally.groupBy("body_id").agg(F.sum("n_pairs").alias("n_predictions"))
-    counted = rules.df.select("body_id", *RULE).join(totals, "body_id")
-    counted = counted.join(tally, ["body_id", "head"], "left").fillna(0, marks)
-    return counted.select(*RULE, *marks, "n_predictions")
+    totals = by_head.groupBy("body_id").agg(F.sum("n_paths").alias("n_predictions"))
+    stats = rules.df.select("body_id", *RULE).join(totals, "body_id")
+    stats = stats.join(by_head, ["body_id", "head"], "left").fillna(0, "support")
+    return stats.select(*RULE, *COUNTS)
 
 
 def rule_stats(labelled: DataFrame, rules: DataFrame) -> DataFrame:
@@ -109,23 +98,16 @@ def partial_completeness_scores(facts: DataFrame, rules: Rules) -> DataFrame:
     ``head_coverage`` to the usual counts.
     """
     rules = RuleSet.of(rules)
-    pairs = materialize(derivations(facts, rules).select(*PAIR).distinct())
-    stats = count_hits(pairs, rules, facts.withColumn("support", F.lit(True)))
-
-    heads_of_subject = (
-        rules.relevant(facts, "head").groupBy("subj").agg(F.collect_set("pred").alias("heads"))
-    )
-    per_subject = pairs.groupBy("body_id", "subj").count().join(heads_of_subject, "subj")
-    judged = (
-        balanced_join(per_subject, rules.select("body_id", "rule_id", "head"), "body_id")
-        .where(F.array_contains("heads", F.col("head")))
-        .groupBy("rule_id")
-        .agg(F.sum("count").alias("n_judged"))
+    tally = Tally(rules)
+    per_subject = (
+        tally.pair_sets(derivations(facts, rules), {"support": facts})
+        .groupBy("page", "subj", "bodies", "support")
+        .agg(F.sum("n_pairs").alias("n_pairs"))
+        .join(tally.subject_sets(facts, "n_judged"), ["page", "subj"], "left")
     )
     return (
-        stats.join(judged, "rule_id", "left")
+        tally.count(per_subject, ["support", "n_judged"])
         .join(predicate_sizes(facts).withColumnRenamed("pred", "head"), "head", "left")
-        .fillna(0, "n_judged")
         .withColumn("judged_confidence", F.try_divide("support", "n_judged"))
         .withColumn("head_coverage", F.col("support") / F.col("n_facts"))
         .drop("n_facts")
@@ -139,8 +121,8 @@ def score_around_hubs(
     hubs = materialize(find_hubs(facts, max_degree))
     pruned = RuleSet.of(judge_rules(rules, hubs).where("pruned"))
     shared_hubs = store(meetings(hubs, pruned).select("body_id", "via"))
-    pairs = body_pairs(two_atom_derivations(facts, pruned, skipping=shared_hubs))
-    stats = count_hits(pairs, pruned, facts.withColumn("support", F.lit(True)))
+    derived = two_atom_derivations(facts, pruned, skipping=shared_hubs)
+    stats = Tally(pruned).count_hits(derived, support=facts)
     return (
         pruned.df.select(*RULE, F.col("n_shared_hubs").alias("n_skipped"))
         .join(stats.select("rule_id", *COUNTS), "rule_id", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hornwork.operators.facts import complete_triples, edges
-from hornwork.operators.profiling import PLACE, POSITION, degrees
+from hornwork.operators.profiling import POSITION, degrees
 from hornwork.plans.joins import attach, balanced_join
 from hornwork.plans.scratch import store
 

@@ -96,7 +96,7 @@ def measure(df: DataFrame, **metrics: Column) -> Table:
 
 def row_bytes(df: DataFrame) -> Column:
     """Roughly the bytes that one of the rows takes in memory."""
-    return sum(_size_of(F.col(column.name), column.dataType) for column in df.schema)
+    return F.expr(" + ".join(_size_of(f"`{column.name}`", column.dataType) for column in df.schema))
 
 
 def _table(df: DataFrame, measured: dict[str, Any]) -> Table:
@@ -104,23 +104,24 @@ def _table(df: DataFrame, measured: dict[str, Any]) -> Table:
 
 
 def _measures(df: DataFrame, metrics: dict[str, Column]) -> list[Column]:
-    aggregates = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes(df)), **metrics}
+    aggregates = {"n_rows": F.expr("count(*)"), "n_bytes": F.sum(row_bytes(df)), **metrics}
     return [aggregate.alias(name) for name, aggregate in aggregates.items()]
 
 
-def _size_of(value: Column, data_type: DataType) -> Column:
+def _size_of(value: str, data_type: DataType) -> str:
+    """SQL for the size of a value: a word for itself, and whatever it points to."""
     if isinstance(data_type, (StringType, BinaryType)):
-        content = F.octet_length(value)
+        content = f"octet_length({value})"
     elif isinstance(data_type, StructType):
-        content = sum(_size_of(value[member.name], member.dataType) for member in data_type)
+        content = " + ".join(_size_of(f"{value}.`{part.name}`", part.dataType) for part in data_type)
     elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
-        content = F.array_size(value) * _WORD_BYTES
+        content = f"array_size({value}) * {_WORD_BYTES}"
     elif isinstance(data_type, ArrayType):
-        element_type = data_type.elementType
-        content = F.aggregate(value, F.lit(0), lambda n, item: n + _size_of(item, element_type))
+        item_size = _size_of("item", data_type.elementType)
+        content = f"aggregate({value}, 0, (total, item) -> total + {item_size})"
     else:
-        return F.lit(_WORD_BYTES)
-    return F.coalesce(content, F.lit(0)) + _WORD_BYTES
+        content = "0"
+    return f"coalesce({content}, 0) + {_WORD_BYTES}"
 
 
 def _shared_folder(spark: SparkSession) -> str:

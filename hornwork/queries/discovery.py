@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hornwork.functions.text import spaced
-from hornwork.operators import discovery, traits
+from hornwork.operators import discovery, traits, triangles
 from hornwork.operators.facts import dedup_facts
 from hornwork.operators.lines import declarations
 from hornwork.operators.rules import RULE_PREDICATES, rule_confidence
@@ -75,7 +75,7 @@ WHERE NOT (side = 'subj' AND f.pred = b.pred) GROUP BY side, f.pred, b.pred, n_p
 
 def discover_two_atom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and score every unpruned two-atom rule with a support of at least ten."""
-    return rule_confidence(discovery.discover_two_atom_rules(Dataset(spark, data_dir).facts))
+    return rule_confidence(triangles.discover_two_atom_rules(Dataset(spark, data_dir).facts))
 
 
 TWO_ATOM_RULES_SQL = f"""

@@ -114,7 +114,7 @@ def split_mining_input(spark: SparkSession, data_dir: str, output: str | None =
 def path_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the candidates by their derivations instead of their distinct predictions."""
     data = Dataset(spark, data_dir)
-    stats = scoring.mine_rules(data.facts, data.candidates(), by_paths=True)
+    stats = scoring.path_weighted_stats(data.facts, scoring.unpruned(data.facts, data.candidates()))
     scored = rule_confidence(stats.select("rule_id", *COUNTS))
     return scored.toDF("rule_id", "path_support", "n_paths", "path_confidence")
 

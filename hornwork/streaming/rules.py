@@ -50,7 +50,7 @@ def infer_from_adds(
         before = known.read(version - 1)
         new = known.commit(absent_from(adds.distinct(), before, TRIPLE), version)
         edit = Edit(before, new.select(*TRIPLE, F.lit(True).alias("present")))
-        revised = store(edit.revised_predictions(consequences).dropna(subset="rule_id"))
+        revised = edit.revised_predictions(consequences).where("rule_id IS NOT NULL")
         held = narrowed(predictions.read(version - 1), revised, TRIPLE)
         held = held.select(*TRIPLE, F.col("rule_id").alias("held_rule_id"))
         # What was predicted before but is not in the table follows from the initial facts alone.

@@ -10,7 +10,7 @@ from hornwork.jobs.chaining import forward_chain, propagate_confidence
 from hornwork.jobs.expansion import ExpandingKnowledgeBase
 from hornwork.operators import hierarchy, traits
 from hornwork.operators.compression import compress_facts
-from hornwork.operators.discovery import discover_two_atom_rules
+from hornwork.operators.triangles import discover_two_atom_rules
 from hornwork.queries import reasoning
 from hornwork.sources.files import Location
 from tests import brute_force

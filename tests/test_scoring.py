@@ -4,13 +4,14 @@ from collections import Counter
 
 import pytest
 
-from hornwork.operators.derivation import apply_rules, derivations_through_hubs
+from hornwork.operators.derivation import apply_rules, derivations, derivations_through_hubs
 from hornwork.operators.encoding import encode_rules
 from hornwork.operators.inference import infer_facts
 from hornwork.operators.profiling import find_hubs
 from hornwork.operators.proving import prove
-from hornwork.operators.rules import rule_confidence
-from hornwork.operators.scoring import mine_rules, score_around_hubs
+from hornwork.operators.rules import RuleSet, rule_confidence
+from hornwork.operators.scoring import mine_rules, path_weighted_stats, score_around_hubs
+from hornwork.operators.tallying import Tally
 from tests import brute_force
 from tests.brute_force import Rule
 from tests.comparison import in_order, rows
@@ -60,7 +61,7 @@ def test_family_scores(family, max_degree, pruned):
 
 def test_family_scores_by_paths(family):
     repeated = {300000001: (2, 9), 300000002: (2, 4), 600000001: (4, 9)}
-    assert counts(mine_rules(*family, by_paths=True)) == FAMILY_SCORES | repeated
+    assert counts(path_weighted_stats(*family)) == FAMILY_SCORES | repeated
 
 
 def test_family_inference_prefers_confidence_then_the_lower_id(family):
@@ -96,6 +97,16 @@ def test_scores_match_brute_force(spark, as_at_scale):
     assert counts(stats) == {key: value for key, value in expected.items() if value[1]}
 
 
+@pytest.mark.parametrize("rules_per_page", [1000, 40])
+def test_counts_do_not_depend_on_paging_or_word_boundaries(spark, rules_per_page):
+    facts = {(f"{pred}{n}", subj, obj) for n in range(20) for pred, subj, obj in random_facts(n)}
+    names = sorted({pred for pred, _, _ in facts})
+    rules = [Rule(n, n % 6 + 1, names[n % 80], names[n % 7], names[n % 11]) for n in range(500)]
+    graph, rule_set = facts_frame(spark, facts), RuleSet.of(rules_frame(spark, rules))
+    stats = Tally(rule_set, rules_per_page).count_hits(derivations(graph, rule_set), support=graph)
+    assert counts(stats) == brute_force.scores(facts, rules, max_degree=len(facts))
+
+
 def test_scores_around_hubs_match_brute_force(spark, as_at_scale):
     facts, rules = random_facts(1), random_rules(1)
     expected = {}
