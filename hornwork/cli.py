@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 
 from hornwork import queries
 from hornwork.functions.shapes import RULE_TYPES
-from hornwork.jobs.mining import mine_files, resume_mining
+from hornwork.jobs.mining import infer_from_run, mine_files, resume_mining
 from hornwork.session import get_session
-from hornwork.settings import MAX_DEGREE
+from hornwork.settings import MAX_DEGREE, MIN_CONFIDENCE, MIN_SUPPORT
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     mine.add_argument("facts", help="text lines: pred subj obj")
     mine.add_argument("schema", help="text lines: pred [domain range]")
     mine.add_argument("rules", help="text lines: head body1 [body2]; %%d stands for the rule type")
-    mine.add_argument("output", help="a folder that holds nothing yet")
+    mine.add_argument("output", help="a folder that holds no results yet")
     mine.add_argument("log_file", nargs="?")
     mine.add_argument("--max-degree", type=int, default=MAX_DEGREE, help="the hub limit")
     mine.add_argument("--types", type=int, nargs="+", choices=RULE_TYPES, default=RULE_TYPES)
@@ -58,6 +58,13 @@ def _parser() -> argparse.ArgumentParser:
     resume.add_argument("log_file", nargs="?")
     resume.set_defaults(command=_resume)
 
+    infer = commands.add_parser("infer", help="infer facts with the rules of a finished run")
+    infer.add_argument("output", help="the run's output folder")
+    infer.add_argument("destination", help="where to write the inferred facts, as Parquet")
+    infer.add_argument("--min-support", type=int, default=MIN_SUPPORT)
+    infer.add_argument("--min-confidence", type=float, default=MIN_CONFIDENCE)
+    infer.set_defaults(command=_infer)
+
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
     run.add_argument("job", choices=sorted(available_jobs()), metavar="job")
     run.add_argument("data_dir")
@@ -88,6 +95,11 @@ def _resume(options: argparse.Namespace) -> None:
     resume_mining(get_session(), options.output, options.log_file)
 
 
+def _infer(options: argparse.Namespace) -> None:
+    bars = options.min_support, options.min_confidence
+    infer_from_run(get_session(), options.output, *bars).write.parquet(options.destination)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = available_jobs()[options.job]
     if options.output and "output" not in inspect.signature(job).parameters:

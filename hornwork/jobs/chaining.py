@@ -74,7 +74,8 @@ def propagate_confidence(facts: DataFrame, rules: Rules, output: str) -> DataFra
                 .groupBy(*TRIPLE)
                 .agg(F.max(F.col("confidence") * premises).alias("score"))
             )
-            held = narrowed(known, offers, TRIPLE).groupBy(*TRIPLE).agg(F.max("score").alias("held"))
+            held = narrowed(known, offers, TRIPLE)
+            held = held.groupBy(*TRIPLE).agg(F.max("score").alias("held"))
             better = offers.df.join(held, TRIPLE, "left").where(
                 F.col("held").isNull() | (F.col("score") > F.col("held") * _IMPROVEMENT)
             )

@@ -133,7 +133,7 @@ class ScoreStore:
 
 
 class InferredStore:
-    """The triples that the rules predict in one step and that are not facts, with their best rule."""
+    """The new triples that the rules predict in one step, each with its best rule."""
 
     def __init__(self, root: Location, rules: Rules):
         self.table = VersionedTable(root / "inferred", key=TRIPLE)

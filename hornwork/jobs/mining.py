@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hornwork.functions.shapes import RULE_TYPES
 from hornwork.operators import encoding, lines
 from hornwork.operators.facts import TRIPLE
+from hornwork.operators.inference import infer_facts
 from hornwork.operators.profiling import distinct_predicates, find_hubs
 from hornwork.operators.pruning import prune_rules
 from hornwork.operators.rules import RuleSet, rule_confidence
-from hornwork.operators.scoring import measure_rules, mine_rules
+from hornwork.operators.scoring import measure_rules, mine_rules, reliable_rules
 from hornwork.plans.concurrency import run_together
 from hornwork.plans.scratch import materialize
 from hornwork.settings import MAX_DEGREE
@@ -47,13 +48,13 @@ def mine_files(
     """Score the candidate rules in ``rules_path``, where ``%d`` stands for the rule type.
 
     Invalid lines are quarantined, or fail the run if ``strict``. An output root that already holds
-    anything is refused, unless ``reuse_output`` asks to keep what is finished there and add the
+    results is refused, unless ``reuse_output`` asks to keep what is finished there and add the
     rest. ``stop_after_type`` ends the run early; :func:`resume_mining` finishes it.
     """
     files = RunFiles(Location(spark, output_root), sorted(set(rule_types)))
     if not files.rule_types or not set(files.rule_types) <= set(RULE_TYPES):
         raise ValueError(f"Rule types must be some of {RULE_TYPES}, not {rule_types}")
-    if files.root.children() and not reuse_output:
+    if files.holds_results() and not reuse_output:
         raise FileExistsError(f"The output root already holds results: {output_root}")
 
     with _run_log(spark, log_file) as log:
@@ -70,14 +71,10 @@ def mine_files(
 
 def resume_mining(spark: SparkSession, output_root: str, log_file: str | None = None) -> RunFiles:
     """Finish a stopped run from its output root alone, with the settings it was started with."""
-    root = Location(spark, output_root)
-    earlier = _recorded_attempts(root)
-    if not earlier:
-        raise FileNotFoundError(f"No mining run was started in {output_root}")
-    files = RunFiles(root, earlier[0]["rule_types"])
+    files, max_degree = _started_run(Location(spark, output_root))
     facts, rules = _load_encoding(files)
     with _run_log(spark, log_file) as log:
-        _Attempt(files, earlier[0]["max_degree"], log).mine(facts, rules)
+        _Attempt(files, max_degree, log).mine(facts, rules)
     return files
 
 
@@ -114,6 +111,16 @@ def publish_scores(stats: DataFrame, predicates: DataFrame, files: RunFiles) ->
     files.write_scored_rules(materialize(rule_confidence(encoding.decode_rules(stats, predicates))))
 
 
+def infer_from_run(
+    spark: SparkSession, output_root: str, min_support: int = 0, min_confidence: float = 0.0
+) -> DataFrame:
+    """Apply a finished run's rules to its encoded facts, and return the inferred facts by name."""
+    files, _ = _started_run(Location(spark, output_root))
+    rules = reliable_rules(files.stats(), min_support, min_confidence)
+    inferred = materialize(infer_facts(materialize(files.facts()), rules))
+    return encoding.decode_facts(inferred, files.predicates(), materialize(files.entities()))
+
+
 def mine_all(
     triples: DataFrame, schema: DataFrame, rules: DataFrame, max_degree: int = MAX_DEGREE
 ) -> DataFrame:
@@ -135,16 +142,16 @@ class _Attempt:
         self.files = files
         self.max_degree = max_degree
         self.log = log
-        settings = {"max_degree": max_degree, "rule_types": files.rule_types}
+        self.settings = {"max_degree": max_degree, "rule_types": files.rule_types}
         earlier = _recorded_attempts(files.root)
-        if earlier and earlier[0] != settings:
+        if earlier and earlier[0] != self.settings:
             raise ValueError(f"The run in {files.root.path} was started with {earlier[0]}")
         self.number = len(earlier) + 1
-        (files.root / _ATTEMPTS / f"{self.number:06d}").mark_finished(**settings)
-        log(f"attempt {self.number} in {files.root.path} with {settings}")
+        log(f"attempt {self.number} in {files.root.path} with {self.settings}")
 
     def mine(self, facts: DataFrame, rules: DataFrame, stop_after_type: int | None = None) -> None:
         files = self.files
+        (files.root / _ATTEMPTS / f"{self.number:06d}").mark_finished(**self.settings)
         missing = [rule_type for rule_type in files.rule_types if not files.has_stats(rule_type)]
         due = [n for n in missing if stop_after_type is None or n <= stop_after_type]
         with self.timed("mining"):
@@ -189,6 +196,14 @@ def _load_encoding(files: RunFiles) -> list[DataFrame]:
     return run_together(files.spark, *[partial(materialize, table) for table in tables])
 
 
+def _started_run(root: Location) -> tuple[RunFiles, int]:
+    """The files and the hub limit of a run that got past its encoding."""
+    earlier = _recorded_attempts(root)
+    if not earlier:
+        raise FileNotFoundError(f"{root.path} holds no fully encoded mining run")
+    return RunFiles(root, earlier[0]["rule_types"]), earlier[0]["max_degree"]
+
+
 def _recorded_attempts(root: Location) -> list[dict]:
     attempts = [root / _ATTEMPTS / name for name in (root / _ATTEMPTS).children()]
     return [attempt.notes() for attempt in attempts if attempt.is_finished()]

@@ -24,7 +24,8 @@ def predict_entity_classes(rows: DataFrame, smoothing: float = 0.1) -> DataFrame
     """
     others = complete_triples(rows).where(F.col("pred") != INSTANCE_OF)
     positions = edges(others).select("entity", spaced("side", "pred").alias("feature"))
-    described = positions.distinct().groupBy("entity").agg(F.collect_list("feature").alias("features"))
+    features = F.sort_array(F.collect_list("feature")).alias("features")
+    described = positions.distinct().groupBy("entity").agg(features)
     described, labels, n_features = run_together(
         rows.sparkSession,
         lambda: materialize(described.withColumn("length", F.size("features"))),
@@ -66,7 +67,8 @@ def predict_entity_classes(rows: DataFrame, smoothing: float = 0.1) -> DataFrame
     support, members = F.col("evidence")[own], F.col("n_members") - own
     spread = (F.col("n_words") - own * length) / smoothing + n_features
     score = F.log(members) + F.when(support > 0, support - length * F.log(spread)).otherwise(0)
-    best = F.min(F.when(members > 0, F.struct(support == 0, -score, "label")))
+    # Equal scores go to the first name, whatever order their terms were added in.
+    best = F.min(F.when(members > 0, F.struct(support == 0, F.rint(score * -1e9), "label")))
     return (
         balanced_join(options, classes, "label", "left")
         .groupBy("entity")

@@ -20,6 +20,7 @@ from hornwork.plans.joins import balanced_join
 from hornwork.plans.scratch import Table, row_bytes, store
 
 _MEETING_KEY = ["slot", "via"]
+_UNITS = ("rows", "bytes")
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class BodyJoin:
             bodies = bodies.join(sizes.toDF(f"body{atom}", f"size{atom}"), f"body{atom}")
         chosen = bodies.withColumn("backwards", F.col("size2") < F.col("size1"))
         partners = F.when(F.col("leads_slot"), F.greatest("size1", "size2"))
-        totals = {f"partner_{unit}": F.sum(partners[unit]) for unit in ("rows", "bytes")}
+        totals = {f"partner_{unit}": F.sum(partners[unit]) for unit in _UNITS}
         return cls(store(_routes(chosen, settings), **totals), settings)
 
     @classmethod
@@ -82,7 +83,7 @@ class BodyJoin:
         """
         measured = self.routes.metrics
         if "partner_bytes" in measured and max_group_size is None:
-            partners = Table(partners, measured["partner_rows"] or 0, measured["partner_bytes"] or 0)
+            partners = Table(partners, *[measured[f"partner_{unit}"] or 0 for unit in _UNITS])
         key = [*_MEETING_KEY, *also_on]
         return _as_derivations(balanced_join(starts, partners, key, slice_rows=max_group_size))
 

@@ -94,7 +94,8 @@ class Edit:
     @cached_property
     def is_minor(self) -> bool:
         """Whether so few facts flipped that only their surroundings are worth looking at."""
-        return self.flips.n_rows <= incremental_share(self.before.sparkSession) * self.before.count()
+        share = incremental_share(self.before.sparkSession)
+        return self.flips.n_rows <= share * self.before.count()
 
     def revised_predictions(self, consequences: Consequences) -> Table:
         """The present standing of each triple that flipped or whose best rule changed.

@@ -10,7 +10,7 @@ from hornwork.operators.derivation import derivations, distinct_predictions, onl
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.inference import infer_facts
 from hornwork.operators.profiling import single_valued_predicates
-from hornwork.operators.rules import BODY, Rules, RuleSet
+from hornwork.operators.rules import BODY, HEAD_PREDICATE, Rules, RuleSet, rule_rows
 from hornwork.plans.joins import balanced_join
 from hornwork.plans.ordering import first_rows
 from hornwork.plans.scratch import materialize, store
@@ -24,14 +24,14 @@ def counterexamples(facts: DataFrame, rules: Rules) -> DataFrame:
     rules = RuleSet.of(rules)
     new = store(only_new(distinct_predictions(facts, rules), facts).drop("n_derivations"))
     recorded = (
-        rules.relevant(facts, "head")
+        rules.relevant(facts, HEAD_PREDICATE)
         .groupBy(*_SLOT)
         .agg(F.count("*").alias("n_known"), F.min("obj").alias("known_obj"))
     )
     return balanced_join(recorded, new, _SLOT).select("rule_id", *TRIPLE, "n_known", "known_obj")
 
 
-def fill_gaps(facts: DataFrame, rules: DataFrame) -> DataFrame:
+def fill_gaps(facts: DataFrame, rules: Rules) -> DataFrame:
     """The most confident ``obj`` for each subject that lacks a value of a single-valued predicate.
 
     ``n_rivals`` counts the other predicted objects, and ``rival_confidence`` is their best.
@@ -42,7 +42,7 @@ def fill_gaps(facts: DataFrame, rules: DataFrame) -> DataFrame:
         infer_facts(facts, rules)
         .groupBy(*_SLOT, "confidence")
         .agg(F.count("*").alias("n_objects"), F.min("obj").alias("obj"))
-        .join(rules.relevant(facts, "head").select(*_SLOT).distinct(), _SLOT, "left_anti")
+        .join(rules.relevant(facts, HEAD_PREDICATE).select(*_SLOT).distinct(), _SLOT, "left_anti")
     )
     best_first = Window.partitionBy(*_SLOT).orderBy(F.desc("confidence"))
     all_levels = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -61,14 +61,14 @@ def fill_gaps(facts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def suspect_facts(
-    facts: DataFrame, rules: DataFrame, min_confidence: float = TRUSTED_CONFIDENCE
+    facts: DataFrame, rules: Rules, min_confidence: float = TRUSTED_CONFIDENCE
 ) -> DataFrame:
     """Facts of single-valued predicates that no rule predicts and a trusted rule contradicts.
 
     Adds ``proposed_obj``, ``confidence`` and ``rule_id`` of the best contradicting prediction.
     """
     rules = _with_single_valued_head(facts, rules)
-    recorded = rules.relevant(facts, "head")
+    recorded = rules.relevant(facts, HEAD_PREDICATE)
     inferred = materialize(infer_facts(facts, rules))
     trusted = only_new(inferred.where(F.col("confidence") >= min_confidence), recorded)
     best = first_rows(trusted, _SLOT, [F.desc("confidence"), "rule_id", "obj"], 1)
@@ -103,6 +103,6 @@ def critical_facts(facts: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _with_single_valued_head(facts: DataFrame, rules: DataFrame) -> RuleSet:
+def _with_single_valued_head(facts: DataFrame, rules: Rules) -> RuleSet:
     heads = single_valued_predicates(facts).toDF("head")
-    return RuleSet.of(rules.join(heads, "head", "left_semi"))
+    return RuleSet.of(rule_rows(rules).join(heads, "head", "left_semi"))

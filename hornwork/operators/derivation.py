@@ -17,7 +17,7 @@ from hornwork.functions.shapes import both_ends, ends, has_two_atoms
 from hornwork.operators.body_join import BodyJoin
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.profiling import POSITION
-from hornwork.operators.rules import Rules, RuleSet
+from hornwork.operators.rules import BODY_PREDICATES, Rules, RuleSet
 from hornwork.plans.joins import balanced_join, narrowed
 from hornwork.plans.scratch import Table, store
 
@@ -115,8 +115,10 @@ def derivations_through_hubs(facts: DataFrame, rules: Rules, hubs: DataFrame) ->
 
 def body_edges(facts: DataFrame, rules: Rules) -> DataFrame:
     """``rule_type, atom, pred, z, other``: the facts that each type's atoms use, keyed by ``z``."""
-    atoms = RuleSet.of(rules).atoms().select("rule_type", "atom", *POSITION).distinct()
-    placed = balanced_join(facts, atoms, "pred").withColumns(both_ends("z", "other"))
+    rules = RuleSet.of(rules).with_two_atoms()
+    atoms = rules.atoms().select("rule_type", "atom", *POSITION).distinct()
+    used = rules.relevant(facts, BODY_PREDICATES)
+    placed = balanced_join(used, atoms, "pred").withColumns(both_ends("z", "other"))
     return placed.select("rule_type", "atom", "pred", "z", "other")
 
 

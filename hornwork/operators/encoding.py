@@ -13,7 +13,7 @@ from hornwork.operators.profiling import predicate_sizes
 from hornwork.operators.rules import COUNTS, RULE_PREDICATES
 from hornwork.plans.joins import attach, balanced_join
 from hornwork.plans.ordering import number_rows
-from hornwork.plans.scratch import Table, measure, store
+from hornwork.plans.scratch import Table, materialize, measure, store
 
 # The id of every predicate that the schema does not list.
 UNLISTED_PREDICATE_ID = -1
@@ -59,21 +59,22 @@ def translate(
     return found.withColumns(replacements).select(*rows.columns)
 
 
-def encode_entities(facts: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Replace subjects and objects by their ids."""
-    return translate(facts, ["subj", "obj"], measure(dictionary.select("entity", "entity_id")))
-
-
-def decode_entities(facts: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Replace subject and object ids by their names."""
-    return translate(facts, ["subj", "obj"], measure(dictionary.select("entity_id", "entity")))
-
-
 def encode_facts(facts: DataFrame, predicates: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The distinct facts as ids. Unlisted predicates share one id, so their facts can merge."""
-    ids = measure(predicates.select("pred", "pred_id"))
-    numbered = translate(facts, ["pred"], ids, lambda name: F.lit(UNLISTED_PREDICATE_ID))
-    return encode_entities(numbered, dictionary).select(*TRIPLE).distinct()
+    pred_ids = measure(predicates.select("pred", "pred_id"))
+    entity_ids = measure(dictionary.select("entity", "entity_id"))
+    numbered = translate(facts, ["pred"], pred_ids, lambda name: F.lit(UNLISTED_PREDICATE_ID))
+    numbered = numbered.select(*TRIPLE)
+    if entity_ids.is_small:
+        return translate(numbered, ["subj", "obj"], entity_ids).distinct()
+    # Copies of one row would all fall in the same slice of a shuffled join, so they go first.
+    return translate(materialize(numbered.distinct()), ["subj", "obj"], entity_ids)
+
+
+def decode_facts(facts: DataFrame, predicates: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Replace the ids in ``pred, subj, obj`` by names; that of an unlisted predicate by null."""
+    named = translate(facts, ["pred"], measure(predicates.select("pred_id", "pred")))
+    return translate(named, ["subj", "obj"], measure(dictionary.select("entity_id", "entity")))
 
 
 def encode_rules(rules: DataFrame, predicates: DataFrame) -> DataFrame:

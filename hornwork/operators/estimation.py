@@ -18,7 +18,7 @@ from hornwork.operators.derivation import PAIR, one_atom_derivations
 from hornwork.operators.profiling import find_hubs, predicate_sizes
 from hornwork.operators.proving import prove
 from hornwork.operators.pruning import join_costs, judge_rules
-from hornwork.operators.rules import BODY, RULE, RuleSet
+from hornwork.operators.rules import BODY, HEAD_PREDICATE, RULE, RuleSet
 from hornwork.operators.tallying import Tally
 from hornwork.plans.concurrency import run_together
 from hornwork.plans.joins import balanced_join
@@ -65,7 +65,7 @@ def estimate_pruned_rules(
     pruned = RuleSet.of(judge_rules(rules, hubs).where("pruned").select(*RULE))
 
     def count_support() -> DataFrame:
-        proofs = prove(pruned.relevant(facts, "head"), facts, pruned)
+        proofs = prove(pruned.relevant(facts, HEAD_PREDICATE), facts, pruned)
         return materialize(proofs.groupBy("rule_id").agg(F.count("*").alias("support")))
 
     def estimate_sizes() -> DataFrame:

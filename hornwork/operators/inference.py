@@ -12,7 +12,7 @@ from hornwork.functions.shapes import opposite, premise
 from hornwork.functions.text import spaced
 from hornwork.operators.derivation import PAIR, derivations, only_new, with_heads
 from hornwork.operators.facts import TRIPLE, edges
-from hornwork.operators.rules import BODY, RULE_PREDICATES, Rules, RuleSet
+from hornwork.operators.rules import BODY, RULE_PREDICATES, Rules, RuleSet, rule_rows
 from hornwork.plans.joins import balanced_join, narrowed
 from hornwork.plans.ordering import first_rows
 from hornwork.plans.scratch import store
@@ -50,15 +50,15 @@ def rule_at_priority(rows: DataFrame, rules: RuleSet, *columns: str) -> DataFram
     return found.select(*rows.drop("priority").columns, *columns)
 
 
-def combine_evidence(facts: DataFrame, rules: DataFrame) -> DataFrame:
+def combine_evidence(facts: DataFrame, rules: Rules) -> DataFrame:
     """Each new triple with ``n_rules``, ``best_confidence`` and their noisy-or, ``combined``.
 
     Rules with equal type and predicates count as one, at their highest confidence.
     """
     distinct_rules = RuleSet.of(
-        rules.groupBy("rule_type", *RULE_PREDICATES).agg(
-            F.min("rule_id").alias("rule_id"), F.max("confidence").alias("confidence")
-        )
+        rule_rows(rules)
+        .groupBy("rule_type", *RULE_PREDICATES)
+        .agg(F.min("rule_id").alias("rule_id"), F.max("confidence").alias("confidence"))
     )
     pairs = derivations(facts, distinct_rules).select(*PAIR).distinct()
     best, noisy_or = F.max("confidence"), 1 - F.product(1 - F.col("confidence"))

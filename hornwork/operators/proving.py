@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hornwork.functions.shapes import has_two_atoms, joining_side, opposite, premise
 from hornwork.operators.facts import TRIPLE, edges
 from hornwork.operators.profiling import PLACE
-from hornwork.operators.rules import BODY, Rules, RuleSet
+from hornwork.operators.rules import BODY, BODY_PREDICATES, Rules, RuleSet
 from hornwork.plans.joins import attach, balanced_join, narrowed
 from hornwork.plans.scratch import Table, store
 
@@ -33,7 +33,7 @@ def prove(
     rules = RuleSet.of(rules)
     key = ["pred", "rule_id"] if "rule_id" in goals.columns else ["pred"]
     attempts = store(balanced_join(goals, rules.select("rule_id", "pred", *BODY), key))
-    usable = rules.relevant(facts, "body1", "body2")
+    usable = rules.relevant(facts, BODY_PREDICATES)
 
     halfway = _first_premises(attempts.where(has_two_atoms()), usable)
     open_premise = F.when(F.col("backwards"), premise(1)).otherwise(premise(2))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hornwork.functions.shapes import TWO_ATOM_TYPES, joining_side, type_joining
 from hornwork.operators.profiling import degrees
-from hornwork.operators.rules import BODY, Rules, RuleSet
+from hornwork.operators.rules import BODY, BODY_PREDICATES, Rules, RuleSet
 from hornwork.plans.joins import balanced_join, narrowed
 
 
@@ -83,7 +83,7 @@ def join_costs(facts: DataFrame, rules: Rules) -> DataFrame:
     ``n_derivations`` is null if it does not fit 64 bits.
     """
     rules = RuleSet.of(rules).with_two_atoms()
-    met = meetings(degrees(rules.relevant(facts, "body1", "body2")), rules)
+    met = meetings(degrees(rules.relevant(facts, BODY_PREDICATES)), rules)
     paths = join_size()
     costs = met.groupBy("body_id").agg(
         F.count("*").alias("n_join_entities"),

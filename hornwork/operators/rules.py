@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,13 +12,16 @@ from hornwork.functions.shapes import TWO_ATOM_TYPES, has_two_atoms, joining_sid
 from hornwork.plans.joins import balanced_join
 from hornwork.plans.scratch import Table, store
 
-RULE_PREDICATES = ["head", "body1", "body2"]
+HEAD_PREDICATE = ["head"]
+BODY_PREDICATES = ["body1", "body2"]
+RULE_PREDICATES = HEAD_PREDICATE + BODY_PREDICATES
 RULE = ["rule_id", "rule_type", *RULE_PREDICATES]
-BODY = ["rule_type", "body1", "body2"]
+BODY = ["rule_type", *BODY_PREDICATES]
 COUNTS = ["support", "n_predictions"]
 
 # A candidate's id is its type times this, plus its line number.
 RULE_IDS_PER_TYPE = 100_000_000
+_MAX_RULES_FOR_NAME_LIST = 5000
 
 
 @dataclass(frozen=True)
@@ -78,15 +82,26 @@ class RuleSet:
         bodies = self.with_two_atoms().bodies()
         return bodies.derive(bodies.df.select("body_id", "rule_type", F.inline(F.array(*atoms))), 2)
 
-    def relevant(self, rows: DataFrame, *roles: str) -> DataFrame:
-        """The rows whose ``pred`` some rule has in one of the roles, such as ``"head"``."""
+    def relevant(self, rows: DataFrame, roles: Sequence[str] = RULE_PREDICATES) -> DataFrame:
+        """The rows whose ``pred`` some rule has in one of the roles.
+
+        For a short rule set this is a list of names, which Spark pushes into the scan.
+        """
         used = self.select(F.explode(F.array(*roles)).alias("pred"))
-        return balanced_join(rows, used if used.is_small else used.distinct(), "pred", "left_semi")
+        if self.table.n_rows > _MAX_RULES_FOR_NAME_LIST:
+            return balanced_join(rows, used.distinct(), "pred", "left_semi")
+        names = used.df.toArrow()["pred"].drop_null().unique().to_pylist()
+        return rows.where(F.col("pred").isin(sorted(names)))
 
 
 Rules = RuleSet | DataFrame
 
 
+def rule_rows(rules: Rules) -> DataFrame:
+    """The rules as a DataFrame, whether or not they were prepared."""
+    return rules.df if isinstance(rules, RuleSet) else rules
+
+
 def assign_rule_ids(rules: DataFrame) -> DataFrame:
     """Add ``rule_id`` from ``rule_type`` and ``line_no``, so repeated lines stay separate."""
     rule_id = F.col("rule_type").cast("long") * RULE_IDS_PER_TYPE + F.col("line_no")

@@ -15,6 +15,7 @@ from hornwork.operators.profiling import find_hubs, predicate_sizes
 from hornwork.operators.pruning import judge_rules, meetings, prune_rules
 from hornwork.operators.rules import (
     COUNTS,
+    HEAD_PREDICATE,
     RULE,
     RULE_PREDICATES,
     Rules,
@@ -60,7 +61,7 @@ def path_weighted_stats(facts: DataFrame, rules: Rules) -> DataFrame:
     rules = RuleSet.of(rules)
     # A pair that several heads link matches several rows, and must be counted for one of them.
     position = F.row_number().over(Window.partitionBy("subj", "obj").orderBy("pred"))
-    links = rules.relevant(facts, "head").withColumn("is_repeat", position > 1)
+    links = rules.relevant(facts, HEAD_PREDICATE).withColumn("is_repeat", position > 1)
     counted_once = F.when(F.col("is_repeat"), 0).otherwise(F.col("n_derivations"))
     by_head = materialize(
         body_pairs(derivations(facts, rules))

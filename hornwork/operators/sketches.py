@@ -35,10 +35,11 @@ def heavy_entities(rows: DataFrame, error: float = 0.001) -> DataFrame:
             F.count("*").alias("n_keys"),
         )
     )
-    merged = partial.agg(
+    # Unlike a global aggregate, a constant group never has to merge zero sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         (F.sum("n_keys") / 2).alias("n_rows"),
-    ).where(F.col("n_rows") > 0)
+    )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     heavy = merged.select("n_rows", F.inline(top))
     heavy = heavy.where(F.col("count") >= 1.5 * error * F.col("n_rows"))

@@ -53,9 +53,10 @@ class Tally:
 
     def pair_sets(self, derived: DataFrame, marks: Mapping[str, DataFrame]) -> DataFrame:
         """``page, subj, obj, n_pairs`` with the set of ``bodies``, and one of heads per mark."""
-        bodies = self._rules.where("rule_id = body_id").select("body_id", "page", "body_bit")
+        bodies = self._rules.where("rule_id = body_id")
+        bodies = bodies.select("body_id", "page", F.col("body_bit").alias("bit"))
         key = ["page", "subj", "obj"]
-        bits = balanced_join(derived, bodies, "body_id").select(*key, F.col("body_bit").alias("bit"))
+        bits = balanced_join(derived, bodies, "body_id").select(*key, "bit")
         sets = [_bit_set(0, self._body_words).alias("bodies")]
         for index, (name, triples) in enumerate(marks.items()):
             first_word = self._body_words + index * self._head_words

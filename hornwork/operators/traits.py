@@ -1,4 +1,4 @@
-"""What entities have in common. A *trait* of a subject is the ``(pred, obj)`` of one of its facts."""
+"""What entities have in common. A subject's *traits* are the ``(pred, obj)`` of its facts."""
 
 from __future__ import annotations
 

@@ -30,7 +30,7 @@ _BODY = ["first", "second"]
 def discover_two_atom_rules(
     facts: DataFrame, min_support: int = MIN_SUPPORT, max_degree: int = MAX_DEGREE
 ) -> DataFrame:
-    """``rule_type, head, body1, body2, support, n_predictions`` of the unpruned, supported rules."""
+    """The type, predicates and counts of every unpruned rule that reaches ``min_support``."""
     spark = facts.sparkSession
     ranked = edges(facts).groupBy("entity").count()
     predicates, ranks = run_together(

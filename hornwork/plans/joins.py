@@ -104,8 +104,9 @@ def _hot_key_grid(sides: DataFrame, slice_rows: int) -> DataFrame | None:
     )
     weight = F.greatest("n_left", "n_right")
     # A key weighs on a task by its rows, or far sooner by its pairs if both sides are crowded.
-    is_hot = (weight > per_slice * _SLICES_WORTH_SPREADING) | (F.least("n_left", "n_right") > per_slice)
-    hot = store(counts.where(is_hot), weight=F.sum(weight))
+    many_rows = weight > per_slice * _SLICES_WORTH_SPREADING
+    many_pairs = F.least("n_left", "n_right") > per_slice
+    hot = store(counts.where(many_rows | many_pairs), weight=F.sum(weight))
     if hot.n_rows == 0:
         return None
 

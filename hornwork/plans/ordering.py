@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,17 +25,22 @@ def number_blocks(
     """Number rows from 1 by ``block``, keeping the order that each block's rows already have.
 
     A block is a run of consecutive rows in one task, such as a sorted range or a file split.
-    The rows are written once so that the order is fixed. Only the block sizes, one row per
-    block, are then accumulated and broadcast. Numbering restarts for each value of ``within``.
+    The rows are written once so that the order is fixed. Only the block sizes are then gathered
+    and broadcast: one row per block, which is as much as Spark holds to schedule those blocks.
+    Numbering restarts for each value of ``within``.
     """
+    key = [*within, *block]
     placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
-    blocks = placed.groupBy(*within, *block).agg(
-        F.count("*").alias("size"), F.min("_place").alias("first_place")
-    )
-    so_far = Window.partitionBy(*within).orderBy(*block)
-    shift = F.sum("size").over(so_far) - F.col("size") - F.col("first_place") + 1
-    shifts = blocks.select(*within, *block, shift.alias("_shift"))
-    return placed.join(F.broadcast(shifts), [*within, *block]).select(
+    blocks = placed.groupBy(*key).agg(F.count("*").alias("n"), F.min("_place").alias("start"))
+    blocks = blocks.toArrow().sort_by([(column, "ascending") for column in key])
+
+    numbered_so_far, shifts = Counter(), []
+    for entry in blocks.to_pylist():
+        sequence = tuple(entry[column] for column in within)
+        shifts.append(numbered_so_far[sequence] + 1 - entry["start"])
+        numbered_so_far[sequence] += entry["n"]
+    blocks = blocks.select(key).append_column("_shift", pa.array(shifts, pa.int64()))
+    return placed.join(F.broadcast(rows.sparkSession.createDataFrame(blocks)), key).select(
         *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
     )
 

@@ -113,7 +113,8 @@ def _size_of(value: str, data_type: DataType) -> str:
     if isinstance(data_type, (StringType, BinaryType)):
         content = f"octet_length({value})"
     elif isinstance(data_type, StructType):
-        content = " + ".join(_size_of(f"{value}.`{part.name}`", part.dataType) for part in data_type)
+        parts = [_size_of(f"{value}.`{part.name}`", part.dataType) for part in data_type]
+        content = " + ".join(parts)
     elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
         content = f"array_size({value}) * {_WORD_BYTES}"
     elif isinstance(data_type, ArrayType):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hornwork.operators import curation, inference
+from hornwork.operators.rules import BODY_PREDICATES
 from hornwork.plans.scratch import materialize
 from hornwork.queries.definitions import INFERRED, PREMISE, TRUSTED_INFERRED
 from hornwork.sources.dataset import Dataset
@@ -17,7 +18,8 @@ single_valued AS (
 def infer_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each predicted triple with its highest confidence and the rule behind it."""
     data = Dataset(spark, data_dir)
-    return materialize(inference.infer_facts(data.facts, data.rule_book()), output)
+    facts, rules = data.facts_and(data.rule_book(), BODY_PREDICATES)
+    return materialize(inference.infer_facts(facts, rules), output)
 
 
 INFERRED_FACTS_SQL = f"WITH {INFERRED} SELECT pred, subj, obj, confidence, rule_id FROM inferred"
@@ -26,7 +28,7 @@ INFERRED_FACTS_SQL = f"WITH {INFERRED} SELECT pred, subj, obj, confidence, rule_
 def combine_rule_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each new triple by the evidence of all the rules that predict it."""
     data = Dataset(spark, data_dir)
-    return inference.combine_evidence(data.facts, data.rule_book())
+    return inference.combine_evidence(*data.facts_and(data.rule_book()))
 
 
 COMBINED_EVIDENCE_SQL = f"""
@@ -43,7 +45,7 @@ FROM voice GROUP BY ALL"""
 def explain_inferred_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each new triple a reason that can be checked: its best rule and the facts it used."""
     data = Dataset(spark, data_dir)
-    return inference.explain_new_facts(data.facts, data.rule_book())
+    return inference.explain_new_facts(*data.facts_and(data.rule_book()))
 
 
 EXPLANATIONS_SQL = f"""
@@ -58,7 +60,7 @@ FROM inferred JOIN written USING (rule_id, pred, subj, obj) WHERE NOT known GROU
 def answer_link_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request to complete a fact with the ten best new entities."""
     data = Dataset(spark, data_dir)
-    inferred = inference.infer_new_facts(data.facts, data.rule_book())
+    inferred = inference.infer_new_facts(*data.facts_and(data.rule_book()))
     return inference.answer_questions(inferred, data.table("link_questions"))
 
 
@@ -77,7 +79,7 @@ FROM link_questions JOIN offer USING (pred, entity, wanted) QUALIFY rank <= 10""
 def rule_counterexamples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases where a trusted rule predicts one value and the knowledge base has others."""
     data = Dataset(spark, data_dir)
-    return curation.counterexamples(data.facts, data.trusted_rules())
+    return curation.counterexamples(*data.facts_and(data.trusted_rules()))
 
 
 COUNTEREXAMPLES_SQL = f"""
@@ -89,7 +91,7 @@ FROM prediction p JOIN fact f USING (pred, subj) WHERE NOT known GROUP BY ALL"""
 def fill_single_valued_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose one object for each subject that lacks a value of a single-valued predicate."""
     data = Dataset(spark, data_dir)
-    return curation.fill_gaps(data.facts, data.rule_book())
+    return curation.fill_gaps(*data.facts_and(data.rule_book()))
 
 
 FILLED_GAPS_SQL = f"""
@@ -104,7 +106,7 @@ QUALIFY row_number() OVER best_first = 1"""
 def suspect_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the facts that no rule backs and a trusted rule contradicts, with a correction."""
     data = Dataset(spark, data_dir)
-    return curation.suspect_facts(data.facts, data.rule_book())
+    return curation.suspect_facts(*data.facts_and(data.rule_book()))
 
 
 SUSPECT_FACTS_SQL = f"""
@@ -121,7 +123,7 @@ QUALIFY row_number() OVER (
 def critical_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts on which the trusted rules' new triples rest, to be verified first."""
     data = Dataset(spark, data_dir)
-    return curation.critical_facts(data.facts, data.trusted_rules())
+    return curation.critical_facts(*data.facts_and(data.trusted_rules()))
 
 
 CRITICAL_FACTS_SQL = f"""

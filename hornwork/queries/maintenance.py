@@ -125,9 +125,10 @@ def maintain_inferred_facts(
 ) -> DataFrame:
     """Store what the trusted rules infer, apply the changes, and list what had to be revised."""
     data = Dataset(spark, data_dir)
-    inferred = InferredStore(Location(spark, output or scratch_path(spark)), data.trusted_rules())
-    inferred.create(data.facts)
-    return inferred.update(Edit.of(data.facts, data.table("fact_changes")))
+    facts, rules = data.facts_and(data.trusted_rules())
+    inferred = InferredStore(Location(spark, output or scratch_path(spark)), rules)
+    inferred.create(facts)
+    return inferred.update(Edit.of(facts, rules.relevant(data.table("fact_changes"))))
 
 
 REVISED_INFERENCES_SQL = f"""

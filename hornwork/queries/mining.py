@@ -15,7 +15,7 @@ from hornwork.operators.facts import complete_triples
 from hornwork.operators.rules import COUNTS, RULE_PREDICATES, rule_confidence
 from hornwork.plans.scratch import scratch_path
 from hornwork.queries.definitions import CANDIDATE, DUMPED, MINED, application
-from hornwork.settings import MAX_DEGREE
+from hornwork.settings import MAX_DEGREE, MIN_CONFIDENCE, MIN_SUPPORT
 from hornwork.sources.dataset import Dataset
 from hornwork.sources.parquet import write_split
 
@@ -59,6 +59,22 @@ JOIN listed h ON h.pred = head JOIN listed q ON q.pred = body1
 LEFT JOIN listed r ON r.pred = body2"""
 
 
+def infer_from_mining_run(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Mine the dump, then infer facts from the run's own files with the rules it found reliable."""
+    output = output or scratch_path(spark)
+    mine_rules_from_files(spark, data_dir, output)
+    return mining.infer_from_run(spark, output, MIN_SUPPORT, MIN_CONFIDENCE)
+
+
+INFERRED_FROM_DUMP_SQL = f"""
+WITH {_MINED_DUMP}
+SELECT pred, subj, obj, confidence, rule_id
+FROM prediction JOIN stats USING (rule_id) WHERE support >= 10 AND confidence >= 0.7
+QUALIFY row_number() OVER (PARTITION BY pred, subj, obj ORDER BY confidence DESC, rule_id) = 1"""
+
+
 def score_rules(
     spark: SparkSession,
     data_dir: str,
@@ -85,7 +101,7 @@ RULE_SCORES_SQL = f"WITH {MINED} SELECT * FROM candidate JOIN stats USING (rule_
 def score_rules_in_batches(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = 4
 ) -> DataFrame:
-    """Score the candidates in stored batches, in two sittings with a stop after the second batch."""
+    """Score the candidates in stored batches, stopping after the second and starting again."""
     data = Dataset(spark, data_dir)
     output = output or scratch_path(spark)
     mine_rules_batched(data.facts, data.candidates(), output, n_batches, stop_after=2)

@@ -9,6 +9,7 @@ from hornwork.functions.shapes import has_two_atoms
 from hornwork.operators import derivation, scoring
 from hornwork.operators.facts import dedup_facts
 from hornwork.operators.profiling import find_hubs
+from hornwork.operators.rules import BODY_PREDICATES
 from hornwork.queries.definitions import INFERRED, MINED
 from hornwork.sources.dataset import Dataset
 
@@ -60,7 +61,8 @@ def apply_type6(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_rules_salted(spark: SparkSession, data_dir: str, max_group_size: int = 500) -> DataFrame:
     """All derivations of the rule book, with popular entities cut into slices of a given size."""
     data = Dataset(spark, data_dir)
-    return derivation.apply_rules(data.facts, data.rule_book(), max_group_size)
+    facts, rules = data.facts_and(data.rule_book(), BODY_PREDICATES)
+    return derivation.apply_rules(facts, rules, max_group_size)
 
 
 DERIVATIONS_SQL = f"WITH {INFERRED} SELECT d.* FROM derivation d JOIN book USING (rule_id)"
@@ -75,7 +77,8 @@ TYPE6_DERIVATIONS_SQL = f"{DERIVATIONS_SQL} WHERE rule_type = 6"
 def derivations_through_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule book's derivations whose joining entity is a hub in either atom."""
     data = Dataset(spark, data_dir)
-    return derivation.derivations_through_hubs(data.facts, data.rule_book(), find_hubs(data.facts))
+    facts, rules = data.facts_and(data.rule_book().where(has_two_atoms()), BODY_PREDICATES)
+    return derivation.derivations_through_hubs(facts, rules, find_hubs(facts))
 
 
 HUB_DERIVATIONS_SQL = f"""
@@ -87,7 +90,7 @@ WHERE degree1 > 100 OR degree2 > 100"""
 def distinct_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule book rule's predictions, once each, with their number of derivations."""
     data = Dataset(spark, data_dir)
-    return derivation.distinct_predictions(data.facts, data.rule_book())
+    return derivation.distinct_predictions(*data.facts_and(data.rule_book(), BODY_PREDICATES))
 
 
 PREDICTIONS_SQL = f"WITH {INFERRED} SELECT * EXCLUDE (known) FROM prediction"
@@ -117,8 +120,8 @@ FROM book JOIN stats USING (rule_id)"""
 def apply_one_atom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each one-atom candidate predicts, and whether that is known."""
     data = Dataset(spark, data_dir)
-    predicted = derivation.apply_rules(data.facts, data.candidates().where(~has_two_atoms()))
-    return derivation.label_predictions(predicted.drop("via"), data.facts)
+    facts, rules = data.facts_and(data.candidates().where(~has_two_atoms()))
+    return derivation.label_predictions(derivation.apply_rules(facts, rules).drop("via"), facts)
 
 
 ONE_ATOM_PREDICTIONS_SQL = f"""
@@ -139,9 +142,9 @@ TWO_ATOM_PREDICTIONS_SQL = f"{LABELLED_PREDICTIONS_SQL} SEMI JOIN sided USING (r
 def _derivations_of_type(spark: SparkSession, data_dir: str, rule_type: int) -> DataFrame:
     data = Dataset(spark, data_dir)
     rules = data.rule_book().where(F.col("rule_type") == rule_type)
-    return derivation.apply_rules(data.facts, rules)
+    return derivation.apply_rules(*data.facts_and(rules, BODY_PREDICATES))
 
 
 def _labelled(data: Dataset, rules: DataFrame) -> DataFrame:
-    predicted = derivation.distinct_predictions(data.facts, rules)
-    return derivation.label_predictions(predicted, data.facts)
+    facts, prepared = data.facts_and(rules)
+    return derivation.label_predictions(derivation.distinct_predictions(facts, prepared), facts)

@@ -75,7 +75,8 @@ def forward_chain_closure(
 ) -> DataFrame:
     """Apply the trusted rules until nothing new follows, storing each step."""
     data = Dataset(spark, data_dir)
-    return chaining.forward_chain(data.facts, data.trusted_rules(), output or scratch_path(spark))
+    facts, rules = data.facts_and(data.trusted_rules())
+    return chaining.forward_chain(facts, rules, output or scratch_path(spark))
 
 
 # One application of the trusted rules to everything that the recursive table `closure` holds.
@@ -84,7 +85,8 @@ _STEP = """
            if(rule_type = 1, a.obj, a.subj) AS obj, a.mark AS mark1, NULL AS mark2
     FROM trusted JOIN recurring.closure a ON a.pred = body1 WHERE rule_type <= 2
     UNION ALL
-    SELECT rule_id, confidence, head, if(rule_type IN (3, 5), a.obj, a.subj), b.other, a.mark, b.mark
+    SELECT rule_id, confidence, head, if(rule_type IN (3, 5), a.obj, a.subj), b.other,
+           a.mark, b.mark
     FROM trusted JOIN recurring.closure a ON a.pred = body1
     JOIN (SELECT pred, true AS by_subj, subj AS via, obj AS other, mark FROM recurring.closure
           UNION ALL SELECT pred, false, obj, subj, mark FROM recurring.closure) b
@@ -108,8 +110,8 @@ def propagate_confidence(
 ) -> DataFrame:
     """Score everything the trusted rules can derive, less with each uncertain step."""
     data = Dataset(spark, data_dir)
-    output = output or scratch_path(spark)
-    return chaining.propagate_confidence(data.facts, data.trusted_rules(), output)
+    facts, rules = data.facts_and(data.trusted_rules())
+    return chaining.propagate_confidence(facts, rules, output or scratch_path(spark))
 
 
 PROPAGATED_SCORES_SQL = f"""

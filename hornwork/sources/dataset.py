@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hornwork.operators import lines
 from hornwork.operators.facts import dedup_facts
-from hornwork.operators.rules import RULE_PREDICATES, rule_confidence
+from hornwork.operators.rules import RULE_PREDICATES, RuleSet, rule_confidence
 from hornwork.plans.concurrency import run_together
 from hornwork.plans.scratch import materialize, scratch_path
 from hornwork.settings import MAX_BYTES_PER_BATCH, TRUSTED_CONFIDENCE
@@ -66,6 +67,13 @@ class Dataset:
         """The distinct facts, stored once because most operators read them several times."""
         return materialize(dedup_facts(self.table("facts")))
 
+    def facts_and(
+        self, rules: DataFrame, roles: Sequence[str] = RULE_PREDICATES
+    ) -> tuple[DataFrame, RuleSet]:
+        """Only the distinct facts of the predicates that the rules name, and the rules."""
+        prepared = RuleSet.of(rules)
+        return materialize(dedup_facts(prepared.relevant(self.table("facts"), roles))), prepared
+
     def schema(self) -> DataFrame:
         return lines.schema_entries(self.table("schema_lines"))
 

@@ -54,6 +54,12 @@ class RunFiles:
         self.spark = root.spark
         self.rule_types = list(rule_types)
 
+    def holds_results(self) -> bool:
+        """Whether any output exists, finished or not."""
+        typed = [name.format(n) for name in (CANDIDATES, STATS, SCORED_RULES) for n in RULE_TYPES]
+        outputs = {ENTITIES, PREDICATES, FACTS, *HUBS.values(), USED_PREDICATES, QUARANTINE, *typed}
+        return not outputs.isdisjoint(self.root.children())
+
     def has_encoding(self) -> bool:
         return self._finished(ENTITIES, PREDICATES, FACTS, *map(CANDIDATES.format, self.rule_types))
 

@@ -35,7 +35,7 @@ class VersionedTable:
         return self._last_finished(_COMMIT)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> Table:
-        """Store the rows as ``version``, by default the next, and return what that version holds."""
+        """Store the rows as ``version``, by default the next, and return that version's rows."""
         version = self.latest_version() + 1 if version is None else version
         self._write(self._folder(_COMMIT, version), rows)
         if version > 0 and version % self.snapshot_every == 0:

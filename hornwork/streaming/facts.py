@@ -66,7 +66,8 @@ def upsert_edited_facts(changes: DataFrame, output: str, interval: str | None =
     quarantine = faulty(check_changes(changes)).writeStream.format("parquet").options(
         path=(root / "quarantine").path, checkpointLocation=(root / "quarantine_checkpoint").path
     )
-    run_streams(spark, for_each_version(states, root, upsert, "update"), quarantine, interval=interval)
+    upserts = for_each_version(states, root, upsert, "update")
+    run_streams(spark, upserts, quarantine, interval=interval)
     return table.read()
 
 
@@ -91,14 +92,15 @@ def track_hubs(
     start = F.col("start_degree")
     initial = degrees(dedup_facts(facts)).withColumnRenamed("degree", "start_degree")
     initial = VersionedTable(root / "start_degrees").commit(initial, 0).df
-    never = F.lit(None).cast("timestamp")
-    hubs.commit(initial.where(start > max_degree).withColumns({"degree": start, "crossed_at": never}), 0)
+    unchanged = {"degree": start, "crossed_at": F.lit(None).cast("timestamp")}
+    hubs.commit(initial.where(start > max_degree).withColumns(unchanged), 0)
     added.commit(no_rows(spark, first_adds.schema), 0)
 
     def update(arrived: Table, version: int) -> None:
         new = added.commit(absent_from(arrived, facts, TRIPLE), version)
         touched = new.derive(edges(new.df).select(*PLACE).distinct(), growth=2)
-        history = materialize(balanced_join(edges(added.read(version)), touched, PLACE, "left_semi"))
+        history = edges(added.read(version))
+        history = materialize(balanced_join(history, touched, PLACE, "left_semi"))
         crowded = store(
             history.groupBy(*PLACE)
             .count()
@@ -107,7 +109,8 @@ def track_hubs(
             .select(*PLACE, start, (start + F.col("count")).alias("degree"))
             .where(F.col("degree") > max_degree)
         )
-        earliest = first_rows(narrowed(history, crowded, PLACE), PLACE, ["added_at"], max_degree + 1)
+        of_hubs = narrowed(history, crowded, PLACE)
+        earliest = first_rows(of_hubs, PLACE, ["added_at"], max_degree + 1)
         crossings = earliest.select(*PLACE, "rank", F.col("added_at").alias("crossed_at"))
         crossing_add = crowded.df.withColumn("rank", max_degree + 1 - start)
         hubs.commit(crossing_add.join(crossings, [*PLACE, "rank"], "left").drop("rank"), version)

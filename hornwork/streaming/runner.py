@@ -26,7 +26,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def for_each_version(
     stream: DataFrame, root: Location, update: Callable[[Table, int], None], mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that calls ``update(rows, version)`` per micro-batch, checkpointed under ``root``."""
+    """A writer that calls ``update(rows, version)`` per batch, checkpointed under ``root``."""
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:

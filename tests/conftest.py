@@ -24,7 +24,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("local[4]", settings)

@@ -119,7 +119,8 @@ def random_rules(seed: int, size: int = 18) -> list[Rule]:
         rule_type = number % 6 + 1
         head, body1, body2 = rng.choices(PREDICATES, k=3)
         body2 = body2 if rule_type > 2 else None
-        rules.append(Rule(100 - number, rule_type, head, body1, body2, rng.choice([0, 5, 8, 9, 10])))
+        support = rng.choice([0, 5, 8, 9, 10])
+        rules.append(Rule(100 - number, rule_type, head, body1, body2, support))
     idle = [Rule(1, 4, "p", "q", None, 9), Rule(2, 3, "p", "q", "unused", 9)]
     return [*rules, rules[-1]._replace(rule_id=200), *idle]
 

@@ -92,7 +92,8 @@ def test_own_labels_do_not_sway_a_prediction(spark, own_labels):
     facts += [("only", "probe", "probe"), ("instanceOf", "rome", "Town"), ("odd", "lone", "lone")]
     facts += [("instanceOf", name, "Person") for name in ("ann", "bob")]
     facts += [("instanceOf", "probe", label) for label in own_labels]
-    found = dict(rows(predict_entity_classes(facts_frame(spark, facts)), "entity", "predicted_class"))
+    predicted = predict_entity_classes(facts_frame(spark, facts))
+    found = dict(rows(predicted, "entity", "predicted_class"))
     assert found["probe"] == found["lone"] == "Person"
 
 

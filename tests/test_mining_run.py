@@ -61,8 +61,9 @@ def finished(spark, inputs, tmp_path_factory) -> Path:
 
 
 def test_final_rule_files(finished):
+    twins = ["knows marriedTo 1 0.33333334"] * 2
     assert [lines_in(finished / f"output_rules_str-{n}") for n in range(1, 7)] == [
-        [*["knows marriedTo 1 0.33333334"] * 2, "knows siblingOf 1 1.0", "marriedTo siblingOf 0 0.0"],
+        [*twins, "knows siblingOf 1 1.0", "marriedTo siblingOf 0 0.0"],
         ["hasParent hasChild 1 0.2", "knows knows 0 0.0", "marriedTo marriedTo 2 0.6666667"],
         ["livesIn hasChild livesIn 1 0.5", "siblingOf hasChild hasChild 1 0.2"],
         ["hasChild marriedTo hasChild 4 1.0", "livesIn marriedTo livesIn 2 1.0"],
@@ -191,9 +192,11 @@ def test_groups_are_bounded_maximal_and_self_contained(spark, tmp_path):
     sizes, limit = Counter(pred for pred, _, _ in facts), ceil(len(facts) / 4)
 
     def size(*members) -> int:
-        return sum(sizes[p] for p in {p for row in members for p in (row.head, row.body1, row.body2)})
+        named = {pred for row in members for pred in (row.head, row.body1, row.body2)}
+        return sum(sizes[pred] for pred in named)
 
-    grouped = split_mining_input(facts_frame(spark, facts), rules_frame(spark, rules), str(tmp_path))
+    frames = facts_frame(spark, facts), rules_frame(spark, rules)
+    grouped = split_mining_input(*frames, str(tmp_path))
     groups = defaultdict(list)
     for row in grouped.collect():
         groups[row.group_no].append(row)

@@ -47,7 +47,8 @@ def test_a_table_over_the_limit_is_not_broadcast(spark, as_at_scale, capsys):
 
 def test_size_counts_long_and_nested_values(spark):
     long_name = "x" * 10_000
-    table = store(frame(spark, [(long_name, [long_name, None]), (None, None)], "a string, b array<string>"))
+    values = [(long_name, [long_name, None]), (None, None)]
+    table = store(frame(spark, values, "a string, b array<string>"))
     assert table.n_rows == 2
     assert 20_000 < table.n_bytes < 21_000
 

@@ -88,7 +88,8 @@ def test_forward_chaining_resumes_and_reaches_the_fixpoint(spark, tmp_path):
     facts, rules = random_facts(9, size=25), random_rules(9, size=6)
     known, expected = set(facts), []
     for step in count(1):
-        new = {t: rule for t, rule in brute_force.best_rules(known, rules).items() if t not in known}
+        best = brute_force.best_rules(known, rules)
+        new = {triple: rule for triple, rule in best.items() if triple not in known}
         if not new:
             break
         expected += [(*triple, step, rule.rule_id) for triple, rule in new.items()]

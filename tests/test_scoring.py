@@ -73,7 +73,12 @@ def test_family_inference_prefers_confidence_then_the_lower_id(family):
 
 
 def test_only_a_hub_shared_by_both_atoms_prunes(spark):
-    cases = [(101, 101, "z", None), (101, 100, "z", 10101), (100, 100, "z", 10001), (101, 101, "w", 1)]
+    cases = [
+        (101, 101, "z", None),
+        (101, 100, "z", 10101),
+        (100, 100, "z", 10001),
+        (101, 101, "w", 1),
+    ]
     facts, rules, expected = {("h", "u", "v")}, [], {}
     for rule_type in (3, 4, 5, 6):
         for n_first, n_second, second_centre, n_predictions in cases:
