@@ -9,7 +9,7 @@ from hornwork.operators import lines
 from hornwork.operators.encoding import translate
 from hornwork.operators.facts import TRIPLE, dedup_facts, entities
 from hornwork.plans.concurrency import run_together
-from hornwork.plans.joins import absent_from, narrowed
+from hornwork.plans.joins import absent_from, balanced_join
 from hornwork.plans.ordering import number_rows
 from hornwork.plans.scratch import materialize, store
 from hornwork.sources.files import Location
@@ -57,8 +57,10 @@ class EncodedStore:
         numbered = number_rows(unseen, ["entity"], "entity_id")
         self.dictionary.commit(numbered.withColumn("entity_id", F.col("entity_id") + last_id))
 
-        ids = names.derive(narrowed(self.dictionary.read(), names, ["entity"]), growth=2)
-        encoded = translate(delivered, ["subj", "obj"], ids)
+        ids = self.dictionary.read()
+        if last_id:
+            ids = balanced_join(ids, names, "entity", "left_semi")
+        encoded = translate(delivered, ["subj", "obj"], names.derive(ids, growth=2))
         if self.facts.latest_version() >= 0:
             encoded = absent_from(store(encoded), self.facts.read(), TRIPLE)
         self.facts.commit(encoded)

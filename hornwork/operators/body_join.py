@@ -95,6 +95,8 @@ class BodyJoin:
         # As many routes start in a position as end there, and a fact has two positions.
         copies = 2 * (self.routes.metrics["widest_slot"] or 0)
         starts = seeds.derive(self.starts(seeds.df), copies)
+        if seeds.is_small and not starts.is_small:
+            starts = store(starts.df)
         return _as_derivations(balanced_join(self.partners(facts), starts, _MEETING_KEY))
 
 

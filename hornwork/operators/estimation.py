@@ -3,8 +3,8 @@
 Both ends of a pair are hashed into one of ``n_buckets`` buckets, and the pair is in the sample if
 the two agree. That keeps each distinct pair with probability ``1 / n_buckets``, pairwise
 independently, however many derivations it has (after Amossen, Campagna and Pagh, "Better Size
-Estimation for Sparse Matrix Products", 2010). The bucket is part of the join key, so the pairs
-outside the sample are never formed. The same input gives the same estimates.
+Estimation for Sparse Matrix Products", 2010). Only the sample is shuffled and compared with the
+facts. The same input gives the same estimates.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def approx_rule_scores(
         predicate_sizes(facts).toDF("body1", "n_derivations"), "body1"
     )
     bodies = joined.select(*body).union(direct.select(*body)).distinct()
-    pairs, sizes = _sample_pairs(facts, bodies, sample_size)
+    pairs, sizes = _sample_pairs(facts, bodies, sample_size, explosive=False)
     sampled = Tally(rules).count_hits(pairs, support=facts)
     estimates = rules.df.select("rule_id", "body_id").join(sizes, "body_id")
     share = F.col("support") / F.col("n_predictions")
@@ -71,7 +71,8 @@ def estimate_pruned_rules(
     def estimate_sizes() -> DataFrame:
         costs = join_costs(facts, pruned).select("rule_id", "body_id", *BODY, "n_derivations")
         costs = materialize(costs)
-        _, sizes = _sample_pairs(facts, costs.drop("rule_id").distinct(), sample_size)
+        bodies = costs.drop("rule_id").distinct()
+        _, sizes = _sample_pairs(facts, bodies, sample_size, explosive=True)
         return costs.join(sizes, "body_id")
 
     supports, sizes = run_together(facts.sparkSession, count_support, estimate_sizes)
@@ -85,7 +86,7 @@ def estimate_pruned_rules(
 
 
 def _sample_pairs(
-    facts: DataFrame, bodies: DataFrame, sample_size: int
+    facts: DataFrame, bodies: DataFrame, sample_size: int, explosive: bool
 ) -> tuple[DataFrame, DataFrame]:
     """Each body's sampled pairs, and ``body_id, est_predictions``.
 
@@ -95,7 +96,7 @@ def _sample_pairs(
 
     def buckets_for(n_pairs: Column) -> Column:
         wanted = F.floor(n_pairs / (sample_size * _HEADROOM))
-        # Powers of two let bodies share their partner facts.
+        # Powers of two let explosive bodies share their partner facts.
         return F.pow(2, F.floor(F.log2(F.greatest(wanted, F.lit(1))))).cast("long")
 
     most_pairs = F.coalesce("n_derivations", F.lit(2**63 - 1))
@@ -104,7 +105,7 @@ def _sample_pairs(
     estimate = F.col("n_sampled") * F.col("n_buckets")
     pairs = sizes = None
     while True:
-        sample = materialize(_pairs_in_equal_buckets(facts, plan))
+        sample = materialize(_pairs_in_equal_buckets(facts, plan, explosive))
         counts = sample.groupBy("body_id").agg(F.count("*").alias("n_sampled"))
         tried = plan.df.join(counts, "body_id", "left").fillna(0, "n_sampled")
         tried = store(tried, n_open=F.count_if(~good_enough))
@@ -119,15 +120,24 @@ def _sample_pairs(
         plan = tried.where(~good_enough).select("body_id", *BODY, fewer)
 
 
-def _pairs_in_equal_buckets(facts: DataFrame, plan: Table) -> DataFrame:
+def _pairs_in_equal_buckets(facts: DataFrame, plan: Table, explosive: bool) -> DataFrame:
+    """For ``explosive`` bodies the bucket joins the key, so that no other pair is even formed.
+
+    That takes a copy of the partner facts per number of buckets, which other bodies do not repay.
+    """
+
     def bucket(end: str) -> Column:
         return F.pmod(F.xxhash64(F.lit(end), end), F.col("n_buckets"))
 
-    direct = one_atom_derivations(facts, plan.select("body_id", *BODY))
-    direct = balanced_join(direct, plan.select("body_id", "n_buckets"), "body_id")
-    join = BodyJoin.from_smaller_atom(plan.df, facts)
-    starts = join.starts(facts).withColumn("bucket", bucket("near"))
-    partners = join.partners(facts).withColumn("bucket", bucket("far")).drop("n_buckets")
-    joined = join.meet(starts, partners, also_on=["bucket"])
-    sampled = direct.where(bucket("subj") == bucket("obj"))
-    return sampled.select(*PAIR).union(joined.select(*PAIR).distinct())
+    if explosive:
+        join = BodyJoin.from_smaller_atom(plan.df, facts)
+        starts = join.starts(facts).withColumn("bucket", bucket("near"))
+        partners = join.partners(facts).withColumn("bucket", bucket("far")).drop("n_buckets")
+        return join.meet(starts, partners, also_on=["bucket"]).select(*PAIR).distinct()
+
+    bodies = plan.select("body_id", *BODY)
+    join = BodyJoin.from_smaller_atom(bodies.df, facts)
+    joined = join.meet(join.starts(facts), join.partners(facts))
+    derived = one_atom_derivations(facts, bodies).select(*PAIR).union(joined.select(*PAIR))
+    derived = balanced_join(derived, plan.select("body_id", "n_buckets"), "body_id")
+    return derived.where(bucket("subj") == bucket("obj")).select(*PAIR).distinct()

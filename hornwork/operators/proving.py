@@ -19,6 +19,8 @@ from hornwork.plans.joins import attach, balanced_join, narrowed
 from hornwork.plans.scratch import Table, store
 
 _GOAL = ["rule_id", *TRIPLE]
+# Up to this many facts, an end is cheap enough to start from without knowing its exact degree.
+_FEW_FACTS = 4
 
 
 def prove(
@@ -59,20 +61,20 @@ def _first_premises(attempts: Table, facts: DataFrame) -> DataFrame:
 
     ``backwards`` marks the attempts that start from the goal's object, in the second atom.
     """
-    outer_ends = attempts.derive(attempts.df.select(F.inline(F.array(_place(1), _place(2)))))
-    around = narrowed(edges(facts), outer_ends.distinct(), PLACE)
-    sizes = store(around.groupBy(*PLACE).count().select(F.struct(*PLACE).alias("place"), "count"))
-
-    backwards = (F.col("size1") > F.col("size2")).alias("backwards")
-    starts = (
-        attach(attempts.df, sizes, size1=_place(1), size2=_place(2))
-        .dropna(subset=["size1", "size2"])
-        .select(
-            F.struct(*_GOAL, *BODY, backwards).alias("attempt"),
-            F.when(backwards, _place(2)).otherwise(_place(1)).alias("place"),
-        )
+    first, second = _place(1), _place(2)
+    outer_ends = attempts.derive(attempts.df.select(F.inline(F.array(first, second))), growth=2)
+    sizes = narrowed(edges(facts), outer_ends, PLACE).groupBy(*PLACE).count()
+    sizes = sizes.select(F.struct(*PLACE).alias("place"), "count")
+    crowded = store(sizes.where(F.col("count") > _FEW_FACTS))
+
+    backwards = F.expr("coalesce(size1, 0) > coalesce(size2, 0)")
+    starts = attach(attempts.df, crowded, size1=first, size2=second).select(
+        F.struct(*_GOAL, *BODY, backwards.alias("backwards")).alias("attempt"),
+        F.when(backwards, second).otherwise(first).alias("place"),
     )
-    stepped = balanced_join(edges(facts), store(starts.select("attempt", "place.*")), PLACE)
+    starts = starts.select("attempt", "place.*")
+    starts = attempts.derive(starts, growth=2) if crowded.is_small else store(starts)
+    stepped = balanced_join(edges(facts), starts, PLACE)
     carried = [column for column in facts.columns if column not in TRIPLE]
     return stepped.select("attempt.*", F.col("other").alias("via"), *carried)
 

@@ -68,7 +68,7 @@ def degree_percentiles(facts: DataFrame) -> DataFrame:
 
 
 def argument_overlap(
-    rows: DataFrame, min_jaccard: float = 0.2, sketch_size: int = 2048
+    rows: DataFrame, min_jaccard: float = 0.2, sketch_size: int = 1024
 ) -> DataFrame:
     """``pred_a, side_a, pred_b, side_b, est_jaccard`` of the positions that share many entities.
 
@@ -97,6 +97,8 @@ def argument_overlap(
         .join(probes.toDF("b", "unit"), "unit")
         .where(F.col("a") < F.col("b"))
         .select("a", "b")
+        # The pairs are few bytes but much work, so they must not be merged into one partition.
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "a", "b")
         .distinct()
     )
 

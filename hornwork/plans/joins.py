@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hornwork.plans.scratch import Table, store
-from hornwork.settings import hot_key_rows
+from hornwork.settings import hot_key_rows, max_broadcast_bytes
 
 # A hot key is a hash and two slice counts, so the list of them never exceeds a few megabytes.
 MAX_HOT_KEYS = 100_000
+_BYTES_PER_HASH = 32
 _SAMPLED_ROWS_PER_SLICE = 10
 _SLICES_PER_PARTITION = 4
 _SLICES_WORTH_SPREADING = 8
@@ -40,10 +41,11 @@ def balanced_join(
     if isinstance(right, Table):
         if right.is_small:
             return left.join(F.broadcast(right.df), keys, how)
+        if how in ("inner", "left_semi"):
+            left = narrowed(left, right, keys)
         right = right.df
 
-    common_types = left.select(*keys).union(right.select(*keys)).schema
-    key = F.xxhash64(*[F.col(column.name).cast(column.dataType) for column in common_types])
+    key = _key_hash(left, right, keys)
     sides = (left if left_keys is None else left_keys).select(key, F.lit(True))
     if how == "inner":
         sides = sides.union(right.select(key, F.lit(False)))
@@ -74,13 +76,16 @@ def attach(rows: DataFrame, values: Table, **keys: Column | str) -> DataFrame:
 
 
 def narrowed(rows: DataFrame, wanted: Table, on: Sequence[str]) -> DataFrame:
-    """Spare a large table the shuffle of a later join with ``wanted``, where that is small.
+    """Spare most of a large table the shuffle of a later join with ``wanted``.
 
-    The result holds at least the rows whose key occurs in ``wanted``.
+    The result holds at least the rows whose key occurs in ``wanted``. Only hashes of those keys
+    are broadcast, and if even they are too many, the rows are returned as they are.
     """
-    if wanted.is_small:
-        return rows.join(F.broadcast(wanted.df.select(*on)), list(on), "left_semi")
-    return rows
+    if wanted.n_rows * _BYTES_PER_HASH > max_broadcast_bytes(rows.sparkSession):
+        return rows
+    key = _key_hash(rows, wanted.df, on)
+    hashes = F.broadcast(wanted.df.select(key.alias("_wanted")))
+    return rows.join(hashes, key == F.col("_wanted"), "left_semi")
 
 
 def absent_from(rows: Table, known: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -88,6 +93,13 @@ def absent_from(rows: Table, known: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.df.join(narrowed(known.select(*on), rows, on), list(on), "left_anti")
 
 
+def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the key that is the same on both sides, even if their types differ in width."""
+    common = left.select(*keys).union(right.select(*keys)).dtypes
+    values = ", ".join(f"CAST(`{name}` AS {data_type})" for name, data_type in common)
+    return F.expr(f"xxhash64({values})")
+
+
 def _hot_key_grid(sides: DataFrame, slice_rows: int) -> DataFrame | None:
     """How many slices each side of each hot key gets, or None if no key is hot.
 
@@ -96,29 +108,27 @@ def _hot_key_grid(sides: DataFrame, slice_rows: int) -> DataFrame | None:
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
     per_slice = slice_rows * fraction
-    counts = (
+    sizes = (
         sides.toDF("_key", "is_left")
         .sample(fraction, seed=0)
         .groupBy("_key")
-        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+        .agg(
+            F.expr(f"count_if(is_left) / {per_slice}D AS _left"),
+            F.expr(f"count_if(NOT is_left) / {per_slice}D AS _right"),
+        )
     )
-    weight = F.greatest("n_left", "n_right")
     # A key weighs on a task by its rows, or far sooner by its pairs if both sides are crowded.
-    many_rows = weight > per_slice * _SLICES_WORTH_SPREADING
-    many_pairs = F.least("n_left", "n_right") > per_slice
-    hot = store(counts.where(many_rows | many_pairs), weight=F.sum(weight))
+    load = F.expr(f"greatest(greatest(_left, _right) / {_SLICES_WORTH_SPREADING}, _left * _right)")
+    hot = store(sizes.where(load > 1), load=F.sum(load))
     if hot.n_rows == 0:
         return None
+    if hot.n_rows > MAX_HOT_KEYS:
+        # No more keys than that can reach this share. The others are joined whole, as usual.
+        hot = hot.where(load >= hot.metrics["load"] / MAX_HOT_KEYS)
 
-    partitions = int(sides.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def slices(count: str) -> Column:
-        wanted = F.greatest(F.ceil(F.col(count) / per_slice), F.lit(1))
-        return F.least(wanted, F.lit(partitions * _SLICES_PER_PARTITION))
-
-    return hot.df.where(weight >= hot.metrics["weight"] / MAX_HOT_KEYS).select(
-        "_key", slices("n_left").alias("_left"), slices("n_right").alias("_right")
-    )
+    most = _SLICES_PER_PARTITION * int(sides.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = [f"least(greatest(ceil({side}), 1), {most}) AS {side}" for side in ("_left", "_right")]
+    return hot.df.selectExpr("_key", *slices)
 
 
 def _spread(rows: DataFrame, key: Column, grid: DataFrame, own: str, other: str) -> DataFrame:

@@ -11,11 +11,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
@@ -28,7 +28,10 @@ _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch folder"
 
 @dataclass(frozen=True)
 class Table:
-    """Rows that are cheap to read again, with upper bounds on their number and size."""
+    """Rows that are cheap to read again, with upper bounds on their number and size.
+
+    ``metrics`` holds the aggregates that were asked for when the rows were measured.
+    """
 
     df: DataFrame
     n_rows: int
@@ -83,15 +86,18 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def store(df: DataFrame, path: str | None = None, **metrics: Column) -> Table:
-    """Materialize the rows, measuring their size and any given aggregates in the same pass."""
-    observation = Observation()
-    written = materialize(df.observe(observation, *_measures(df, metrics)), path)
-    return _table(written, observation.get)
+    """Materialize and measure the rows."""
+    written = materialize(df, path)
+    # What one task wrote, one task can total up, which spares small tables a shuffle.
+    scanned = written.coalesce(1) if len(written.inputFiles()) == 1 else written
+    return replace(measure(scanned, **metrics), df=written)
 
 
 def measure(df: DataFrame, **metrics: Column) -> Table:
-    """Measure rows that are stored already."""
-    return _table(df, df.agg(*_measures(df, metrics)).first().asDict())
+    """Find the size of rows that are stored already, and any other given aggregates."""
+    aggregates = {"n_rows": F.expr("count(*)"), "n_bytes": F.sum(row_bytes(df)), **metrics}
+    [totals] = df.agg(*[value.alias(name) for name, value in aggregates.items()]).collect()
+    return Table(df, totals.n_rows, totals.n_bytes or 0, totals.asDict())
 
 
 def row_bytes(df: DataFrame) -> Column:
@@ -99,15 +105,6 @@ def row_bytes(df: DataFrame) -> Column:
     return F.expr(" + ".join(_size_of(f"`{column.name}`", column.dataType) for column in df.schema))
 
 
-def _table(df: DataFrame, measured: dict[str, Any]) -> Table:
-    return Table(df, measured["n_rows"], measured["n_bytes"] or 0, measured)
-
-
-def _measures(df: DataFrame, metrics: dict[str, Column]) -> list[Column]:
-    aggregates = {"n_rows": F.expr("count(*)"), "n_bytes": F.sum(row_bytes(df)), **metrics}
-    return [aggregate.alias(name) for name, aggregate in aggregates.items()]
-
-
 def _size_of(value: str, data_type: DataType) -> str:
     """SQL for the size of a value: a word for itself, and whatever it points to."""
     if isinstance(data_type, (StringType, BinaryType)):

@@ -16,7 +16,7 @@ from hornwork.operators.body_join import BodyJoin
 from hornwork.operators.changes import Edit, valid_adds
 from hornwork.operators.derivation import Consequences, apply_rules, with_heads
 from hornwork.operators.facts import TRIPLE, dedup_facts
-from hornwork.operators.rules import Rules, RuleSet, rule_confidence
+from hornwork.operators.rules import BODY_PREDICATES, Rules, RuleSet, rule_confidence
 from hornwork.plans.joins import absent_from, balanced_join, narrowed
 from hornwork.plans.scratch import Table, materialize, store
 from hornwork.sources.files import Location
@@ -40,15 +40,17 @@ def infer_from_adds(
     """
     spark = changes.sparkSession
     root = Location(spark, output)
-    consequences = Consequences(RuleSet.of(rules))
+    rules = RuleSet.of(rules)
+    consequences = Consequences(rules)
     known = VersionedTable(root / "facts")
     predictions = VersionedTable(root / "predictions", key=TRIPLE)
-    known.commit(dedup_facts(facts), 0)
+    known.commit(dedup_facts(rules.relevant(facts, BODY_PREDICATES)), 0)
     predictions.commit(no_rows(spark, _PREDICTIONS), 0)
 
     def update(adds: Table, version: int) -> None:
         before = known.read(version - 1)
-        new = known.commit(absent_from(adds.distinct(), before, TRIPLE), version)
+        usable = adds.derive(rules.relevant(adds.df, BODY_PREDICATES)).distinct()
+        new = known.commit(absent_from(usable, before, TRIPLE), version)
         edit = Edit(before, new.select(*TRIPLE, F.lit(True).alias("present")))
         revised = edit.revised_predictions(consequences).where("rule_id IS NOT NULL")
         held = narrowed(predictions.read(version - 1), revised, TRIPLE)

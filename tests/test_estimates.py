@@ -49,7 +49,7 @@ def test_degree_percentiles(spark, data_dir):
             assert 100 * sum(other < value for other in values) <= (percent + 0.5) * len(values)
 
 
-@pytest.mark.parametrize("sketch_size", [2048, 400])
+@pytest.mark.parametrize("sketch_size", [2048, 1024, 400])
 def test_argument_overlap(spark, data_dir, sketch_size):
     members = defaultdict(set)
     for pred, side, entity in places(shared_facts(data_dir)):

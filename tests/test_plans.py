@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from hornwork.plans.joins import attach, balanced_join
+from hornwork.plans import joins
+from hornwork.plans.joins import absent_from, attach, balanced_join
 from hornwork.plans.ordering import number_rows
 from hornwork.plans.scratch import scratch_path, scratch_scope, store
+from hornwork.settings import MAX_BROADCAST_BYTES
 from hornwork.sources.files import Location
 from hornwork.sources.versioned import VersionedTable
 from tests.comparison import rows
@@ -23,6 +25,22 @@ def test_sliced_join_equals_plain_join(spark, as_at_scale, how):
     assert rows(balanced_join(left, store(right), "key", how)) == rows(left.join(right, "key", how))
 
 
+def test_keys_beyond_the_hot_list_still_join(spark, as_at_scale, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
+    left = frame(spark, [(key, n) for key in range(9) for n in range(3 + key**2)], "key int, a int")
+    right = left.withColumnRenamed("a", "b")
+    assert rows(balanced_join(left, right, "key")) == rows(left.join(right, "key"))
+
+
+def test_wide_rows_are_matched_by_way_of_their_key_hashes(spark, as_at_scale):
+    spark.conf.set(MAX_BROADCAST_BYTES, "500")
+    wide = store(frame(spark, [(key, "x" * 500) for key in (1, 99, None)], "key int, text string"))
+    known = spark.range(50).toDF("key")
+    assert not wide.is_small
+    assert rows(balanced_join(known, wide, "key"), "key") == [(1,)]
+    assert rows(absent_from(wide, known, ["key"]), "key") == [(None,), (99,)]
+
+
 def test_hot_key_is_spread_over_tasks(spark, as_at_scale):
     left = spark.range(3000).select(F.greatest(F.col("id") - 2000, F.lit(0)).alias("key"), "id")
     right = spark.range(1000).toDF("key")
