@@ -31,6 +31,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, by default the one on the process's command line."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hornwork").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)

@@ -150,6 +150,7 @@ class _Attempt:
         log(f"attempt {self.number} in {files.root.path} with {self.settings}")
 
     def mine(self, facts: DataFrame, rules: DataFrame, stop_after_type: int | None = None) -> None:
+        """Profile, score the missing types side by side, and publish once all are there."""
         files = self.files
         (files.root / _ATTEMPTS / f"{self.number:06d}").mark_finished(**self.settings)
         missing = [rule_type for rule_type in files.rule_types if not files.has_stats(rule_type)]
@@ -169,6 +170,7 @@ class _Attempt:
 
     @contextmanager
     def timed(self, step: str) -> Iterator[None]:
+        """Log how long the block took. Steps that run side by side overlap."""
         started = time.monotonic()
         yield
         self.log(f"{step} took {time.monotonic() - started:.1f} s")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hornwork.functions.text import spaced
@@ -10,13 +10,15 @@ from hornwork.operators.facts import complete_triples, edges
 from hornwork.operators.hierarchy import INSTANCE_OF, facts_of
 from hornwork.plans.concurrency import run_together
 from hornwork.plans.joins import balanced_join
-from hornwork.plans.scratch import materialize, store
+from hornwork.plans.scratch import Table, materialize, store
 
 # A feature that every entity has. It offers the most common classes where nothing else is known.
 _ANY_ENTITY = "any"
+# Added to the count of every feature with every class.
+_SMOOTHING = 0.1
 
 
-def predict_entity_classes(rows: DataFrame, smoothing: float = 0.1) -> DataFrame:
+def predict_entity_classes(rows: DataFrame) -> DataFrame:
     """``entity, labelled, predicted_class`` for each entity with a fact other than its classes.
 
     The model is multinomial naive Bayes over positions. It consists of counts, so an entity's own
@@ -34,6 +36,15 @@ def predict_entity_classes(rows: DataFrame, smoothing: float = 0.1) -> DataFrame
     )
 
     training = materialize(balanced_join(labels.df, described, "entity", "left"))
+    classes, counts = _count_model(training)
+    options = _weigh_evidence(described, counts).join(
+        labels.df.withColumn("own", F.lit(1)), ["entity", "label"], "left"
+    )
+    return _choose(options.fillna(0, "own"), classes, n_features)
+
+
+def _count_model(training: DataFrame) -> tuple[Table, Table]:
+    """The size of each class, and how often each feature occurs with it."""
     classes = store(
         training.groupBy("label").agg(
             F.count("*").alias("n_members"), F.sum(F.coalesce("length", F.lit(0))).alias("n_words")
@@ -48,27 +59,34 @@ def predict_entity_classes(rows: DataFrame, smoothing: float = 0.1) -> DataFrame
         .count()
         .union(leaders.select(F.lit(_ANY_ENTITY), "label", F.lit(0)))
     )
+    return classes, counts
 
-    def evidence(own: int) -> Column:
-        return F.sum(F.log1p(F.greatest(F.col("count") - own, F.lit(0)) / smoothing))
 
+def _weigh_evidence(described: DataFrame, counts: Table) -> DataFrame:
+    """Per entity and class: the ``evidence`` if the class is not its own, and if it is."""
+    weights = {
+        name: F.log1p(F.greatest(F.col("count") - own, F.lit(0)) / _SMOOTHING)
+        for own, name in enumerate(["if_other", "if_own"])
+    }
+    model = counts.derive(counts.df.withColumns(weights), growth=2)
     occurrences = described.select(
         "entity", "length", F.explode(F.array_append("features", _ANY_ENTITY)).alias("feature")
     )
-    options = (
-        balanced_join(occurrences, counts, "feature", "left")
+    return (
+        balanced_join(occurrences, model, "feature", "left")
         .groupBy("entity", "label")
-        .agg(F.max("length").alias("length"), F.array(evidence(0), evidence(1)).alias("evidence"))
-        .join(labels.df.withColumn("own", F.lit(1)), ["entity", "label"], "left")
-        .fillna(0, "own")
+        .agg(F.max("length").alias("length"), F.array(*map(F.sum, weights)).alias("evidence"))
     )
 
+
+def _choose(options: DataFrame, classes: Table, n_features: int) -> DataFrame:
+    """Each entity's likeliest class among those with evidence, or else the largest class."""
     own, length = F.col("own"), F.col("length")
-    support, members = F.col("evidence")[own], F.col("n_members") - own
-    spread = (F.col("n_words") - own * length) / smoothing + n_features
-    score = F.log(members) + F.when(support > 0, support - length * F.log(spread)).otherwise(0)
+    evidence, members = F.col("evidence")[own], F.col("n_members") - own
+    spread = (F.col("n_words") - own * length) / _SMOOTHING + n_features
+    score = F.log(members) + F.when(evidence > 0, evidence - length * F.log(spread)).otherwise(0)
     # Equal scores go to the first name, whatever order their terms were added in.
-    best = F.min(F.when(members > 0, F.struct(support == 0, F.rint(score * -1e9), "label")))
+    best = F.min(F.when(members > 0, F.struct(evidence == 0, F.rint(score * -1e9), "label")))
     return (
         balanced_join(options, classes, "label", "left")
         .groupBy("entity")

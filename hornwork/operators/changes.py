@@ -37,10 +37,12 @@ def check_changes(changes: DataFrame) -> DataFrame:
 
 
 def valid_changes(changes: DataFrame) -> DataFrame:
+    """The adds and removes that name a whole triple and a time."""
     return sound(check_changes(changes))
 
 
 def valid_adds(changes: DataFrame) -> DataFrame:
+    """The valid changes that add their triple."""
     return valid_changes(changes).where(F.col("op") == ADD).drop("op")
 
 
@@ -64,6 +66,7 @@ class Edit:
 
     @classmethod
     def of(cls, facts: DataFrame, changes: DataFrame) -> Edit:
+        """The edit that some raw changes make to the facts."""
         last = store(last_changes(changes).select(*TRIPLE, "present"))
         held = narrowed(facts, last, TRIPLE).withColumn("held", F.lit(True))
         compared = last.df.join(held, TRIPLE, "left")
@@ -83,6 +86,7 @@ class Edit:
 
     @property
     def after(self) -> DataFrame:
+        """The facts once the edit is made."""
         return self.graph.where("after").select(*TRIPLE)
 
     def touching(self, rules: DataFrame) -> DataFrame:

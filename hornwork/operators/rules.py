@@ -52,12 +52,15 @@ class RuleSet:
 
     @property
     def df(self) -> DataFrame:
+        """The rules as rows."""
         return self.table.df
 
     def with_two_atoms(self) -> RuleSet:
+        """Only the rules of types 3 to 6."""
         return RuleSet(self.table.where(has_two_atoms()), self.needs_join)
 
     def of_type(self, rule_type: int) -> RuleSet:
+        """Only the rules of one type."""
         chosen = self.table.where(F.col("rule_type") == rule_type)
         return RuleSet(chosen, self.needs_join and rule_type in TWO_ATOM_TYPES)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hornwork.operators.facts import complete_triples, edges
 from hornwork.operators.profiling import POSITION, degrees
 from hornwork.plans.joins import attach, balanced_join
-from hornwork.plans.scratch import store
+from hornwork.plans.scratch import Table, store
 
 # Task sketches are merged in this many groups first, so that no task merges them all.
 _MERGE_GROUPS = 256
@@ -76,18 +76,7 @@ def argument_overlap(
     the lower of two cut-offs, two sketches are the same fair sample of both positions. Small
     positions are kept whole, and compare exactly. Only the sketches are shuffled.
     """
-    # The entity's hash, spread evenly over [0, 1].
-    unit = (F.shiftrightunsigned(F.xxhash64("entity"), 1) / 2.0**63).alias("unit")
-    members = edges(complete_triples(rows)).select(*POSITION, unit)
-    n_entities = F.greatest(F.approx_count_distinct("unit", rsd=0.1), F.lit(1))
-    cutoffs = store(members.groupBy(*POSITION).agg((sketch_size / n_entities).alias("cutoff")))
-    sketches = store(
-        balanced_join(members, cutoffs, POSITION)
-        .where(F.col("unit") <= F.col("cutoff"))
-        .groupBy(*POSITION, "cutoff")
-        .agg(F.sort_array(F.collect_set("unit")).alias("units"))
-        .select(F.struct(*POSITION).alias("position"), F.struct("cutoff", "units").alias("sketch"))
-    )
+    sketches = _position_sketches(rows, sketch_size)
 
     # Two positions that reach the bar share one of their lowest hashes, but for one in a million.
     n_probes = math.ceil(math.log(1e-6) / math.log(1 - min(min_jaccard, 0.5)))
@@ -117,3 +106,19 @@ def argument_overlap(
         )
         .where(F.col("est_jaccard") >= min_jaccard)
     )
+
+
+def _position_sketches(rows: DataFrame, sketch_size: int) -> Table:
+    """``position, sketch``: a cut-off, and the sorted hashes of its entities below it."""
+    # The entity's hash, spread evenly over [0, 1].
+    unit = (F.shiftrightunsigned(F.xxhash64("entity"), 1) / 2.0**63).alias("unit")
+    members = edges(complete_triples(rows)).select(*POSITION, unit)
+    n_entities = F.greatest(F.approx_count_distinct("unit", rsd=0.1), F.lit(1))
+    cutoffs = store(members.groupBy(*POSITION).agg((sketch_size / n_entities).alias("cutoff")))
+    return store(
+        balanced_join(members, cutoffs, POSITION)
+        .where(F.col("unit") <= F.col("cutoff"))
+        .groupBy(*POSITION, "cutoff")
+        .agg(F.sort_array(F.collect_set("unit")).alias("units"))
+        .select(F.struct(*POSITION).alias("position"), F.struct("cutoff", "units").alias("sketch"))
+    )

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hornwork.operators.profiling import object_hubs
 from hornwork.plans.joins import attach, balanced_join
 from hornwork.plans.ordering import first_rows
-from hornwork.plans.scratch import materialize, store
+from hornwork.plans.scratch import Table, materialize, store
 from hornwork.settings import MAX_DEGREE
 
 _TRAIT = ["pred", "obj"]
+_TRAIT_RULE = ["trait", "head_trait", "n_holders"]
+
+# Tells whether a support is high enough for a rule whose body has the row's ``n_holders``.
+_Bar = Callable[[Column], Column]
 
 
 def discover_rules_with_constants(
@@ -22,59 +28,73 @@ def discover_rules_with_constants(
 ) -> DataFrame:
     """Rules by which ``head(x, head_obj)`` follows from ``body1(x, body_obj)``, with their counts.
 
-    Pairing all traits of a subject with more than ``crowded_above`` of them would be quadratic.
-    Where such subjects are too few to make a rule by themselves, the other subjects propose the
-    rules, and the crowded ones are only looked up for those. They still count in full.
+    Subjects with more than ``crowded_above`` frequent traits take another way, but count in full.
     """
+
+    def enough(support: Column) -> Column:
+        return (support >= min_support) & (support / F.col("n_holders") >= min_confidence)
+
     traits = store(
         facts.groupBy(*_TRAIT)
         .agg(F.count("*").alias("n_holders"))
         .where(F.col("n_holders") >= min_support)
         .withColumn("trait", F.monotonically_increasing_id())
     )
-    holdings = materialize(balanced_join(facts, traits, _TRAIT).drop("obj"))
-    bodies = holdings.select("subj", "pred", "trait", "n_holders")
-    heads = bodies.toDF("subj", "head", "head_trait", "head_holders")
-
-    def enough(support: Column) -> Column:
-        return (support >= min_support) & (support / F.col("n_holders") >= min_confidence)
-
+    holdings = balanced_join(facts, traits, _TRAIT).select("subj", "pred", "trait", "n_holders")
+    holdings = materialize(holdings)
     crowded = store(holdings.groupBy("subj").count().where(F.col("count") > crowded_above))
     if crowded.n_rows:
-        of_crowded = balanced_join(bodies, crowded.select("subj"), "subj", "left_semi")
-        tally = of_crowded.groupBy("trait", "n_holders").agg(F.count("*").alias("n_deferred"))
-        deferrable = store(tally.where(~enough(F.col("n_deferred"))).drop("n_holders"))
-        deferred = store(balanced_join(of_crowded, deferrable, "trait").select("trait", "subj"))
-        bodies = balanced_join(bodies, deferred, ["trait", "subj"], "left_anti")
-
-    rule = ["trait", "head_trait", "n_holders"]
-    counts = (
-        balanced_join(bodies, heads, "subj")
-        .where((F.col("pred") != F.col("head")) & enough(F.col("head_holders")))
-        .groupBy(*rule)
-        .agg(F.count("*").alias("support"))
-    )
-    if crowded.n_rows:
-        counts = materialize(counts)
-        hopeful = balanced_join(counts, deferrable, "trait")
-        hopeful = hopeful.where(enough(F.col("support") + F.col("n_deferred")))
-        lookups = materialize(balanced_join(hopeful, deferred, "trait"))
-        found = balanced_join(lookups, heads, ["subj", "head_trait"], "left_semi")
-        counts = counts.union(found.select(*rule, F.lit(1)))
-        counts = counts.groupBy(*rule).agg(F.sum("support").alias("support"))
+        supports = _supports_despite_crowding(holdings, crowded.select("subj"), enough)
+    else:
+        supports = _supports(holdings, holdings, enough)
 
     names = traits.select("trait", F.struct(*_TRAIT))
-    accepted = counts.where(enough(F.col("support")))
-    return attach(accepted, names, then="head_trait", given="trait").select(
-        F.col("then.pred").alias("head"),
-        F.col("then.obj").alias("head_obj"),
-        F.col("given.pred").alias("body1"),
-        F.col("given.obj").alias("body_obj"),
+    accepted = supports.where(enough(F.col("support")))
+    return attach(accepted, names, conclusion="head_trait", condition="trait").select(
+        F.col("conclusion.pred").alias("head"),
+        F.col("conclusion.obj").alias("head_obj"),
+        F.col("condition.pred").alias("body1"),
+        F.col("condition.obj").alias("body_obj"),
         "support",
         F.col("n_holders").alias("n_predictions"),
     )
 
 
+def _as_heads(holdings: DataFrame) -> DataFrame:
+    return holdings.toDF("subj", "head", "head_trait", "head_holders")
+
+
+def _supports(bodies: DataFrame, holdings: DataFrame, enough: _Bar) -> DataFrame:
+    """Count the subjects with a trait in ``bodies`` and one common enough to be its head."""
+    return (
+        balanced_join(bodies, _as_heads(holdings), "subj")
+        .where((F.col("pred") != F.col("head")) & enough(F.col("head_holders")))
+        .groupBy(*_TRAIT_RULE)
+        .agg(F.count("*").alias("support"))
+    )
+
+
+def _supports_despite_crowding(holdings: DataFrame, crowded: Table, enough: _Bar) -> DataFrame:
+    """The same counts for every rule that reaches the bar, without pairing a crowd's traits.
+
+    Where the crowded holders of a trait are too few to make a rule by themselves, they are
+    deferred: the other holders propose the rules, and the crowded ones are looked up for those.
+    """
+    of_crowded = balanced_join(holdings, crowded, "subj", "left_semi")
+    tally = of_crowded.groupBy("trait", "n_holders").agg(F.count("*").alias("n_deferred"))
+    deferrable = store(tally.where(~enough(F.col("n_deferred"))).drop("n_holders"))
+    deferred = store(balanced_join(of_crowded, deferrable, "trait").select("trait", "subj"))
+
+    proposing = balanced_join(holdings, deferred, ["trait", "subj"], "left_anti")
+    proposed = materialize(_supports(proposing, holdings, enough))
+    hopeful = balanced_join(proposed, deferrable, "trait")
+    hopeful = hopeful.where(enough(F.col("support") + F.col("n_deferred")))
+    lookups = store(balanced_join(hopeful, deferred, "trait"))
+    found = balanced_join(_as_heads(holdings), lookups, ["subj", "head_trait"])
+    counts = proposed.union(found.select(*_TRAIT_RULE, F.lit(1)))
+    return counts.groupBy(*_TRAIT_RULE).agg(F.sum("support").alias("support"))
+
+
 def similar_entities(
     facts: DataFrame, min_shared: int = 3, max_degree: int = MAX_DEGREE
 ) -> DataFrame:
@@ -90,16 +110,7 @@ def similar_entities(
     holdings = materialize(balanced_join(facts, hubs, _TRAIT, "left_anti").select("*", n_holders))
     shareable = holdings.where(F.col("n_holders") > 1)
 
-    common = first_rows(shareable, ["subj"], [F.desc("n_holders"), *_TRAIT], min_shared - 1)
-    common = common.groupBy("subj").agg(F.collect_list(F.struct(*_TRAIT)).alias("common"))
-    sizes = holdings.groupBy("subj").agg(
-        F.count("*").alias("size"), F.count_if(F.col("n_holders") > 1).alias("n_shareable")
-    )
-    profiles = store(
-        sizes.where(F.col("n_shareable") > 0)
-        .join(common, "subj", "left")
-        .select("subj", F.struct("size", "common").alias("profile"))
-    )
+    profiles = store(_profiles(holdings, n_common=min_shared - 1))
     set_aside = profiles.df.select("subj", F.inline("profile.common"))
     rare = shareable.join(set_aside, ["subj", *_TRAIT], "left_anti").select("subj", *_TRAIT)
     proposed = materialize(
@@ -109,26 +120,41 @@ def similar_entities(
         .groupBy("entity_a", "entity_b")
         .agg(F.count("*").alias("n_rare"))
     )
+    return _verified(proposed, profiles, shareable).where(F.col("n_shared") >= min_shared)
+
+
+def _profiles(holdings: DataFrame, n_common: int) -> DataFrame:
+    """Per subject that shares a trait: its number of traits, and its most common ones."""
+    is_shared = F.col("n_holders") > 1
+    order = [F.desc("n_holders"), *_TRAIT]
+    common = first_rows(holdings.where(is_shared), ["subj"], order, n_common)
+    common = common.groupBy("subj").agg(F.collect_list(F.struct(*_TRAIT)).alias("common"))
+    return (
+        holdings.groupBy("subj")
+        .agg(F.count("*").alias("size"), F.bool_or(is_shared).alias("shares"))
+        .where("shares")
+        .join(common, "subj", "left")
+        .select("subj", F.struct("size", "common").alias("profile"))
+    )
+
 
-    # Each common trait of either entity is looked up at the other one.
-    trait = F.col("trait")
-    other = F.when(F.array_contains("a.common", trait), F.col("entity_b"))
+def _verified(proposed: DataFrame, profiles: Table, holdings: DataFrame) -> DataFrame:
+    """Complete each pair's count by looking up either entity's common traits at the other."""
+    is_from_a = F.array_contains("a.common", F.col("trait"))
     lookups = (
         attach(proposed, profiles, a="entity_a", b="entity_b")
         .withColumn("trait", F.explode_outer(F.array_union("a.common", "b.common")))
         .select(
             *proposed.columns,
             (F.col("a.size") + F.col("b.size")).alias("total"),
-            other.otherwise(F.col("entity_a")).alias("subj"),
+            F.when(is_from_a, F.col("entity_b")).otherwise(F.col("entity_a")).alias("subj"),
             "trait.*",
         )
     )
-    n_shared = F.col("n_shared")
-    jaccard = n_shared / (F.col("total") - n_shared)
     return (
-        lookups.join(shareable, ["subj", *_TRAIT], "left")
+        lookups.join(holdings, ["subj", *_TRAIT], "left")
         .groupBy("entity_a", "entity_b", "total")
         .agg((F.max("n_rare") + F.count("n_holders")).alias("n_shared"))
-        .where(n_shared >= min_shared)
-        .select("entity_a", "entity_b", n_shared, jaccard.alias("jaccard"))
+        .withColumn("jaccard", F.col("n_shared") / (F.col("total") - F.col("n_shared")))
+        .drop("total")
     )

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hornwork.plans.scratch import Table, store
+from hornwork.plans.scratch import HASH_ENTRY_BYTES, Table, store
 from hornwork.settings import hot_key_rows, max_broadcast_bytes
 
 # A hot key is a hash and two slice counts, so the list of them never exceeds a few megabytes.
 MAX_HOT_KEYS = 100_000
-_BYTES_PER_HASH = 32
 _SAMPLED_ROWS_PER_SLICE = 10
 _SLICES_PER_PARTITION = 4
 _SLICES_WORTH_SPREADING = 8
@@ -81,7 +80,7 @@ def narrowed(rows: DataFrame, wanted: Table, on: Sequence[str]) -> DataFrame:
     The result holds at least the rows whose key occurs in ``wanted``. Only hashes of those keys
     are broadcast, and if even they are too many, the rows are returned as they are.
     """
-    if wanted.n_rows * _BYTES_PER_HASH > max_broadcast_bytes(rows.sparkSession):
+    if wanted.n_rows * HASH_ENTRY_BYTES > max_broadcast_bytes(rows.sparkSession):
         return rows
     key = _key_hash(rows, wanted.df, on)
     hashes = F.broadcast(wanted.df.select(key.alias("_wanted")))

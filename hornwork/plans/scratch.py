@@ -22,6 +22,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 from hornwork.settings import max_broadcast_bytes
 from hornwork.sources.files import Location, TemporaryFolder
 
+# What a broadcast hash table spends on a row besides its values.
+HASH_ENTRY_BYTES = 32
 _WORD_BYTES = 8
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch folder", default=None)
 
@@ -41,19 +43,23 @@ class Table:
     @property
     def is_small(self) -> bool:
         """Whether the rows may be broadcast."""
-        return self.n_bytes <= max_broadcast_bytes(self.df.sparkSession)
+        as_hash_table = self.n_bytes + self.n_rows * HASH_ENTRY_BYTES
+        return as_hash_table <= max_broadcast_bytes(self.df.sparkSession)
 
     def derive(self, df: DataFrame, growth: int = 1) -> Table:
         """Wrap ``df``, which is computed from this table and at most ``growth`` times its size."""
         return Table(df, self.n_rows * growth, self.n_bytes * growth)
 
     def select(self, *columns: Column | str) -> Table:
+        """Some of the columns, or values no larger than them."""
         return self.derive(self.df.select(*columns))
 
     def where(self, condition: Column | str) -> Table:
+        """Some of the rows."""
         return self.derive(self.df.where(condition))
 
     def distinct(self) -> Table:
+        """The rows without repeats."""
         return self.derive(self.df.distinct())
 
 

@@ -21,7 +21,7 @@ INCREMENTAL_SHARE = "spark.hornwork.incrementalShare"
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that a join may send to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(48 * 1024 * 1024)))
 
 
 def hot_key_rows(spark: SparkSession) -> int:

@@ -51,6 +51,7 @@ class Dataset:
         self.folder = Location(spark, folder)
 
     def table(self, name: str) -> DataFrame:
+        """A table as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet((self.folder / f"{name}.parquet").path)
 
     def stream(self, name: str) -> DataFrame:
@@ -75,6 +76,7 @@ class Dataset:
         return materialize(dedup_facts(prepared.relevant(self.table("facts"), roles))), prepared
 
     def schema(self) -> DataFrame:
+        """The entries of the schema lines."""
         return lines.schema_entries(self.table("schema_lines"))
 
     def candidates(self) -> DataFrame:
@@ -87,6 +89,7 @@ class Dataset:
         return rule_confidence(self.table("rule_book"))
 
     def trusted_rules(self) -> DataFrame:
+        """The most confident rules of the rule book."""
         return self.rule_book().where(F.col("confidence") >= TRUSTED_CONFIDENCE)
 
     def archived(self, name: str) -> DataFrame:

@@ -34,9 +34,11 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether anything is at this path."""
         return self._file_system.exists(self._hadoop_path)
 
     def is_folder(self) -> bool:
+        """Whether a folder is at this path."""
         return self._file_system.isDirectory(self._hadoop_path)
 
     def children(self) -> list[str]:
@@ -47,6 +49,7 @@ class Location:
         return sorted(status.getPath().getName() for status in statuses)
 
     def is_finished(self) -> bool:
+        """Whether this folder has been written to the end."""
         return (self / FINISHED_MARKER).exists()
 
     def notes(self) -> dict[str, Any]:
@@ -110,5 +113,6 @@ class TemporaryFolder:
         self._file_system.deleteOnExit(self.location._hadoop_path)
 
     def remove(self) -> None:
+        """Remove the folder with all that was put in it."""
         self._file_system.cancelDeleteOnExit(self.location._hadoop_path)
         self._file_system.delete(self.location._hadoop_path, True)

@@ -61,11 +61,13 @@ class RunFiles:
         return not outputs.isdisjoint(self.root.children())
 
     def has_encoding(self) -> bool:
+        """Whether the dictionaries, the encoded facts and the encoded rules are all finished."""
         return self._finished(ENTITIES, PREDICATES, FACTS, *map(CANDIDATES.format, self.rule_types))
 
     def write_encoding(
         self, facts: DataFrame, entities: DataFrame, predicates: DataFrame, rules: DataFrame
     ) -> None:
+        """Write both dictionaries, and the facts and rules that were encoded with them."""
         entity_line = F.concat(F.lit("("), "entity", F.lit(","), "entity_id", F.lit(")"))
         run_together(
             self.spark,
@@ -76,12 +78,15 @@ class RunFiles:
         )
 
     def write_quarantine(self, faults: DataFrame) -> None:
+        """Write the rejected lines with their reasons."""
         (self.root / QUARANTINE).publish(faults.write.json)
 
     def facts(self) -> DataFrame:
+        """The encoded facts."""
         return self._numbers(FACTS, "pred int, subj long, obj long")
 
     def entities(self) -> DataFrame:
+        """The entity dictionary."""
         # A name may hold commas and brackets, so the id is whatever follows the last comma.
         line = F.col("value")
         tail = F.substring_index(line, ",", -1)
@@ -91,12 +96,14 @@ class RunFiles:
         )
 
     def predicates(self) -> DataFrame:
+        """The predicate dictionary."""
         fields = F.split("value", " ")
         return self._lines(PREDICATES).select(
             fields[0].alias("pred"), fields[1].cast("int").alias("pred_id")
         )
 
     def candidates(self) -> DataFrame:
+        """The encoded candidate rules."""
         def read(rule_type: int) -> DataFrame:
             schema = "rule_id long, head int, body1 int, body2 int"
             return self._numbers(CANDIDATES.format(rule_type), schema)
@@ -104,13 +111,16 @@ class RunFiles:
         return read_each_type(read, self.rule_types).select(*RULE)
 
     def quarantine(self) -> DataFrame:
+        """The rejected lines. Those of the fact dump have no line number."""
         schema = "source string, line_no long, line string, reason string, token string"
         return self.spark.read.json(self._finished_path(QUARANTINE), schema)
 
     def has_profile(self) -> bool:
+        """Whether both hub lists and the predicates in use are finished."""
         return self._finished(*HUBS.values(), USED_PREDICATES)
 
     def write_profile(self, hubs: DataFrame, used_predicates: DataFrame) -> None:
+        """Write the subject hubs, the object hubs and the predicates in use."""
         hub_line = spaced("pred", "entity")
         run_together(
             self.spark,
@@ -122,6 +132,7 @@ class RunFiles:
         )
 
     def hubs(self) -> DataFrame:
+        """``pred, entity, side`` of the hubs on both sides."""
         subjects, objects = (
             self._numbers(name, "pred int, entity long").withColumn("side", F.lit(side))
             for side, name in HUBS.items()
@@ -129,12 +140,15 @@ class RunFiles:
         return subjects.union(objects)
 
     def used_predicates(self) -> DataFrame:
+        """The ids of the predicates that have a fact."""
         return self._numbers(USED_PREDICATES, "pred int")
 
     def has_stats(self, rule_type: int) -> bool:
+        """Whether one type's statistics are finished."""
         return self._finished(STATS.format(rule_type))
 
     def write_stats(self, rule_type: int, stats: DataFrame, attempt: int = 1) -> None:
+        """Write one type's encoded statistics, noting the attempt that made them."""
         of_type = stats.where(F.col("rule_type") == rule_type)
         line = spaced("rule_id", *RULE_PREDICATES, *COUNTS)
         self._write(STATS.format(rule_type), of_type, line, attempt=attempt)
@@ -165,6 +179,7 @@ class RunFiles:
         self._write_each_type(SCORED_RULES, scored, line)
 
     def scored_rules(self) -> DataFrame:
+        """The lines of the final rule files."""
         lines = read_each_type(lambda n: self._lines(SCORED_RULES.format(n)), self.rule_types)
         fields = F.split("value", " ")
         return lines.select(

@@ -101,19 +101,24 @@ def track_hubs(
         touched = new.derive(edges(new.df).select(*PLACE).distinct(), growth=2)
         history = edges(added.read(version))
         history = materialize(balanced_join(history, touched, PLACE, "left_semi"))
-        crowded = store(
-            history.groupBy(*PLACE)
-            .count()
-            .join(narrowed(initial, touched, PLACE), PLACE, "left")
-            .fillna(0, "start_degree")
-            .select(*PLACE, start, (start + F.col("count")).alias("degree"))
-            .where(F.col("degree") > max_degree)
-        )
-        of_hubs = narrowed(history, crowded, PLACE)
-        earliest = first_rows(of_hubs, PLACE, ["added_at"], max_degree + 1)
-        crossings = earliest.select(*PLACE, "rank", F.col("added_at").alias("crossed_at"))
-        crossing_add = crowded.df.withColumn("rank", max_degree + 1 - start)
-        hubs.commit(crossing_add.join(crossings, [*PLACE, "rank"], "left").drop("rank"), version)
+        hubs.commit(_hubs_after(history, narrowed(initial, touched, PLACE), max_degree), version)
 
     run_streams(spark, for_each_version(first_adds, root, update, "update"), interval=interval)
     return hubs.read()
+
+
+def _hubs_after(history: DataFrame, initial: DataFrame, max_degree: int) -> DataFrame:
+    """The hubs among the places whose adds are all in ``history``, with their crossing times."""
+    start = F.col("start_degree")
+    hubs = store(
+        history.groupBy(*PLACE)
+        .count()
+        .join(initial, PLACE, "left")
+        .fillna(0, "start_degree")
+        .select(*PLACE, start, (start + F.col("count")).alias("degree"))
+        .where(F.col("degree") > max_degree)
+    )
+    earliest = first_rows(narrowed(history, hubs, PLACE), PLACE, ["added_at"], max_degree + 1)
+    crossings = earliest.select(*PLACE, "rank", F.col("added_at").alias("crossed_at"))
+    crossing_add = hubs.df.withColumn("rank", max_degree + 1 - start)
+    return crossing_add.join(crossings, [*PLACE, "rank"], "left").drop("rank")

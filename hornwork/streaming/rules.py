@@ -100,30 +100,15 @@ def pair_close_adds(
     rules = RuleSet.of(rules)
     join = BodyJoin.from_either_atom(rules.bodies().df)
     seen, pairs = VersionedTable(root / "adds"), VersionedTable(root / "pairs")
-    pairs.commit(no_rows(spark, _PAIRS), 0)
-    period, start, partner = F.col("period"), F.col("start"), F.col("partner")
+    columns = pairs.commit(no_rows(spark, _PAIRS), 0).df.columns
+    period = F.col("period")
 
     def update(adds: Table, version: int) -> None:
         new = seen.commit(adds.df.withColumn("version", F.lit(version)), version).df
         first, last = new.agg(F.min(period) - 1, F.max(period) + 1).first()
         nearby = seen.read(version).where(period.between(first, last))
-        starts = join.starts(new.drop("version").withColumnRenamed("edit", "start"))
-        starts = starts.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
-        partners = join.partners(nearby.withColumnRenamed("edit", "partner"))
-        met = join.meet(starts, partners, also_on=["period"]).where(
-            (start.change_id != partner.change_id)
-            & (F.abs(seconds_between(start.changed_at, partner.changed_at)) <= max_gap_seconds)
-            # Two adds of this batch meet on both routes, and are taken from the forward one.
-            & (~F.col("backwards") | (F.col("version") < version))
-        )
-        found = with_heads(met, rules, "rule_id").select(
-            "rule_id",
-            F.when(F.col("backwards"), partner).otherwise(start).change_id.alias("change_id1"),
-            F.when(F.col("backwards"), start).otherwise(partner).change_id.alias("change_id2"),
-            *TRIPLE,
-            F.greatest(start.changed_at, partner.changed_at).alias("derived_at"),
-        )
-        pairs.commit(found, version)
+        met = _close_pairs(join, new, nearby, max_gap_seconds)
+        pairs.commit(with_heads(met, rules, "rule_id").select(*columns), version)
 
     timed_adds = valid_adds(changes).dropDuplicates(["change_id"]).select(
         *TRIPLE,
@@ -179,6 +164,28 @@ def count_daily_hits(
     return daily.read()
 
 
+def _close_pairs(join: BodyJoin, new: DataFrame, seen: DataFrame, max_gap: int) -> DataFrame:
+    """The derivations from one new add and one seen so far, the new ones included, once each."""
+    period, start, partner = F.col("period"), F.col("start"), F.col("partner")
+    starts = join.starts(new.withColumnsRenamed({"edit": "start", "version": "current"}))
+    starts = starts.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
+    partners = join.partners(seen.withColumnRenamed("edit", "partner"))
+    met = join.meet(starts, partners, also_on=["period"]).where(
+        (start.change_id != partner.change_id)
+        & (F.abs(seconds_between(start.changed_at, partner.changed_at)) <= max_gap)
+        # Two new adds meet on both routes, and are taken from the forward one.
+        & (~F.col("backwards") | (F.col("version") < F.col("current")))
+    )
+    return met.select(
+        "body_id",
+        F.when(F.col("backwards"), partner).otherwise(start).change_id.alias("change_id1"),
+        F.when(F.col("backwards"), start).otherwise(partner).change_id.alias("change_id2"),
+        "subj",
+        "obj",
+        F.greatest(start.changed_at, partner.changed_at).alias("derived_at"),
+    )
+
+
 def _outlook(facts: DataFrame, rules: Rules) -> DataFrame:
     """Every triple that is a fact or predicted, with ``known`` true for the facts."""
     predicted = apply_rules(facts, rules).select(*TRIPLE, F.lit(False))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,6 +22,7 @@ from hornwork.sources.files import Location
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_settings_lock = Lock()
 
 
 def for_each_version(
@@ -46,7 +48,7 @@ def run_streams(spark: SparkSession, *writers: DataStreamWriter, interval: str |
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     queries = []
     try:
-        with _state_on_disk(spark):
+        with _state_defaults(spark):
             for writer in writers:
                 queries.append(writer.trigger(**trigger).start())
         while not all([query.awaitTermination(1) for query in queries]):
@@ -62,13 +64,21 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires must not live on the heap, unless the session asks for that."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in, for streams started in this block, the state settings that the session leaves open.
+
+    State that never expires must not live on the heap. Its partitions are never coalesced, so on
+    one machine they follow the cores rather than Spark's default of 200.
+    """
+    defaults = {_STATE_STORE: _ROCKSDB}
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _settings_lock:
+        missing = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in missing:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)

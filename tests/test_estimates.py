@@ -49,13 +49,21 @@ def test_degree_percentiles(spark, data_dir):
             assert 100 * sum(other < value for other in values) <= (percent + 0.5) * len(values)
 
 
-@pytest.mark.parametrize("sketch_size", [2048, 1024, 400])
-def test_argument_overlap(spark, data_dir, sketch_size):
+def test_argument_overlap(spark, data_dir):
+    assert_close_overlaps(profiles.approx_argument_overlap(spark, data_dir), data_dir)
+
+
+@pytest.mark.parametrize("sketch_size", [2048, 400])
+def test_argument_overlap_with_other_sketch_sizes(spark, data_dir, sketch_size):
+    raw = spark.read.parquet(f"{data_dir}/facts.parquet")
+    assert_close_overlaps(sketches.argument_overlap(raw, sketch_size=sketch_size), data_dir)
+
+
+def assert_close_overlaps(estimates, data_dir):
     members = defaultdict(set)
     for pred, side, entity in places(shared_facts(data_dir)):
         members[pred, side].add(entity)
-    raw = spark.read.parquet(f"{data_dir}/facts.parquet")
-    found = {row[:4]: row[4] for row in rows(sketches.argument_overlap(raw, 0.2, sketch_size))}
+    found = {row[:4]: row[4] for row in rows(estimates)}
     for a, b in combinations(sorted(members), 2):
         true = len(members[a] & members[b]) / len(members[a] | members[b])
         estimate = found.pop(a + b, None)

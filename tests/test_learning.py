@@ -121,3 +121,10 @@ def test_every_new_triple_is_rated(spark, tmp_path):
     new = brute_force.best_rules(facts, rules).keys() - facts
     assert sorted(tuple(row[:3]) for row in rated) == sorted(new)
     assert all(0 < row.plausibility < 1 for row in rated)
+
+
+def test_every_name_gets_a_vector_of_its_own_kind(spark, tmp_path):
+    samples.add_file(tmp_path, "facts", [("p", "p", "a"), ("p", "p", "a"), ("q", "lost", None)])
+    vectors = rows(models.learn_graph_embeddings(spark, str(tmp_path)))
+    assert [row[:2] for row in vectors] == [("entity", "a"), ("entity", "p"), ("predicate", "p")]
+    assert np.isfinite([row[2] for row in vectors]).all()
