@@ -46,14 +46,25 @@ def valid_adds(changes: DataFrame) -> DataFrame:
     return valid_changes(changes).where(F.col("op") == ADD).drop("op")
 
 
-def last_changes(changes: DataFrame, *aggregates: Column) -> DataFrame:
-    """``pred, subj, obj, present, change_id, changed_at`` of each triple's last valid change."""
-    last = F.max(F.struct("changed_at", "change_id", (F.col("op") == ADD).alias("present")))
-    latest = valid_changes(changes).groupBy(*TRIPLE).agg(last.alias("last"), *aggregates)
+def as_states(changes: DataFrame) -> DataFrame:
+    """``pred, subj, obj, present, change_id, changed_at``: what each valid change makes so."""
+    present = (F.col("op") == ADD).alias("present")
+    return valid_changes(changes).select(*TRIPLE, present, "change_id", "changed_at")
+
+
+def latest_states(states: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each triple's latest state, and any further aggregates over all its states."""
+    last = F.max(F.struct("changed_at", "change_id", "present")).alias("last")
+    latest = states.groupBy(*TRIPLE).agg(last, *aggregates)
     further = latest.drop(*TRIPLE, "last").columns
     return latest.select(*TRIPLE, "last.present", "last.change_id", "last.changed_at", *further)
 
 
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The state in which each triple's last valid change leaves it."""
+    return latest_states(as_states(changes))
+
+
 @dataclass(frozen=True)
 class Edit:
     """The facts ``before`` some changes, and the ``flips``: triples that came or went.

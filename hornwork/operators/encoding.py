@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hornwork.functions.text import spaced
-from hornwork.operators.facts import TRIPLE, entities
+from hornwork.operators.facts import complete_triples, entities
 from hornwork.operators.profiling import predicate_sizes
 from hornwork.operators.rules import COUNTS, RULE_PREDICATES
 from hornwork.plans.joins import attach, balanced_join
@@ -21,6 +21,9 @@ UNLISTED_PREDICATE_ID = -1
 UNDEFINED_PREDICATE = "Undefined_predicate"
 UNKNOWN_PREDICATE = "UnKnown Pred"
 
+# Gives the new value for an old one that a mapping lacks.
+Fallback = Callable[[Column], Column]
+
 
 def predicate_dictionary(schema: DataFrame) -> DataFrame:
     """``pred, pred_id``: the listed predicates, numbered from 1 by first appearance."""
@@ -41,11 +44,12 @@ def entity_dictionary(facts: DataFrame) -> DataFrame:
     return number_rows(entities(facts), ["entity"], "entity_id")
 
 
+def _null(old: Column) -> Column:
+    return F.lit(None)
+
+
 def translate(
-    rows: DataFrame,
-    columns: Sequence[str],
-    mapping: Table,
-    missing: Callable[[Column], Column] = lambda old: F.lit(None),
+    rows: DataFrame, columns: Sequence[str], mapping: Table, missing: Fallback = _null
 ) -> DataFrame:
     """Replace the values of ``columns`` by way of a two-column ``mapping`` from old to new.
 
@@ -64,11 +68,25 @@ def encode_facts(facts: DataFrame, predicates: DataFrame, dictionary: DataFrame)
     pred_ids = measure(predicates.select("pred", "pred_id"))
     entity_ids = measure(dictionary.select("entity", "entity_id"))
     numbered = translate(facts, ["pred"], pred_ids, lambda name: F.lit(UNLISTED_PREDICATE_ID))
-    numbered = numbered.select(*TRIPLE)
-    if entity_ids.is_small:
-        return translate(numbered, ["subj", "obj"], entity_ids).distinct()
-    # Copies of one row would all fall in the same slice of a shuffled join, so they go first.
-    return translate(materialize(numbered.distinct()), ["subj", "obj"], entity_ids)
+    return renamed_facts(numbered, entity_ids)
+
+
+def with_entity_ids(rows: DataFrame) -> DataFrame:
+    """The distinct facts with arbitrary integers for their entities, for jobs that only count.
+
+    Scoring many rules shuffles each entity many times over, and an id is far smaller than a name.
+    """
+    ids = entities(complete_triples(rows)).withColumn("id", F.monotonically_increasing_id())
+    return renamed_facts(rows, store(ids))
+
+
+def renamed_facts(rows: DataFrame, mapping: Table, missing: Fallback = _null) -> DataFrame:
+    """The distinct facts that result from translating the subjects and objects of raw rows."""
+    triples = complete_triples(rows)
+    if not mapping.is_small:
+        # Copies of one row would all fall in the same slice of a shuffled join, so they go first.
+        triples = materialize(triples.distinct())
+    return translate(triples, ["subj", "obj"], mapping, missing).distinct()
 
 
 def decode_facts(facts: DataFrame, predicates: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -130,7 +130,7 @@ def _count_pairs(spokes: DataFrame, sizes: Table, bodies: Table, max_degree: int
     certain = (
         places.toDF("entity", "low", "degree1", "forks1")
         .join(places.toDF("entity", "high", "degree2", "forks2").hint("merge"), "entity")
-        .where("low <= high")
+        .where(f"low <= high AND least(degree1, degree2) <= {max_degree}")
         .selectExpr("low", "high", "degree1 * degree2 - forks1 * forks2 AS n_pairs")
     )
 

@@ -85,12 +85,12 @@ def score_rules(
     """Score the candidates on the knowledge base, and store their statistics by type."""
     data = Dataset(spark, data_dir)
     candidates = data.candidates().where(F.col("rule_type").isin(*rule_types))
-    scored = rule_confidence(scoring.mine_rules(data.facts, candidates, max_degree))
+    scored = rule_confidence(scoring.mine_rules(data.numbered_facts, candidates, max_degree))
     return write_split(scored, "rule_type", output or scratch_path(spark))
 
 
 def mine_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the candidates on an integer-encoded copy of the knowledge base."""
+    """Score the candidates by way of both dictionaries: encode, score and decode."""
     data = Dataset(spark, data_dir)
     return mining.mine_all(complete_triples(data.table("facts")), data.schema(), data.candidates())
 
@@ -104,8 +104,8 @@ def score_rules_in_batches(
     """Score the candidates in stored batches, stopping after the second and starting again."""
     data = Dataset(spark, data_dir)
     output = output or scratch_path(spark)
-    mine_rules_batched(data.facts, data.candidates(), output, n_batches, stop_after=2)
-    stats = mine_rules_batched(data.facts, data.candidates(), output, n_batches)
+    mine_rules_batched(data.numbered_facts, data.candidates(), output, n_batches, stop_after=2)
+    stats = mine_rules_batched(data.numbered_facts, data.candidates(), output, n_batches)
     return stats.select("rule_id", *COUNTS, "batch")
 
 
@@ -130,7 +130,8 @@ def split_mining_input(spark: SparkSession, data_dir: str, output: str | None =
 def path_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the candidates by their derivations instead of their distinct predictions."""
     data = Dataset(spark, data_dir)
-    stats = scoring.path_weighted_stats(data.facts, scoring.unpruned(data.facts, data.candidates()))
+    rules = scoring.unpruned(data.numbered_facts, data.candidates())
+    stats = scoring.path_weighted_stats(data.numbered_facts, rules)
     scored = rule_confidence(stats.select("rule_id", *COUNTS))
     return scored.toDF("rule_id", "path_support", "n_paths", "path_confidence")
 
@@ -145,8 +146,8 @@ FROM prediction GROUP BY rule_id"""
 def partial_completeness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the candidates, holding a prediction against them only if its subject has a value."""
     data = Dataset(spark, data_dir)
-    rules = scoring.unpruned(data.facts, data.candidates())
-    scores = scoring.partial_completeness_scores(data.facts, rules)
+    rules = scoring.unpruned(data.numbered_facts, data.candidates())
+    scores = scoring.partial_completeness_scores(data.numbered_facts, rules)
     return scores.select("rule_id", *COUNTS, "n_judged", "judged_confidence", "head_coverage")
 
 
@@ -165,7 +166,7 @@ FROM stats JOIN judged USING (rule_id) LEFT JOIN sizes USING (pred)"""
 def score_rules_around_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the pruned candidates, skipping only the hubs that pruned them."""
     data = Dataset(spark, data_dir)
-    stats = scoring.score_around_hubs(data.facts, data.candidates())
+    stats = scoring.score_around_hubs(data.numbered_facts, data.candidates())
     return rule_confidence(stats.select("rule_id", "n_skipped", *COUNTS))
 
 
@@ -187,7 +188,7 @@ GROUP BY rule_id, n_skipped"""
 def top_rules_per_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most confident well-supported candidates for each head."""
     data = Dataset(spark, data_dir)
-    stats = scoring.mine_rules(data.facts, scoring.informative_rules(data.candidates()))
+    stats = scoring.mine_rules(data.numbered_facts, scoring.informative_rules(data.candidates()))
     best = scoring.top_rules_per_head(stats)
     return best.select("head", "rank", "rule_id", "support", "confidence")
 
@@ -207,10 +208,10 @@ FROM informative JOIN stats USING (rule_id) WHERE support >= 10 QUALIFY rank <=
 def approx_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the candidates from a bounded sample of each one's predictions."""
     data = Dataset(spark, data_dir)
-    return estimation.approx_rule_scores(data.facts, data.candidates())
+    return estimation.approx_rule_scores(data.numbered_facts, data.candidates())
 
 
 def estimate_pruned_rule_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the pruned candidates their exact support and an estimated confidence."""
     data = Dataset(spark, data_dir)
-    return estimation.estimate_pruned_rules(data.facts, data.candidates())
+    return estimation.estimate_pruned_rules(data.numbered_facts, data.candidates())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hornwork.operators import lines
+from hornwork.operators.encoding import with_entity_ids
 from hornwork.operators.facts import dedup_facts
 from hornwork.operators.rules import RULE_PREDICATES, RuleSet, rule_confidence
 from hornwork.plans.concurrency import run_together
@@ -68,6 +69,11 @@ class Dataset:
         """The distinct facts, stored once because most operators read them several times."""
         return materialize(dedup_facts(self.table("facts")))
 
+    @cached_property
+    def numbered_facts(self) -> DataFrame:
+        """The same with integers for the entities, for results that name none."""
+        return materialize(with_entity_ids(self.table("facts")))
+
     def facts_and(
         self, rules: DataFrame, roles: Sequence[str] = RULE_PREDICATES
     ) -> tuple[DataFrame, RuleSet]:

@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hornwork.operators.changes import check_changes, last_changes, valid_adds, valid_changes
+from hornwork.operators.changes import (
+    as_states,
+    check_changes,
+    latest_states,
+    valid_adds,
+    valid_changes,
+)
 from hornwork.operators.facts import TRIPLE, dedup_facts, edges
 from hornwork.operators.lines import check_fact_lines, faulty, sound, without_sound_text
 from hornwork.operators.profiling import PLACE, degrees
@@ -20,7 +26,12 @@ from hornwork.plans.scratch import Table, materialize, store
 from hornwork.settings import MAX_DEGREE
 from hornwork.sources.files import Location
 from hornwork.sources.versioned import VersionedTable
-from hornwork.streaming.runner import for_each_version, no_rows, run_streams
+from hornwork.streaming.runner import first_arrivals, for_each_version, no_rows, run_streams
+
+_EDITED_TRIPLES = (
+    "pred string, subj string, obj string, present boolean, change_id long, "
+    "changed_at timestamp, n_changes long"
+)
 
 
 def append_unseen_facts(
@@ -39,7 +50,7 @@ def append_unseen_facts(
     def update(checked: Table, version: int) -> None:
         quarantine.commit(faulty(checked.df).select("line", "reason"), version)
         stated = checked.derive(dedup_facts(sound(checked.df)))
-        known = facts.select(*TRIPLE).union(appended.read(version - 1).select(*TRIPLE))
+        known = dedup_facts(facts).union(appended.read(version - 1).select(*TRIPLE))
         unseen = attach(absent_from(stated, known, TRIPLE), listed, listed="pred")
         appended.commit(unseen.fillna(False, "listed"), version)
 
@@ -55,18 +66,19 @@ def upsert_edited_facts(changes: DataFrame, output: str, interval: str | None =
     """
     spark = changes.sparkSession
     root = Location(spark, output)
-    once_each = valid_changes(changes).dropDuplicates(["change_id"])
-    states = last_changes(once_each, F.count("*").alias("n_changes"))
     table = VersionedTable(root / "facts", key=TRIPLE)
-    table.commit(no_rows(spark, states.schema), 0)
+    table.commit(no_rows(spark, _EDITED_TRIPLES), 0)
 
-    def upsert(changed: Table, version: int) -> None:
-        table.commit(changed.df, version)
+    def upsert(new: Table, version: int) -> None:
+        held = balanced_join(table.read(version - 1), new.select(*TRIPLE).distinct(), TRIPLE)
+        fresh = as_states(new.df).withColumn("n_changes", F.lit(1))
+        n_changes = F.sum("n_changes").alias("n_changes")
+        table.commit(latest_states(held.unionByName(fresh), n_changes), version)
 
     quarantine = faulty(check_changes(changes)).writeStream.format("parquet").options(
         path=(root / "quarantine").path, checkpointLocation=(root / "quarantine_checkpoint").path
     )
-    upserts = for_each_version(states, root, upsert, "update")
+    upserts = for_each_version(first_arrivals(valid_changes(changes)), root, upsert, "update")
     run_streams(spark, upserts, quarantine, interval=interval)
     return table.read()
 
@@ -97,7 +109,7 @@ def track_hubs(
     added.commit(no_rows(spark, first_adds.schema), 0)
 
     def update(arrived: Table, version: int) -> None:
-        new = added.commit(absent_from(arrived, facts, TRIPLE), version)
+        new = added.commit(absent_from(arrived, dedup_facts(facts), TRIPLE), version)
         touched = new.derive(edges(new.df).select(*PLACE).distinct(), growth=2)
         history = edges(added.read(version))
         history = materialize(balanced_join(history, touched, PLACE, "left_semi"))

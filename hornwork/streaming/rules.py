@@ -21,7 +21,7 @@ from hornwork.plans.joins import absent_from, balanced_join, narrowed
 from hornwork.plans.scratch import Table, materialize, store
 from hornwork.sources.files import Location
 from hornwork.sources.versioned import VersionedTable
-from hornwork.streaming.runner import for_each_version, no_rows, run_streams
+from hornwork.streaming.runner import first_arrivals, for_each_version, no_rows, run_streams
 
 _PREDICTIONS = "pred string, subj string, obj string, confidence double, rule_id long"
 _PAIRS = (
@@ -110,12 +110,12 @@ def pair_close_adds(
         met = _close_pairs(join, new, nearby, max_gap_seconds)
         pairs.commit(with_heads(met, rules, "rule_id").select(*columns), version)
 
-    timed_adds = valid_adds(changes).dropDuplicates(["change_id"]).select(
+    timed_adds = first_arrivals(valid_adds(changes)).select(
         *TRIPLE,
         F.struct("change_id", "changed_at").alias("edit"),
         period_number("changed_at", max_gap_seconds).alias("period"),
     )
-    run_streams(spark, for_each_version(timed_adds, root, update), interval=interval)
+    run_streams(spark, for_each_version(timed_adds, root, update, "update"), interval=interval)
     return pairs.read()
 
 
@@ -155,12 +155,12 @@ def count_daily_hits(
         earlier = balanced_join(daily.read(version - 1), fresh.select(*key), key, "left_semi")
         daily.commit(totals(fresh.df.unionByName(earlier)), version)
 
-    dated_adds = valid_adds(changes).dropDuplicates(["change_id"]).select(
+    dated_adds = first_arrivals(valid_adds(changes)).select(
         *TRIPLE,
         utc_day("changed_at").alias("day"),
         (seconds_between("changed_at", "received_at") > late_after_seconds).alias("late"),
     )
-    run_streams(spark, for_each_version(dated_adds, root, update), interval=interval)
+    run_streams(spark, for_each_version(dated_adds, root, update, "update"), interval=interval)
     return daily.read()
 
 

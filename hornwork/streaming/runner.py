@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -43,6 +44,17 @@ def for_each_version(
     return writer.option("checkpointLocation", (root / "checkpoint").path)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. Needs the ``update`` mode.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a row that is
+    repeated very often does not flood one task.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+
 def run_streams(spark: SparkSession, *writers: DataStreamWriter, interval: str | None) -> None:
     """Process all available input and return; or, given an interval, keep running at that pace."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

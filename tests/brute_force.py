@@ -65,6 +65,26 @@ def predictions(facts: Iterable[Triple], rule: Rule) -> set[Triple]:
     return {derivation.triple for derivation in derivations(facts, rule)}
 
 
+def totals(facts: set[Triple], rule: Rule) -> tuple[int, int, int]:
+    """Support, derivations and predictions of a large two-atom rule, one subject at a time."""
+    vias, objects, known = defaultdict(list), defaultdict(set), defaultdict(set)
+    firsts, seconds = bindings(facts, rule)
+    for one in firsts:
+        vias[one["x"]].append(one["z"])
+    for two in seconds:
+        objects[two["z"]].add(two["y"])
+    for pred, subj, obj in facts:
+        known[pred, subj].add(obj)
+
+    support = n_derivations = n_predictions = 0
+    for subj, own_vias in vias.items():
+        predicted = set().union(*[objects[via] for via in own_vias])
+        support += len(predicted & known[rule.head, subj])
+        n_derivations += sum(len(objects[via]) for via in own_vias)
+        n_predictions += len(predicted)
+    return support, n_derivations, n_predictions
+
+
 def is_pruned(facts: Iterable[Triple], rule: Rule, max_degree: int) -> bool:
     if rule.rule_type <= 2:
         return False

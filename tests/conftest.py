@@ -13,8 +13,8 @@ from hornwork.settings import HOT_KEY_ROWS, MAX_BROADCAST_BYTES
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# Tiny inputs make compiling the main cost, so the JVM sticks to its quick compiler.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn500m"
+# The inputs are tiny, so a small young generation that is used over and over is fastest.
+_JVM_OPTIONS = "-Xms4g -Xmn500m -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")

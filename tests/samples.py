@@ -81,11 +81,12 @@ def rules_frame(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
 
 
 def add_file(folder: Path, table: str, rows: Iterable[tuple]) -> None:
-    """Add a file to a table of a data set."""
+    """Add a file to a table of a data set, all at once so that no stream sees half of it."""
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(files.iterdir()))}.parquet"
-    pq.write_table(arrow_table(rows, SCHEMAS[table]), files / name)
+    pq.write_table(arrow_table(rows, SCHEMAS[table]), folder / name)
+    (folder / name).rename(files / name)
 
 
 def family_facts() -> set[Triple]:

@@ -100,9 +100,9 @@ def test_pruned_rules_get_exact_support_and_a_close_size(spark, data_dir):
     found = mining.estimate_pruned_rule_confidence(spark, data_dir).collect()
     assert pruned and sorted(row.rule_id for row in found) == sorted(pruned)
     for row in found:
-        derived = Counter(d.triple for d in brute_force.derivations(facts, pruned[row.rule_id]))
-        assert (row.support, row.n_derivations) == (len(facts & derived.keys()), derived.total())
-        assert row.est_predictions == pytest.approx(len(derived), rel=0.1)
+        support, n_derivations, n_predictions = brute_force.totals(facts, pruned[row.rule_id])
+        assert (row.support, row.n_derivations) == (support, n_derivations)
+        assert row.est_predictions == pytest.approx(n_predictions, rel=0.1)
         assert row.support <= row.est_predictions <= row.n_derivations
 
 

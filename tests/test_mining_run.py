@@ -133,6 +133,14 @@ def test_resuming_redoes_only_the_half_written_type(spark, finished, tmp_path):
         assert lines_in(root / name) == lines_in(finished / name)
 
 
+def test_inference_from_a_finished_run_is_decoded(spark, finished, tmp_path):
+    destination = str(tmp_path / "inferred")
+    cli.main(["infer", str(finished), destination, "--min-support", "2", "--min-confidence", "0.6"])
+    inferred = rows(spark.read.parquet(destination))
+    new = [row for row in inferred if row[:3] not in samples.family_facts()]
+    assert (len(inferred), new) == (9, [("marriedTo", "fay", "eve", 2 / 3, 200000001)])
+
+
 def test_every_dump_line_is_accounted_for(spark, inputs, tmp_path):
     facts = ingest_dump(spark, inputs[0], str(tmp_path))
     assert rows(facts.where("n_lines > 1")) == [("knows", "ann", "bob", 2)]
