@@ -83,7 +83,9 @@ class BodyJoin:
         """
         measured = self.routes.metrics
         if "partner_bytes" in measured and max_group_size is None:
-            partners = Table(partners, *[measured[f"partner_{unit}"] or 0 for unit in _UNITS])
+            sized = Table(partners, *[measured[f"partner_{unit}"] or 0 for unit in _UNITS])
+            # The starts are the smaller side, so narrowing them by the partners would not pay.
+            partners = sized if sized.is_small else partners
         key = [*_MEETING_KEY, *also_on]
         return _as_derivations(balanced_join(starts, partners, key, slice_rows=max_group_size))
 

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hornwork.plans.scratch import HASH_ENTRY_BYTES, Table, store
+from hornwork.plans.scratch import Table, store
 from hornwork.settings import hot_key_rows, max_broadcast_bytes
 
 # A hot key is a hash and two slice counts, so the list of them never exceeds a few megabytes.
 MAX_HOT_KEYS = 100_000
+_BYTES_PER_KEY_HASH = 64
 _SAMPLED_ROWS_PER_SLICE = 10
 _SLICES_PER_PARTITION = 4
 _SLICES_WORTH_SPREADING = 8
@@ -37,6 +38,7 @@ def balanced_join(
     right side; the others expect few right rows per key.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    left_keys = left if left_keys is None else left_keys
     if isinstance(right, Table):
         if right.is_small:
             return left.join(F.broadcast(right.df), keys, how)
@@ -45,7 +47,7 @@ def balanced_join(
         right = right.df
 
     key = _key_hash(left, right, keys)
-    sides = (left if left_keys is None else left_keys).select(key, F.lit(True))
+    sides = left_keys.select(key, F.lit(True))
     if how == "inner":
         sides = sides.union(right.select(key, F.lit(False)))
     grid = _hot_key_grid(sides, slice_rows or hot_key_rows(left.sparkSession))
@@ -80,7 +82,7 @@ def narrowed(rows: DataFrame, wanted: Table, on: Sequence[str]) -> DataFrame:
     The result holds at least the rows whose key occurs in ``wanted``. Only hashes of those keys
     are broadcast, and if even they are too many, the rows are returned as they are.
     """
-    if wanted.n_rows * HASH_ENTRY_BYTES > max_broadcast_bytes(rows.sparkSession):
+    if wanted.n_rows * _BYTES_PER_KEY_HASH > max_broadcast_bytes(rows.sparkSession):
         return rows
     key = _key_hash(rows, wanted.df, on)
     hashes = F.broadcast(wanted.df.select(key.alias("_wanted")))

@@ -23,7 +23,7 @@ from hornwork.settings import max_broadcast_bytes
 from hornwork.sources.files import Location, TemporaryFolder
 
 # What a broadcast hash table spends on a row besides its values.
-HASH_ENTRY_BYTES = 32
+_HASH_ENTRY_BYTES = 32
 _WORD_BYTES = 8
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch folder", default=None)
 
@@ -43,7 +43,7 @@ class Table:
     @property
     def is_small(self) -> bool:
         """Whether the rows may be broadcast."""
-        as_hash_table = self.n_bytes + self.n_rows * HASH_ENTRY_BYTES
+        as_hash_table = self.n_bytes + self.n_rows * _HASH_ENTRY_BYTES
         return as_hash_table <= max_broadcast_bytes(self.df.sparkSession)
 
     def derive(self, df: DataFrame, growth: int = 1) -> Table:
