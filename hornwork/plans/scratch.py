@@ -39,6 +39,7 @@ class Table:
     n_rows: int
     n_bytes: int
     metrics: dict[str, Any] = field(default_factory=dict)
+    _folder: TemporaryFolder | None = None
 
     @property
     def is_small(self) -> bool:
@@ -62,14 +63,18 @@ class Table:
         """The rows without repeats."""
         return self.derive(self.df.distinct())
 
+    def release(self) -> None:
+        """Remove the scratch files that :func:`store` made for this table, if it made any."""
+        if self._folder:
+            self._folder.remove()
+
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """An unused path in the shared checkpoint folder.
 
     It lasts as long as the application, or until the enclosing :func:`scratch_scope` ends.
     """
-    folder = _scoped_folder.get() or _application_folder(spark, _shared_folder(spark))
-    return (folder.location / f"{label}-{uuid.uuid4().hex}").path
+    return (_scratch_root(spark) / f"{label}-{uuid.uuid4().hex}").path
 
 
 @contextmanager
@@ -92,11 +97,12 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def store(df: DataFrame, path: str | None = None, **metrics: Column) -> Table:
-    """Materialize and measure the rows."""
-    written = materialize(df, path)
+    """Materialize and measure the rows. Loops release each table once it has been replaced."""
+    folder = None if path else TemporaryFolder(_scratch_root(df.sparkSession))
+    written = materialize(df, path or (folder.location / "rows").path)
     # What one task wrote, one task can total up, which spares small tables a shuffle.
     scanned = written.coalesce(1) if len(written.inputFiles()) == 1 else written
-    return replace(measure(scanned, **metrics), df=written)
+    return replace(measure(scanned, **metrics), df=written, _folder=folder)
 
 
 def measure(df: DataFrame, **metrics: Column) -> Table:
@@ -128,15 +134,18 @@ def _size_of(value: str, data_type: DataType) -> str:
     return f"coalesce({content}, 0) + {_WORD_BYTES}"
 
 
+def _scratch_root(spark: SparkSession) -> Location:
+    return (_scoped_folder.get() or _application_folder(spark, _shared_folder(spark))).location
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hornwork-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 @cache

@@ -24,6 +24,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(48 * 1024 * 1024)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """How many rows of one side may share a join key before that key is cut into slices."""
     return int(spark.conf.get(HOT_KEY_ROWS, "2000"))
