@@ -16,13 +16,19 @@ from pyspark.sql import functions as F
 
 from hornwork.functions.shapes import both_ends, ends, has_two_atoms, joining_side
 from hornwork.operators.rules import BODY
-from hornwork.plans.joins import balanced_join
+from hornwork.plans.joins import balanced_join, narrowed, pairing_join
 from hornwork.plans.scratch import Table, row_bytes, store
 
 _MEETING_KEY = ["slot", "via"]
 _UNITS = ("rows", "bytes")
 
 
+def atom_sizes(facts: DataFrame) -> DataFrame:
+    """``pred, size``: the ``rows`` and ``bytes`` of each predicate's facts."""
+    size = F.struct(F.count("*").alias("rows"), F.sum(row_bytes(facts)).alias("bytes"))
+    return facts.groupBy("pred").agg(size.alias("size"))
+
+
 @dataclass(frozen=True)
 class BodyJoin:
     """The routes through some bodies, and the two sides of the join that follows them.
@@ -35,11 +41,9 @@ class BodyJoin:
     settings: list[str]
 
     @classmethod
-    def from_smaller_atom(cls, bodies: DataFrame, facts: DataFrame) -> BodyJoin:
-        """One route per body, starting at the predicate with fewer facts to copy the least."""
+    def from_smaller_atom(cls, bodies: DataFrame, sizes: DataFrame) -> BodyJoin:
+        """One route per body, from the atom that :func:`atom_sizes` finds cheaper to copy."""
         settings = _settings_of(bodies)
-        size = F.struct(F.count("*").alias("rows"), F.sum(row_bytes(facts)).alias("bytes"))
-        sizes = facts.groupBy("pred").agg(size)
         for atom in (1, 2):
             bodies = bodies.join(sizes.toDF(f"body{atom}", f"size{atom}"), f"body{atom}")
         chosen = bodies.withColumn("backwards", F.col("size2") < F.col("size1"))
@@ -78,28 +82,27 @@ class BodyJoin:
     ) -> DataFrame:
         """Join the two sides into derivations: ``body_id, subj, obj, via`` and their other columns.
 
-        Partners that :meth:`from_smaller_atom` measured small are broadcast, unless a
-        ``max_group_size`` asks for the shuffle with slices of that size.
+        The derivations through a popular entity are spread over all tasks, in groups of at most
+        about ``max_group_size`` facts of each atom.
         """
         measured = self.routes.metrics
-        if "partner_bytes" in measured and max_group_size is None:
-            sized = Table(partners, *[measured[f"partner_{unit}"] or 0 for unit in _UNITS])
-            # The starts are the smaller side, so narrowing them by the partners would not pay.
-            partners = sized if sized.is_small else partners
+        if "partner_bytes" in measured:
+            partners = Table(partners, *[measured[f"partner_{unit}"] or 0 for unit in _UNITS])
         key = [*_MEETING_KEY, *also_on]
-        return _as_derivations(balanced_join(starts, partners, key, slice_rows=max_group_size))
+        return _as_derivations(pairing_join(starts, partners, key, max_group_size))
 
     def spread_from(self, seeds: Table, facts: DataFrame) -> DataFrame:
         """The derivations that lead from a seed over a fact, on routes :meth:`from_either_atom`.
 
-        While the seeds are few they are broadcast, and the facts are scanned but not shuffled.
+        While the seeds are few they are broadcast, and only the facts that they meet are shuffled.
         """
         # As many routes start in a position as end there, and a fact has two positions.
         copies = 2 * (self.routes.metrics["widest_slot"] or 0)
         starts = seeds.derive(self.starts(seeds.df), copies)
         if seeds.is_small and not starts.is_small:
             starts = store(starts.df)
-        return _as_derivations(balanced_join(self.partners(facts), starts, _MEETING_KEY))
+        partners = narrowed(self.partners(facts), starts, _MEETING_KEY)
+        return _as_derivations(pairing_join(partners, starts, _MEETING_KEY))
 
 
 def _settings_of(bodies: DataFrame) -> list[str]:

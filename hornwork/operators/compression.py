@@ -43,11 +43,12 @@ def compress_facts(facts: DataFrame, rules: Rules) -> DataFrame:
     numbers = numbered.select(fact, "fact")
     grounds = attach(derived, numbers, fact=fact, first=premise(1), second=premise(2))
     grounds = _stored(grounds.dropna(subset="fact").withColumn("dropped", F.lit(False)))
-    dropped = grounds.df.select("fact").where(F.lit(False))
+    dropped = numbered.df.select("fact").limit(0)
     while grounds.metrics["n_undecided"]:
         decisions = store(_decide(grounds.df))
         dropped = dropped.union(decisions.df.where(F.col("decision") != _KEEP).select("fact"))
-        grounds = _stored(_remaining(grounds.df, decisions))
+        replaced, grounds = grounds, _stored(_remaining(grounds.df, decisions))
+        replaced.release()
 
     marks = numbered.df.join(dropped.distinct().withColumn("gone", F.lit(True)), "fact", "left")
     return facts.join(marks, TRIPLE, "left").select(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hornwork.functions.shapes import both_ends, ends, has_two_atoms
-from hornwork.operators.body_join import BodyJoin
+from hornwork.operators.body_join import BodyJoin, atom_sizes
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.profiling import POSITION
 from hornwork.operators.rules import BODY_PREDICATES, Rules, RuleSet
@@ -41,14 +41,17 @@ def two_atom_derivations(
     rules: RuleSet,
     skipping: Table | None = None,
     max_group_size: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The derivations of the two-atom bodies, except through the ``body_id, via`` in ``skipping``.
 
     An entity with more than about ``max_group_size`` facts in an atom is spread over many tasks.
+    A job that applies several rule sets can pass the facts' :func:`atom_sizes`, to find them once.
     """
     flags = _flags_of(facts)
     facts = facts.select(*TRIPLE, *flags)
-    join = BodyJoin.from_smaller_atom(rules.bodies().df, facts)
+    sizes = atom_sizes(facts) if sizes is None else sizes
+    join = BodyJoin.from_smaller_atom(rules.bodies().df, sizes)
     starts = join.starts(facts)
     if skipping is not None:
         starts = balanced_join(starts, skipping, ["body_id", "via"], "left_anti")
@@ -57,12 +60,18 @@ def two_atom_derivations(
     return derived.selectExpr(*PAIR, "via", *[f"{f} AND partner_{f} AS {f}" for f in flags])
 
 
-def derivations(facts: DataFrame, rules: RuleSet, max_group_size: int | None = None) -> DataFrame:
+def derivations(
+    facts: DataFrame,
+    rules: RuleSet,
+    max_group_size: int | None = None,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """The derivations of all bodies. Variables may be equal, and one fact may fill both atoms."""
     direct = one_atom_derivations(facts.select(*TRIPLE, *_flags_of(facts)), rules.bodies())
     if not rules.needs_join:
         return direct
-    return direct.unionByName(two_atom_derivations(facts, rules, max_group_size=max_group_size))
+    joined = two_atom_derivations(facts, rules, max_group_size=max_group_size, sizes=sizes)
+    return direct.unionByName(joined)
 
 
 def body_pairs(derived: DataFrame) -> DataFrame:
@@ -107,7 +116,7 @@ def derivations_through_hubs(facts: DataFrame, rules: Rules, hubs: DataFrame) ->
     crowded = balanced_join(hubs, rules.atoms(), POSITION)
     crowded = store(crowded.select("body_id", F.col("entity").alias("via")).distinct())
 
-    join = BodyJoin.from_smaller_atom(rules.bodies().df, facts)
+    join = BodyJoin.from_smaller_atom(rules.bodies().df, atom_sizes(facts))
     starts = balanced_join(join.starts(facts), crowded, ["body_id", "via"], "left_semi")
     derived = join.meet(starts, narrowed(join.partners(facts), crowded, ["via"]))
     return with_heads(derived, rules, "rule_id").select("rule_id", *TRIPLE, "via")

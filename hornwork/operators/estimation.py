@@ -1,23 +1,26 @@
 """Estimating how much a rule predicts from a fair sample of its predictions.
 
-Both ends of a pair are hashed into one of ``n_buckets`` buckets, and the pair is in the sample if
-the two agree. That keeps each distinct pair with probability ``1 / n_buckets``, pairwise
-independently, however many derivations it has (after Amossen, Campagna and Pagh, "Better Size
-Estimation for Sparse Matrix Products", 2010). Only the sample is shuffled and compared with the
-facts. The same input gives the same estimates.
+A pair is in the sample if the hashes of its ends add up to a multiple of ``n_buckets``. That keeps
+each distinct pair with probability ``1 / n_buckets``, however many derivations it has (after
+Amossen, Campagna and Pagh, "Better Size Estimation for Sparse Matrix Products", 2010). The bucket
+is part of the join key, so no other pair is even formed.
+
+The sample depends on the entities as they are given. Pass names, or ids that follow from the names,
+and the same facts give the same estimates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hornwork.functions.shapes import has_two_atoms
-from hornwork.operators.body_join import BodyJoin
-from hornwork.operators.derivation import PAIR, one_atom_derivations
-from hornwork.operators.profiling import find_hubs, predicate_sizes
+from hornwork.functions.shapes import OBJ, SUBJ, ends, has_two_atoms, joining_side
+from hornwork.operators.body_join import BodyJoin, atom_sizes
+from hornwork.operators.derivation import PAIR
+from hornwork.operators.facts import TRIPLE
+from hornwork.operators.profiling import degrees, find_hubs
 from hornwork.operators.proving import prove
-from hornwork.operators.pruning import join_costs, judge_rules
+from hornwork.operators.pruning import join_costs, judge_rules, meetings
 from hornwork.operators.rules import BODY, HEAD_PREDICATE, RULE, RuleSet
 from hornwork.operators.tallying import Tally
 from hornwork.plans.concurrency import run_together
@@ -25,10 +28,14 @@ from hornwork.plans.joins import balanced_join
 from hornwork.plans.scratch import Table, materialize, store
 from hornwork.settings import MAX_DEGREE
 
-# With this many sampled pairs, a count's standard error is about 2% and a share's at most 0.011.
+# With this many sampled pairs, a count's standard error is 2 to 3% and a share's at most 0.016.
 SAMPLE_SIZE = 2000
-# Samples are planned larger, since derivations that repeat a pair make them come out smaller.
+# Samples are planned larger if derivations that repeat a pair can make them come out smaller.
 _HEADROOM = 3
+# A pilot looks at the entities that are hubs, and at one in this many of the others.
+_PILOT_STEP = 16
+# Of a piloted entity's derivations only so many are scaled up, lest a lucky one inflate the total.
+_TYPICAL_DERIVATIONS = 4
 
 
 def approx_rule_scores(
@@ -38,19 +45,32 @@ def approx_rule_scores(
 
     Rules with few predictions are counted exactly.
     """
-    rules = RuleSet.of(rules)
-    body = ["body_id", *BODY, "n_derivations"]
-    joined = join_costs(facts, rules).where(F.col("needed_limit").between(1, max_degree))
-    direct = rules.df.where(~has_two_atoms()).join(
-        predicate_sizes(facts).toDF("body1", "n_derivations"), "body1"
+    spark = facts.sparkSession
+    rules, sizes, bodies = run_together(
+        spark,
+        lambda: materialize(rules),
+        lambda: materialize(atom_sizes(facts)),
+        lambda: materialize(_pilot(facts, max_degree)),
+    )
+    n_pairs = F.when(has_two_atoms(), F.col("min_pairs")).otherwise(F.col("size.rows"))
+    planned = RuleSet.of(
+        rules.join(sizes.withColumnRenamed("pred", "body1"), "body1")
+        .join(bodies, BODY, "left")
+        .where("pruned IS NOT TRUE")
+        .select(*RULE, _buckets_for(n_pairs, sample_size))
+    )
+    plan = planned.table.where("rule_id = body_id").select("body_id", *BODY, "n_buckets")
+    tally, pairs = run_together(
+        spark, lambda: Tally(planned), lambda: _sampled_derivations(facts, plan, sizes)
     )
-    bodies = joined.select(*body).union(direct.select(*body)).distinct()
-    pairs, sizes = _sample_pairs(facts, bodies, sample_size, explosive=False)
-    sampled = Tally(rules).count_hits(pairs, support=facts)
-    estimates = rules.df.select("rule_id", "body_id").join(sizes, "body_id")
-    share = F.col("support") / F.col("n_predictions")
-    return sampled.join(estimates, "rule_id").select(
-        "rule_id", "est_predictions", share.alias("est_confidence")
+    # Samples are nested, so a head's facts in the largest sample cover those in all the others.
+    largest = planned.df.groupBy(F.col("head").alias("pred")).agg(F.min("n_buckets"))
+    known = _sampled_facts(facts, planned.table.derive(largest.toDF("pred", "n_buckets")))
+    sampled = tally.count_hits(pairs, support=known.select(*TRIPLE))
+    return balanced_join(sampled, planned.select("rule_id", "n_buckets"), "rule_id").selectExpr(
+        "rule_id",
+        "n_predictions * n_buckets AS est_predictions",
+        "support / n_predictions AS est_confidence",
     )
 
 
@@ -72,8 +92,7 @@ def estimate_pruned_rules(
         costs = join_costs(facts, pruned).select("rule_id", "body_id", *BODY, "n_derivations")
         costs = materialize(costs)
         bodies = costs.drop("rule_id").distinct()
-        _, sizes = _sample_pairs(facts, bodies, sample_size, explosive=True)
-        return costs.join(sizes, "body_id")
+        return costs.join(_estimate_pairs(facts, bodies, sample_size), "body_id")
 
     supports, sizes = run_together(facts.sparkSession, count_support, estimate_sizes)
     estimate = F.least(F.greatest("est_predictions", "support", F.lit(1)), "n_derivations")
@@ -85,59 +104,90 @@ def estimate_pruned_rules(
     )
 
 
-def _sample_pairs(
-    facts: DataFrame, bodies: DataFrame, sample_size: int, explosive: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Each body's sampled pairs, and ``body_id, est_predictions``.
+def _pilot(facts: DataFrame, max_degree: int) -> DataFrame:
+    """For two-atom bodies, whether they are ``pruned``, and a low estimate of their pairs.
 
-    The first try takes ``n_derivations`` for the number of pairs. A body whose sample comes out
-    too small is tried again with fewer buckets, down to one bucket, which keeps every pair.
+    A body that is not listed is not pruned, and has few pairs.
     """
+    places = degrees(facts)
+    is_hub = F.max("degree").over(Window.partitionBy("entity")) > max_degree
+    piloted = places.withColumn("is_hub", is_hub).where(
+        F.col("is_hub") | (F.xxhash64("entity", F.lit("pilot")) % _PILOT_STEP == 0)
+    )
+    paths = F.col("degree1").cast("double") * F.col("degree2")
+    unseen = F.when(F.col("is_hub1"), 0).otherwise(F.least(paths, F.lit(_TYPICAL_DERIVATIONS)))
+    bodies = meetings(piloted).groupBy(*BODY).agg(
+        (F.max(F.least("degree1", "degree2")) > max_degree).alias("pruned"),
+        F.sum(paths + (_PILOT_STEP - 1) * unseen).alias("n_derivations"),
+        F.max(paths).alias("at_one_entity"),
+    )
+    widest = places.groupBy("pred").agg(
+        *[F.max(F.when(F.col("side") == side, F.col("degree"))).alias(side) for side in (SUBJ, OBJ)]
+    )
+    for atom in (1, 2):
+        outer_end = F.when(joining_side(atom) == SUBJ, F.col(OBJ)).otherwise(F.col(SUBJ))
+        bodies = bodies.join(widest.withColumnRenamed("pred", f"body{atom}"), f"body{atom}")
+        bodies = bodies.withColumn(f"widest{atom}", outer_end).drop(SUBJ, OBJ)
+    # No pair has more derivations than either of its ends has facts.
+    spread_out = F.col("n_derivations") / F.least("widest1", "widest2")
+    min_pairs = F.greatest(spread_out, "at_one_entity")
+    return bodies.select(*BODY, "pruned", min_pairs.alias("min_pairs"))
+
 
-    def buckets_for(n_pairs: Column) -> Column:
-        wanted = F.floor(n_pairs / (sample_size * _HEADROOM))
-        # Powers of two let explosive bodies share their partner facts.
-        return F.pow(2, F.floor(F.log2(F.greatest(wanted, F.lit(1))))).cast("long")
+def _buckets_for(n_pairs: Column, sample_size: int) -> Column:
+    """The most buckets that leave a full sample.
+
+    Powers of three nest, let bodies share their partner facts, and are fair to pairs of equal ends.
+    """
+    wanted = F.greatest(n_pairs / sample_size, F.lit(1))
+    return F.rint(F.pow(3, F.floor(F.log(3.0, wanted)))).cast("long").alias("n_buckets")
 
+
+def _estimate_pairs(facts: DataFrame, bodies: DataFrame, sample_size: int) -> DataFrame:
+    """``body_id, est_predictions`` for bodies with their ``n_derivations``.
+
+    The first try takes those for the number of pairs. A body whose sample comes out too small is
+    tried again with fewer buckets, down to one bucket, which keeps every pair.
+    """
+    aim, sizes = sample_size * _HEADROOM, materialize(atom_sizes(facts))
     most_pairs = F.coalesce("n_derivations", F.lit(2**63 - 1))
-    plan = store(bodies.select("body_id", *BODY, buckets_for(most_pairs).alias("n_buckets")))
+    plan = store(bodies.select("body_id", *BODY, _buckets_for(most_pairs, aim)))
     good_enough = (F.col("n_sampled") >= sample_size) | (F.col("n_buckets") == 1)
     estimate = F.col("n_sampled") * F.col("n_buckets")
-    pairs = sizes = None
+    estimates = None
     while True:
-        sample = materialize(_pairs_in_equal_buckets(facts, plan, explosive))
+        sample = _sampled_derivations(facts, plan, sizes).distinct()
         counts = sample.groupBy("body_id").agg(F.count("*").alias("n_sampled"))
         tried = plan.df.join(counts, "body_id", "left").fillna(0, "n_sampled")
         tried = store(tried, n_open=F.count_if(~good_enough))
 
-        done = tried.where(good_enough).select("body_id", estimate.alias("est_predictions"))
-        kept = balanced_join(sample, done.select("body_id"), "body_id", "left_semi")
-        pairs = kept if pairs is None else pairs.union(kept)
-        sizes = done.df if sizes is None else sizes.union(done.df)
+        done = tried.df.where(good_enough).select("body_id", estimate.alias("est_predictions"))
+        estimates = done if estimates is None else estimates.union(done)
         if not tried.metrics["n_open"]:
-            return pairs, sizes
-        fewer = buckets_for(estimate + F.col("n_buckets")).alias("n_buckets")
+            return estimates
+        fewer = _buckets_for(estimate + F.col("n_buckets"), aim + 1)
         plan = tried.where(~good_enough).select("body_id", *BODY, fewer)
 
 
-def _pairs_in_equal_buckets(facts: DataFrame, plan: Table, explosive: bool) -> DataFrame:
-    """For ``explosive`` bodies the bucket joins the key, so that no other pair is even formed.
+def _sampled_derivations(facts: DataFrame, plan: Table, sizes: DataFrame) -> DataFrame:
+    """The derivations of the pairs in the sample of each body, given its ``n_buckets``."""
+    join = BodyJoin.from_smaller_atom(plan.df, sizes)
+    starts = join.starts(facts).withColumn("bucket", _bucket("near")).drop("n_buckets")
+    partners = join.partners(facts).withColumn("bucket", _counterpart("far")).drop("n_buckets")
+    single = plan.where(~has_two_atoms())
+    single = single.select("body_id", "rule_type", F.col("body1").alias("pred"), "n_buckets")
+    direct = _sampled_facts(facts, single).select("body_id", *ends(SUBJ, OBJ, swap="rule_type = 2"))
+    return join.meet(starts, partners, also_on=["bucket"]).select(*PAIR).union(direct)
+
+
+def _sampled_facts(facts: DataFrame, samples: Table) -> DataFrame:
+    """The facts with each row of ``pred, n_buckets`` in whose sample they are."""
+    return balanced_join(facts, samples, "pred").where(_bucket(SUBJ) == _counterpart(OBJ))
+
+
+def _bucket(end: str) -> Column:
+    return F.pmod(F.xxhash64(end), F.col("n_buckets"))
 
-    That takes a copy of the partner facts per number of buckets, which other bodies do not repay.
-    """
 
-    def bucket(end: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(end), end), F.col("n_buckets"))
-
-    if explosive:
-        join = BodyJoin.from_smaller_atom(plan.df, facts)
-        starts = join.starts(facts).withColumn("bucket", bucket("near"))
-        partners = join.partners(facts).withColumn("bucket", bucket("far")).drop("n_buckets")
-        return join.meet(starts, partners, also_on=["bucket"]).select(*PAIR).distinct()
-
-    bodies = plan.select("body_id", *BODY)
-    join = BodyJoin.from_smaller_atom(bodies.df, facts)
-    joined = join.meet(join.starts(facts), join.partners(facts))
-    derived = one_atom_derivations(facts, bodies).select(*PAIR).union(joined.select(*PAIR))
-    derived = balanced_join(derived, plan.select("body_id", "n_buckets"), "body_id")
-    return derived.where(bucket("subj") == bucket("obj")).select(*PAIR).distinct()
+def _counterpart(end: str) -> Column:
+    return F.pmod(-_bucket(end), F.col("n_buckets"))

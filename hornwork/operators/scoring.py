@@ -40,11 +40,14 @@ def mine_rules(facts: DataFrame, rules: DataFrame, max_degree: int = MAX_DEGREE)
     return measure_rules(facts, unpruned(facts, rules, max_degree))
 
 
-def measure_rules(facts: DataFrame, rules: Rules) -> DataFrame:
-    """The rules that predict something, with ``support`` and ``n_predictions``. None is pruned."""
+def measure_rules(facts: DataFrame, rules: Rules, sizes: DataFrame | None = None) -> DataFrame:
+    """The rules that predict something, with ``support`` and ``n_predictions``. None is pruned.
+
+    ``sizes`` are the facts' :func:`~hornwork.operators.body_join.atom_sizes`, if already known.
+    """
     rules = RuleSet.of(rules)
     tally, derived = run_together(
-        facts.sparkSession, lambda: Tally(rules), lambda: derivations(facts, rules)
+        facts.sparkSession, lambda: Tally(rules), lambda: derivations(facts, rules, sizes=sizes)
     )
     return tally.count_hits(derived, support=facts)
 

@@ -19,7 +19,7 @@ from hornwork.operators.facts import edges
 from hornwork.operators.profiling import distinct_predicates
 from hornwork.operators.rules import COUNTS, RULE_PREDICATES
 from hornwork.plans.concurrency import run_together
-from hornwork.plans.joins import attach, balanced_join
+from hornwork.plans.joins import attach, balanced_join, pairing_join
 from hornwork.plans.ordering import number_rows
 from hornwork.plans.scratch import Table, materialize, measure, store
 from hornwork.settings import MAX_DEGREE, MIN_SUPPORT
@@ -99,7 +99,7 @@ def _confirmed_predictions(spokes: DataFrame) -> DataFrame:
         parts = f"{x} AS subj, {y} AS obj, {x + y} AS heads, {z + x} AS firsts, {z + y} AS seconds"
         return f"if({' AND '.join(['true', *differ])}, struct({parts}), NULL)"
 
-    wedges = balanced_join(link("a", "b").df, link("a", "c"), "a").where("b <= c")
+    wedges = pairing_join(link("a", "b").df, link("a", "c"), ["a"]).where("b <= c")
     readings = ", ".join(reading(*corners) for corners in permutations("abc"))
     return (
         balanced_join(wedges, link("b", "c"), ["b", "c"])
@@ -134,19 +134,29 @@ def _count_pairs(spokes: DataFrame, sizes: Table, bodies: Table, max_degree: int
         .selectExpr("low", "high", "degree1 * degree2 - forks1 * forks2 AS n_pairs")
     )
 
-    # An unpruned body never joins a hub to a hub, so one side can leave the hubs out.
-    forks = marked.where("fork").select("entity", "position", "other", "hub")
-    ordinary = forks.where("NOT hub").drop("hub").toDF("entity", "second", "y")
-    walks = (
-        balanced_join(forks.toDF("entity", "first", "x", "hub"), ordinary, "entity")
-        .where("first <= second OR hub")
-        .selectExpr(
-            "least(first, second) AS low",
-            "greatest(first, second) AS high",
-            "if(first <= second, x, y) AS low_end",
-            "if(first <= second, y, x) AS high_end",
-        )
-    )
-    listed = balanced_join(walks, bodies, ["low", "high"], "left_semi").distinct()
+    listed = _walks_between(marked.where("fork"), bodies).distinct()
     counts = certain.union(listed.select("low", "high", F.lit(1)))
     return counts.groupBy("low", "high").agg(F.sum("n_pairs").alias("n_predictions"))
+
+
+def _walks_between(forks: DataFrame, bodies: Table) -> DataFrame:
+    """``low, high, low_end, high_end`` for the derivations of these bodies, and of no others.
+
+    A walk starts in the lower position. An unpruned body never joins a hub to a hub, so hubs can
+    be left out as partners if they start the walks from the higher position too.
+    """
+    both_ways = bodies.df.union(bodies.df.select("high", "low"))
+    routes = store(both_ways.toDF(*_BODY).distinct())
+    starts = forks.selectExpr("entity", "position AS first", "other AS x", "hub")
+    partners = forks.where("NOT hub").selectExpr("entity", "position AS second", "other AS y")
+    walks = pairing_join(
+        balanced_join(starts, routes, "first").where("first <= second OR hub"),
+        balanced_join(partners, routes.select("second").distinct(), "second", "left_semi"),
+        ["entity", "second"],
+    )
+    return walks.selectExpr(
+        "least(first, second) AS low",
+        "greatest(first, second) AS high",
+        "if(first <= second, x, y) AS low_end",
+        "if(first <= second, y, x) AS high_end",
+    )

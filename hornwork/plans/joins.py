@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hornwork.plans.scratch import Table, store
-from hornwork.settings import hot_key_rows, max_broadcast_bytes
+from hornwork.settings import hot_key_rows, max_broadcast_bytes, shuffle_partitions
 
-# A hot key is a hash and two slice counts, so the list of them never exceeds a few megabytes.
-MAX_HOT_KEYS = 100_000
 _BYTES_PER_KEY_HASH = 64
 _SAMPLED_ROWS_PER_SLICE = 10
-_SLICES_PER_PARTITION = 4
 _SLICES_WORTH_SPREADING = 8
+# A cell of a pairing grid yields about the square of this many rows, whatever its shape, so the
+# copies of rows that cells need stay under 2% of the result.
+_CELL_SIDE = 128
+_CELL = ["_left", "_right"]
 
 
 def balanced_join(
@@ -23,19 +24,19 @@ def balanced_join(
     right: Table | DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    slice_rows: int | None = None,
     left_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Join like ``left.join(right, on, how)`` without sending any key whole to one task.
+    """Join like ``left.join(right, on, how)`` without sending a hot key's rows to one task.
 
     A ``right`` table that was measured small is broadcast. Otherwise both sides are shuffled, and
-    each hot key is spread over a grid: a row joins one slice of its own side, of about
-    ``slice_rows`` rows, and is copied to every slice of the other side, so that every pair of
-    rows meets exactly once. Finding the hot keys reads both sides one extra time; where ``left``
-    is costly, ``left_keys`` can stand in for it with about the same keys.
+    each hot key is spread over a grid: a row joins one slice of its own side and is copied to
+    every slice of the other side, so that every pair of rows meets exactly once. Finding the hot
+    keys reads both sides one extra time; where ``left`` is costly, ``left_keys`` can stand in for
+    it with about the same keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only inner joins slice the
-    right side; the others expect few right rows per key.
+    right side; the others expect few right rows per key. The tasks follow the rows that are read,
+    so a join that yields far more than it reads needs :func:`pairing_join`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     left_keys = left if left_keys is None else left_keys
@@ -46,16 +47,48 @@ def balanced_join(
             left = narrowed(left, right, keys)
         right = right.df
 
-    key = _key_hash(left, right, keys)
-    sides = left_keys.select(key, F.lit(True))
-    if how == "inner":
-        sides = sides.union(right.select(key, F.lit(False)))
-    grid = _hot_key_grid(sides, slice_rows or hot_key_rows(left.sparkSession))
-    if grid is None:
+    key, slice_rows = _key_hash(left, right, keys), hot_key_rows(left.sparkSession)
+    sides = _sides(key, left_keys, right if how == "inner" else right.limit(0))
+    grid = store(
+        _estimated_sizes(sides, slice_rows)
+        .where(F.greatest(*_CELL) > _SLICES_WORTH_SPREADING * slice_rows)
+        .withColumns({side: F.ceil(F.greatest(side, F.lit(1)) / slice_rows) for side in _CELL})
+    )
+    if not grid.n_rows:
+        grid.release()
         return left.join(right, keys, how)
-    left = _spread(left, key, grid, own="_left", other="_right")
-    right = _spread(right, key, grid, own="_right", other="_left")
-    return left.join(right, [*keys, "_left", "_right"], how).drop("_left", "_right")
+    left, right = _spread(left, key, grid, *_CELL), _spread(right, key, grid, *_CELL[::-1])
+    return left.join(right, [*keys, *_CELL], how).drop(*_CELL)
+
+
+def pairing_join(
+    left: DataFrame, right: Table | DataFrame, on: Sequence[str], slice_rows: int | None = None
+) -> DataFrame:
+    """An inner join in which every task yields about equally many rows, however keys fan out.
+
+    The pairs of a crowded key are cut into small cells, which are dealt to all the session's
+    shuffle partitions. Their number is stated outright, as Spark would otherwise merge them by
+    their few input bytes. No cell takes more than about ``slice_rows`` rows of either side.
+
+    A ``right`` table that was measured small is broadcast, and a cell is then one left row with
+    one slice of its partners. Otherwise both sides are read up to twice more to size the grids.
+    """
+    spark, keys = left.sparkSession, list(on)
+    n_tasks, slice_rows = shuffle_partitions(spark), slice_rows or hot_key_rows(spark)
+    table, right = (right, right.df) if isinstance(right, Table) else (None, right)
+    key = _key_hash(left, right, keys)
+    if table and table.is_small:
+        n_slices = F.ceil(F.count("*") / min(slice_rows, _CELL_SIDE)).alias("_right")
+        crowded = right.groupBy(key.alias("_key")).agg(F.lit(1).alias("_left"), n_slices)
+        grid = table.derive(crowded.where("_right > 1"))
+        cells = _spread(left, key, grid, *_CELL)
+        left = cells.repartition(n_tasks, *cells.columns)
+        right = F.broadcast(_spread(right, key, grid, *_CELL[::-1]))
+    else:
+        grid = _pairing_grid(_sides(key, left, right), slice_rows)
+        left = _spread(left, key, grid, *_CELL).repartition(n_tasks, *keys, *_CELL)
+        right = _spread(right, key, grid, *_CELL[::-1]).repartition(n_tasks, *keys, *_CELL)
+    return left.join(right, [*keys, *_CELL]).drop(*_CELL)
 
 
 def attach(rows: DataFrame, values: Table, **keys: Column | str) -> DataFrame:
@@ -101,43 +134,56 @@ def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({values})")
 
 
-def _hot_key_grid(sides: DataFrame, slice_rows: int) -> DataFrame | None:
-    """How many slices each side of each hot key gets, or None if no key is hot.
+def _sides(key: Column, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each row's key hash, and whether it is a left row."""
+    both = left.select(key, F.lit(True)).union(right.select(key, F.lit(False)))
+    return both.toDF("_key", "is_left")
 
-    ``sides`` holds each row's key hash and whether it is a left row. Counts are estimated from
-    a sample of it, which can only change where rows meet, never whether they do.
-    """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
-    per_slice = slice_rows * fraction
-    sizes = (
-        sides.toDF("_key", "is_left")
-        .sample(fraction, seed=0)
-        .groupBy("_key")
-        .agg(
-            F.expr(f"count_if(is_left) / {per_slice}D AS _left"),
-            F.expr(f"count_if(NOT is_left) / {per_slice}D AS _right"),
-        )
+
+def _sizes(sides: DataFrame, fraction: float = 1.0) -> DataFrame:
+    """Each key's rows on the ``_left`` and on the ``_right``, given this fraction of them."""
+    return sides.groupBy("_key").agg(
+        F.expr(f"count_if(is_left) / {fraction}D AS _left"),
+        F.expr(f"count_if(NOT is_left) / {fraction}D AS _right"),
     )
-    # A key weighs on a task by its rows, or far sooner by its pairs if both sides are crowded.
-    load = F.expr(f"greatest(greatest(_left, _right) / {_SLICES_WORTH_SPREADING}, _left * _right)")
-    hot = store(sizes.where(load > 1), load=F.sum(load))
-    if hot.n_rows == 0:
-        return None
-    if hot.n_rows > MAX_HOT_KEYS:
-        # No more keys than that can reach this share. The others are joined whole, as usual.
-        hot = hot.where(load >= hot.metrics["load"] / MAX_HOT_KEYS)
-
-    most = _SLICES_PER_PARTITION * int(sides.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = [f"least(greatest(ceil({side}), 1), {most}) AS {side}" for side in ("_left", "_right")]
-    return hot.df.selectExpr("_key", *slices)
-
-
-def _spread(rows: DataFrame, key: Column, grid: DataFrame, own: str, other: str) -> DataFrame:
-    """Place rows on the grid. The slice depends on content alone, so retried tasks agree."""
+
+
+def _estimated_sizes(sides: DataFrame, slice_rows: int) -> DataFrame:
+    """Sizes from a sample, which can only change where rows meet, never whether they do."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
+    return _sizes(sides.sample(fraction, seed=0), fraction)
+
+
+def _pairing_grid(sides: DataFrame, slice_rows: int) -> Table:
+    """How many slices each side of each crowded key gets.
+
+    A sample finds the keys, but may miss the few rows that multiply a hub's, so they are counted.
+    """
+    noticed = min(slice_rows, hot_key_rows(sides.sparkSession))
+    suspects = store(_estimated_sizes(sides, noticed).where(f"_left + _right > {noticed / 4}"))
+    if not suspects.n_rows:
+        return suspects.select("_key", *[F.ceil(side).alias(side) for side in _CELL])
+
+    def n_slices(own: str, other: str) -> Column:
+        cell_rows = f"greatest({_CELL_SIDE}, {_CELL_SIDE**2} / greatest({other}, 1))"
+        return F.expr(f"ceil(greatest({own}, 1) / least({slice_rows}, {cell_rows})) AS {own}")
+
+    sizes = _sizes(narrowed(sides, suspects, ["_key"]))
+    slices = sizes.select("_key", n_slices(*_CELL), n_slices(*_CELL[::-1]))
+    grid = store(slices.where("_left > 1 OR _right > 1"))
+    suspects.release()
+    return grid
+
+
+def _spread(rows: DataFrame, key: Column, grid: Table, own: str, other: str) -> DataFrame:
+    """Place rows on the grid. The slice depends on content alone, so retried tasks agree.
+
+    A grid too large to broadcast is looked up by a plain join, whose skew Spark can split.
+    """
     content = F.xxhash64(*rows.columns)
     return (
         rows.withColumn("_key", key)
-        .join(F.broadcast(grid), "_key", "left")
+        .join(F.broadcast(grid.df) if grid.is_small else grid.df, "_key", "left")
         .select(
             *rows.columns,
             F.when(F.col(own) > 1, F.pmod(content, F.col(own))).otherwise(0).alias(own),

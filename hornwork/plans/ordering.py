@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hornwork.plans.scratch import materialize
+from hornwork.settings import shuffle_partitions
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -54,8 +55,13 @@ def first_rows(
 ) -> DataFrame:
     """Each group's first ``count`` rows, ranked from 1 in column ``name``.
 
-    Spark trims every group to ``count`` rows before the shuffle, so a huge group is harmless
-    (up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows, 1000 by default).
+    Spark trims every group to ``count`` rows before the shuffle, so a huge group is harmless. It
+    does so only for counts below a threshold; for the others, slices of each group are trimmed.
     """
+    spark = rows.sparkSession
+    if count >= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark)))
+        in_slice = F.row_number().over(Window.partitionBy(*group, salt).orderBy(*order))
+        rows = rows.withColumn("_rank", in_slice).where(F.col("_rank") <= count).drop("_rank")
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= count)

@@ -10,18 +10,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hornwork.sources.dataset import SCHEMAS
 from tests.brute_force import Rule, Triple
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database in which the folder's tables are views."""
     database = duckdb.connect(config={"temp_directory": "", "memory_limit": "8GB"})
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return database
 
 

@@ -8,7 +8,7 @@ import pytest
 from hornwork.operators import estimation, sketches
 from hornwork.operators.evaluation import sample_new_predictions
 from hornwork.queries import evaluation, mining, profiles
-from tests import brute_force
+from tests import brute_force, samples
 from tests.brute_force import Rule
 from tests.comparison import rows, shared_facts, shared_rule_book, sql_rows
 from tests.samples import facts_frame, rules_frame
@@ -106,6 +106,27 @@ def test_pruned_rules_get_exact_support_and_a_close_size(spark, data_dir):
         assert row.support <= row.est_predictions <= row.n_derivations
 
 
+@pytest.mark.parametrize("job", [mining.approx_rule_scores, mining.estimate_pruned_rule_confidence])
+def test_estimates_ignore_partitioning_and_row_order(spark, tmp_path, job):
+    facts = [("in", f"x{n}", f"z{n % 3}") for n in range(900)]
+    facts += [("has", f"z{n % 3}", f"y{n}") for n in range(270)]
+    exact = {400000001: 900 * 90, 600000001: 900 * 300}
+    partitions, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n_partitions, listed in [(4, facts), (7, facts[::-1])]:
+            folder = tmp_path / str(n_partitions)
+            samples.add_file(folder, "facts", listed)
+            samples.add_file(folder, "schema_lines", [(1, "in"), (2, "has")])
+            samples.add_file(folder, "rule_lines", [(4, 1, "has in has"), (6, 1, "has in in")])
+            spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
+            found += job(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    one, other = found
+    assert one == other
+    assert 0 < abs(one.est_predictions / exact[one.rule_id] - 1) < 0.1
+
+
 def test_samples_are_drawn_from_each_rules_new_predictions(spark, data_dir):
     facts, drawn = shared_facts(data_dir), defaultdict(list)
     for row in evaluation.sample_predictions_for_review(spark, data_dir).collect():

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hornwork.plans import joins
-from hornwork.plans.joins import absent_from, attach, balanced_join
-from hornwork.plans.ordering import number_rows
+from hornwork.plans.joins import absent_from, attach, balanced_join, pairing_join
+from hornwork.plans.ordering import first_rows, number_rows
 from hornwork.plans.scratch import scratch_path, scratch_scope, store
 from hornwork.settings import MAX_BROADCAST_BYTES
 from hornwork.sources.files import Location
@@ -25,11 +25,18 @@ def test_sliced_join_equals_plain_join(spark, as_at_scale, how):
     assert rows(balanced_join(left, store(right), "key", how)) == rows(left.join(right, "key", how))
 
 
-def test_keys_beyond_the_hot_list_still_join(spark, as_at_scale, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
-    left = frame(spark, [(key, n) for key in range(9) for n in range(3 + key**2)], "key int, a int")
-    right = left.withColumnRenamed("a", "b")
-    assert rows(balanced_join(left, right, "key")) == rows(left.join(right, "key"))
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_pairing_join_equals_plain_join(spark, as_at_scale, broadcast_bytes):
+    spark.conf.set(MAX_BROADCAST_BYTES, broadcast_bytes)
+    listed = [(key or None, n % 50) for key in range(9) for n in range(3 + key**2)]
+    left = frame(spark, listed, "key int, a int")
+    right = frame(spark, listed[:-60], "key long, b int")
+    assert rows(pairing_join(left, store(right), ["key"])) == rows(left.join(right, "key"))
+
+
+def test_slices_have_the_size_asked_for_however_many_that_takes(spark):
+    sides = spark.range(50_100).selectExpr("7L AS _key", "id < 50000 AS is_left")
+    assert rows(joins._pairing_grid(sides, slice_rows=20).df) == [(7, 2500, 5)]
 
 
 def test_wide_rows_are_matched_by_way_of_their_key_hashes(spark, as_at_scale):
@@ -46,7 +53,7 @@ def test_hot_key_is_spread_over_tasks(spark, as_at_scale):
     right = spark.range(1000).toDF("key")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        joined = balanced_join(left, right, "key", slice_rows=50)
+        joined = balanced_join(left, right, "key")
         loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -85,6 +92,22 @@ def test_scope_removes_only_its_own_tables(spark):
     assert outside.df.count() == 3
 
 
+def test_release_removes_scratch_files_but_no_given_path(spark, tmp_path):
+    scratch, placed = store(spark.range(3)), store(spark.range(3), str(tmp_path / "kept"))
+    files = [Location(spark, table.df.inputFiles()[0]) for table in (scratch, placed)]
+    scratch.select("id").release()
+    assert files[0].exists()
+    scratch.release()
+    placed.release()
+    assert [file.exists() for file in files] == [False, True]
+
+
+def test_very_many_first_rows_are_found_in_slices(spark):
+    numbers = spark.range(9000).withColumn("parity", F.col("id") % 2)
+    found = rows(first_rows(numbers, ["parity"], ["id"], 1001), "id", "rank")
+    assert found == [(n, n // 2 + 1) for n in range(2002)]
+
+
 def test_rows_are_numbered_across_partitions(spark):
     values = spark.range(500, numPartitions=5).select((F.col("id") * 7 % 500).alias("value"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
