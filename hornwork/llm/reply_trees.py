@@ -7,10 +7,12 @@ no tree is ever gathered in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hornwork.plans.joins import balanced_join
+from hornwork.plans.joins import balanced_join, narrowed
 from hornwork.plans.ordering import first_rows
 from hornwork.plans.scratch import Table, store
 
@@ -58,8 +60,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     levels = _climb(nodes.select("node", "up", "total", F.lit(1).cast("long").alias("depth")))
     parents = nodes.select(F.col("up").alias("node")).distinct()
     paths = (
-        levels[-1]
-        .df.where("up IS NULL")
+        _rooted(levels)
         .join(parents, "node", "left_anti")
         .selectExpr("node.conv_id", "node", "total / depth AS branch_score", "depth - 1 AS turn")
     )
@@ -77,15 +78,17 @@ def _node(message_id: Column) -> Column:
 def _climb(steps: DataFrame) -> list[Table]:
     """At level ``k``, each node's ancestor ``2**k`` steps ``up`` and the sums over those steps.
 
-    A node that has passed its root has no ancestor left, and holds the sums of its whole path.
-    When a level brings no further node that far, only cycles remain.
+    A node that has passed its root has no ancestor left and holds the sums of its whole path, so
+    later levels leave it out. When a level brings no further node that far, only cycles remain.
     """
     levels = [store(steps, n_climbing=F.count("up"))]
     n_climbed = None
     while (n_climbing := levels[-1].metrics["n_climbing"]) not in (0, n_climbed):
-        level = levels[-1]
-        above = level.select(F.col("node").alias("up"), F.struct("up", "total", "depth").alias("far"))
-        doubled = balanced_join(level.df, above, "up", "left").selectExpr(
+        climbing = levels[-1].where("up IS NOT NULL")
+        known = _rooted(levels).union(climbing.df)
+        above = known.selectExpr("node AS up", "struct(up, total, depth) AS far")
+        above = levels[0].derive(narrowed(above, climbing, ["up"]), growth=2)
+        doubled = balanced_join(climbing.df, above, "up", "left").selectExpr(
             "node",
             "far.up",
             "total + coalesce(far.total, 0) AS total",
@@ -96,15 +99,21 @@ def _climb(steps: DataFrame) -> list[Table]:
     return levels
 
 
+def _rooted(levels: list[Table]) -> DataFrame:
+    every_level = (level.df for level in levels)
+    return reduce(lambda rows, more: rows.union(more), every_level).where("up IS NULL")
+
+
 def _descend(leaves: DataFrame, levels: list[Table]) -> DataFrame:
     """Grow each leaf into its path. Every level doubles the nodes known, as far as the root."""
     paths = leaves
     for power, level in enumerate(levels):
         itself = F.struct("node", "turn")
         ancestor = F.struct(F.col("up").alias("node"), (F.col("turn") - 2**power).alias("turn"))
-        both = F.when(F.col("turn") >= 2**power, F.array(itself, ancestor)).otherwise(F.array(itself))
         jumps = level.df.where("up IS NOT NULL").select("node", "up")
-        paths = paths.join(jumps, "node", "left").select(
-            "conv_id", "branch", "branch_score", F.inline(both)
+        paths = (
+            paths.join(jumps, "node", "left")
+            .select("conv_id", "branch", "branch_score", F.inline(F.array(itself, ancestor)))
+            .where("turn >= 0")
         )
     return paths

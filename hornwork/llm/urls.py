@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hornwork.llm.bloom import BlockedBloomFilter
 from hornwork.plans.joins import balanced_join
-from hornwork.plans.scratch import store
+from hornwork.plans.scratch import Table, store
 
 ALLOW, BLOCK = "allow", "block"
 # Query parameters that only say where a visitor came from.
@@ -80,16 +80,10 @@ def judge_urls(
     bloom = BlockedBloomFilter.of(entries.df, "entry", entries.n_rows, bits_per_entry)
     urls = pages.select("url").where(host_of(F.col("url")) != "")
     lookups = _lookups(urls, entries.metrics["shapes"])
-    possible_hits = store(bloom.possible_members(lookups, "entry"))
-    hits = balanced_join(possible_hits.df, entries.derive(entries.df.hint("shuffle_hash")), "entry")
-
-    precedence = F.struct(F.length("rule"), "n_labels", F.col("verdict"), F.col("rule"))
-    findings = hits.groupBy("url").agg(
-        F.max(F.when(F.col("rule").isNotNull(), precedence)).alias("best"),
-        F.some(F.col("rule").isNull()).alias("listed"),
-    )
-    findings = store(findings)
+    possible_hits = store(bloom.possible_members(lookups, "entry").distinct())
+    findings = store(_findings(_exact_hits(possible_hits, entries)))
     possible_hits.release()
+    entries.release()
 
     kept_columns = pages.drop("host", "path", "rule", "listed", "verdict")
     rows = kept_columns.select("url", F.struct("*").alias("row"))
@@ -99,7 +93,7 @@ def judge_urls(
         path_of(F.col("url")).alias("path"),
         F.col("best.rule").alias("rule"),
         F.coalesce("listed", F.lit(False)).alias("listed"),
-        F.coalesce("best.verdict", F.when(F.col("listed"), BLOCK).otherwise(ALLOW)).alias("verdict"),
+        F.coalesce("best.verdict", F.when(F.col("listed"), BLOCK), F.lit(ALLOW)).alias("verdict"),
     )
 
 
@@ -140,3 +134,20 @@ def _lookups(urls: DataFrame, shapes_json: str) -> DataFrame:
     entries = F.array_append(F.transform(F.filter(shapes, fits), prefix), whole)
     parts = urls.withColumns({"labels": F.split(host_of(url), r"\."), "path": path_of(url)})
     return parts.select("url", F.explode(entries).alias("entry"))
+
+
+def _exact_hits(possible_hits: Table, entries: Table) -> DataFrame:
+    """A hash join on the entry, built on the smaller side."""
+    built, probing = sorted([possible_hits, entries], key=lambda table: table.n_bytes)
+    if not built.is_small:
+        built = built.derive(built.df.hint("shuffle_hash"))
+    return balanced_join(probing.df, built, "entry")
+
+
+def _findings(hits: DataFrame) -> DataFrame:
+    """Each URL's ``best`` rule, and whether it is ``listed`` whole."""
+    precedence = F.struct(F.length("rule").alias("length"), "n_labels", "verdict", "rule")
+    return hits.groupBy("url").agg(
+        F.max(F.when(F.col("rule").isNotNull(), precedence)).alias("best"),
+        F.some(F.col("rule").isNull()).alias("listed"),
+    )
