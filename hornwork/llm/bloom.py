@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ class BlockedBloomFilter:
     n_blocks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, n_keys: int, bits_per_key: int = 16) -> BlockedBloomFilter:
+    def of(cls, rows: DataFrame, key: str, n_keys: int, bits_per_key: int = 16) -> Self:
         """Build the filter of column ``key``, for about 0.1% false positives by default.
 
         It never outgrows the broadcast limit: beyond that, more keys mean more false positives.

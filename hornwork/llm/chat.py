@@ -25,7 +25,7 @@ def format_reply_trees(
 ) -> DataFrame:
     """One conversation for each path that :func:`best_branches` chooses, which see for odd trees.
 
-    Returns ``(conv_id, branch, branch_score, formatted, loss_spans)``. A loss span has the ``start``,
+    Returns ``(conv_id, branch, branch_score, formatted, loss_spans)``. A span has the ``start``,
     from 0, and the ``length`` in code points of one text of the ``trained_roles``.
 
     A null role or text is written as an empty one, and a long text is written whole.

@@ -102,7 +102,7 @@ def resample_documents(
 def capped_targets(
     sizes: Sequence[int], weights: Sequence[float], share: float, max_epochs: float
 ) -> list[Fraction]:
-    """Share ``share`` times all sizes by weight, with no target above ``max_epochs`` times its size.
+    """Divide ``share`` times all sizes by weight, up to ``max_epochs`` times each source's size.
 
     What a source cannot take is shared among the others in the same way.
     """
@@ -134,7 +134,7 @@ def schedule_slots(spark: SparkSession, n_blocks: np.ndarray) -> DataFrame:
         points = (slots.to_numpy().view(np.uint64) * np.uint64(GOLDEN) >> 11) / 2.0**53
         return pa.array(np.searchsorted(cumulative, points, "right"))
 
-    owned = spark.range(n_slots).select(F.col("id").alias("slot"), source_of("id").alias("source_no"))
+    owned = spark.range(n_slots).toDF("slot").withColumn("source_no", source_of("slot"))
     ranked = with_offsets(owned, ["slot"], F.lit(1), "block", ["source_no"])
     n_owned = dict(ranked.groupBy("source_no").count().collect())
     left_over = [
@@ -155,7 +155,9 @@ def _word_counts(texts: Sequence[bytes]) -> tuple[np.ndarray]:
     return (split_words(texts, VERBATIM).counts,)
 
 
-def _source_targets(sized: DataFrame, weights: Weights, share: float, max_epochs: float) -> pa.Table:
+def _source_targets(
+    sized: DataFrame, weights: Weights, share: float, max_epochs: float
+) -> pa.Table:
     totals = dict(sized.groupBy("source").sum("size").limit(MAX_SOURCES + 1).collect())
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"A mix has at most {MAX_SOURCES} sources. Group them into fewer.")

@@ -79,7 +79,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of equal counts, clustered by language, source and size."""
+    """Each document's place in 16 shards of equal counts, by language, source and size."""
     sharded = hilbert_shards(read_table(spark, data_dir, "documents"), SHARD_DIMENSIONS, N_SHARDS)
     text = F.coalesce("text", F.lit(""))
     return sharded.select(
@@ -150,7 +150,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 highest inner products of every 50th vector, with components in 256ths."""
     finite = usable_vectors(read_table(spark, data_dir, "embeddings"), "double")
-    vectors = finite.selectExpr("id AS vec_id", "transform(vector, x -> floor(256 * x)) AS embedding")
+    in_256ths = F.transform("vector", lambda component: F.floor(256 * component))
+    vectors = finite.select(F.col("id").alias("vec_id"), in_256ths.alias("embedding"))
     return top_inner_products(build_pivot_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
 
 

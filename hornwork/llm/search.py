@@ -90,7 +90,8 @@ def _search_wave(index: PivotIndex, queries: DataFrame, wave: slice, k: int) ->
     query = f"struct<id: long, vector: array<{kind}>, bar: {kind}>"
     packing = partial(_pack_queries, index.pivots, wave)
     packs = map_batches(queries, packing, f"pivot long, lane long, queries array<{query}>")
-    segments = index.segments.selectExpr("pivot", f"segment div {_LANE_SEGMENTS} AS lane", "members")
+    own_lane = f"segment div {_LANE_SEGMENTS} AS lane"
+    segments = index.segments.selectExpr("pivot", own_lane, "members")
     # The work follows the pairs, not the bytes, so Spark must not merge these partitions.
     n_tasks = shuffle_partitions(queries.sparkSession)
     meetings = packs.repartition(n_tasks, *lane).join(
@@ -100,7 +101,9 @@ def _search_wave(index: PivotIndex, queries: DataFrame, wave: slice, k: int) ->
     return map_batches(meetings, searching, f"query_id long, vec_id long, score {kind}")
 
 
-def _pack_queries(pivots: Pivots, wave: slice, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _pack_queries(
+    pivots: Pivots, wave: slice, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple]:
     width = pivots.centres.shape[1]
     extents = pivots.inner_radius, pivots.outer_radius, pivots.max_norm
     for block in row_blocks(batches, min(_PACK_QUERIES, max(MAX_COMPONENTS // width, 1))):
@@ -140,7 +143,8 @@ def _search_annuli(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's best answers in one segment, raising its bar from annulus to annulus."""
     query_ids, ids = pack.field("id").to_numpy(), members.field("id").to_numpy()
-    queries, vectors = (as_matrix(rows.field("vector"), centre.shape[1]) for rows in (pack, members))
+    queries = as_matrix(pack.field("vector"), centre.shape[1])
+    vectors = as_matrix(members.field("vector"), centre.shape[1])
     radii, starts = members.field("distance").to_numpy(), np.arange(0, len(ids), _ANNULUS_ROWS)
     outer = np.maximum.reduceat(radii, starts)
     norms = np.maximum.reduceat(np.linalg.norm(vectors, axis=1), starts)

@@ -109,4 +109,5 @@ def _bin_of(value: Column, bins: Sequence[Row]) -> Column:
         is_reached = F.get(cuts, further - 1) <= state["value"]
         return state.withField("bin", F.when(is_reached, further).otherwise(state["bin"]))
 
-    return F.aggregate(strides, F.struct(value.alias("value"), F.lit(0).alias("bin")), advance)["bin"]
+    start = F.struct(value.alias("value"), F.lit(0).alias("bin"))
+    return F.aggregate(strides, start, advance)["bin"]
