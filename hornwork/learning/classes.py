@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hornwork.functions.text import spaced
 from hornwork.operators.facts import complete_triples, edges
 from hornwork.operators.hierarchy import INSTANCE_OF, facts_of
 from hornwork.plans.concurrency import run_together
-from hornwork.plans.joins import balanced_join
+from hornwork.plans.joins import attach, balanced_join
+from hornwork.plans.ordering import first_rows
 from hornwork.plans.scratch import Table, materialize, store
+from hornwork.settings import shuffle_partitions
 
 # A feature that every entity has. It offers the most common classes where nothing else is known.
 _ANY_ENTITY = "any"
@@ -23,72 +25,91 @@ def predict_entity_classes(rows: DataFrame) -> DataFrame:
 
     The model is multinomial naive Bayes over positions. It consists of counts, so an entity's own
     labels can be subtracted exactly: each entity is judged by a model of all the others.
+
+    Entities with the same positions share a *profile*, whose classes are ranked once. An entity
+    then weighs only its own labels and the first few of that ranking.
     """
     others = complete_triples(rows).where(F.col("pred") != INSTANCE_OF)
     positions = edges(others).select("entity", spaced("side", "pred").alias("feature"))
     features = F.sort_array(F.collect_list("feature")).alias("features")
     described = positions.distinct().groupBy("entity").agg(features)
-    described, labels, n_features = run_together(
+    labels = facts_of(rows, INSTANCE_OF).groupBy(F.col("subj").alias("entity"))
+    labels = labels.agg(F.collect_list("obj").alias("labels"))
+    lists = {name: F.coalesce(name, F.array()) for name in ("features", "labels")}
+    entities = described.join(labels, "entity", "full").withColumns(lists)
+    most_labels = F.coalesce(F.max(F.size("labels")), F.lit(0))
+    known, n_features = run_together(
         rows.sparkSession,
-        lambda: materialize(described.withColumn("length", F.size("features"))),
-        lambda: store(facts_of(rows, INSTANCE_OF).select("subj", "obj").toDF("entity", "label")),
+        lambda: store(entities, most=most_labels),
         lambda: 2 * others.select("pred").distinct().count(),
     )
+    # Among one class more than an entity has labels, there is one that is not its own.
+    depth = known.metrics["most"] + 1
+    model = _Model(known.df, n_features, depth)
 
-    training = materialize(balanced_join(labels.df, described, "entity", "left"))
-    classes, counts = _count_model(training)
-    options = _weigh_evidence(described, counts).join(
-        labels.df.withColumn("own", F.lit(1)), ["entity", "label"], "left"
-    )
-    return _choose(options.fillna(0, "own"), classes, n_features)
-
-
-def _count_model(training: DataFrame) -> tuple[Table, Table]:
-    """The size of each class, and how often each feature occurs with it."""
-    classes = store(
-        training.groupBy("label").agg(
-            F.count("*").alias("n_members"), F.sum(F.coalesce("length", F.lit(0))).alias("n_words")
-        ),
-        most_members=F.coalesce(F.max("n_members"), F.lit(0)),
-    )
-    # Leaving one entity out can put any class within one member of the largest in the lead.
-    leaders = classes.df.where(F.col("n_members") >= classes.metrics["most_members"] - 1)
-    counts = store(
-        training.select(F.explode("features").alias("feature"), "label")
-        .groupBy("feature", "label")
-        .count()
-        .union(leaders.select(F.lit(_ANY_ENTITY), "label", F.lit(0)))
-    )
-    return classes, counts
-
-
-def _weigh_evidence(described: DataFrame, counts: Table) -> DataFrame:
-    """Per entity and class: the ``evidence`` if the class is not its own, and if it is."""
-    weights = {
-        name: F.log1p(F.greatest(F.col("count") - own, F.lit(0)) / _SMOOTHING)
-        for own, name in enumerate(["if_other", "if_own"])
-    }
-    model = counts.derive(counts.df.withColumns(weights), growth=2)
-    occurrences = described.select(
-        "entity", "length", F.explode(F.array_append("features", _ANY_ENTITY)).alias("feature")
+    cases = known.df.where("size(features) > 0")
+    ranked = attach(cases, store(model.rankings(cases.select("features"))), ranking="features")
+    foreign = F.filter("ranking", lambda option: ~F.array_contains("labels", option["label"]))
+    options = ranked.select(
+        "entity", (F.size("labels") > 0).alias("labelled"), F.array_min(foreign).alias("option")
     )
     return (
-        balanced_join(occurrences, model, "feature", "left")
-        .groupBy("entity", "label")
-        .agg(F.max("length").alias("length"), F.array(*map(F.sum, weights)).alias("evidence"))
+        options.unionByName(model.own_options(cases), allowMissingColumns=True)
+        .groupBy("entity")
+        .agg(F.max("labelled").alias("labelled"), F.min("option")["label"].alias("predicted_class"))
     )
 
 
-def _choose(options: DataFrame, classes: Table, n_features: int) -> DataFrame:
-    """Each entity's likeliest class among those with evidence, or else the largest class."""
-    own, length = F.col("own"), F.col("length")
-    evidence, members = F.col("evidence")[own], F.col("n_members") - own
-    spread = (F.col("n_words") - own * length) / _SMOOTHING + n_features
-    score = F.log(members) + F.when(evidence > 0, evidence - length * F.log(spread)).otherwise(0)
-    # Equal scores go to the first name, whatever order their terms were added in.
-    best = F.min(F.when(members > 0, F.struct(evidence == 0, F.rint(score * -1e9), "label")))
-    return (
-        balanced_join(options, classes, "label", "left")
-        .groupBy("entity")
-        .agg((F.max(own) == 1).alias("labelled"), best["label"].alias("predicted_class"))
-    )
+class _Model:
+    """The size of each class, and how often each feature occurs with it.
+
+    An *option* is a struct with a class's ``label`` that sorts the likelier classes first.
+    """
+
+    def __init__(self, known: DataFrame, n_features: int, depth: int):
+        self.n_features, self.depth = n_features, depth
+        training = known.select("features", F.explode("labels").alias("label"))
+        sizes = F.count("*").alias("n_members"), F.sum(F.size("features")).alias("n_words")
+        self.classes = store(training.groupBy("label").agg(*sizes))
+        leaders = self.classes.df.orderBy(F.desc("n_members"), "label").limit(depth)
+        self.counts = store(
+            training.select(F.explode("features").alias("feature"), "label")
+            .groupBy("feature", "label")
+            .count()
+            .union(leaders.select(F.lit(_ANY_ENTITY), "label", F.lit(0)))
+        )
+
+    def rankings(self, features: DataFrame) -> DataFrame:
+        """``features, ranking``: the best options of each profile, as classes that are not its own.
+
+        While the model fits a broadcast, a profile's classes are weighed and trimmed in one task.
+        """
+        n_tasks = shuffle_partitions(features.sparkSession)
+        profiles = features.distinct().repartition(n_tasks, "features")
+        each = F.explode(F.array_append("features", _ANY_ENTITY))
+        occurrences = profiles.withColumn("feature", each)
+        weighed = self._options(balanced_join(occurrences, self.counts, "feature"), [], own=0)
+        best = first_rows(weighed, ["features"], ["option"], self.depth)
+        return best.groupBy("features").agg(F.collect_list("option").alias("ranking"))
+
+    def own_options(self, cases: DataFrame) -> DataFrame:
+        """``entity, option`` for each entity's labels, with its own share taken off the counts."""
+        occurrences = cases.select("entity", "features", F.explode("labels").alias("label"))
+        occurrences = occurrences.withColumn("feature", F.explode("features"))
+        counted = balanced_join(occurrences, self.counts, ["feature", "label"])
+        return self._options(counted, ["entity"], own=1).drop("features")
+
+    def _options(self, counted: DataFrame, key: list[str], own: int) -> DataFrame:
+        evidence = F.sum(F.log1p((F.col("count") - own) / _SMOOTHING)).alias("evidence")
+        weighed = counted.groupBy(*key, "features", "label").agg(evidence)
+        possible = balanced_join(weighed, self.classes.where(F.col("n_members") > own), "label")
+        return possible.select(*key, "features", self._option(own).alias("option"))
+
+    def _option(self, own: int) -> Column:
+        """Classes with evidence come first by their score, and the others by their size."""
+        evidence, length = F.col("evidence"), F.size("features")
+        spread = (F.col("n_words") - own * length) / _SMOOTHING + self.n_features
+        fit = F.when(evidence > 0, evidence - length * F.log(spread)).otherwise(0)
+        # Equal scores go to the first name, whatever order their terms were added in.
+        cost = F.rint((F.log(F.col("n_members") - own) + fit) * -1e9)
+        return F.struct((evidence == 0).alias("is_guess"), cost.alias("cost"), "label")

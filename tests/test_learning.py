@@ -7,10 +7,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hornwork.learning import embeddings, verdicts
+from hornwork.learning import embeddings, logistic, verdicts
 from hornwork.learning.classes import predict_entity_classes
 from hornwork.plans.scratch import materialize
 from hornwork.queries import models
+from hornwork.settings import MAX_BROADCAST_BYTES
 from hornwork.sources.dataset import SCHEMAS
 from tests import brute_force, samples
 from tests.brute_force import Rule
@@ -72,6 +73,28 @@ def test_classifier_separates_held_out_verdicts(spark, data_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "model")).columns == ["term", "weight"]
 
 
+def test_held_out_verdicts_do_not_sway_the_classifier(spark, tmp_path):
+    rng, rated = random.Random(0), []
+    proposed = sorted(samples.random_facts(31))
+    reviews = [(*triple, rng.random() < 0.5, rng.random() < 0.3) for triple in proposed]
+    for flip in (False, True):
+        folder = tmp_path / str(flip)
+        samples.add_file(folder, "facts", samples.random_facts(30))
+        samples.add_file(folder, "rule_book", samples.random_rules(30))
+        given = [(n, *t, true ^ (flip and out), out) for n, (*t, true, out) in enumerate(reviews)]
+        samples.add_file(folder, "fact_reviews", given)
+        rated.append(dict(rows(models.classify_proposed_facts(spark, str(folder)))))
+    assert len(set(rated[0].values())) > 10
+    assert rated[0] == pytest.approx(rated[1])
+
+
+def test_too_many_terms_are_refused_and_not_dropped(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_TERMS", 2)
+    tallies = frame(spark, [(["a", "b"], 2, 1)], "terms array<string>, n_examples int, n_true int")
+    with pytest.raises(ValueError, match="the examples use 3"):
+        logistic.fit_logistic(tallies)
+
+
 def test_predicted_classes_are_mostly_right(spark, data_dir):
     labels, described = defaultdict(set), set()
     for pred, subj, obj in shared_facts(data_dir):
@@ -97,12 +120,35 @@ def test_own_labels_do_not_sway_a_prediction(spark, own_labels):
     assert found["probe"] == found["lone"] == "Person"
 
 
+def test_classes_match_leaving_each_entity_out(spark, as_at_scale):
+    rng, facts = random.Random(2), samples.random_facts(2, size=60)
+    features = defaultdict(set)
+    for pred, subj, obj in facts:
+        features[subj].add((pred, "subj"))
+        features[obj].add((pred, "obj"))
+    labels = {(e, c) for e in sorted(features) for c in rng.sample("ABCDEFG", rng.randint(0, 2))}
+
+    def cost(entity, label):
+        members = [features[name] for name, own in labels if own == label and name != entity]
+        counts = np.array([sum(feature in one for one in members) for feature in features[entity]])
+        odds = (counts + 0.1) / (sum(map(len, members)) + 0.1 * 2 * len(samples.PREDICATES))
+        return not counts.any(), -round(np.log(len(members) * odds.prod() + 1e-99), 9), label
+
+    typed = [*facts, *[("instanceOf", *label) for label in labels]]
+    found = rows(predict_entity_classes(facts_frame(spark, typed)), "entity", "predicted_class")
+    assert dict(found) == {name: min(cost(name, c) for c in "ABCDEFG")[2] for name in features}
+
+
 def test_embeddings_prefer_held_out_facts_to_corrupted_ones(spark, data_dir):
     rng = random.Random(0)
     facts = rng.sample(sorted(shared_facts(data_dir)), len(shared_facts(data_dir)))
     held_out, training = facts[:2000], facts[2000:]
     statements = [(*fact, True) for fact in held_out]
-    statements += [(pred, subj, rng.choice(facts)[2], False) for pred, subj, _ in held_out]
+    objects = defaultdict(list)
+    for pred, _, obj in facts:
+        objects[pred].append(obj)
+    corrupted = {(pred, subj, rng.choice(objects[pred])) for pred, subj, _ in held_out}
+    statements += [(*triple, False) for triple in corrupted - shared_facts(data_dir)]
 
     vectors = materialize(embeddings.learn_embeddings(materialize(facts_frame(spark, training))))
     statements = frame(spark, statements, f"{SCHEMAS['facts']}, holds boolean")
@@ -110,17 +156,43 @@ def test_embeddings_prefer_held_out_facts_to_corrupted_ones(spark, data_dir):
     for row in embeddings.score_statements(statements, vectors).dropna().collect():
         scores[row.holds].append(row.plausibility)
     assert len(scores[True]) > 1900
-    assert area_under_curve(scores[True], scores[False]) >= 0.85
+    assert area_under_curve(scores[True], scores[False]) >= 0.75
+
+
+def test_embeddings_do_not_depend_on_the_plan(spark):
+    def learn(facts):
+        given = materialize(facts_frame(spark, facts))
+        return [row[2] for row in rows(embeddings.learn_embeddings(given, [4], max_epochs=4))]
+
+    facts = sorted(samples.random_facts(30))
+    broadcast = learn(facts)
+    spark.conf.set(MAX_BROADCAST_BYTES, "0")
+    try:
+        shuffled = learn(facts[::-1])
+    finally:
+        spark.conf.unset(MAX_BROADCAST_BYTES)
+    np.testing.assert_allclose(shuffled, broadcast, atol=1e-5)
+
+
+def test_ratings_separate_held_out_verdicts_on_inferred_triples(spark, data_dir):
+    found = models.rate_inferred_facts(spark, data_dir).collect()
+    rated = {row[:3]: row.probability for row in found}
+    by_verdict = defaultdict(list)
+    for _, *triple, verdict, _ in sql_rows(data_dir, "SELECT * FROM fact_reviews WHERE held_out"):
+        if tuple(triple) in rated:
+            by_verdict[verdict].append(rated[tuple(triple)])
+    assert area_under_curve(by_verdict[True], by_verdict[False]) >= 0.75
 
 
 def test_every_new_triple_is_rated(spark, tmp_path):
     facts, rules = samples.random_facts(30), samples.random_rules(30)
     samples.add_file(tmp_path, "facts", [*facts, ("p", None, "hub")])
     samples.add_file(tmp_path, "rule_book", rules)
+    samples.add_file(tmp_path, "fact_reviews", [])
     rated = models.rate_inferred_facts(spark, str(tmp_path)).collect()
     new = brute_force.best_rules(facts, rules).keys() - facts
     assert sorted(tuple(row[:3]) for row in rated) == sorted(new)
-    assert all(0 < row.plausibility < 1 for row in rated)
+    assert all(0 < row.plausibility < 1 and row.probability == 0.5 for row in rated)
 
 
 def test_every_name_gets_a_vector_of_its_own_kind(spark, tmp_path):
