@@ -1,7 +1,8 @@
 """Applying scored rules to their own conclusions until nothing changes.
 
 After the first step, only derivations with a premise from the step before are evaluated, so
-the work of a step follows what is new, not what is known.
+the work of a step follows what is new, not what is known. An ``output`` that was started with
+other facts or rules is refused.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hornwork.jobs.provenance import bind_to_inputs
 from hornwork.operators.derivation import Consequences, derivations, with_heads
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.inference import best_rules
-from hornwork.operators.rules import Rules, RuleSet
+from hornwork.operators.rules import RULE, Rules, RuleSet
 from hornwork.plans.joins import absent_from, narrowed
 from hornwork.plans.scratch import scratch_scope, store
 from hornwork.sources.files import Location
@@ -34,7 +36,7 @@ def forward_chain(
     """
     rules = RuleSet.of(rules)
     consequences = Consequences(rules)
-    derived = VersionedTable(Location(facts.sparkSession, output))
+    derived = _steps_table(facts, rules, output)
     for step in _open_steps(derived):
         with scratch_scope(facts.sparkSession):
             if step == 1:
@@ -58,7 +60,7 @@ def propagate_confidence(facts: DataFrame, rules: Rules, output: str) -> DataFra
     """
     rules = RuleSet.of(rules)
     consequences = Consequences(rules)
-    improvements = VersionedTable(Location(facts.sparkSession, output))
+    improvements = _steps_table(facts, rules, output)
     given = facts.withColumn("score", F.lit(1.0))
     for step in _open_steps(improvements):
         with scratch_scope(facts.sparkSession):
@@ -83,6 +85,12 @@ def propagate_confidence(facts: DataFrame, rules: Rules, output: str) -> DataFra
     return improvements.read().groupBy(*TRIPLE).agg(F.max("score").alias("score"))
 
 
+def _steps_table(facts: DataFrame, rules: RuleSet, output: str) -> VersionedTable:
+    root = Location(facts.sparkSession, output)
+    bind_to_inputs(root, facts=facts, rules=rules.df.select(*RULE, "confidence"))
+    return VersionedTable(root)
+
+
 def _open_steps(table: VersionedTable) -> Iterator[int]:
     """The next step's number, for as long as the last stored step found anything."""
     while (latest := table.latest_version()) < 1 or table.rows_of(latest).n_rows > 0:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hornwork.jobs.provenance import bind_to_inputs
 from hornwork.operators.derivation import only_new
 from hornwork.operators.facts import TRIPLE, dedup_facts
 from hornwork.operators.inference import infer_facts
@@ -22,7 +23,7 @@ class ExpandingKnowledgeBase:
     """
 
     def __init__(self, root: Location):
-        self.spark = root.spark
+        self.root = root
         self.facts = VersionedTable(root / "facts")
         self.accepted_rules = VersionedTable(root / "accepted_rules")
 
@@ -38,17 +39,19 @@ class ExpandingKnowledgeBase:
         """Score the candidates afresh and add the accepted rules' new facts, so many times.
 
         A stored fact is never overwritten. Finished steps are skipped, so calling this again
-        completes a stopped job and otherwise changes nothing.
+        completes a stopped job and otherwise changes nothing. Other inputs are refused.
         """
+        candidates = materialize(candidates)
+        bars = {"min_support": min_support, "min_confidence": min_confidence}
+        bind_to_inputs(self.root, facts=given, rules=candidates, max_degree=max_degree, **bars)
         provenance = {"confidence": F.lit(1.0), "rule_id": F.lit(None).cast("long")}
         self.facts.commit(dedup_facts(given).withColumns(provenance), version=0)
-        candidates = materialize(candidates) if times > 1 else candidates
         for step in range(self.facts.latest_version() + 1, times + 1):
-            with scratch_scope(self.spark):
+            with scratch_scope(self.root.spark):
                 current = self.facts.read().select(*TRIPLE)
                 if self.accepted_rules.latest_version() < step:
                     stats = mine_rules(current, candidates, max_degree)
-                    accepted = reliable_rules(stats, min_support, min_confidence)
+                    accepted = reliable_rules(stats, **bars)
                     self.accepted_rules.commit(accepted.withColumn("round", F.lit(step)), step)
                 inferred = infer_facts(current, self.accepted_rules.rows_of(step).df)
                 self.facts.commit(only_new(inferred, current), step)

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hornwork.jobs.provenance import bind_to_inputs
 from hornwork.operators.changes import Edit, check_changes, last_changes
 from hornwork.operators.derivation import Consequences
-from hornwork.operators.facts import TRIPLE, dedup_facts
+from hornwork.operators.facts import TRIPLE, dedup_facts, edges
 from hornwork.operators.inference import infer_new_facts
 from hornwork.operators.lines import faulty
-from hornwork.operators.profiling import find_hubs
+from hornwork.operators.profiling import PLACE, degrees
 from hornwork.operators.pruning import prune_rules
 from hornwork.operators.rules import COUNTS, RULE, Rules, RuleSet
 from hornwork.operators.scoring import measure_all_rules
 from hornwork.plans.concurrency import run_together
 from hornwork.plans.joins import narrowed
-from hornwork.plans.scratch import materialize, store
+from hornwork.plans.scratch import Table, materialize, measure, scratch_scope, store
 from hornwork.sources.files import Location
 from hornwork.sources.versioned import VersionedTable
 
@@ -62,57 +63,91 @@ class FactStore:
         )
         flipped = F.col("present") != F.coalesce("was_present", F.lit(False))
         merged = newer.select(*offered.df.columns, flipped.alias("flipped"))
-        flips = self.table.commit(merged, version).where("flipped").select(*TRIPLE, "present")
+        self.table.commit(merged, version)
+        return self.edit(version)
+
+    def edit(self, version: int) -> Edit:
+        """What the delivery that made this version did to the facts."""
+        flips = self.table.rows_of(version).where("flipped").select(*TRIPLE, "present")
         return Edit(self.facts(version - 1).select(*TRIPLE), flips)
 
+    def catch_up(self, follower: ScoreStore | InferredStore) -> None:
+        """Take a table that depends on the facts through every version that it has not seen."""
+        with scratch_scope(self.table.location.spark):
+            follower.create(self.facts(0).select(*TRIPLE))
+        for version in range(follower.table.latest_version() + 1, self.table.latest_version() + 1):
+            with scratch_scope(self.table.location.spark):
+                follower.update(self.edit(version), version)
+
     def _set_aside(self, invalid: DataFrame) -> None:
         if self.quarantine.latest_version() >= 0:
             invalid = invalid.join(self.quarantine.read(), "change_id", "left_anti")
         self.quarantine.commit(invalid)
 
 
+class HubStore:
+    """Every degree and the hubs among them. An edit rewrites only the places of its flips."""
+
+    def __init__(self, root: Location, max_degree: int):
+        self.degrees = VersionedTable(root / "degrees", key=PLACE)
+        self.table = VersionedTable(root / "hubs", key=PLACE)
+        self.max_degree = max_degree
+
+    def create(self, facts: DataFrame) -> DataFrame:
+        """Store the degrees of the initial facts, and return their hubs."""
+        return self.table.commit(self._hubs(self.degrees.commit(degrees(facts), 0).df), 0).df
+
+    def update(self, edit: Edit, version: int) -> DataFrame:
+        """Add the flips to the stored degrees, and return the hubs after them."""
+        step = F.sum(F.when(F.col("present"), 1).otherwise(-1)).alias("step")
+        steps = store(edges(edit.flips.df).groupBy(*PLACE).agg(step))
+        held = narrowed(self.degrees.read(version - 1), steps, PLACE).toDF(*PLACE, "old_degree")
+        moved = steps.df.join(held, PLACE, "left").fillna(0, "old_degree")
+        moved = materialize(moved.withColumn("degree", F.col("old_degree") + F.col("step")))
+        self.degrees.commit(moved.select(*PLACE, "degree"), version)
+        ever_hubs = moved.where(F.greatest("old_degree", "degree") > self.max_degree)
+        self.table.commit(ever_hubs.select(*PLACE, "degree"), version)
+        return materialize(self._hubs(self.table.read(version)))
+
+    def _hubs(self, places: DataFrame) -> DataFrame:
+        return places.where(F.col("degree") > self.max_degree)
+
+
 class ScoreStore:
     """``rule_id, support, n_predictions`` for every rule; both counts are null while it is pruned.
 
-    ``max_degree=None`` prunes nothing. A minor edit is applied by adjusting the counts, and a
-    larger one by recounting the rules that it touches.
+    ``max_degree=None`` prunes nothing. An edit adjusts the counts by what happens around its
+    flips. Only a rule that ceases to be pruned has no counts to adjust, and is scored afresh.
     """
 
     def __init__(self, root: Location, rules: DataFrame, max_degree: int | None):
         self.table = VersionedTable(root / "scores", key=["rule_id"])
         self.rules = materialize(rules.select(*RULE))
-        self.max_degree = max_degree
+        self.hubs = None if max_degree is None else HubStore(root, max_degree)
+        bind_to_inputs(self.table.location, rules=self.rules, max_degree=max_degree)
 
     def create(self, facts: DataFrame) -> None:
         """Score all rules on the initial facts, unless that was done before."""
         if self.table.latest_version() < 0:
-            scores = measure_all_rules(facts, self._unpruned(facts, self.rules))
-            self.table.commit(self._padded(scores, self.rules), version=0)
+            kept = prune_rules(self.rules, self.hubs.create(facts)) if self.hubs else self.rules
+            self.table.commit(self._padded(measure_all_rules(facts, kept), self.rules), version=0)
 
-    def update(self, edit: Edit, version: int | None = None) -> DataFrame:
-        """Store the counts that the edit changed, and return them with ``old_`` counts beside.
-
-        Counts are adjusted, so an edit that may be replayed needs its ``version``.
-        """
-        version = self.table.latest_version() + 1 if version is None else version
-        stored = self.table.read(version - 1)
-        old = stored.withColumnsRenamed({count: f"old_{count}" for count in COUNTS})
+    def update(self, edit: Edit, version: int) -> None:
+        """Store the counts that the edit changed, unless that was done before."""
         if self.table.latest_version() < version:
-            compared = self._rescore(edit, stored).join(old, "rule_id")
-            same = [F.col(count).eqNullSafe(F.col(f"old_{count}")) for count in COUNTS]
-            changed = compared.where(~(same[0] & same[1]))
+            stored = self.table.read(version - 1)
+            changed = self._differing(stored, self._rescore(edit, stored, version))
             self.table.commit(changed.select("rule_id", *COUNTS), version)
-        return old.join(self.table.rows_of(version).df, "rule_id")
 
-    def _rescore(self, edit: Edit, stored: DataFrame) -> DataFrame:
-        touched = edit.touching(self.rules)
-        if not edit.is_minor:
-            facts = materialize(edit.after)
-            return self._padded(measure_all_rules(facts, self._unpruned(facts, touched)), touched)
+    def changes(self) -> DataFrame:
+        """The counts that differ from the initial ones, with those as ``old_`` counts beside."""
+        return self._differing(self.table.read(0), self.table.read())
 
+    def _rescore(self, edit: Edit, stored: DataFrame, version: int) -> DataFrame:
+        touched = edit.touching(self.rules)
+        kept = prune_rules(touched, self.hubs.update(edit, version)) if self.hubs else touched
         was_pruned = F.col("support").isNull()
-        live = self._unpruned(edit.after, touched).join(stored, "rule_id")
-        live = store(live, n_revived=F.count_if(was_pruned))
+        live = store(kept.join(stored, "rule_id"), n_revived=F.count_if(was_pruned))
         running = live.df.where(~was_pruned)
         parts = edit.score_shifts(Consequences(RuleSet.of(running)))
         parts = parts.union(running.select("rule_id", *COUNTS))
@@ -122,10 +157,11 @@ class ScoreStore:
         totals = parts.groupBy("rule_id").agg(*[F.sum(count).alias(count) for count in COUNTS])
         return self._padded(totals, touched)
 
-    def _unpruned(self, facts: DataFrame, rules: DataFrame) -> DataFrame:
-        if self.max_degree is None:
-            return rules
-        return prune_rules(rules, materialize(find_hubs(facts, self.max_degree)))
+    @staticmethod
+    def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
+        old = old.withColumnsRenamed({count: f"old_{count}" for count in COUNTS})
+        same = " AND ".join(f"{count} <=> old_{count}" for count in COUNTS)
+        return old.join(new, "rule_id").where(f"NOT ({same})")
 
     @staticmethod
     def _padded(scores: DataFrame, rules: DataFrame) -> DataFrame:
@@ -138,29 +174,34 @@ class InferredStore:
     def __init__(self, root: Location, rules: Rules):
         self.table = VersionedTable(root / "inferred", key=TRIPLE)
         self.rules = RuleSet.of(rules)
+        bind_to_inputs(self.table.location, rules=self.rules.df.select(*RULE, "confidence"))
 
     def create(self, facts: DataFrame) -> None:
         """Infer from the initial facts, unless that was done before."""
         if self.table.latest_version() < 0:
             self.table.commit(infer_new_facts(facts, self.rules), version=0)
 
-    def inferred(self) -> DataFrame:
+    def inferred(self, version: int | None = None) -> DataFrame:
         """``pred, subj, obj, confidence, rule_id``. A retraction is stored as a null rule."""
-        return self.table.read().where(F.col("rule_id").isNotNull())
+        return self.table.read(version).where(F.col("rule_id").isNotNull())
 
-    def update(self, edit: Edit) -> DataFrame:
-        """Revisit only the triples that the edit can affect, and merge the differences.
-
-        Returns them with ``action``, ``old_rule_id`` and ``new_rule_id``. A repeat finds none.
-        """
-        revised = edit.revised_predictions(Consequences(self.rules))
-        due = [F.when(~F.col("is_fact"), F.col(c)).alias(c) for c in ("confidence", "rule_id")]
-        revised = revised.select(*TRIPLE, *due)
-        held = narrowed(self.inferred(), revised, TRIPLE)
-        held = held.select(*TRIPLE, F.col("rule_id").alias("old_rule_id"))
+    def update(self, edit: Edit, version: int) -> None:
+        """Revisit the triples that the edit can affect and merge the differences, at most once."""
+        if self.table.latest_version() < version:
+            revised = edit.revised_predictions(Consequences(self.rules))
+            due = [F.when(~F.col("is_fact"), F.col(c)).alias(c) for c in ("confidence", "rule_id")]
+            differences = self._differing(revised.select(*TRIPLE, *due), version - 1)
+            self.table.commit(differences.drop("old_rule_id"), version)
 
+    def changes(self) -> DataFrame:
+        """The triples that differ from the initial table: ``action, old_rule_id, new_rule_id``."""
         old, new = F.col("old_rule_id"), F.col("rule_id")
-        differences = materialize(revised.df.join(held, TRIPLE, "left").where(~old.eqNullSafe(new)))
-        self.table.commit(differences.drop("old_rule_id"))
         action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+        differences = self._differing(measure(self.table.read()), 0)
         return differences.select(*TRIPLE, action.alias("action"), old, new.alias("new_rule_id"))
+
+    def _differing(self, current: Table, version: int) -> DataFrame:
+        """The rows whose rule is not the one that ``version`` held, which is ``old_rule_id``."""
+        held = narrowed(self.inferred(version), current, TRIPLE)
+        held = held.select(*TRIPLE, F.col("rule_id").alias("old_rule_id"))
+        return current.df.join(held, TRIPLE, "left").where("NOT old_rule_id <=> rule_id")

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hornwork.operators.derivation import Consequences, derivations, label_predictions, with_heads
+from hornwork.operators.derivation import Consequences, label_predictions, with_heads
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.inference import rule_at_priority
 from hornwork.operators.lines import sound
@@ -21,7 +21,6 @@ from hornwork.operators.proving import prove
 from hornwork.operators.rules import RULE_PREDICATES
 from hornwork.plans.joins import balanced_join, narrowed
 from hornwork.plans.scratch import Table, materialize, store
-from hornwork.settings import incremental_share
 
 ADD = "add"
 REMOVE = "remove"
@@ -75,15 +74,6 @@ class Edit:
     before: DataFrame
     flips: Table
 
-    @classmethod
-    def of(cls, facts: DataFrame, changes: DataFrame) -> Edit:
-        """The edit that some raw changes make to the facts."""
-        last = store(last_changes(changes).select(*TRIPLE, "present"))
-        held = narrowed(facts, last, TRIPLE).withColumn("held", F.lit(True))
-        compared = last.df.join(held, TRIPLE, "left")
-        flips = compared.where(F.col("present") != F.col("held").isNotNull()).drop("held")
-        return cls(facts, store(flips))
-
     @cached_property
     def graph(self) -> DataFrame:
         """Every triple that is a fact at either time, with flags ``before`` and ``after``."""
@@ -106,12 +96,6 @@ class Edit:
         touched = named.join(self.flips.df.select("pred").distinct(), "pred")
         return rules.join(touched, "rule_id", "left_semi")
 
-    @cached_property
-    def is_minor(self) -> bool:
-        """Whether so few facts flipped that only their surroundings are worth looking at."""
-        share = incremental_share(self.before.sparkSession)
-        return self.flips.n_rows <= share * self.before.count()
-
     def revised_predictions(self, consequences: Consequences) -> Table:
         """The present standing of each triple that flipped or whose best rule changed.
 
@@ -119,13 +103,10 @@ class Edit:
         it; ``was_predicted``, by any rule before the edit; and ``is_fact``, after the edit.
         """
         rules = consequences.rules
-        if self.is_minor:
-            reached = with_heads(self._affected_derivations(consequences), rules).select(*TRIPLE)
-            goals = reached.union(self.flips.df.select(*TRIPLE)).distinct()
-            proofs = prove(goals, self.graph, rules, _ERAS)
-            evidence = balanced_join(proofs, rules.select("rule_id", "priority"), "rule_id")
-        else:
-            evidence = with_heads(derivations(self.graph, rules), rules, "priority")
+        reached = with_heads(self._affected_derivations(consequences), rules).select(*TRIPLE)
+        goals = reached.union(self.flips.df.select(*TRIPLE)).distinct()
+        proofs = prove(goals, self.graph, rules, _ERAS)
+        evidence = balanced_join(proofs, rules.select("rule_id", "priority"), "rule_id")
 
         earlier, later = (F.min(F.when(F.col(era), F.col("priority"))) for era in _ERAS)
         revised = store(

@@ -1,4 +1,8 @@
-"""Bringing stored tables up to date after edits."""
+"""Bringing stored tables up to date after edits.
+
+Run again with the same ``output`` after the change feed has grown, a job follows only the changes
+that are news to the facts it has stored there.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +13,10 @@ from pyspark.sql import functions as F
 
 from hornwork.jobs.ingestion import EncodedStore
 from hornwork.jobs.maintenance import FactStore, InferredStore, ScoreStore
-from hornwork.operators.changes import Edit, valid_adds
+from hornwork.operators.changes import valid_adds
 from hornwork.operators.facts import diff_facts
 from hornwork.operators.lines import stated_triples
-from hornwork.operators.rules import COUNTS
+from hornwork.operators.rules import COUNTS, RuleSet
 from hornwork.plans.scratch import materialize, scratch_path
 from hornwork.queries.definitions import (
     DUMPED,
@@ -100,9 +104,11 @@ def rescore_after_changes(
     data = Dataset(spark, data_dir)
     root = Location(spark, output or scratch_path(spark))
     scores = ScoreStore(root, data.candidates(), MAX_DEGREE)
-    scores.create(data.facts)
-    changed = scores.update(Edit.of(data.facts, data.table("fact_changes")), version=1)
-    return changed.withColumnsRenamed({count: f"new_{count}" for count in COUNTS})
+    knowledge_base = FactStore(root)
+    knowledge_base.create(data.table("facts"))
+    knowledge_base.merge(data.table("fact_changes"))
+    knowledge_base.catch_up(scores)
+    return scores.changes().withColumnsRenamed({count: f"new_{count}" for count in COUNTS})
 
 
 CHANGED_SCORES_SQL = f"""
@@ -125,10 +131,13 @@ def maintain_inferred_facts(
 ) -> DataFrame:
     """Store what the trusted rules infer, apply the changes, and list what had to be revised."""
     data = Dataset(spark, data_dir)
-    facts, rules = data.facts_and(data.trusted_rules())
-    inferred = InferredStore(Location(spark, output or scratch_path(spark)), rules)
-    inferred.create(facts)
-    return inferred.update(Edit.of(facts, rules.relevant(data.table("fact_changes"))))
+    root, rules = Location(spark, output or scratch_path(spark)), RuleSet.of(data.trusted_rules())
+    inferred = InferredStore(root, rules)
+    knowledge_base = FactStore(root)
+    knowledge_base.create(rules.relevant(data.table("facts")))
+    knowledge_base.merge(rules.relevant(data.table("fact_changes")))
+    knowledge_base.catch_up(inferred)
+    return inferred.changes()
 
 
 REVISED_INFERENCES_SQL = f"""

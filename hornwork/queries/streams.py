@@ -1,6 +1,6 @@
 """The streaming jobs, run over all files that have arrived so far.
 
-Run again with the same ``output``, those that read the change feed process only its new files.
+Run again with the same ``output``, they process only the new files.
 """
 
 from __future__ import annotations
@@ -23,13 +23,18 @@ from hornwork.queries.definitions import (
 from hornwork.sources.dataset import Dataset
 from hornwork.sources.text import watch_dump_folder
 from hornwork.streaming import facts, rules
+from hornwork.streaming.runner import run_streams
 
 
-def stream_ingest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the dump as arriving text files, and append the facts that are not held yet."""
-    data = Dataset(spark, data_dir)
-    lines = watch_dump_folder(spark, data.export_fact_dump())
-    return facts.append_unseen_facts(lines, data.table("facts"), data.schema(), scratch_path(spark))
+    data, output = Dataset(spark, data_dir), output or scratch_path(spark)
+    arrivals = f"{output}/arrivals"
+    export = data.stream("fact_lines").select("line").writeStream.format("text")
+    export = export.options(path=arrivals, checkpointLocation=f"{arrivals}_checkpoint")
+    run_streams(spark, export, interval=None)
+    lines = watch_dump_folder(spark, arrivals)
+    return facts.append_unseen_facts(lines, data.table("facts"), data.schema(), output)
 
 
 UNSEEN_FACTS_SQL = f"""

@@ -16,7 +16,6 @@ MAX_BYTES_PER_BATCH = 16 * 1024**3
 
 MAX_BROADCAST_BYTES = "spark.hornwork.maxBroadcastBytes"
 HOT_KEY_ROWS = "spark.hornwork.hotKeyRows"
-INCREMENTAL_SHARE = "spark.hornwork.incrementalShare"
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -32,8 +31,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def hot_key_rows(spark: SparkSession) -> int:
     """How many rows of one side may share a join key before that key is cut into slices."""
     return int(spark.conf.get(HOT_KEY_ROWS, "2000"))
-
-
-def incremental_share(spark: SparkSession) -> float:
-    """The share of the facts up to which following an edit is cheaper than starting afresh."""
-    return float(spark.conf.get(INCREMENTAL_SHARE, "0.05"))

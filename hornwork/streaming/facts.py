@@ -17,7 +17,7 @@ from hornwork.operators.changes import (
     valid_adds,
     valid_changes,
 )
-from hornwork.operators.facts import TRIPLE, dedup_facts, edges
+from hornwork.operators.facts import TRIPLE, complete_triples, dedup_facts, edges
 from hornwork.operators.lines import check_fact_lines, faulty, sound, without_sound_text
 from hornwork.operators.profiling import PLACE, degrees
 from hornwork.plans.joins import absent_from, attach, balanced_join, narrowed
@@ -50,7 +50,7 @@ def append_unseen_facts(
     def update(checked: Table, version: int) -> None:
         quarantine.commit(faulty(checked.df).select("line", "reason"), version)
         stated = checked.derive(dedup_facts(sound(checked.df)))
-        known = dedup_facts(facts).union(appended.read(version - 1).select(*TRIPLE))
+        known = complete_triples(facts).union(appended.read(version - 1).select(*TRIPLE))
         unseen = attach(absent_from(stated, known, TRIPLE), listed, listed="pred")
         appended.commit(unseen.fillna(False, "listed"), version)
 
@@ -109,7 +109,7 @@ def track_hubs(
     added.commit(no_rows(spark, first_adds.schema), 0)
 
     def update(arrived: Table, version: int) -> None:
-        new = added.commit(absent_from(arrived, dedup_facts(facts), TRIPLE), version)
+        new = added.commit(absent_from(arrived, complete_triples(facts), TRIPLE), version)
         touched = new.derive(edges(new.df).select(*PLACE).distinct(), growth=2)
         history = edges(added.read(version))
         history = materialize(balanced_join(history, touched, PLACE, "left_semi"))
