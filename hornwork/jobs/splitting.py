@@ -6,21 +6,26 @@ The size of a set of rules is the number of facts whose predicate any of them na
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hornwork.operators.encoding import translate
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.profiling import predicate_sizes
 from hornwork.operators.rules import RULE, RULE_PREDICATES
 from hornwork.plans.concurrency import run_together
-from hornwork.plans.joins import balanced_join
+from hornwork.plans.joins import attach, balanced_join
 from hornwork.plans.ordering import number_rows
 from hornwork.plans.scratch import Table, materialize, store
 
-_PACKED = "bin long, members array<long>, preds array<long>, sizes array<long>, size long"
+_PACKED = "bin long, preds array<long>, sizes array<long>, size long, members array<long>"
+# A task unites the bins of two blocks of about this many.
+BLOCK_BINS = 1024
 
 
 def split_mining_input(
@@ -68,60 +73,89 @@ def _write_facts(facts: DataFrame, rules: DataFrame, predicates: Table, path: st
 
 
 def _group_rules(rules: DataFrame, predicates: Table, limit: int) -> DataFrame:
-    """Pack the rules of each partition into bins, and then the far fewer bins into groups."""
-    need = F.when(F.col("pred_no").isNotNull(), F.struct("n_facts", "pred_no"))
+    """Open a bin for each distinct set of predicates, and unite bins until no two fit together."""
+    need = F.when(F.col("pred_no").isNotNull(), F.struct("pred_no", "n_facts"))
+    size = F.aggregate("needs.n_facts", F.lit(0).cast("long"), lambda total, n: total + n)
+    # Rules that exceed the limit may not share a bin even if their predicates are the same.
+    kind = F.struct("needs", F.when(size > limit, F.col("rule_id")).alias("loner"))
     items = materialize(
         balanced_join(_named(rules), predicates, "pred", "left")
-        .groupBy(F.col("rule_id").alias("bin"))
-        .agg(F.sort_array(F.collect_set(need), asc=False).alias("needs"))
-        .select("bin", F.col("needs.pred_no").alias("preds"), F.col("needs.n_facts").alias("sizes"))
-        .withColumn("size", F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))
+        .groupBy("rule_id")
+        .agg(F.sort_array(F.collect_set(need)).alias("needs"))
+        .select("rule_id", kind.alias("kind"), size.alias("size"))
     )
-    pack = _best_fit(limit)
-    fitting = items.where(F.col("size") <= limit).repartition(F.get("preds", 0))
-    bins = materialize(fitting.mapInPandas(pack, _PACKED))
-    united = bins.drop("members").repartition(1).mapInPandas(pack, _PACKED)
-    oversized = items.where(F.col("size") > limit).select("bin", F.array("bin"), "size")
-
-    def with_oversized(packed: DataFrame) -> DataFrame:
-        return packed.select("bin", "members", "size").union(oversized)
-
-    groups = number_rows(materialize(with_oversized(united)), ["bin"], "group_no").select(
-        F.explode("members").alias("bin"),
-        F.col("group_no").cast("int"),
-        F.col("size").alias("group_facts"),
+    opened = store(items.groupBy("kind", "size").agg(F.min("rule_id").alias("bin")))
+    bins = opened.df.selectExpr(
+        "bin", "kind.needs.pred_no AS preds", "kind.needs.n_facts AS sizes", "size"
     )
-    placed = with_oversized(bins).select("bin", F.explode("members").alias("rule_id"))
-    alone = items.select(F.col("bin").alias("rule_id"), F.col("size").alias("rule_facts"))
-    return rules.join(alone, "rule_id").join(placed.join(groups, "bin").drop("bin"), "rule_id")
+    placed = attach(items, opened.select("kind", "bin"), bin="kind")
+    placed = store(placed.selectExpr("rule_id", "size AS rule_facts", "bin"))
 
+    united, placed = _unite_bins(opened.derive(bins.where(F.col("size") <= limit)), placed, limit)
+    groups = united.df.drop("members").union(bins.where(F.col("size") > limit))
+    groups = number_rows(groups.selectExpr("bin", "size AS group_facts"), ["bin"], "group_no")
+    groups = opened.derive(groups.select("bin", F.col("group_no").cast("int"), "group_facts"))
+    return rules.join(balanced_join(placed.df, groups, "bin").drop("bin"), "rule_id")
 
-def _best_fit(limit: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+
+def _unite_bins(bins: Table, placed: Table, limit: int) -> tuple[Table, Table]:
+    """The bins that are left, and the rules with the bin that each has come into.
+
+    The bins are hashed to blocks, which meet two by two as in a tournament. Bins only grow, so two
+    that did not fit together when their blocks met never will. Whenever half as many blocks would
+    do, a shorter tournament starts.
+    """
+
+    def blocks_for(table: Table) -> int:
+        return max(2, 2 ** (table.n_rows // BLOCK_BINS).bit_length())
+
+    n_blocks, turn = blocks_for(bins), 1
+    while turn < n_blocks:
+        block = F.pmod(F.xxhash64("bin"), F.lit(n_blocks))
+        matched = bins.df.withColumn("match", F.least(block, block.bitwiseXOR(turn)))
+        united = store(matched.groupBy("match").applyInArrow(_best_fit(limit), _PACKED))
+        moves = united.derive(united.df.select(F.explode("members"), "bin"), growth=8)
+        moved = translate(placed.df, ["bin"], moves, missing=lambda oversized: oversized)
+        replaced, bins, placed = (bins, placed), united, store(moved)
+        for table in replaced:
+            table.release()
+        turn = turn + 1 if blocks_for(bins) == n_blocks else 1
+        n_blocks = blocks_for(bins)
+    return bins, placed
+
+
+def _best_fit(limit: int) -> Callable[[pa.Table], pa.Table]:
     """Pack items, largest first, each into the bin that it enlarges least within the limit.
 
     A bin is opened only by an item that fitted no earlier bin, so no two bins could be united.
     """
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bins = []
-        for batch in batches:
-            for item in batch.sort_values(["size", "bin"], ascending=[False, True]).itertuples():
-                needs = dict(zip(item.preds.tolist(), item.sizes.tolist()))
-                options = []
-                for index, held in enumerate(bins):
-                    growth = sum(n for pred, n in needs.items() if pred not in held["needs"])
-                    if held["size"] + growth <= limit:
-                        options.append((growth, index))
-                growth, index = min(options, default=(item.size, len(bins)))
-                if index == len(bins):
-                    bins.append({"bin": item.bin, "members": [], "needs": {}, "size": 0})
-                bins[index]["members"].append(item.bin)
-                bins[index]["needs"].update(needs)
-                bins[index]["size"] += growth
-        for held in bins:
-            needs = held.pop("needs")
-            held.update(preds=list(needs), sizes=list(needs.values()))
-        if bins:
-            yield pd.DataFrame(bins)
+    def pack(items: pa.Table) -> pa.Table:
+        bins, filled, bins_with = [], np.zeros(len(items), np.int64), defaultdict(list)
+        for item in items.sort_by([("size", "descending"), ("bin", "ascending")]).to_pylist():
+            needs = dict(zip(item["preds"], item["sizes"]))
+            growth = np.full(len(bins) + 1, item["size"])
+            for pred, n_facts in needs.items():
+                growth[bins_with[pred]] -= n_facts
+            index = np.where(filled[: len(growth)] + growth <= limit, growth, limit + 1).argmin()
+            if index == len(bins):
+                bins.append(({}, []))
+            held, members = bins[index]
+            for pred in needs.keys() - held.keys():
+                bins_with[pred].append(index)
+            held.update(needs)
+            members.append(item["bin"])
+            filled[index] += growth[index]
+
+        numbers = pa.list_(pa.int64())
+        return pa.table(
+            {
+                "bin": [members[0] for _, members in bins],
+                "preds": pa.array([list(held) for held, _ in bins], numbers),
+                "sizes": pa.array([list(held.values()) for held, _ in bins], numbers),
+                "size": filled[: len(bins)],
+                "members": [members for _, members in bins],
+            }
+        )
 
     return pack
