@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from hornwork import queries
 from hornwork.functions.shapes import RULE_TYPES
 from hornwork.jobs.mining import infer_from_run, mine_files, resume_mining
+from hornwork.jobs.reporting import append_to_report
 from hornwork.session import get_session
 from hornwork.settings import MAX_DEGREE, MIN_CONFIDENCE, MIN_SUPPORT
 
@@ -50,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     mine.add_argument("log_file", nargs="?")
     mine.add_argument("--max-degree", type=int, default=MAX_DEGREE, help="the hub limit")
     mine.add_argument("--types", type=int, nargs="+", choices=RULE_TYPES, default=RULE_TYPES)
+    mine.add_argument("--parts", type=int, default=1, help="score each type in so many batches")
     mine.add_argument("--strict", action="store_true", help="fail on an invalid line")
     mine.add_argument("--reuse-output", action="store_true", help="complete a used output folder")
     mine.set_defaults(command=_mine)
@@ -66,6 +68,13 @@ def _parser() -> argparse.ArgumentParser:
     infer.add_argument("--min-confidence", type=float, default=MIN_CONFIDENCE)
     infer.set_defaults(command=_infer)
 
+    report = commands.add_parser("report", help="append named statistics to a readable report")
+    report.add_argument("stats", help="text lines: rule_id head body1 [body2] support predictions")
+    report.add_argument("rules", help="text lines: rule_id head body1 [body2]")
+    report.add_argument("dictionary", help="text lines: pred pred_id")
+    report.add_argument("report", help="the report's folder")
+    report.set_defaults(command=_report)
+
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
     run.add_argument("job", choices=sorted(available_jobs()), metavar="job")
     run.add_argument("data_dir")
@@ -87,6 +96,7 @@ def _mine(options: argparse.Namespace) -> None:
         options.log_file,
         max_degree=options.max_degree,
         rule_types=options.types,
+        n_parts=options.parts,
         strict=options.strict,
         reuse_output=options.reuse_output,
     )
@@ -101,6 +111,11 @@ def _infer(options: argparse.Namespace) -> None:
     infer_from_run(get_session(), options.output, *bars).write.parquet(options.destination)
 
 
+def _report(options: argparse.Namespace) -> None:
+    inputs = options.stats, options.rules, options.dictionary
+    append_to_report(get_session(), *inputs, options.report)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = available_jobs()[options.job]
     if options.output and "output" not in inspect.signature(job).parameters:

@@ -4,23 +4,26 @@ from __future__ import annotations
 
 import logging
 import time
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
-from threading import Lock
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hornwork.functions.shapes import RULE_TYPES
 from hornwork.operators import encoding, lines
+from hornwork.operators.body_join import atom_sizes
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.inference import infer_facts
 from hornwork.operators.profiling import distinct_predicates, find_hubs
 from hornwork.operators.pruning import prune_rules
-from hornwork.operators.rules import RuleSet, rule_confidence
+from hornwork.operators.rules import BODY, RuleSet, rule_confidence
 from hornwork.operators.scoring import measure_rules, mine_rules, reliable_rules
 from hornwork.plans.concurrency import run_together
-from hornwork.plans.scratch import materialize
+from hornwork.plans.ordering import number_rows
+from hornwork.plans.scratch import materialize, scratch_scope
 from hornwork.settings import MAX_DEGREE
 from hornwork.sources.files import Location
 from hornwork.sources.run_files import RunFiles
@@ -41,12 +44,16 @@ def mine_files(
     *,
     max_degree: int = MAX_DEGREE,
     rule_types: Sequence[int] = RULE_TYPES,
+    n_parts: int = 1,
     strict: bool = False,
     reuse_output: bool = False,
     stop_after_type: int | None = None,
 ) -> RunFiles:
     """Score the candidate rules in ``rules_path``, where ``%d`` stands for the rule type.
 
+    The types are scored in turn, and each type's rules in at most ``n_parts`` successive batches,
+    which bounds the shuffle in flight and changes no count.
+
     Invalid lines are quarantined, or fail the run if ``strict``. An output root that already holds
     results is refused, unless ``reuse_output`` asks to keep what is finished there and add the
     rest. ``stop_after_type`` ends the run early; :func:`resume_mining` finishes it.
@@ -54,11 +61,13 @@ def mine_files(
     files = RunFiles(Location(spark, output_root), sorted(set(rule_types)))
     if not files.rule_types or not set(files.rule_types) <= set(RULE_TYPES):
         raise ValueError(f"Rule types must be some of {RULE_TYPES}, not {rule_types}")
-    if files.holds_results() and not reuse_output:
-        raise FileExistsError(f"The output root already holds results: {output_root}")
+    if n_parts < 1:
+        raise ValueError(f"There must be at least one part, not {n_parts}")
+    if not reuse_output:
+        files.require_unused()
 
     with _run_log(spark, log_file) as log:
-        attempt = _Attempt(files, max_degree, log)
+        attempt = _Attempt(files, log, max_degree, n_parts)
         if files.has_encoding():
             facts, rules = _load_encoding(files)
         else:
@@ -71,10 +80,10 @@ def mine_files(
 
 def resume_mining(spark: SparkSession, output_root: str, log_file: str | None = None) -> RunFiles:
     """Finish a stopped run from its output root alone, with the settings it was started with."""
-    files, max_degree = _started_run(Location(spark, output_root))
+    files, settings = _started_run(Location(spark, output_root))
     facts, rules = _load_encoding(files)
     with _run_log(spark, log_file) as log:
-        _Attempt(files, max_degree, log).mine(facts, rules)
+        _Attempt(files, log, **settings).mine(facts, rules)
     return files
 
 
@@ -138,11 +147,12 @@ def mine_all(
 class _Attempt:
     """One numbered try at finishing a run. It does only what earlier attempts left undone."""
 
-    def __init__(self, files: RunFiles, max_degree: int, log: Callable[[str], None]):
+    def __init__(self, files: RunFiles, log: Callable[[str], None], max_degree: int, n_parts: int):
         self.files = files
-        self.max_degree = max_degree
         self.log = log
-        self.settings = {"max_degree": max_degree, "rule_types": files.rule_types}
+        self.max_degree = max_degree
+        self.n_parts = n_parts
+        self.settings = dict(rule_types=files.rule_types, max_degree=max_degree, n_parts=n_parts)
         earlier = _recorded_attempts(files.root)
         if earlier and earlier[0] != self.settings:
             raise ValueError(f"The run in {files.root.path} was started with {earlier[0]}")
@@ -150,27 +160,31 @@ class _Attempt:
         log(f"attempt {self.number} in {files.root.path} with {self.settings}")
 
     def mine(self, facts: DataFrame, rules: DataFrame, stop_after_type: int | None = None) -> None:
-        """Profile, score the missing types side by side, and publish once all are there."""
+        """Profile, score the missing types in turn, and publish once all are there."""
         files = self.files
         (files.root / _ATTEMPTS / f"{self.number:06d}").mark_finished(**self.settings)
         missing = [rule_type for rule_type in files.rule_types if not files.has_stats(rule_type)]
         due = [n for n in missing if stop_after_type is None or n <= stop_after_type]
         with self.timed("mining"):
             with self.timed("profiling"):
-                hubs = self._profile(facts)
-            kept = RuleSet.of(prune_rules(rules, hubs))
-            run_together(
-                files.spark,
-                partial(self._log_pruning, rules, kept, due),
-                *[partial(self._score, facts, kept, rule_type) for rule_type in due],
-            )
+                hubs, sizes, n_given = run_together(
+                    files.spark,
+                    lambda: self._profile(facts),
+                    lambda: materialize(atom_sizes(facts)),
+                    lambda: _count_by_type(rules),
+                )
+            kept, n_kept = self._plan_batches(RuleSet.of(prune_rules(rules, hubs)))
+            for n in due:
+                self.log(f"type {n}: {n_given[n]} rules before pruning, {n_kept[n]} after")
+                with self.timed(f"type {n}: scoring"), scratch_scope(files.spark):
+                    files.write_stats(n, self._score(facts, sizes, kept, n, n_kept[n]), self.number)
         if due == missing:
             with self.timed("publishing"):
                 publish_scores(files.stats(), files.predicates(), files)
 
     @contextmanager
     def timed(self, step: str) -> Iterator[None]:
-        """Log how long the block took. Steps that run side by side overlap."""
+        """Log how long the block took."""
         started = time.monotonic()
         yield
         self.log(f"{step} took {time.monotonic() - started:.1f} s")
@@ -182,15 +196,42 @@ class _Attempt:
         self.files.write_profile(hubs, distinct_predicates(facts))
         return hubs
 
-    def _score(self, facts: DataFrame, rules: RuleSet, rule_type: int) -> None:
-        with self.timed(f"type {rule_type}: scoring"):
-            stats = measure_rules(facts, rules.of_type(rule_type))
-            self.files.write_stats(rule_type, stats, self.number)
-
-    def _log_pruning(self, rules: DataFrame, kept: RuleSet, rule_types: list[int]) -> None:
-        before, after = (dict(df.groupBy("rule_type").count().collect()) for df in (rules, kept.df))
-        for n in rule_types:
-            self.log(f"type {n}: {before.get(n, 0)} rules before pruning, {after.get(n, 0)} after")
+    def _batch_size(self, n_rules: int) -> int:
+        return n_rules // self.n_parts + 1
+
+    def _plan_batches(self, rules: RuleSet) -> tuple[RuleSet, Counter]:
+        """Give each rule its ``batch``, in body order so that a batch reads few predicates."""
+        counts = _count_by_type(rules.df)
+        planned = rules.df.withColumn("batch", F.lit(1))
+        if self.n_parts > 1:
+            earlier = F.lit([sum(counts[other] for other in range(n)) for n in RULE_TYPES])
+            sizes = F.lit([self._batch_size(counts[n]) for n in RULE_TYPES])
+            place = F.col("number") - 1 - F.element_at(earlier, F.col("rule_type"))
+            batch = F.floor(place / F.element_at(sizes, F.col("rule_type"))) + 1
+            numbered = number_rows(rules.df, [*BODY, "rule_id"], "number")
+            planned = materialize(numbered.withColumn("batch", batch).drop("number"))
+        self.files.write_batches(planned)
+        return RuleSet(rules.table.derive(planned, growth=2), rules.needs_join), counts
+
+    def _score(
+        self, facts: DataFrame, sizes: DataFrame, rules: RuleSet, rule_type: int, n_rules: int
+    ) -> DataFrame:
+        """One type's statistics. Each of several batches is finished before the next starts."""
+        rules, batch_size = rules.of_type(rule_type), self._batch_size(n_rules)
+        n_batches = -(-n_rules // batch_size)
+        self.log(f"type {rule_type}: batch size {batch_size}, {n_batches} batches")
+        if n_batches <= 1:
+            return measure_rules(facts, rules, sizes)
+        parts = []
+        for batch in range(1, n_batches + 1):
+            with self.timed(f"type {rule_type}: batch {batch} of {n_batches}"):
+                own_rules = rules.df.where(F.col("batch") == batch)
+                parts.append(materialize(measure_rules(facts, own_rules, sizes)))
+        return reduce(lambda stats, more: stats.union(more), parts)
+
+
+def _count_by_type(rules: DataFrame) -> Counter:
+    return Counter(dict(rules.groupBy("rule_type").count().collect()))
 
 
 def _load_encoding(files: RunFiles) -> list[DataFrame]:
@@ -198,17 +239,18 @@ def _load_encoding(files: RunFiles) -> list[DataFrame]:
     return run_together(files.spark, *[partial(materialize, table) for table in tables])
 
 
-def _started_run(root: Location) -> tuple[RunFiles, int]:
-    """The files and the hub limit of a run that got past its encoding."""
+def _started_run(root: Location) -> tuple[RunFiles, dict]:
+    """The files and the other settings of a run that got past its encoding."""
     earlier = _recorded_attempts(root)
     if not earlier:
         raise FileNotFoundError(f"{root.path} holds no fully encoded mining run")
-    return RunFiles(root, earlier[0]["rule_types"]), earlier[0]["max_degree"]
+    settings = earlier[0]
+    return RunFiles(root, settings.pop("rule_types")), settings
 
 
 def _recorded_attempts(root: Location) -> list[dict]:
     attempts = [root / _ATTEMPTS / name for name in (root / _ATTEMPTS).children()]
-    return [attempt.notes() for attempt in attempts if attempt.is_finished()]
+    return [{"n_parts": 1} | attempt.notes() for attempt in attempts if attempt.is_finished()]
 
 
 @contextmanager
@@ -217,12 +259,10 @@ def _run_log(spark: SparkSession, log_file: str | None) -> Iterator[Callable[[st
     if log_file is None:
         yield logger.info
         return
-    lock = Lock()
     with Location(spark, log_file).appending() as write_line:
 
         def log(message: str) -> None:
             logger.info(message)
-            with lock:
-                write_line(message)
+            write_line(message)
 
         yield log

@@ -80,6 +80,15 @@ def with_entity_ids(rows: DataFrame) -> DataFrame:
     return renamed_facts(rows, store(ids))
 
 
+def with_entity_hashes(rows: DataFrame) -> DataFrame:
+    """The distinct facts with 64-bit hashes for their entities, for jobs that only estimate.
+
+    These need no dictionary and are the same in every run, but two names may rarely share one.
+    """
+    hashes = {end: F.xxhash64(end) for end in ("subj", "obj")}
+    return complete_triples(rows).withColumns(hashes).distinct()
+
+
 def renamed_facts(rows: DataFrame, mapping: Table, missing: Fallback = _null) -> DataFrame:
     """The distinct facts that result from translating the subjects and objects of raw rows."""
     triples = complete_triples(rows)
@@ -113,20 +122,25 @@ def decode_rules(
 
 
 def annotate_rule_stats(stats: DataFrame, rules: DataFrame, predicates: DataFrame) -> DataFrame:
-    """``rule_id, line``: each encoded statistics row as text, after its rule's predicate names.
-
-    The names come from ``rules``. A rule missing there is shown as two unknown predicates.
-    """
-    named = decode_rules(rules, predicates, UNKNOWN_PREDICATE)
-    names = store(named.select("rule_id", spaced(*RULE_PREDICATES).alias("names")))
+    """``rule_id, line``: each encoded statistics row as text, after its rule's predicate names."""
     figures = stats.select(
         "rule_id",
-        spaced("rule_id", *RULE_PREDICATES, *COUNTS).alias("figures"),
+        spaced("rule_id", *RULE_PREDICATES, *COUNTS).alias("line"),
         # Tells copies of one row apart, so that the join can spread them.
         F.monotonically_increasing_id().alias("copy"),
     )
-    if not names.is_small:
-        figures = store(figures).df
+    names = rule_names(rules, predicates)
+    return prefix_names(figures if names.is_small else materialize(figures), names).drop("copy")
+
+
+def rule_names(rules: DataFrame, predicates: DataFrame) -> Table:
+    """``rule_id, names``: the names of each encoded rule's predicates, as a report shows them."""
+    named = decode_rules(rules, predicates, UNKNOWN_PREDICATE)
+    return store(named.select("rule_id", spaced(*RULE_PREDICATES).alias("names")))
+
+
+def prefix_names(lines: DataFrame, names: Table) -> DataFrame:
+    """Put its rule's names before each ``line``. A missing rule shows two unknown predicates."""
     shown = F.coalesce("names", F.lit(f"{UNKNOWN_PREDICATE} {UNKNOWN_PREDICATE}"))
-    annotated = balanced_join(figures, names, "rule_id", "left")
-    return annotated.select("rule_id", spaced(shown, "figures").alias("line"))
+    annotated = balanced_join(lines, names, "rule_id", "left")
+    return annotated.withColumn("line", spaced(shown, "line")).drop("names")

@@ -116,7 +116,7 @@ def encode_knowledge_base(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the dump, schema and candidates as integers, and read the facts back with names."""
-    files = RunFiles(Location(spark, output or scratch_path(spark)))
+    files = RunFiles(Location(spark, output or scratch_path(spark))).require_unused()
     encode_files(Dataset(spark, data_dir).export_input_files(), files)
     names = measure(files.entities().select("entity_id", "entity"))
     stored = files.facts().select(*[F.col(part).alias(f"{part}_id") for part in facts.TRIPLE])

@@ -11,9 +11,10 @@ from hornwork.functions.shapes import RULE_TYPES
 from hornwork.jobs import mining, splitting
 from hornwork.jobs.batches import mine_rules_batched
 from hornwork.operators import estimation, scoring
+from hornwork.operators.encoding import with_entity_hashes
 from hornwork.operators.facts import complete_triples
 from hornwork.operators.rules import COUNTS, RULE_PREDICATES, rule_confidence
-from hornwork.plans.scratch import scratch_path
+from hornwork.plans.scratch import materialize, scratch_path
 from hornwork.queries.definitions import CANDIDATE, DUMPED, MINED, application
 from hornwork.settings import MAX_DEGREE, MIN_CONFIDENCE, MIN_SUPPORT
 from hornwork.sources.dataset import Dataset
@@ -40,6 +41,33 @@ SELECT rule_type, head, body1, body2, support, confidence::FLOAT AS confidence
 FROM candidate JOIN stats USING (rule_id)"""
 
 
+def mine_files_in_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_parts: int = 3
+) -> DataFrame:
+    """Run the text job with each type's rules in batches, and account for every candidate."""
+    inputs = Dataset(spark, data_dir).export_input_files()
+    output = output or scratch_path(spark)
+    paths = inputs.facts, inputs.schema, inputs.rules, output, f"{output}/mining.log"
+    files = mining.mine_files(spark, *paths, n_parts=n_parts)
+    scored = files.batches().join(files.stats().select("rule_id", *COUNTS), "rule_id", "left")
+    accounted = files.candidates().join(scored.fillna(0, COUNTS), "rule_id", "left")
+    return accounted.selectExpr(
+        "rule_id", "rule_type", "batch IS NULL AS pruned", "batch", "n_predictions", "support"
+    )
+
+
+CANDIDATE_ACCOUNTS_SQL = f"""
+WITH {_MINED_DUMP},
+batched AS (
+    SELECT rule_id, coalesce(n_predictions, 0) AS n_predictions, coalesce(support, 0) AS support,
+           (row_number() OVER (PARTITION BY rule_type ORDER BY q.pred_id, r.pred_id, rule_id) - 1)
+               // (count(*) OVER (PARTITION BY rule_type) // 3 + 1) + 1 AS batch
+    FROM kept LEFT JOIN stats USING (rule_id)
+    JOIN listed q ON q.pred = body1 LEFT JOIN listed r ON r.pred = body2)
+SELECT rule_id, rule_type, batch IS NULL AS pruned, batch::INT AS batch, n_predictions, support
+FROM candidate LEFT JOIN batched USING (rule_id)"""
+
+
 def resume_mining_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mine the dump in two attempts: types 1 to 3, then the rest from the output root alone."""
     inputs = Dataset(spark, data_dir).export_input_files()
@@ -104,8 +132,8 @@ def score_rules_in_batches(
     """Score the candidates in stored batches, stopping after the second and starting again."""
     data = Dataset(spark, data_dir)
     output = output or scratch_path(spark)
-    mine_rules_batched(data.numbered_facts, data.candidates(), output, n_batches, stop_after=2)
-    stats = mine_rules_batched(data.numbered_facts, data.candidates(), output, n_batches)
+    mine_rules_batched(data.facts, data.candidates(), output, n_batches, stop_after=2)
+    stats = mine_rules_batched(data.facts, data.candidates(), output, n_batches)
     return stats.select("rule_id", *COUNTS, "batch")
 
 
@@ -208,10 +236,11 @@ FROM informative JOIN stats USING (rule_id) WHERE support >= 10 QUALIFY rank <=
 def approx_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the candidates from a bounded sample of each one's predictions."""
     data = Dataset(spark, data_dir)
-    return estimation.approx_rule_scores(data.numbered_facts, data.candidates())
+    facts = materialize(with_entity_hashes(data.table("facts")))
+    return estimation.approx_rule_scores(facts, data.candidates())
 
 
 def estimate_pruned_rule_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the pruned candidates their exact support and an estimated confidence."""
     data = Dataset(spark, data_dir)
-    return estimation.estimate_pruned_rules(data.numbered_facts, data.candidates())
+    return estimation.estimate_pruned_rules(data.facts, data.candidates())

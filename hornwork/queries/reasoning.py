@@ -17,6 +17,7 @@ from hornwork.queries.definitions import BOOK, CANDIDATE, FACT, SCHEMA, applicat
 from hornwork.sources.dataset import Dataset
 from hornwork.sources.files import Location
 from hornwork.sources.parquet import write_split
+from hornwork.sources.text import write_schema
 
 TRANSITIVE_PREDICATES = ("locatedIn", "subsidiaryOf", "sequelOf")
 
@@ -169,6 +170,34 @@ membership(entity, class_name, depth) USING KEY (entity, class_name) AS (
 ENTITY_CLASSES_SQL = f"WITH RECURSIVE {FACT}, {_MEMBERSHIP} SELECT * FROM membership"
 
 
+def induce_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Find each predicate's domain and range from its facts, and write them as a schema file."""
+    positions = materialize(hierarchy.induce_schema(Dataset(spark, data_dir).table("facts")))
+    write_schema(positions, output or scratch_path(spark, "schema"))
+    return positions
+
+
+INDUCED_SCHEMA_SQL = f"""
+WITH RECURSIVE {FACT}, {_MEMBERSHIP},
+occupant AS (
+    SELECT * FROM (
+        SELECT pred, 'subj' AS side, subj AS entity FROM fact
+        UNION SELECT pred, 'obj', obj FROM fact)),
+total AS (
+    SELECT pred, side, count(*) AS n_entities,
+           count(*) FILTER (entity IN (SELECT entity FROM membership)) AS n_typed
+    FROM occupant GROUP BY pred, side),
+fitting AS (
+    SELECT pred, side, class_name, count(*) / n_typed AS coverage
+    FROM occupant JOIN membership USING (entity) JOIN total USING (pred, side)
+    GROUP BY pred, side, class_name, n_typed HAVING 10 * count(*) >= 9 * n_typed),
+rarest AS (
+    SELECT fitting.* FROM fitting
+    JOIN (SELECT class_name, count(*) AS n_members FROM membership GROUP BY ALL) USING (class_name)
+    QUALIFY row_number() OVER (PARTITION BY pred, side ORDER BY n_members, class_name) = 1)
+SELECT * FROM total LEFT JOIN rarest USING (pred, side)"""
+
+
 def type_check_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the facts that pass the schema's domains and ranges apart, and return the others."""
     data = Dataset(spark, data_dir)

@@ -6,19 +6,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hornwork.functions.shapes import RULE_TYPES
+from hornwork.functions.text import spaced
 from hornwork.jobs.mining import publish_scores
+from hornwork.jobs.reporting import append_to_report, read_report
 from hornwork.operators import encoding, rules
 from hornwork.plans.concurrency import run_together
 from hornwork.plans.scratch import materialize, scratch_path
 from hornwork.sources.dataset import Dataset
 from hornwork.sources.files import Location
 from hornwork.sources.run_files import RunFiles
+from hornwork.sources.text import path_for, write_rule_files
 
 
 def stats_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the archived statistics as a run's per-type text files, and read them back."""
     stats = Dataset(spark, data_dir).archived("archive_stats")
-    files = RunFiles(Location(spark, output or scratch_path(spark)))
+    files = RunFiles(Location(spark, output or scratch_path(spark))).require_unused()
     run_together(spark, *[partial(files.write_stats, n, stats) for n in files.rule_types])
     return files.stats().drop("attempt")
 
@@ -59,7 +63,7 @@ def publish_scored_rules(
 ) -> DataFrame:
     """Write the archived statistics as final rule files, and read those back."""
     data = Dataset(spark, data_dir)
-    files = RunFiles(Location(spark, output or scratch_path(spark)))
+    files = RunFiles(Location(spark, output or scratch_path(spark))).require_unused()
     publish_scores(data.archived("archive_stats"), data.table("archive_preds"), files)
     return files.scored_rules()
 
@@ -79,7 +83,7 @@ def annotate_rule_stats(spark: SparkSession, data_dir: str, output: str | None =
     return appended
 
 
-ANNOTATED_STATS_SQL = """
+_ANNOTATED = """
 WITH named AS (
     SELECT rule_id,
            concat_ws(' ', coalesce(h.pred, 'UnKnown Pred'), coalesce(q.pred, 'UnKnown Pred'),
@@ -87,7 +91,33 @@ WITH named AS (
     FROM archive_rules LEFT JOIN archive_preds h ON h.pred_id = head_id
     LEFT JOIN archive_preds q ON q.pred_id = body1_id
     LEFT JOIN archive_preds r ON r.pred_id = body2_id)
-SELECT rule_id,
+SELECT rule_type, rule_id,
        concat_ws(' ', coalesce(names, 'UnKnown Pred UnKnown Pred'), rule_id, head_id, body1_id,
                  body2_id, support, n_predictions) AS line
 FROM archive_stats LEFT JOIN named USING (rule_id)"""
+
+ANNOTATED_STATS_SQL = f"SELECT rule_id, line FROM ({_ANNOTATED})"
+
+
+def annotate_report_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the archive out as a run's text files, and append each type's to a readable report."""
+    data, output = Dataset(spark, data_dir), output or scratch_path(spark, "report")
+    stats, listed, dictionary = map(partial(scratch_path, spark), ["stats-%d", "rules", "preds"])
+    entries = data.table("archive_preds").select(spaced("pred", "pred_id"))
+    rule = spaced("rule_id", *rules.RULE_PREDICATES)
+    stats_lines = data.archived("archive_stats").withColumn("line", spaced(rule, *rules.COUNTS))
+    run_together(
+        spark,
+        lambda: write_rule_files(stats_lines, stats, order="rule_id"),
+        lambda: data.archived("archive_rules").select(rule).write.text(listed),
+        lambda: entries.write.text(dictionary),
+    )
+    for rule_type in RULE_TYPES:
+        append_to_report(spark, path_for(stats, rule_type), listed, dictionary, output)
+    return read_report(spark, output)
+
+
+REPORT_LINES_SQL = f"""
+SELECT row_number() OVER (ORDER BY rule_type, rule_id) AS line_no, line FROM ({_ANNOTATED})"""

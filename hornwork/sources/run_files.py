@@ -7,6 +7,7 @@
 ``cand_rules_int-N``    ``rule_id head body1 [body2]``, as ids
 ``h1``, ``h2``          ``pred entity``, as ids: the subject and the object hubs
 ``preds``               the id of each predicate that has a fact
+``batches``             ``rule_id batch`` for the rules that were not pruned
 ``out_rules_int-N``     ``rule_id head body1 [body2] support n_predictions``
 ``output_rules_str-N``  ``head body1 [body2] support confidence``, as names
 ``quarantine``          the rejected input lines, as JSON
@@ -37,6 +38,7 @@ FACTS = "facts_int"
 CANDIDATES = "cand_rules_int-{}"
 HUBS = {SUBJ: "h1", OBJ: "h2"}
 USED_PREDICATES = "preds"
+BATCHES = "batches"
 STATS = "out_rules_int-{}"
 SCORED_RULES = "output_rules_str-{}"
 QUARANTINE = "quarantine"
@@ -54,11 +56,13 @@ class RunFiles:
         self.spark = root.spark
         self.rule_types = list(rule_types)
 
-    def holds_results(self) -> bool:
-        """Whether any output exists, finished or not."""
+    def require_unused(self) -> RunFiles:
+        """Fail if any output exists, finished or not, since the writers would keep it."""
         typed = [name.format(n) for name in (CANDIDATES, STATS, SCORED_RULES) for n in RULE_TYPES]
         outputs = {ENTITIES, PREDICATES, FACTS, *HUBS.values(), USED_PREDICATES, QUARANTINE, *typed}
-        return not outputs.isdisjoint(self.root.children())
+        if not outputs.isdisjoint(self.root.children()):
+            raise FileExistsError(f"The output root already holds results: {self.root.path}")
+        return self
 
     def has_encoding(self) -> bool:
         """Whether the dictionaries, the encoded facts and the encoded rules are all finished."""
@@ -143,6 +147,14 @@ class RunFiles:
         """The ids of the predicates that have a fact."""
         return self._numbers(USED_PREDICATES, "pred int")
 
+    def write_batches(self, rules: DataFrame) -> None:
+        """Write the batch, within its type, of each rule that is to be scored."""
+        self._write(BATCHES, rules, spaced("rule_id", "batch"))
+
+    def batches(self) -> DataFrame:
+        """``rule_id, batch`` of the rules that were not pruned."""
+        return self._numbers(BATCHES, "rule_id long, batch int")
+
     def has_stats(self, rule_type: int) -> bool:
         """Whether one type's statistics are finished."""
         return self._finished(STATS.format(rule_type))

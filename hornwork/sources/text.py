@@ -12,7 +12,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hornwork.functions.shapes import RULE_TYPES
+from hornwork.functions.shapes import OBJ, RULE_TYPES, SUBJ
+from hornwork.functions.text import spaced
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.lines import (
     check_fact_lines,
@@ -58,7 +59,12 @@ def watch_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_schema(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, pred, domain, range`` from a file of ``pred [domain range]`` lines."""
-    return schema_entries(_numbered(_lines_by_split(spark, path)))
+    return schema_entries(read_numbered_lines(spark, path))
+
+
+def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``line, line_no``, counting from 1 through the files in the order of their paths."""
+    return _numbered(_lines_by_split(spark, path))
 
 
 def read_rules(
@@ -69,6 +75,13 @@ def read_rules(
     return check_rule_lines(_numbered(lines, within=["rule_type"]), schema)
 
 
+def write_schema(positions: DataFrame, path: str) -> None:
+    """Write rows of ``pred, side, class_name`` as ``pred domain range``, or as ``pred`` alone."""
+    domain, range_ = (F.expr(f"max(class_name) FILTER (WHERE side = '{s}')") for s in (SUBJ, OBJ))
+    lines = positions.groupBy("pred").agg(F.concat(domain, F.lit(" "), range_).alias("classes"))
+    lines.orderBy("pred").select(spaced("pred", "classes")).write.text(path)
+
+
 def write_rule_files(lines: DataFrame, template: str, order: str) -> None:
     """Write stored ``rule_type, line`` rows as one candidate file per type, sorted by ``order``."""
 
@@ -92,7 +105,7 @@ def path_for(template: str, rule_type: int) -> str:
     return template.replace(TYPE_PLACEHOLDER, str(rule_type))
 
 
-def _lines_by_split(spark: SparkSession, path: str) -> DataFrame:
+def _lines_by_split(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.text(path).select(
         F.col("value").alias("line"), "_metadata.file_path", "_metadata.file_block_start"
     )

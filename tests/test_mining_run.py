@@ -9,12 +9,15 @@ from pathlib import Path
 import pytest
 
 from hornwork import cli
+from hornwork.jobs import splitting
 from hornwork.jobs.batches import mine_rules_batched
+from hornwork.jobs.chaining import forward_chain
+from hornwork.jobs.expansion import ExpandingKnowledgeBase
 from hornwork.jobs.ingestion import ingest_dump
 from hornwork.jobs.mining import mine_files, publish_scores, resume_mining
-from hornwork.jobs.splitting import read_group, split_mining_input
+from hornwork.jobs.reporting import read_report
 from hornwork.operators.lines import InvalidLineError
-from hornwork.queries.reports import annotate_rule_stats
+from hornwork.queries import loading, mining, reports
 from hornwork.sources.files import FINISHED_MARKER, Location
 from hornwork.sources.run_files import RunFiles
 from hornwork.sources.text import read_schema
@@ -56,7 +59,8 @@ def inputs(tmp_path_factory) -> list[str]:
 @pytest.fixture(scope="module")
 def finished(spark, inputs, tmp_path_factory) -> Path:
     root = tmp_path_factory.mktemp("run") / "output"
-    cli.main(["mine", *inputs, str(root), str(root.parent / "log"), "--max-degree", "2"])
+    options = ["--max-degree", "2", "--parts", "2"]
+    cli.main(["mine", *inputs, str(root), str(root.parent / "log"), *options])
     return root
 
 
@@ -100,9 +104,32 @@ def test_invalid_lines_are_quarantined(spark, finished):
 def test_log_has_rule_counts_and_times(finished):
     log = (finished.parent / "log").read_text()
     assert "type 6: 2 rules before pruning, 1 after" in log
+    assert "type 1: batch size 3, 2 batches" in log and "type 1: batch 2 of 2 took" in log
+    steps = [line.split(":")[0] for line in log.splitlines() if line.startswith("type ")]
+    assert steps == sorted(steps)
     assert all(f"type {n}: scoring took" in log for n in range(1, 7))
 
 
+@pytest.mark.parametrize(
+    "job", [reports.publish_scored_rules, reports.stats_store, loading.encode_knowledge_base]
+)
+def test_writers_refuse_a_used_folder(spark, data_dir, finished, job):
+    with pytest.raises(FileExistsError):
+        job(spark, data_dir, str(finished))
+
+
+def test_a_report_grows_from_a_runs_files_in_line_order(spark, finished, tmp_path):
+    names = [f"{finished}/cand_rules_int-6", f"{finished}/predMap", f"{tmp_path}/report"]
+    by_hand = write_lines(tmp_path / "stats", ["600000002 5 6 6 0 9", "", "7 1 1 2 3"])
+    for stats in (by_hand, finished / "out_rules_int-5", finished / "out_rules_int-6"):
+        cli.main(["report", str(stats), *names])
+    assert rows(read_report(spark, names[-1])) == [
+        (1, "knows livesIn livesIn 600000002 5 6 6 0 9"),
+        (2, "UnKnown Pred UnKnown Pred 7 1 1 2 3"),
+        (3, "marriedTo hasChild hasChild 600000001 1 2 2 2 5"),
+    ]
+
+
 def test_used_output_root_is_refused(spark, inputs, finished):
     with pytest.raises(FileExistsError):
         mine_files(spark, *inputs, str(finished))
@@ -173,7 +200,7 @@ def test_annotated_report_keeps_earlier_lines(spark, tmp_path):
     samples.add_file(tmp_path, "archive_rules", [(7, 1, 9, None)])
     samples.add_file(tmp_path, "archive_stats", [(7, 1, 1, 9, None, 2, 3), (8, 3, 1, 1, 1, 0, 1)])
     for _ in range(2):
-        assert annotate_rule_stats(spark, str(tmp_path), str(tmp_path / "report")).count() == 2
+        assert reports.annotate_rule_stats(spark, str(tmp_path), f"{tmp_path}/report").count() == 2
     lines = ["UnKnown Pred UnKnown Pred 8 1 1 1 0 1", "p UnKnown Pred 7 1 9 2 3"]
     assert lines_in(tmp_path / "report") == sorted(lines * 2)
 
@@ -189,11 +216,31 @@ def test_batches_survive_a_stop(spark, tmp_path):
     stats = mine_rules_batched(facts, rules, str(tmp_path), n_batches=3)
     assert untouched.items() <= files_in(tmp_path).items()
     assert (stats.count(), counts(stats)) == (len(FAMILY_SCORES), FAMILY_SCORES)
-    with pytest.raises(ValueError, match="planned with"):
+    with pytest.raises(ValueError, match="other n_batches"):
         mine_rules_batched(facts, rules, str(tmp_path), n_batches=2)
 
 
-def test_groups_are_bounded_maximal_and_self_contained(spark, tmp_path):
+@pytest.mark.parametrize("job", ["batches", "chaining", "expansion"])
+def test_a_job_does_not_resume_on_other_inputs(spark, tmp_path, job):
+    def run(facts, head):
+        given = facts_frame(spark, facts), rules_frame(spark, [Rule(1, 1, head, "q")])
+        if job == "batches":
+            mine_rules_batched(*given, str(tmp_path), n_batches=1)
+        elif job == "chaining":
+            forward_chain(*given, str(tmp_path), stop_after=1)
+        else:
+            ExpandingKnowledgeBase(Location(spark, str(tmp_path))).expand(*given, times=0)
+
+    run([("q", "a", "b")], "h")
+    with pytest.raises(ValueError, match="other facts"):
+        run([("q", "b", "a")], "h")
+    with pytest.raises(ValueError, match="other rules"):
+        run([("q", "a", "b")], "g")
+
+
+@pytest.mark.parametrize("block_bins", [6, 1024])
+def test_groups_are_bounded_maximal_and_self_contained(spark, tmp_path, monkeypatch, block_bins):
+    monkeypatch.setattr(splitting, "BLOCK_BINS", block_bins)
     facts = {(f"p{n}", f"s{k}", "hub") for n in range(12) for k in range(n * n)}
     rules = [Rule(n, 4, f"p{n % 12}", f"p{n * 5 % 11}", f"p{n // 6}") for n in range(60)]
     rules += [Rule(60, 1, "p0", "unused"), Rule(61, 1, "p11", "p10"), Rule(62, 2, "p11", "p10")]
@@ -204,7 +251,7 @@ def test_groups_are_bounded_maximal_and_self_contained(spark, tmp_path):
         return sum(sizes[pred] for pred in named)
 
     frames = facts_frame(spark, facts), rules_frame(spark, rules)
-    grouped = split_mining_input(*frames, str(tmp_path))
+    grouped = splitting.split_mining_input(*frames, str(tmp_path))
     groups = defaultdict(list)
     for row in grouped.collect():
         groups[row.group_no].append(row)
@@ -216,10 +263,20 @@ def test_groups_are_bounded_maximal_and_self_contained(spark, tmp_path):
     assert all(size(*one, *other) > limit for one, other in combinations(groups.values(), 2))
 
     number, largest = max(groups.items(), key=lambda item: len(item[1]))
-    own_facts, own_rules = read_group(spark, str(tmp_path), number)
+    own_facts, own_rules = splitting.read_group(spark, str(tmp_path), number)
     assert (own_facts.count(), own_rules.count()) == (size(*largest), len(largest))
 
 
+def test_candidates_with_common_predicates_are_grouped(spark, tmp_path):
+    sizes = {"a": 1, "b": 1, "c": 2, "big": 4}
+    samples.add_file(tmp_path, "facts", [(p, f"s{n}", "o") for p in sizes for n in range(sizes[p])])
+    samples.add_file(tmp_path, "schema_lines", enumerate(sizes, 1))
+    lines = ["a b", "b b", "c c", "big big", "big big"]
+    samples.add_file(tmp_path, "rule_lines", [(1, *line) for line in enumerate(lines, 1)])
+    found = [row[1:] for row in rows(mining.split_mining_input(spark, str(tmp_path)))]
+    assert found == [(2, 1, 2), (1, 1, 2), (2, 2, 2), (4, 3, 4), (4, 4, 4)]
+
+
 def test_command_line_runs_a_job_by_name(spark, data_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "profile_hubs" in capsys.readouterr().out

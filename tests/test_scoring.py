@@ -10,7 +10,12 @@ from hornwork.operators.inference import infer_facts
 from hornwork.operators.profiling import find_hubs
 from hornwork.operators.proving import prove
 from hornwork.operators.rules import RuleSet, rule_confidence
-from hornwork.operators.scoring import mine_rules, path_weighted_stats, score_around_hubs
+from hornwork.operators.scoring import (
+    measure_rules,
+    mine_rules,
+    path_weighted_stats,
+    score_around_hubs,
+)
 from hornwork.operators.tallying import Tally
 from tests import brute_force
 from tests.brute_force import Rule
@@ -152,6 +157,16 @@ def test_proofs_match_brute_force(spark, as_at_scale):
     assert rows(proofs) == sorted((*goal, n) for goal, n in expected.items())
 
 
+def test_many_thousands_of_rules_are_scored_like_a_few(spark):
+    facts, few = random_facts(6), random_rules(6)
+    idle = [Rule(1000 + n, n % 4 + 3, "p", "q", f"unused{n}") for n in range(5100)]
+    rules = RuleSet.of(rules_frame(spark, [*few, *idle]))
+    relevant = rules.relevant(facts_frame(spark, [*facts, ("unnamed", "a", "b")]))
+    assert rows(relevant) == sorted(facts)
+    expected = brute_force.scores(facts, few, max_degree=10**6)
+    assert counts(measure_rules(relevant, rules)) == {n: c for n, c in expected.items() if c[1]}
+
+
 def test_every_derivation_through_a_huge_hub_is_kept(spark):
     citizens = spark.range(100_000).selectExpr("'citizenOf'", "concat('person', id)", "'big'")
     others = [("speaks", "big", "l1"), ("speaks", "big", "l2")]
