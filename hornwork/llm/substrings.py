@@ -1,8 +1,8 @@
 """Removing passages that occurred earlier in the corpus, found by Rabin-Karp hashes.
 
 Every window of words is hashed, and Spark shuffles the windows to buckets of a fixed size, where
-each hash's occurrences are counted. All but the earliest of a repeated hash go back to their
-documents and merge into intervals.
+each hash's occurrences are counted. All but the earliest of a repeated hash are shuffled again, to
+a bucket that their document picks, and merge into intervals there.
 
 A task counts its own windows before the shuffle, so a passage that fills a third of the corpus
 reaches its bucket once per load of windows. Windows travel as arrays, one row per load and bucket.
@@ -10,12 +10,13 @@ reaches its bucket once per load of windows. Windows travel as arrays, one row p
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,20 +29,21 @@ from hornwork.llm.kernels import (
     utf8,
     with_text_columns,
 )
-from hornwork.llm.words import VERBATIM, merge_spans, rabin_karp, scramble, split_words
+from hornwork.llm.words import VERBATIM, rabin_karp, scramble, split_words
 from hornwork.plans.joins import balanced_join
 from hornwork.plans.scratch import store
-from hornwork.settings import shuffle_partitions
 
 # A second hash picks the bucket. Windows are confused only if both hashes agree, so a window's
 # chance of a false match depends on the size of a bucket, and not on that of the corpus.
 _BUCKET_BASE = 0xD1342543DE82EF95
 _LOAD_WINDOWS = 500_000
 _LAST_ID = 2**63 - 1
+# A start travels in halves, because the high one is nearly always 0 and compresses away.
 _PACKED = (
-    "bucket long, settled boolean, "
-    "hash array<long>, doc array<long>, variant array<long>, start array<int>"
+    "bucket long, are_repeats boolean, hash array<long>, doc array<long>, variant array<int>, "
+    "start_low array<short>, start_high array<short>"
 )
+_INTERVALS = "doc long, variant int, removed array<struct<start: int, end: int>>"
 
 
 class _Windows(NamedTuple):
@@ -56,9 +58,32 @@ class _Windows(NamedTuple):
     def take(self, chosen: np.ndarray) -> _Windows:
         return _Windows(*(column[chosen] for column in self))
 
+    def homeward(self, n_buckets: int) -> _Windows:
+        """Known repeats, which need no hash any more, in the buckets of their documents."""
+        homes = scramble((self.doc ^ self.variant).view(np.uint64)) % n_buckets
+        return self._replace(bucket=homes.view(np.int64), hash=np.zeros_like(self.hash))
+
+    def packed(self, are_repeats: bool) -> pa.RecordBatch:
+        """One row per bucket. The order within it stays, so that runs of one document compress."""
+        narrow = self.bucket.astype(np.min_scalar_type(self.bucket.max(initial=0)))
+        windows = self.take(np.argsort(narrow, kind="stable"))
+        rows = np.flatnonzero(run_starts(windows.bucket))
+        arrays = {name: getattr(windows, name) for name in ("hash", "doc", "variant")}
+        arrays["start_low"] = windows.start.astype(np.int16)
+        arrays["start_high"] = (windows.start >> 16).astype(np.int16)
+        heads = {"bucket": windows.bucket[rows], "are_repeats": np.full(len(rows), are_repeats)}
+        return pa.record_batch(heads | {name: as_lists(arrays[name], rows) for name in arrays})
+
+    @classmethod
+    def unpacked(cls, rows: pa.Table) -> _Windows:
+        """The windows of one bucket."""
+        *keys, low, high = (pc.list_flatten(column).to_numpy() for column in rows.columns[2:])
+        start = high.astype(np.int32) << 16 | low.view(np.uint16)
+        return cls(np.zeros(len(start), bool), *keys, start)
+
 
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = 50, bucket_bytes: int = 12 * 1024**2
+    docs: DataFrame, window_words: int = 50, bucket_bytes: int = 4 * 1024**2
 ) -> DataFrame:
     """Add ``n_words``, ``n_removed``, ``removed`` and ``kept_text`` to rows of ``(doc_id, text)``.
 
@@ -78,16 +103,14 @@ def remove_repeated_passages(
     ).first()
     place = [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc"),
-        (F.lit(0).cast("long") if totals.ids_are_unique else F.xxhash64("text")).alias("variant"),
+        (F.lit(0) if totals.ids_are_unique else F.hash("text")).alias("variant"),
     ]
-    hashing = partial(_pack_windows, window_words, totals.n_bytes // bucket_bytes + 1)
-    repeats = (
-        map_batches(docs.select(utf8().alias("text"), *place), hashing, _PACKED)
-        .repartition(shuffle_partitions(docs.sparkSession), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_repeats_in_bucket, "doc long, variant long, starts array<int>")
-    )
-    intervals = store(_removal_intervals(repeats, window_words))
+    n_buckets = totals.n_bytes // bucket_bytes + 1
+    # Where a window goes depends on its load, so a retried task must read the same order.
+    texts = docs.select(utf8().alias("text"), *place).sortWithinPartitions("doc", "variant")
+    windows = map_batches(texts, partial(_pack_windows, window_words, n_buckets), _PACKED)
+    repeats = _per_bucket(windows, partial(_find_repeats, n_buckets), _PACKED)
+    intervals = store(_per_bucket(repeats, partial(_merge_repeats, window_words), _INTERVALS))
 
     added = ["n_words", "n_removed", "removed", "kept_text"]
     rows = docs.drop(*added).select(*place, F.struct("*").alias("row"))
@@ -100,22 +123,13 @@ def remove_repeated_passages(
     return cut.withColumn("kept_text", as_text)
 
 
-def _removal_intervals(repeats: DataFrame, window_words: int) -> DataFrame:
-    """Merge each document's repeated windows, of which it has at most one per word."""
+def _per_bucket(
+    packed: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    def apply(rows: pa.Table) -> pa.Table:
+        return kernel(rows)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            lists = (starts.values.to_numpy() for starts in batch["starts"])
-            spans = [merge_spans(starts, starts + window_words) for starts in lists]
-            yield batch["doc"], batch["variant"], spans
-
-    gathered = (
-        repeats.repartition("doc", "variant")
-        .groupBy("doc", "variant")
-        .agg(F.flatten(F.collect_set("starts")).alias("starts"))
-    )
-    schema = "doc long, variant long, removed array<struct<start: int, end: int>>"
-    return map_batches(gathered, merge, schema)
+    return packed.groupBy("bucket").applyInArrow(apply, schema)
 
 
 def _pack_windows(width: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -144,20 +158,11 @@ def _hash_windows(part: pa.RecordBatch, width: int, n_buckets: int) -> _Windows:
     )
 
 
-def _pack_load(load: Sequence[_Windows], n_buckets: int) -> Iterator[tuple]:
-    """Rows of the load's earliest windows, and rows of those settled as repeats already.
-
-    The settled ones need no hash, and just pass through a bucket that their document picks.
-    """
+def _pack_load(load: Sequence[_Windows], n_buckets: int) -> Iterator[list[pa.Array]]:
+    """Rows of the load's earliest windows, and rows of those that repeat within the load."""
     earliest, repeats = _split_repeats(_Windows(*map(np.concatenate, zip(*load))))
-    passage = scramble((repeats.doc ^ repeats.variant).view(np.uint64)) % n_buckets
-    for settled, windows in enumerate([earliest, repeats._replace(bucket=passage.view(np.int64))]):
-        narrow = windows.bucket.astype(np.min_scalar_type(n_buckets))
-        windows = windows.take(np.argsort(narrow, kind="stable"))
-        rows = np.flatnonzero(run_starts(windows.bucket))
-        hashes, *place = (as_lists(column, rows) for column in windows[1:])
-        flags = np.full(len(rows), bool(settled))
-        yield windows.bucket[rows], flags, [[]] * len(rows) if settled else hashes, *place
+    yield earliest.packed(are_repeats=False).columns
+    yield repeats.homeward(n_buckets).packed(are_repeats=True).columns
 
 
 def _split_repeats(windows: _Windows) -> tuple[_Windows, _Windows]:
@@ -174,19 +179,24 @@ def _split_repeats(windows: _Windows) -> tuple[_Windows, _Windows]:
     return windows.take(is_earliest), windows.take(repeats)
 
 
-def _repeats_in_bucket(rows: pa.Table) -> pa.Table:
-    def flat(name: str, settled: bool) -> np.ndarray:
-        chosen = rows[name].filter(rows["settled"].to_numpy() == settled)
-        return chosen.combine_chunks().flatten().to_numpy()
-
-    columns = [flat(name, settled=False) for name in _Windows._fields[1:]]
-    _, found = _split_repeats(_Windows(np.zeros(len(columns[0]), bool), *columns))
-    doc, variant, start = (
-        np.concatenate([getattr(found, name), flat(name, settled=True)])
-        for name in ("doc", "variant", "start")
-    )
-    runs = np.flatnonzero(run_starts(doc, variant))
-    return pa.table({"doc": doc[runs], "variant": variant[runs], "starts": as_lists(start, runs)})
+def _find_repeats(n_buckets: int, rows: pa.Table) -> pa.Table:
+    """The rows that hold repeats already, and rows of the repeats among the others."""
+    _, repeats = _split_repeats(_Windows.unpacked(rows.filter(pc.invert(rows["are_repeats"]))))
+    found = pa.table(repeats.homeward(n_buckets).packed(are_repeats=True))
+    return pa.concat_tables([rows.filter(rows["are_repeats"]), found.cast(rows.schema)])
+
+
+def _merge_repeats(width: int, rows: pa.Table) -> pa.Table:
+    """Each document's maximal intervals of repeated windows that touch or overlap."""
+    repeats = _Windows.unpacked(rows)
+    in_order = np.lexsort((repeats.start, repeats.variant, repeats.doc))
+    *_, doc, variant, start = repeats.take(in_order)
+    opens = run_starts(doc, variant) | (start > np.roll(start, 1) + width)
+    bounds = [start[opens], start[np.roll(opens, -1)] + width]
+    doc, variant = doc[opens], variant[opens]
+    firsts = np.flatnonzero(run_starts(doc, variant))
+    removed = as_lists(pa.StructArray.from_arrays(bounds, ["start", "end"]), firsts)
+    return pa.table({"doc": doc[firsts], "variant": variant[firsts], "removed": removed})
 
 
 def _cut_texts(texts: Sequence[bytes], removed: Sequence[list[dict]]) -> tuple:
