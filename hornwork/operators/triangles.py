@@ -59,7 +59,7 @@ def discover_two_atom_rules(
         # A body and its mirror image predict as many pairs, so they are counted once.
         .withColumns({"low": F.least(*_BODY), "high": F.greatest(*_BODY)})
     )
-    counts = _count_pairs(spokes, sizes, supported.select("low", "high").distinct(), max_degree)
+    counts = _count_pairs(spokes, sizes, supported.select("low", "high").distinct())
     stats = supported.df.join(counts, ["low", "high"]).select(
         type_joining(_side("first"), _side("second")),
         *[F.shiftright(packed, 1) for packed in ["head", *_BODY]],
@@ -112,51 +112,36 @@ def _confirmed_predictions(spokes: DataFrame) -> DataFrame:
     )
 
 
-def _count_pairs(spokes: DataFrame, sizes: Table, bodies: Table, max_degree: int) -> DataFrame:
+def _count_pairs(spokes: DataFrame, sizes: Table, bodies: Table) -> DataFrame:
     """``low, high, n_predictions`` of unpruned bodies, given the degrees above 1 in ``sizes``.
 
     Two derivations of one pair need both its ends to be *forks*: to have several facts in their
     atom. Only those derivations are listed. Every other one is a prediction of its own, and
     degrees suffice to count them.
     """
-    own = F.struct("entity", "position").alias("place")
+    degrees = sizes.where("degree > 1").select(F.struct("entity", "position"), "degree")
     across = F.expr("struct(other AS entity, position ^ 1 AS position)")
-    degrees = sizes.select(own, "degree")
-    hubs = store(degrees.df.where(F.col("degree") > max_degree))
-    marked = attach(attach(spokes, hubs, hub=own), degrees, fork=across)
-    marked = materialize(marked.withColumns({flag: F.isnotnull(flag) for flag in ("hub", "fork")}))
-
-    places = marked.groupBy("entity", "position").agg(F.count("*"), F.count_if("fork"))
-    certain = (
-        places.toDF("entity", "low", "degree1", "forks1")
-        .join(places.toDF("entity", "high", "degree2", "forks2").hint("merge"), "entity")
-        .where(f"low <= high AND least(degree1, degree2) <= {max_degree}")
-        .selectExpr("low", "high", "degree1 * degree2 - forks1 * forks2 AS n_pairs")
-    )
-
-    listed = _walks_between(marked.where("fork"), bodies).distinct()
-    counts = certain.union(listed.select("low", "high", F.lit(1)))
-    return counts.groupBy("low", "high").agg(F.sum("n_pairs").alias("n_predictions"))
-
-
-def _walks_between(forks: DataFrame, bodies: Table) -> DataFrame:
-    """``low, high, low_end, high_end`` for the derivations of these bodies, and of no others.
+    marked = materialize(attach(spokes, degrees, fork=across))
 
-    A walk starts in the lower position. An unpruned body never joins a hub to a hub, so hubs can
-    be left out as partners if they start the walks from the higher position too.
-    """
-    both_ways = bodies.df.union(bodies.df.select("high", "low"))
-    routes = store(both_ways.toDF(*_BODY).distinct())
-    starts = forks.selectExpr("entity", "position AS first", "other AS x", "hub")
-    partners = forks.where("NOT hub").selectExpr("entity", "position AS second", "other AS y")
-    walks = pairing_join(
-        balanced_join(starts, routes, "first").where("first <= second OR hub"),
-        balanced_join(partners, routes.select("second").distinct(), "second", "left_semi"),
-        ["entity", "second"],
+    places = marked.groupBy("entity", "position").agg(F.count("*"), F.count("fork"))
+    met = places.toDF("entity", "low", "degree1", "forks1").join(
+        places.toDF("entity", "high", "degree2", "forks2").hint("merge"), "entity"
     )
-    return walks.selectExpr(
-        "least(first, second) AS low",
-        "greatest(first, second) AS high",
-        "if(first <= second, x, y) AS low_end",
-        "if(first <= second, y, x) AS high_end",
+    met = materialize(
+        balanced_join(met.where("low <= high"), bodies, ["low", "high"], "left_semi").selectExpr(
+            "low",
+            "high",
+            "degree1 * degree2 - forks1 * forks2 AS n_pairs",
+            "if(forks1 * forks2 > 0, entity, NULL) AS entity",
+        )
     )
+
+    # A fork sets out only for the given bodies that have a fork at its entity to end at.
+    forks = measure(marked.where("fork IS NOT NULL").select("entity", "position", "other"))
+    routes = measure(met.where("entity IS NOT NULL").drop("n_pairs"))
+    starts = balanced_join(forks.df.toDF("entity", "low", "low_end"), routes, ["entity", "low"])
+    ends = forks.derive(forks.df.toDF("entity", "high", "high_end"))
+    walks = pairing_join(starts, ends, ["entity", "high"])
+    listed = walks.drop("entity").distinct().select("low", "high", F.lit(1))
+    counts = met.drop("entity").union(listed)
+    return counts.groupBy("low", "high").agg(F.sum("n_pairs").alias("n_predictions"))
