@@ -23,7 +23,7 @@ from hornwork.operators.rules import BODY, RuleSet, rule_confidence
 from hornwork.operators.scoring import measure_rules, mine_rules, reliable_rules
 from hornwork.plans.concurrency import run_together
 from hornwork.plans.ordering import number_rows
-from hornwork.plans.scratch import materialize, scratch_scope
+from hornwork.plans.scratch import materialize
 from hornwork.settings import MAX_DEGREE
 from hornwork.sources.files import Location
 from hornwork.sources.run_files import RunFiles
@@ -173,11 +173,14 @@ class _Attempt:
                     lambda: materialize(atom_sizes(facts)),
                     lambda: _count_by_type(rules),
                 )
-            kept, n_kept = self._plan_batches(RuleSet.of(prune_rules(rules, hubs)))
-            for n in due:
+            with self.timed("pruning and planning"):
+                kept, n_kept = self._assign_batches(RuleSet.of(prune_rules(rules, hubs)))
+                plan = partial(self._plan, facts, sizes)
+                planners = [partial(plan, kept.of_type(n), n_kept[n]) for n in due]
+                plans = run_together(files.spark, *planners)
+            for n, batches in zip(due, plans):
                 self.log(f"type {n}: {n_given[n]} rules before pruning, {n_kept[n]} after")
-                with self.timed(f"type {n}: scoring"), scratch_scope(files.spark):
-                    files.write_stats(n, self._score(facts, sizes, kept, n, n_kept[n]), self.number)
+                self._score(n, n_kept[n], batches)
         if due == missing:
             with self.timed("publishing"):
                 publish_scores(files.stats(), files.predicates(), files)
@@ -199,7 +202,10 @@ class _Attempt:
     def _batch_size(self, n_rules: int) -> int:
         return n_rules // self.n_parts + 1
 
-    def _plan_batches(self, rules: RuleSet) -> tuple[RuleSet, Counter]:
+    def _n_batches(self, n_rules: int) -> int:
+        return -(-n_rules // self._batch_size(n_rules))
+
+    def _assign_batches(self, rules: RuleSet) -> tuple[RuleSet, Counter]:
         """Give each rule its ``batch``, in body order so that a batch reads few predicates."""
         counts = _count_by_type(rules.df)
         planned = rules.df.withColumn("batch", F.lit(1))
@@ -213,21 +219,28 @@ class _Attempt:
         self.files.write_batches(planned)
         return RuleSet(rules.table.derive(planned, growth=2), rules.needs_join), counts
 
-    def _score(
-        self, facts: DataFrame, sizes: DataFrame, rules: RuleSet, rule_type: int, n_rules: int
-    ) -> DataFrame:
-        """One type's statistics. Each of several batches is finished before the next starts."""
-        rules, batch_size = rules.of_type(rule_type), self._batch_size(n_rules)
-        n_batches = -(-n_rules // batch_size)
-        self.log(f"type {rule_type}: batch size {batch_size}, {n_batches} batches")
-        if n_batches <= 1:
-            return measure_rules(facts, rules, sizes)
-        parts = []
-        for batch in range(1, n_batches + 1):
-            with self.timed(f"type {rule_type}: batch {batch} of {n_batches}"):
-                own_rules = rules.df.where(F.col("batch") == batch)
-                parts.append(materialize(measure_rules(facts, own_rules, sizes)))
-        return reduce(lambda stats, more: stats.union(more), parts)
+    def _plan(
+        self, facts: DataFrame, sizes: DataFrame, rules: RuleSet, n_rules: int
+    ) -> list[DataFrame]:
+        """The statistics of each batch of one type. No derivation is made until they are read."""
+        if self._n_batches(n_rules) <= 1:
+            return [measure_rules(facts, rules, sizes)]
+        numbers = range(1, self._n_batches(n_rules) + 1)
+        return [measure_rules(facts, rules.df.where(F.col("batch") == n), sizes) for n in numbers]
+
+    def _score(self, rule_type: int, n_rules: int, batches: list[DataFrame]) -> None:
+        """Write one type's statistics, finishing each batch before the next starts."""
+        name, n_batches = f"type {rule_type}", self._n_batches(n_rules)
+        self.log(f"{name}: batch size {self._batch_size(n_rules)}, {n_batches} batches")
+        with self.timed(f"{name}: scoring"):
+            scored = []
+            for number, stats in enumerate(batches, start=1):
+                if n_batches > 1:
+                    with self.timed(f"{name}: batch {number} of {n_batches}"):
+                        stats = materialize(stats)
+                scored.append(stats)
+            together = reduce(lambda stats, more: stats.union(more), scored)
+            self.files.write_stats(rule_type, together, self.number)
 
 
 def _count_by_type(rules: DataFrame) -> Counter:
