@@ -74,7 +74,7 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
 
     It lasts as long as the application, or until the enclosing :func:`scratch_scope` ends.
     """
-    return (_scratch_root(spark) / f"{label}-{uuid.uuid4().hex}").path
+    return (_scratch_root(spark).location / f"{label}-{uuid.uuid4().hex}").path
 
 
 @contextmanager
@@ -134,8 +134,8 @@ def _size_of(value: str, data_type: DataType) -> str:
     return f"coalesce({content}, 0) + {_WORD_BYTES}"
 
 
-def _scratch_root(spark: SparkSession) -> Location:
-    return (_scoped_folder.get() or _application_folder(spark, _shared_folder(spark))).location
+def _scratch_root(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_folder.get() or _application_folder(spark, _shared_folder(spark))
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -143,7 +143,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     return tempfile.gettempdir()
 

@@ -104,13 +104,15 @@ class Location:
 
 
 class TemporaryFolder:
-    """A new folder with a unique name, removed on request or else when the JVM exits."""
+    """A new folder with a unique name, removed on request, with its parent or as the JVM exits."""
 
-    def __init__(self, parent: Location):
-        self.location = parent / f"hornwork-{uuid.uuid4().hex}"
+    def __init__(self, parent: Location | TemporaryFolder):
+        is_nested = isinstance(parent, TemporaryFolder)
+        self.location = (parent.location if is_nested else parent) / f"hornwork-{uuid.uuid4().hex}"
         self._file_system = self.location._file_system
-        self._file_system.mkdirs(self.location._hadoop_path)
-        self._file_system.deleteOnExit(self.location._hadoop_path)
+        if not is_nested:
+            self._file_system.mkdirs(self.location._hadoop_path)
+            self._file_system.deleteOnExit(self.location._hadoop_path)
 
     def remove(self) -> None:
         """Remove the folder with all that was put in it."""
