@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hornwork.llm.reply_trees import best_branches
+from hornwork.llm.reply_trees import best_branches, node_key, reply_chains, with_turn_ids
+from hornwork.plans.joins import balanced_join
+from hornwork.plans.scratch import Table
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -25,28 +27,22 @@ def format_reply_trees(
 ) -> DataFrame:
     """One conversation for each path that :func:`best_branches` chooses, which see for odd trees.
 
-    Returns ``(conv_id, branch, branch_score, formatted, loss_spans)``. A span has the ``start``,
-    from 0, and the ``length`` in code points of one text of the ``trained_roles``.
+    ``messages`` has ``(conv_id, message_id, parent_id, score, role, text)``, and the result
+    ``(conv_id, branch, branch_score, formatted, loss_spans)``. A span has the ``start``, from 0,
+    and the ``length`` in code points of one text of the ``trained_roles``.
 
-    A null role or text is written as an empty one, and a long text is written whole.
+    A null role or text is written as an empty one, and a long text is written whole. Rows that
+    share an id, even repeated ones, are all written, in the order of their roles and texts.
     """
-    path = ["conv_id", "branch", "branch_score"]
-    header = F.concat(F.lit(TURN_START), _escaped(F.col("role"), _ROLE_ESCAPES), F.lit("\n"))
-    turns = best_branches(messages, branches).withColumns(
-        {"header": header, "body": _escaped(F.col("text"), _TEXT_ESCAPES)}
-    )
-    piece = F.concat("header", "body", F.lit(TURN_END))
-    end = F.sum(F.length(piece)).over(Window.partitionBy(*path).orderBy("turn")) - len(TURN_END)
-    span = F.struct((end - F.length("body")).alias("start"), F.length("body").alias("length"))
-    pieces = F.sort_array(F.collect_list(F.struct("turn", piece.alias("piece"))))
-    return (
-        turns.withColumn("span", F.when(F.col("role").isin(*trained_roles), span))
-        .groupBy(*path)
-        .agg(
-            F.array_join(pieces["piece"], "").alias("formatted"),
-            F.sort_array(F.collect_list("span")).alias("loss_spans"),
-        )
-    )
+    return _format_paths(best_branches(messages, branches), messages, trained_roles)
+
+
+def format_conversations(
+    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)
+) -> DataFrame:
+    """:func:`format_reply_trees` for ``(conv_id, turn, role, text)``, trees of a single branch."""
+    messages = with_turn_ids(turns)
+    return _format_paths(best_branches(reply_chains(messages)), messages, trained_roles)
 
 
 def parsed_turns(formatted: Column) -> Column:
@@ -71,6 +67,36 @@ def loss_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(loss_spans, covered), "")
 
 
+def _format_paths(paths: Table, messages: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
+    """Only here do the texts travel. A task gathers one path, which becomes one row."""
+    texts = messages.select(node_key(F.col("message_id")).alias("node"), "conv_id", "role", "text")
+    header = F.concat(F.lit(TURN_START), _escaped(F.col("role"), _ROLE_ESCAPES), F.lit("\n"))
+    turns = (
+        balanced_join(texts, paths, "node")
+        .repartition("conv_id", "branch")
+        .withColumn("body", _escaped(F.col("text"), _TEXT_ESCAPES))
+        .withColumn("piece", F.concat(header, "body", F.lit(TURN_END)))
+    )
+    so_far = (
+        Window.partitionBy("conv_id", "branch")
+        .orderBy("turn", F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    start = F.col("end") - len(TURN_END) - F.length("body")
+    span = F.struct(start.alias("start"), F.length("body").alias("length"))
+    spans = F.collect_list(F.when(F.col("role").isin(*trained_roles), span))
+    pieces = F.sort_array(F.collect_list(F.struct("end", "piece")))["piece"]
+    return (
+        turns.withColumn("end", F.sum(F.length("piece")).over(so_far))
+        .groupBy("conv_id", "branch")
+        .agg(
+            F.first("branch_score").alias("branch_score"),
+            F.array_join(pieces, "").alias("formatted"),
+            F.sort_array(spans).alias("loss_spans"),
+        )
+    )
+
+
 def _escaped(text: Column, escapes: Sequence[tuple[str, str]]) -> Column:
     text = F.coalesce(text, F.lit(""))
     for plain, code in escapes:

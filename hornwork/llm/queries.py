@@ -25,7 +25,6 @@ from hornwork.llm.mixing import plan_mix
 from hornwork.llm.near_duplicates import near_duplicate_components
 from hornwork.llm.pivot_index import build_pivot_index, usable_vectors
 from hornwork.llm.quality import score_quality, train_neighbour_model
-from hornwork.llm.reply_trees import as_reply_chains
 from hornwork.llm.search import top_inner_products
 from hornwork.llm.sharding import hilbert_shards
 from hornwork.llm.substrings import remove_repeated_passages
@@ -60,8 +59,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format linear conversations, and digest the turns and the loss text read back from them."""
-    formatted = chat.format_reply_trees(as_reply_chains(turns))
-    read_back = formatted.select(
+    read_back = chat.format_conversations(turns).select(
         "conv_id",
         chat.parsed_turns(F.col("formatted")).alias("turns"),
         chat.loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),

@@ -16,62 +16,60 @@ from hornwork.plans.joins import balanced_join, narrowed
 from hornwork.plans.ordering import first_rows
 from hornwork.plans.scratch import Table, store
 
+_LAST_TURN = 2**63 - 1
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Rows of ``(conv_id, turn, role, text)`` as trees in which each answers the one before it.
 
-    Null turns come last, and rows with the same turn go by role and text. Every row is a message.
-    The rows without a ``conv_id`` form one conversation.
-    """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.select("conv_id", place.alias("message_id"), "role", "text").withColumns(
-        {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
-    )
+def with_turn_ids(turns: DataFrame) -> DataFrame:
+    """Make each row's ``turn`` its ``message_id``. A null turn comes last."""
+    return turns.withColumn("message_id", F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)))
+
 
+def reply_chains(messages: DataFrame) -> DataFrame:
+    """Links by which each ``(conv_id, message_id)`` answers the next smaller id of its tree."""
+    previous = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    distinct = messages.select("conv_id", "message_id").distinct()
+    return distinct.withColumns({"parent_id": previous, "score": F.lit(0.0)})
 
-def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The turns of each tree's best root-to-leaf paths.
 
-    ``messages`` has ``(conv_id, message_id, parent_id, role, text, score)``. A tree's paths are
-    ranked by the mean score of their messages, then the longer first, then by their leaf's id. The
-    result has ``(conv_id, branch, branch_score, turn, message_id, role, text)``, with ``branch``
-    counting from 1 up to ``branches`` and ``turn`` from 0.
+def best_branches(links: DataFrame, branches: int = 1) -> Table:
+    """The messages of each tree's best root-to-leaf paths.
+
+    ``links`` has ``(conv_id, message_id, parent_id, score)``. A tree's paths are ranked by the mean
+    score of their messages, then the longer first, then by their leaf's id. The result has
+    ``(node, branch, branch_score, turn)``, where ``node`` is a :func:`node_key`, ``branch`` counts
+    from 1 up to ``branches``, and ``turn`` from 0.
 
     A message whose parent is null or missing is a root. Messages on or below a cycle have no root,
     and those without an id no place, so neither is returned. A null score counts as 0, and a null
     ``conv_id`` names a tree like any other. Of rows that share an id, the one with the highest
-    score counts. Roles and texts pass unchanged, other columns are ignored, and no rows give none.
+    score gives the parent. Other columns are ignored, and no rows give no rows.
     """
-    id_type = messages.schema["message_id"].dataType
+    parent = F.col("parent_id").cast(links.schema["message_id"].dataType)
     version = F.struct(
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"),
-        F.when(F.col("parent_id").isNotNull(), _node(F.col("parent_id").cast(id_type))).alias("up"),
-        "role",
-        "text",
+        F.when(parent.isNotNull(), node_key(parent)).alias("up"),
     )
-    nodes = store(
-        messages.where("message_id IS NOT NULL")
-        .groupBy(_node(F.col("message_id")).alias("node"))
+    levels = _climb(
+        links.where("message_id IS NOT NULL")
+        .groupBy(node_key(F.col("message_id")).alias("node"))
         .agg(F.max(version).alias("version"))
-        .select("node", "version.*")
-    ).df
-
-    levels = _climb(nodes.select("node", "up", "total", F.lit(1).cast("long").alias("depth")))
-    parents = nodes.select(F.col("up").alias("node")).distinct()
+        .selectExpr("node", "version.up", "version.total", "1L AS depth")
+    )
     paths = (
         _rooted(levels)
-        .join(parents, "node", "left_anti")
-        .selectExpr("node.conv_id", "node", "total / depth AS branch_score", "depth - 1 AS turn")
+        .join(levels[0].df.select(F.col("up").alias("node")).distinct(), "node", "left_anti")
+        .selectExpr("node", "total / depth AS branch_score", "depth - 1 AS turn")
     )
     order = [F.desc("branch_score"), F.desc("turn"), "node"]
-    turns = _descend(first_rows(paths, ["conv_id"], order, branches, "branch"), levels[:-1])
-    return turns.join(nodes.select("node", "role", "text"), "node").select(
-        "conv_id", "branch", "branch_score", "turn", "node.message_id", "role", "text"
-    )
+    leaves = store(first_rows(paths, ["node.conv_id"], order, branches, "branch"))
+    chosen = store(_descend(leaves.df.select("node", "branch", "branch_score", "turn"), levels))
+    for table in (leaves, *levels):
+        table.release()
+    return chosen
 
 
-def _node(message_id: Column) -> Column:
+def node_key(message_id: Column) -> Column:
+    """A message of the row's tree. Unlike its parts, this key equals itself if it holds a null."""
     return F.struct("conv_id", message_id.alias("message_id"))
 
 
@@ -105,15 +103,19 @@ def _rooted(levels: list[Table]) -> DataFrame:
 
 
 def _descend(leaves: DataFrame, levels: list[Table]) -> DataFrame:
-    """Grow each leaf into its path. Every level doubles the nodes known, as far as the root."""
-    paths = leaves
-    for power, level in enumerate(levels):
+    """Grow each leaf into its path, halving the gaps between its known nodes level by level.
+
+    A leaf sets out at the highest level that it reaches, so the work follows the paths' lengths.
+    """
+    paths = leaves.limit(0)
+    for power in reversed(range(len(levels) - 1)):
         itself = F.struct("node", "turn")
         ancestor = F.struct(F.col("up").alias("node"), (F.col("turn") - 2**power).alias("turn"))
-        jumps = level.df.where("up IS NOT NULL").select("node", "up")
+        known = F.when(F.col("up").isNull(), F.array(itself)).otherwise(F.array(itself, ancestor))
         paths = (
-            paths.join(jumps, "node", "left")
-            .select("conv_id", "branch", "branch_score", F.inline(F.array(itself, ancestor)))
-            .where("turn >= 0")
+            paths.union(leaves.where(F.shiftright("turn", power) == 1))
+            .join(levels[power].df.where("up IS NOT NULL").select("node", "up"), "node", "left")
+            .select("branch", "branch_score", F.inline(known))
+            .select(*leaves.columns)
         )
-    return paths
+    return paths.union(leaves.where("turn = 0"))

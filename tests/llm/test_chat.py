@@ -5,8 +5,15 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from hornwork.llm.chat import TURN_END, TURN_START, format_reply_trees, loss_text, parsed_turns
-from hornwork.llm.reply_trees import as_reply_chains, best_branches
+from hornwork.llm.chat import (
+    TURN_END,
+    TURN_START,
+    format_conversations,
+    format_reply_trees,
+    loss_text,
+    parsed_turns,
+)
+from hornwork.llm.reply_trees import best_branches
 from tests.comparison import rows
 from tests.llm.samples import ODD_TEXTS, physical_plan, table, with_clashing_columns
 
@@ -48,21 +55,20 @@ def test_branches_match_brute_force(spark, as_at_scale):
         whole.sort(key=lambda p: (-Fraction(sum(scores[n] for n in p), len(p)), -len(p), p[-1]))
         for branch, path in enumerate(whole[:3], start=1):
             expected += [(conv_id, branch, turn, node) for turn, node in enumerate(path)]
-    found = best_branches(table(spark, messages, MESSAGES), branches=3)
-    assert rows(found, "conv_id", "branch", "turn", "message_id") == expected
+    found = best_branches(table(spark, messages, MESSAGES), branches=3).df
+    assert rows(found, "node.conv_id", "branch", "turn", "node.message_id") == expected
 
 
 def test_orphans_cycles_nulls_and_repeated_messages(spark):
     links = [(1, 1, 99), (1, 2, 1), (2, 1, 2), (2, 2, 3), (2, 3, 1), (2, 4, 1), (3, 1, 1)]
     messages = [(*link, "user", "t", None) for link in [*links, (4, None, None), (None, 1, None)]]
-    messages += [(None, 2, 1, "user", text, score) for text, score in [("old", 1), ("new", 2)] * 2]
-    found = best_branches(table(spark, messages, MESSAGES))
-    assert rows(found, "conv_id", "turn", "text", "branch_score") == [
-        (None, 0, "t", 1),
-        (None, 1, "new", 1),
-        (1, 0, "t", 0),
-        (1, 1, "t", 0),
-    ]
+    messages += [(None, 2, 77, "user", "old", 1), (None, 2, 1, "user", "new", 2)]
+    formatted = format_reply_trees(table(spark, messages, MESSAGES))
+    assert rows(formatted, "conv_id", "branch_score") == [(None, 1), (1, 0)]
+    assert read_back(formatted) == {
+        None: ([("user", "t"), ("user", "new"), ("user", "old")], ""),
+        1: ([("user", "t")] * 2, ""),
+    }
 
 
 def test_any_role_and_text_is_read_back_exactly(spark):
@@ -71,7 +77,7 @@ def test_any_role_and_text_is_read_back_exactly(spark):
     texts = [*ODD_TEXTS, *("".join(rng.choices(tricks, k=rng.randint(1, 6))) for _ in range(200))]
     roles = ["assistant", "assistant", "user", None, f"x\n{TURN_END}&#10;"]
     turns = [(n % 9, n, rng.choice(roles), text) for n, text in enumerate(texts)]
-    formatted = format_reply_trees(as_reply_chains(table(spark, turns[::-1], TURNS)))
+    formatted = format_conversations(table(spark, turns[::-1], TURNS))
     found = read_back(formatted)
     for conv_id in range(9):
         own = [(role or "", text or "") for _, _, role, text in turns[conv_id::9]]
@@ -82,10 +88,10 @@ def test_any_role_and_text_is_read_back_exactly(spark):
 def test_chains_keep_every_row_in_a_defined_order(spark):
     turns = [(None, None, "user", "last"), *[(None, 7, "user", text) for text in "bab"]]
     turns.append((None, -1, "assistant", "first"))
-    chains = as_reply_chains(with_clashing_columns(table(spark, turns, TURNS)))
-    [(found, loss)] = read_back(format_reply_trees(chains)).values()
+    formatted = format_conversations(with_clashing_columns(table(spark, turns, TURNS)))
+    [(found, loss)] = read_back(formatted).values()
     assert ([text for _, text in found], loss) == (["first", "a", "b", "b", "last"], "first")
 
 
 def test_no_messages(spark):
-    assert format_reply_trees(as_reply_chains(table(spark, [], TURNS))).collect() == []
+    assert format_conversations(table(spark, [], TURNS)).collect() == []
