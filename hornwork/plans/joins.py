@@ -180,7 +180,9 @@ def _spread(rows: DataFrame, key: Column, grid: Table, own: str, other: str) ->
 
     A grid too large to broadcast is looked up by a plain join, whose skew Spark can split.
     """
-    content = F.xxhash64(*rows.columns)
+    # Spark hashes no maps, but it does hash their text.
+    values = [F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
+    content = F.xxhash64(*values)
     return (
         rows.withColumn("_key", key)
         .join(F.broadcast(grid.df) if grid.is_small else grid.df, "_key", "left")

@@ -61,6 +61,11 @@ def test_hot_key_is_spread_over_tasks(spark, as_at_scale):
     assert max(loads) < 1500
 
 
+def test_rows_with_maps_can_be_sliced(spark, as_at_scale):
+    left = spark.range(50).selectExpr("1 AS key", "struct(map('id', id) AS tags) AS row")
+    assert balanced_join(left, store(spark.range(2).toDF("key")), "key", "left").count() == 50
+
+
 def test_a_table_over_the_limit_is_not_broadcast(spark, as_at_scale, capsys):
     names = store(frame(spark, [(1, "one"), (2, "two")], "id int, name string"))
     pairs = frame(spark, [(1, 2), (2, 3), (None, 1)], "a int, b int")
