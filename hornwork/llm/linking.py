@@ -66,7 +66,9 @@ def _large_groups(members: DataFrame, matcher: Matcher) -> Table:
 
 def _stray_links(placed: DataFrame, inside: DataFrame, large: Table, matcher: Matcher) -> DataFrame:
     """Compare each block of a large group's strays with each block of its members."""
-    unreached = balanced_join(inside, large, "group").where("NOT root <=> pivot")
+    labelled = balanced_join(inside, large, "group")
+    anchors = store(labelled.where("node = pivot").select("group", "root").distinct())
+    unreached = balanced_join(labelled, anchors, ["group", "root"], "left_anti")
     stray_keys = store(unreached.select("group", "node"))
     if not stray_keys.n_rows:
         return inside.limit(0)

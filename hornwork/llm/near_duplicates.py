@@ -27,7 +27,7 @@ from hornwork.llm.kernels import as_lists, run_starts, spread, with_text_columns
 from hornwork.llm.linking import spanning_links
 from hornwork.llm.words import CASE_FOLDED, rabin_karp, scramble, split_words
 from hornwork.plans.joins import attach, balanced_join
-from hornwork.plans.scratch import Table, store
+from hornwork.plans.scratch import Table, materialize, store
 
 # A pair stays suspect unless its estimate is this many standard errors below the threshold.
 _TOLERATED_ERRORS = 5
@@ -60,7 +60,7 @@ def near_duplicate_components(
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     kernel = partial(_sketch_texts, shingle_words, hyperminhash.band_width(threshold, miss_rate))
     schema = "n_shingles long, digest binary, payload binary, bands array<long>"
-    sketches = store(with_text_columns(texts, kernel, schema).drop("text")).df
+    sketches = materialize(with_text_columns(texts, kernel, schema).drop("text"))
 
     linkable = _with_first_copy(sketches.where("node IS NOT NULL AND n_shingles > 0"))
     # If one more shingle takes a set below the threshold, it can only match its own copies.
