@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 # A kernel's arrays are some tens of times its text, so this much keeps them near the CPU's cache.
 SLICE_BYTES = 512 * 1024
 SLICE_ROWS = 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -40,6 +41,7 @@ def with_text_columns(
     ``kernel`` gets a slice of column ``text`` as a list of bytes, and a list for each further
     input. It returns one sequence per new column. The other columns stay in the JVM.
     """
+    _prefer_small_batches(rows.sparkSession)
     result = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result)
 
@@ -61,6 +63,7 @@ def map_batches(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a kernel that yields one sequence per column of ``schema``."""
+    _prefer_small_batches(rows.sparkSession)
     result = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result)
 
@@ -90,6 +93,12 @@ def as_lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches, unless the session does: several copies of each lie outside the heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
     return pa.record_batch(arrays, schema=schema)
