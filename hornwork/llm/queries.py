@@ -78,7 +78,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of equal counts, by language, source and size."""
-    sharded = hilbert_shards(read_table(spark, data_dir, "documents"), SHARD_DIMENSIONS, N_SHARDS)
+    docs = read_table(spark, data_dir, "documents")
+    sharded = hilbert_shards(docs, SHARD_DIMENSIONS, N_SHARDS, size="n_chars")
     text = F.coalesce("text", F.lit(""))
     return sharded.select(
         "doc_id",

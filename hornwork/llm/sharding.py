@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -18,15 +19,24 @@ from hornwork.plans.concurrency import run_together
 from hornwork.plans.scratch import materialize
 from hornwork.settings import shuffle_partitions
 
+_LEAST_ROW_BYTES = 256
+
 
 def hilbert_shards(
-    rows: DataFrame, dimensions: Sequence[str], n_shards: int, key: str = "doc_id", bits: int = 8
+    rows: DataFrame,
+    dimensions: Sequence[str],
+    n_shards: int,
+    key: str = "doc_id",
+    size: str | None = None,
+    bits: int = 8,
 ) -> DataFrame:
     """Add ``curve_index``, ``shard`` and ``slot`` to the rows, and return them in that order.
 
     Each of the ``dimensions`` is quantised by rank to ``bits`` bits, so any sortable type and any
     distribution will do. The rows are sorted by their cell's place on the curve and cut into
     ``n_shards`` runs whose counts are at most one apart. Slots count from 0 in each shard.
+    ``size`` may name a column that tells roughly how many bytes a row has. It only evens out the
+    tasks, which would otherwise get equally many rows, however long.
 
     Null sorts before every value. Rows in one cell are ordered by a hash of ``key``, which spreads
     a crowded cell over tasks, and then by a hash of the whole row, so the result depends on the
@@ -34,19 +44,20 @@ def hilbert_shards(
     unless they bear one of the new names. Fewer rows than shards leave some shards empty.
     """
     spark, rows = rows.sparkSession, rows.drop("curve_index", "shard", "slot")
-    n_rows = max(rows.count(), 1)
+    weight = F.greatest(F.col(size).cast("long"), F.lit(_LEAST_ROW_BYTES)) if size else F.lit(1)
+    n_rows, total_weight = (total or 1 for total in rows.agg(F.count("*"), F.sum(weight)).first())
     coordinates = [partial(_quantised, rows, name, n_rows, 2**bits) for name in dimensions]
     index = hilbert_index(run_together(spark, *coordinates), bits)
     tie_bits = 62 - bits * len(dimensions)
     rank_key = F.shiftleft(index, tie_bits) + F.pmod(F.xxhash64(key), F.lit(2**tie_bits))
-    keyed = rows.select(rank_key.alias("value"), F.struct("*").alias("row"))
+    keyed = rows.select(rank_key.alias("value"), weight.alias("weight"), F.struct("*").alias("row"))
 
     n_runs = max(n_shards, shuffle_partitions(spark))
-    runs = _quantiles(materialize(keyed.select("value")), n_rows, n_runs)
+    runs = _quantiles(materialize(keyed.drop("row")), total_weight, n_runs)
     others = [name for name, kind in rows.dtypes if "map<" not in kind and kind != "variant"]
     content = F.xxhash64(*(F.col("row")[name] for name in others))
     place_in_run = F.row_number().over(Window.partitionBy("run").orderBy("value", content)) - 1
-    rows_before = F.get(F.lit([0, *(run.before for run in runs[1:])]), F.col("run"))
+    rows_before = F.get(F.lit([0, *accumulate(run.n_rows for run in runs)]), F.col("run"))
     return (
         keyed.withColumn("run", _bin_of(F.col("value"), runs))
         .repartitionById(n_runs, "run")
@@ -78,21 +89,22 @@ def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str]) -> Da
 
 def _quantised(rows: DataFrame, name: str, n_rows: int, n_cells: int) -> Column:
     """The share of the rows below a row's value, half of its equals included, in ``n_cells``ths."""
-    bins = _quantiles(rows.select(F.col(name).alias("value")), n_rows, n_cells)
+    bins = _quantiles(rows.select(name, F.lit(1)).toDF("value", "weight"), n_rows, n_cells)
     if not bins:
         return F.lit(0)
     return F.get(F.lit([one.cell for one in bins]), _bin_of(F.col(name), bins))
 
 
-def _quantiles(values: DataFrame, n_rows: int, n_cells: int) -> list[Row]:
-    """At most ``n_cells`` bins of about equally many rows, by exact counts of column ``value``.
+def _quantiles(values: DataFrame, total_weight: int, n_cells: int) -> list[Row]:
+    """At most ``n_cells`` bins of about equal weight, from all rows of ``(value, weight)``.
 
-    Each has its ``cell``, its ``lowest`` value but for null, and the number of rows ``before`` it.
+    Each has its ``cell``, its ``lowest`` value but for null, and its ``n_rows``.
     """
-    counts = with_offsets(values.groupBy("value").count(), ["value"], F.col("count"), "before")
-    cell = F.expr(f"(2 * before + `count`) * {n_cells} div {2 * n_rows}")
-    bins = counts.groupBy(cell.alias("cell")).agg(
-        F.min("value").alias("lowest"), F.min("before").alias("before")
+    distinct = values.groupBy("value").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
+    placed = with_offsets(distinct, ["value"], F.col("weight"), "before")
+    cell = F.expr(f"(before + 0.5BD * weight) * {n_cells} div {total_weight}")
+    bins = placed.groupBy(cell.alias("cell")).agg(
+        F.min("value").alias("lowest"), F.sum("n").alias("n_rows")
     )
     return sorted(bins.collect(), key=lambda one: one.cell)
 

@@ -67,6 +67,14 @@ def test_a_crowded_cell_is_spread_and_partitioning_does_not_matter(spark, docume
     assert rows(hilbert_shards(reordered, DIMENSIONS, 8)) == rows(sharded)
 
 
+def test_sizes_even_out_the_tasks_and_change_no_place(spark):
+    docs = table(spark, [(n, "t", "en", "web", 10 ** (n % 4 + 3)) for n in range(400)], DOCUMENTS)
+    sharded = hilbert_shards(docs, ["n_chars"], 8, size="n_chars")
+    loads = dict(sharded.groupBy(F.spark_partition_id()).sum("n_chars").collect()).values()
+    assert max(loads) < 1.2 * sum(loads) / 8
+    assert rows(sharded) == rows(hilbert_shards(docs, ["n_chars"], 8))
+
+
 def test_written_shards_can_be_pruned_by_each_dimension(spark, tmp_path):
     rng, start = random.Random(1), date(2020, 1, 1)
     points = [(n, rng.expovariate(1), start + timedelta(rng.randrange(900))) for n in range(2000)]
