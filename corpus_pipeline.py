@@ -13,7 +13,7 @@ from hornwork.llm.language import keep_languages, train_language_filters
 from hornwork.llm.mixing import resample_documents
 from hornwork.llm.near_duplicates import drop_near_duplicates
 from hornwork.llm.sharding import hilbert_shards
-from hornwork.plans.scratch import store
+from hornwork.plans.scratch import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Order the documents along a Hilbert curve, and give each a shard and a slot."""
-    return hilbert_shards(docs, queries.SHARD_DIMENSIONS, queries.N_SHARDS)
+    return hilbert_shards(docs, queries.SHARD_DIMENSIONS, queries.N_SHARDS, size="n_chars")
 
 
 STAGES = [
@@ -51,12 +51,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing and rereading each one's result."""
-    docs, previous = queries.read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        written = store(stage(spark, docs, sf_dir))
-        if previous:
-            previous.release()
-        docs, previous = written.df, written
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, writing and rereading each one's result.
+
+    The results go to new folders named after the stages in ``output``, or else to scratch tables.
+    """
+    docs = queries.read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir), output and f"{output}/{name}")
     return docs
