@@ -55,13 +55,8 @@ def best_branches(links: DataFrame, branches: int = 1) -> Table:
         .agg(F.max(version).alias("version"))
         .selectExpr("node", "version.up", "version.total", "1L AS depth")
     )
-    paths = (
-        _rooted(levels)
-        .join(levels[0].df.select(F.col("up").alias("node")).distinct(), "node", "left_anti")
-        .selectExpr("node", "total / depth AS branch_score", "depth - 1 AS turn")
-    )
     order = [F.desc("branch_score"), F.desc("turn"), "node"]
-    leaves = store(first_rows(paths, ["node.conv_id"], order, branches, "branch"))
+    leaves = store(first_rows(_leaves(levels), ["node.conv_id"], order, branches, "branch"))
     chosen = store(_descend(leaves.df.select("node", "branch", "branch_score", "turn"), levels))
     for table in (leaves, *levels):
         table.release()
@@ -102,6 +97,19 @@ def _rooted(levels: list[Table]) -> DataFrame:
     return reduce(lambda rows, more: rows.union(more), every_level).where("up IS NULL")
 
 
+def _leaves(levels: list[Table]) -> DataFrame:
+    """The nodes without replies, with the score of their path and their ``turn`` in it."""
+    parents = levels[0].df.where("up IS NOT NULL").selectExpr("up AS node", "true AS has_reply")
+    return (
+        _rooted(levels)
+        .unionByName(parents, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(*[F.max(name).alias(name) for name in ("total", "depth", "has_reply")])
+        .where("has_reply IS NULL")
+        .selectExpr("node", "total / depth AS branch_score", "depth - 1 AS turn")
+    )
+
+
 def _descend(leaves: DataFrame, levels: list[Table]) -> DataFrame:
     """Grow each leaf into its path, halving the gaps between its known nodes level by level.
 
@@ -112,9 +120,11 @@ def _descend(leaves: DataFrame, levels: list[Table]) -> DataFrame:
         itself = F.struct("node", "turn")
         ancestor = F.struct(F.col("up").alias("node"), (F.col("turn") - 2**power).alias("turn"))
         known = F.when(F.col("up").isNull(), F.array(itself)).otherwise(F.array(itself, ancestor))
+        # No node lies on more paths than a tree has chosen branches, so no key is hot.
+        jumps = levels[power].df.where("up IS NOT NULL").select("node", "up")
         paths = (
             paths.union(leaves.where(F.shiftright("turn", power) == 1))
-            .join(levels[power].df.where("up IS NOT NULL").select("node", "up"), "node", "left")
+            .join(jumps, "node", "left")
             .select("branch", "branch_score", F.inline(known))
             .select(*leaves.columns)
         )
