@@ -20,6 +20,7 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 _TEXT_ESCAPES = [("&", "&amp;"), ("<|", "&lt;|")]
 _ROLE_ESCAPES = [*_TEXT_ESCAPES, ("\n", "&#10;")]
+_CHUNK_CHARS = 512
 
 
 def format_reply_trees(
@@ -59,12 +60,24 @@ def parsed_turns(formatted: Column) -> Column:
 
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing between the spans."""
+    """All text under the loss mask, unescaped, with nothing between the spans.
 
-    def covered(span: Column) -> Column:
-        return _unescaped(F.substr(formatted, span["start"] + 1, span["length"]), _TEXT_ESCAPES)
+    Finding a code point in UTF-8 means counting from the start, so each span is cut from the few
+    chunks that it touches. That keeps the work linear in the length of the conversation.
+    """
+
+    def cut_from(chunks: Column) -> Column:
+        def covered(span: Column) -> Column:
+            first, offset = F.floor(span["start"] / _CHUNK_CHARS), span["start"] % _CHUNK_CHARS
+            touched = F.slice(chunks, first + 1, F.ceil((offset + span["length"]) / _CHUNK_CHARS))
+            text = F.substr(F.array_join(touched, ""), offset + 1, span["length"])
+            return _unescaped(text, _TEXT_ESCAPES)
+
+        return F.array_join(F.transform(loss_spans, covered), "")
 
-    return F.array_join(F.transform(loss_spans, covered), "")
+    chunks = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
+    # As the argument of a lambda, the chunks are made once per row instead of once per span.
+    return F.transform(F.array(chunks), cut_from)[0]
 
 
 def _format_paths(paths: Table, messages: DataFrame, trained_roles: Sequence[str]) -> DataFrame:

@@ -93,5 +93,17 @@ def test_chains_keep_every_row_in_a_defined_order(spark):
     assert ([text for _, text in found], loss) == (["first", "a", "b", "b", "last"], "first")
 
 
+def test_spans_anywhere_in_a_very_long_conversation_are_read_exactly(spark):
+    rng = random.Random(2)
+    text = "".join(rng.choices("ab\r\n\u00e9\u2028\U0001f600", k=4 * 1024**2))
+    spans = [(rng.randrange(len(text) - 99), rng.randrange(99)) for _ in range(20_000)]
+    spans += [(start, n) for start in (0, 511, 512, 513) for n in (0, 1, 511, 512, 513, 2000)]
+    spans += [(len(text) - 1, 1), (len(text), 0)]
+    long = table(spark, [(text, spans)], "text string, spans array<struct<start:long, length:int>>")
+    [(found,)] = long.repartition(1).select(loss_text(F.col("text"), F.col("spans"))).collect()
+    is_exact = found == "".join(text[start : start + length] for start, length in spans)
+    assert is_exact
+
+
 def test_no_messages(spark):
     assert format_conversations(table(spark, [], TURNS)).collect() == []
