@@ -4,14 +4,17 @@ A query visits pivots in ever wider waves, the most promising first, and within
 annuli of vectors at similar distances. The triangle inequality bounds the score in each pivot and
 annulus, and whatever cannot reach the query's bar, its ``k``-th best score so far, is skipped.
 
-Queries travel to the segments in packs, so neither side is broadcast. How much is skipped depends
-on the data: vectors without clusters leave a blocked comparison of all queries with all rows.
+Queries travel to the segments in packs, so neither side is broadcast, and a wave reads a segment
+once however many packs visit it. How much is skipped depends on the data: vectors without clusters
+leave a blocked comparison of all queries with all rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -94,11 +97,18 @@ def _search_wave(index: PivotIndex, queries: DataFrame, wave: slice, k: int) ->
     segments = index.segments.selectExpr("pivot", own_lane, "members")
     # The work follows the pairs, not the bytes, so Spark must not merge these partitions.
     n_tasks = shuffle_partitions(queries.sparkSession)
-    meetings = packs.repartition(n_tasks, *lane).join(
-        segments.repartition(n_tasks, *lane).hint("merge"), lane
+    lanes = (
+        segments.unionByName(packs, allowMissingColumns=True)
+        .select(*lane, F.col("members").isNull().alias("is_pack"), "members", "queries")
+        .repartition(n_tasks, *lane)
+        .sortWithinPartitions(*lane, "is_pack")
     )
-    searching = partial(_search_segments, index.pivots.centres, k)
-    return map_batches(meetings, searching, f"query_id long, vec_id long, score {kind}")
+    searching = partial(_search_lanes, index.pivots.centres, k)
+    return map_batches(lanes, searching, f"query_id long, vec_id long, score {kind}")
+
+
+def _pack_size(width: int) -> int:
+    return min(_PACK_QUERIES, max(MAX_COMPONENTS // width, 1))
 
 
 def _pack_queries(
@@ -106,7 +116,7 @@ def _pack_queries(
 ) -> Iterator[tuple]:
     width = pivots.centres.shape[1]
     extents = pivots.inner_radius, pivots.outer_radius, pivots.max_norm
-    for block in row_blocks(batches, min(_PACK_QUERIES, max(MAX_COMPONENTS // width, 1))):
+    for block in row_blocks(batches, _pack_size(width)):
         matrix = as_matrix(block["vector"], width).astype(float)
         in_reach = score_bounds(matrix, pivots.centres, *extents) >= _bars(block["bar"])[:, None]
         visits = np.zeros_like(in_reach)
@@ -130,12 +140,33 @@ def _nearest_first(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argsort((centres**2).sum(axis=1) - 2 * points @ centres.T, axis=1, kind="stable")
 
 
-def _search_segments(
+def _search_lanes(
     centres: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple]:
-    for batch in batches:
-        for pivot, pack, members in zip(batch["pivot"], batch["queries"], batch["members"]):
-            yield _search_annuli(centres[[pivot.as_py()]], pack.values, members.values, k)
+    """Hold each lane's few segments, which come first, while its packs stream past them."""
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    segments = []
+    for (pivot, _, is_pack), run in groupby(rows, key=itemgetter(0, 1, 2)):
+        if not is_pack.as_py():
+            segments = [members.values for *_, members, _ in run]
+            continue
+        packs = (queries.values for *_, queries in run)
+        for pack in _refilled(packs, _pack_size(centres.shape[1])):
+            for members in segments:
+                yield _search_annuli(centres[[pivot.as_py()]], pack, members, k)
+
+
+def _refilled(packs: Iterator[pa.StructArray], n_queries: int) -> Iterator[pa.StructArray]:
+    """Merge the thin packs that pruning leaves, into packs of at most ``n_queries``."""
+    waiting, n_waiting = [], 0
+    for pack in packs:
+        if waiting and n_waiting + len(pack) > n_queries:
+            yield pa.concat_arrays(waiting)
+            waiting, n_waiting = [], 0
+        waiting.append(pack)
+        n_waiting += len(pack)
+    if waiting:
+        yield pa.concat_arrays(waiting)
 
 
 def _search_annuli(

@@ -40,6 +40,13 @@ def test_results_match_brute_force(spark, kind):
     assert found == brute_force.top_products(vectors, vectors[::40], 5)
 
 
+def test_more_queries_than_fit_one_pack_visit_a_crowded_pivot(spark):
+    matrix = np.random.default_rng(2).integers(-20, 21, (2700, 4))
+    vectors, queries = list(enumerate(matrix[:200].tolist())), list(enumerate(matrix.tolist()))
+    found = search(spark, vectors, queries, 3, max_pivots=2, segment_rows=10)
+    assert found == brute_force.top_products(vectors, queries, 3)
+
+
 def test_every_row_is_indexed_and_the_bounds_hold_and_prune(spark):
     matrix = clustered(6000)
     index = build_pivot_index(table(spark, enumerate(matrix.tolist()), WHOLE), segment_rows=200)
