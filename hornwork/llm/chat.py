@@ -35,7 +35,8 @@ def format_reply_trees(
     A null role or text is written as an empty one, and a long text is written whole. Rows that
     share an id, even repeated ones, are all written, in the order of their roles and texts.
     """
-    return _format_paths(best_branches(messages, branches), messages, trained_roles)
+    paths = best_branches(messages, branches)
+    return _format_paths(_texts_on_paths(_texts(messages), paths), trained_roles)
 
 
 def format_conversations(
@@ -43,7 +44,8 @@ def format_conversations(
 ) -> DataFrame:
     """:func:`format_reply_trees` for ``(conv_id, turn, role, text)``, trees of a single branch."""
     messages = with_turn_ids(turns)
-    return _format_paths(best_branches(reply_chains(messages)), messages, trained_roles)
+    paths = best_branches(reply_chains(messages))
+    return _format_paths(_texts_on_chains(_texts(messages), paths), trained_roles)
 
 
 def parsed_turns(formatted: Column) -> Column:
@@ -80,16 +82,37 @@ def loss_text(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(F.array(chunks), cut_from)[0]
 
 
-def _format_paths(paths: Table, messages: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
-    """Only here do the texts travel. A task gathers one path, which becomes one row."""
-    texts = messages.select(node_key(F.col("message_id")).alias("node"), "conv_id", "role", "text")
-    header = F.concat(F.lit(TURN_START), _escaped(F.col("role"), _ROLE_ESCAPES), F.lit("\n"))
-    turns = (
-        balanced_join(texts, paths, "node")
-        .repartition("conv_id", "branch")
-        .withColumn("body", _escaped(F.col("text"), _TEXT_ESCAPES))
-        .withColumn("piece", F.concat(header, "body", F.lit(TURN_END)))
+def _texts(messages: DataFrame) -> DataFrame:
+    return messages.select(node_key(F.col("message_id")).alias("node"), "conv_id", "role", "text")
+
+
+def _texts_on_paths(texts: DataFrame, paths: Table) -> DataFrame:
+    """Each chosen text with its place, in its path's task. A wide tree is never gathered."""
+    return balanced_join(texts, paths, "node").repartition("conv_id", "branch")
+
+
+def _texts_on_chains(texts: DataFrame, paths: Table) -> DataFrame:
+    """:func:`_texts_on_paths` for trees that are their own path, in one shuffle at any size.
+
+    Where the places are too many to broadcast, they meet their texts in the path's task.
+    """
+    if paths.is_small:
+        return _texts_on_paths(texts, paths)
+    place = F.struct("branch", "branch_score", "turn").alias("place")
+    return (
+        texts.unionByName(paths.df.select("node", "node.conv_id", place), allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumn("own", F.max("place").over(Window.partitionBy("conv_id", "node")))
+        .where("place IS NULL")
+        .select(*texts.columns, "own.*")
     )
+
+
+def _format_paths(placed: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
+    """Make one row of each path, in the task that holds its texts."""
+    header = F.concat(F.lit(TURN_START), _escaped(F.col("role"), _ROLE_ESCAPES), F.lit("\n"))
+    bodies = placed.withColumn("body", _escaped(F.col("text"), _TEXT_ESCAPES))
+    turns = bodies.withColumn("piece", F.concat(header, "body", F.lit(TURN_END)))
     so_far = (
         Window.partitionBy("conv_id", "branch")
         .orderBy("turn", F.asc_nulls_last("role"), F.asc_nulls_last("text"))

@@ -93,6 +93,18 @@ def test_chains_keep_every_row_in_a_defined_order(spark):
     assert ([text for _, text in found], loss) == (["first", "a", "b", "b", "last"], "first")
 
 
+def test_chains_too_many_to_broadcast_shuffle_their_texts_once(spark, as_at_scale, capsys):
+    turns = [(None, None, "assistant", "last"), *[(None, 7, "user", text) for text in "bab"]]
+    turns += [(1, 7, "assistant", "<|&"), (1, 0, None, None), (2, None, None, None)]
+    formatted = format_conversations(table(spark, turns, TURNS))
+    assert physical_plan(formatted, capsys).count("Exchange") == 1
+    assert read_back(formatted) == {
+        None: ([*[("user", text) for text in "abb"], ("assistant", "last")], "last"),
+        1: ([("", ""), ("assistant", "<|&")], "<|&"),
+        2: ([("", "")], ""),
+    }
+
+
 def test_spans_anywhere_in_a_very_long_conversation_are_read_exactly(spark):
     rng = random.Random(2)
     text = "".join(rng.choices("ab\r\n\u00e9\u2028\U0001f600", k=4 * 1024**2))
