@@ -22,24 +22,26 @@ Matcher = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 # A member with a larger payload counts as several, which bounds a block's bytes too.
 _MEMBER_BYTES = 16 * 1024
 _OUTPUT_ROWS = 10_000
+_LABELLED = "group long, member long, leader long, node long, root long"
 
 
 def spanning_links(members: DataFrame, matcher: Matcher, block_rows: int) -> DataFrame:
     """``(node, root)`` links that connect exactly what the similar pairs of each group connect.
 
-    ``members`` has columns ``group``, ``node`` and ``payload``. A task holds one tile of at most
-    two blocks, each of about ``block_rows`` members, and returns one link per member at most.
+    ``members`` has distinct rows of ``group``, ``node`` and ``payload``; a node may have any number
+    of payloads. A task holds one tile of at most two blocks, each of about ``block_rows`` members,
+    and returns one link per member at most.
 
     A group larger than a block is cut into blocks that all get the group's pivot. The members that
     reach the pivot inside their block need not meet each other, so a crowd of near copies costs
     linear work. The remaining strays meet every block of their group, so that no link is lost.
     """
     weight = F.greatest(F.length("payload") / _MEMBER_BYTES, F.lit(1)) / block_rows
-    stored = store(members.withColumn("weight", weight))
+    stored = store(members.withColumns({"member": F.xxhash64("node", "payload"), "weight": weight}))
     large = _large_groups(stored.df, matcher)
     placed = balanced_join(stored.df, large, "group", "left").fillna(1, ["n_blocks"])
 
-    is_pivot = F.col("node") == F.col("pivot")
+    is_pivot = F.col("member") == F.col("pivot")
     tiles = F.when(is_pivot, _every("n_blocks")).otherwise(F.array(_own("n_blocks")))
     inside = store(_link_tiles(placed.withColumn("tile", F.explode(tiles)), matcher))
     links = inside.df
@@ -59,7 +61,7 @@ def _large_groups(members: DataFrame, matcher: Matcher) -> Table:
     pivots = (
         _link_tiles(first_blocks.where("tile = 0"), matcher)
         .groupBy("group")
-        .agg(F.mode("root", deterministic=True).alias("pivot"))
+        .agg(F.mode("leader", deterministic=True).alias("pivot"))
     )
     return store(large.df.join(pivots, "group", "left"))
 
@@ -67,12 +69,12 @@ def _large_groups(members: DataFrame, matcher: Matcher) -> Table:
 def _stray_links(placed: DataFrame, inside: DataFrame, large: Table, matcher: Matcher) -> DataFrame:
     """Compare each block of a large group's strays with each block of its members."""
     labelled = balanced_join(inside, large, "group")
-    anchors = store(labelled.where("node = pivot").select("group", "root").distinct())
-    unreached = balanced_join(labelled, anchors, ["group", "root"], "left_anti")
-    stray_keys = store(unreached.select("group", "node"))
+    anchors = store(labelled.where("member = pivot").select("group", "leader").distinct())
+    unreached = balanced_join(labelled, anchors, ["group", "leader"], "left_anti")
+    stray_keys = store(unreached.select("group", "member"))
     if not stray_keys.n_rows:
         return inside.limit(0)
-    strays = balanced_join(placed, stray_keys, ["group", "node"], "left_semi")
+    strays = balanced_join(placed, stray_keys, ["group", "member"], "left_semi")
     counts = store(strays.groupBy("group").agg(F.ceil(F.sum("weight")).alias("n_stray_blocks")))
     seekers = (
         balanced_join(strays, counts, "group")
@@ -89,7 +91,7 @@ def _stray_links(placed: DataFrame, inside: DataFrame, large: Table, matcher: Ma
 
 
 def _own(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(n_blocks))
+    return F.pmod("member", F.col(n_blocks))
 
 
 def _every(n_blocks: str) -> Column:
@@ -97,34 +99,42 @@ def _every(n_blocks: str) -> Column:
 
 
 def _link_tiles(tiles: DataFrame, matcher: Matcher, seeks: str = "true") -> DataFrame:
-    """Each member with the smallest node that it reaches inside its tile."""
+    """Each member with its ``leader``: the one of the smallest node that it reaches in its tile.
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, list]]:
+    That node is its ``root``.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        groups, nodes, roots = [], [], []
+        labelled, n_labelled = [], 0
         for _, tile in groupby(rows, key=itemgetter(0, 1)):
-            group, _, node, seeking, payloads = zip(*tile)
-            groups += group
-            nodes += node
-            roots += _flood(np.array(node), np.array(seeking), matcher(payloads)).tolist()
-            if len(nodes) >= _OUTPUT_ROWS:
-                yield groups, nodes, roots
-                groups, nodes, roots = [], [], []
-        yield groups, nodes, roots
+            *columns, payloads = zip(*tile)
+            group, _, member, node, seeking = map(np.array, columns)
+            leader = _flood(node, seeking, matcher(payloads))
+            labelled.append(np.stack([group, member, member[leader], node, node[leader]]))
+            n_labelled += len(node)
+            if n_labelled >= _OUTPUT_ROWS:
+                yield np.hstack(labelled)
+                labelled, n_labelled = [], 0
+        if labelled:
+            yield np.hstack(labelled)
 
     arranged = (
-        tiles.selectExpr("`group`", "tile", "node", f"{seeks} AS seeks", "payload")
+        tiles.selectExpr("`group`", "tile", "member", "node", f"{seeks} AS seeks", "payload")
         .repartition(shuffle_partitions(tiles.sparkSession), "group", "tile")
         .sortWithinPartitions("group", "tile")
     )
-    return map_batches(arranged, link, "group long, node long, root long")
+    return map_batches(arranged, link, _LABELLED)
 
 
 def _flood(
     nodes: np.ndarray, seeks: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """Label components by their smallest node, testing only pairs with a seeker not yet joined."""
-    roots = nodes.copy()
+    """The place of the smallest node in each member's component.
+
+    Only pairs with a seeker that are not yet joined are tested.
+    """
+    leaders = np.arange(len(nodes))
     unseen = np.ones(len(nodes), bool)
     for seed in np.flatnonzero(seeks):
         if not unseen[seed]:
@@ -137,5 +147,5 @@ def _flood(
                 joined = others[similar(member, others)]
                 unseen[joined] = False
                 component.extend(joined)
-        roots[component] = nodes[component].min()
-    return roots
+        leaders[component] = component[nodes[component].argmin()]
+    return leaders

@@ -51,13 +51,15 @@ def near_duplicate_components(
 
     A text shorter than a shingle is one shingle; a long one counts whole. A null or wordless text
     has none and is linked with nothing. Nor is a row without an id, which is kept with a null
-    component. Rows that share an id are one document with the links of all their texts. Other
-    columns are ignored, and no rows give no rows.
+    component. Rows that share an id are one document with the links of all their texts, each of
+    which is compared once. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     exact = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    node = F.col("doc_id").cast("long")
+    # Suspects go by this key, not by id, so that the many texts of one id stay apart.
+    texts = docs.select(node.alias("node"), "text", F.xxhash64(node, "text").alias("key"))
     kernel = partial(_sketch_texts, shingle_words, hyperminhash.band_width(threshold, miss_rate))
     schema = "n_shingles long, digest binary, payload binary, bands array<long>"
     sketches = materialize(with_text_columns(texts, kernel, schema).drop("text"))
@@ -66,11 +68,17 @@ def near_duplicate_components(
     # If one more shingle takes a set below the threshold, it can only match its own copies.
     has_room = F.col("n_shingles") * (exact.denominator - exact.numerator) >= exact.numerator
     originals = linkable.where((F.col("node") == F.col("first_copy")) & has_room)
-    suspects = _suspects(originals, exact, block_rows)
+    [ids_repeat] = sketches.agg(F.count_distinct("node") < F.count("node")).first()
+
+    def once(rows: DataFrame) -> DataFrame:
+        return materialize(rows.distinct()) if ids_repeat else rows
+
+    keyed = once(originals.selectExpr("key AS node", "payload", "bands"))
+    suspects = balanced_join(texts, _suspects(keyed, exact, block_rows), "key")
 
     kernel = partial(_serialized_sets, shingle_words)
-    sets = with_text_columns(balanced_join(texts, suspects, "node"), kernel, "payload binary")
-    confirmed = spanning_links(sets.drop("text"), partial(_exact_matcher, exact), block_rows)
+    sets = once(with_text_columns(suspects, kernel, "payload binary").drop("text", "key"))
+    confirmed = spanning_links(sets, partial(_exact_matcher, exact), block_rows)
     roots = smallest_reachable(confirmed.union(linkable.select("node", "first_copy")))
     return attach(sketches.select("node", "n_shingles"), roots, root="node").selectExpr(
         "node AS doc_id",
@@ -126,18 +134,18 @@ def _with_first_copy(sketches: DataFrame) -> DataFrame:
 
 
 def _suspects(sketches: DataFrame, threshold: Fraction, block_rows: int) -> Table:
-    """``(node, group)``: clusters of documents such that no link runs between two of them."""
+    """``(key, group)``: clusters of the nodes, which are hashes, with no link between any two."""
     bands = sketches.select("node", F.explode("bands").alias("band"))
     # Close documents share many bands. Naming a bucket by its members compares them only once.
-    name = F.xxhash64(F.min("node"), F.bit_xor(F.xxhash64("node")))
-    buckets = bands.groupBy("band").agg(name.alias("group"), F.count("*").alias("n_members"))
+    name = F.bit_xor("node").alias("group")
+    buckets = bands.groupBy("band").agg(name, F.count("*").alias("n_members"))
     shared = store(buckets.where("n_members > 1").drop("n_members"))
     memberships = store(balanced_join(bands, shared, "band").select("node", "group").distinct())
     members = balanced_join(sketches.select("node", "payload"), memberships, "node")
     links = spanning_links(members, partial(_estimating_matcher, threshold), block_rows)
     roots = smallest_reachable(links)
     with_roots = roots.df.union(roots.df.select("root", "root").distinct())
-    suspects = store(with_roots.toDF("node", "group"))
+    suspects = store(with_roots.toDF("key", "group"))
     for table in (shared, memberships, roots):
         table.release()
     return suspects
