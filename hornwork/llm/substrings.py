@@ -40,10 +40,10 @@ _LOAD_WINDOWS = 500_000
 _LAST_ID = 2**63 - 1
 # A start travels in halves, because the high one is nearly always 0 and compresses away.
 _PACKED = (
-    "bucket long, are_repeats boolean, hash array<long>, doc array<long>, variant array<int>, "
+    "bucket long, are_repeats boolean, hash array<long>, doc array<long>, variant array<long>, "
     "start_low array<short>, start_high array<short>"
 )
-_INTERVALS = "doc long, variant int, removed array<struct<start: int, end: int>>"
+_INTERVALS = "doc long, variant long, removed array<struct<start: int, end: int>>"
 
 
 class _Windows(NamedTuple):
@@ -103,7 +103,7 @@ def remove_repeated_passages(
     ).first()
     place = [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc"),
-        (F.lit(0) if totals.ids_are_unique else F.hash("text")).alias("variant"),
+        (F.lit(0) if totals.ids_are_unique else F.xxhash64("text")).cast("long").alias("variant"),
     ]
     n_buckets = totals.n_bytes // bucket_bytes + 1
     # Where a window goes depends on its load, so a retried task must read the same order.
