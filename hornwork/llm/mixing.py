@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hornwork.llm.kernels import with_text_columns
-from hornwork.llm.offsets import with_offsets
+from hornwork.llm.offsets import with_offsets, with_tie_breaker
 from hornwork.llm.words import GOLDEN, VERBATIM, split_words
 from hornwork.plans.joins import balanced_join
 from hornwork.plans.scratch import materialize, store
@@ -44,7 +44,9 @@ class Mix:
         """The layout with ``taken``: how many words the pieces take, repeats counted."""
         place = ["source_no", "offset", "size"]
         taken = self.pieces.groupBy(*place).agg(F.sum("n_words").alias("taken"))
-        return self.layout.join(taken, place, "left").fillna(0, ["taken"])
+        # Any number of wordless documents can share a place, so they stay out of the join.
+        worded = self.layout.where("size > 0").join(taken, place, "left").fillna(0, ["taken"])
+        return worded.unionByName(self.layout.where("size = 0").withColumn("taken", F.lit(0)))
 
 
 def plan_mix(
@@ -66,12 +68,13 @@ def plan_mix(
     the rows and the seed. Other columns are ignored. No rows give an empty mix.
     """
     rows = docs.select("doc_id", "source", "text", _fingerprint(seed).alias("fingerprint"))
-    sized = materialize(with_text_columns(rows, _word_counts, "size long").drop("text"))
+    sized = with_tie_breaker(with_text_columns(rows, _word_counts, "size long").drop("text"), "tie")
     sources = _source_targets(sized, weights, share, max_epochs)
     targets = F.broadcast(docs.sparkSession.createDataFrame(sources))
     labelled = sized.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    shuffled = ["fingerprint", "doc_id"]
-    layout = materialize(with_offsets(labelled, shuffled, F.col("size"), "offset", ["source_no"]))
+    shuffled = ["fingerprint", "doc_id", "tie"]
+    placed = with_offsets(labelled, shuffled, F.col("size"), "offset", ["source_no"])
+    layout = materialize(placed.drop("tie"))
 
     n_blocks = -(-sources["quota"].to_numpy() // block_words)
     slots = schedule_slots(docs.sparkSession, n_blocks)

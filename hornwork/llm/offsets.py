@@ -17,7 +17,8 @@ def with_offsets(
 
     The rows are cut into sorted ranges, which are written once so that retried tasks see the same
     cut. Only a group that continues from an earlier range has weight to carry over, so the
-    broadcast holds at most one row per range. The ``within`` columns hold no nulls.
+    broadcast holds at most one row per range. The ``within`` columns hold no nulls. Rows that tie
+    share a range, so where very many may, end ``order`` with :func:`with_tie_breaker`'s column.
     """
     ranges = rows.repartitionByRange(*within, *order)
     ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
@@ -35,6 +36,11 @@ def with_offsets(
     )
 
 
+def with_tie_breaker(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that no two rows share, and write them so that retried tasks see the same."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def _sum_before(weight: Column, window: WindowSpec) -> Column:
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(weight).over(before), F.lit(0))

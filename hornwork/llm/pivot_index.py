@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from hornwork.llm.kernels import map_batches, spread
-from hornwork.llm.offsets import with_offsets
+from hornwork.llm.offsets import with_offsets, with_tie_breaker
 from hornwork.plans.scratch import materialize
 
 _REFINEMENTS = 5
@@ -53,7 +53,7 @@ def build_pivot_index(
     """
     integral = isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
     component_type = "long" if integral else "double"
-    usable = materialize(usable_vectors(vectors, component_type))
+    usable = with_tie_breaker(usable_vectors(vectors, component_type), "tie")
     n_rows, width = usable.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     most_rows = max(MAX_COMPONENTS // width, 1)
     sample = usable.orderBy(F.xxhash64("id"), "id").limit(min(sample_rows, 8 * most_rows)).toArrow()
@@ -66,10 +66,10 @@ def build_pivot_index(
             to_pivots, norms = distances(matrix, centres), np.linalg.norm(matrix, axis=1)
             yield to_pivots.argmin(axis=1), to_pivots.min(axis=1), norms, *block.columns
 
-    schema = f"pivot long, distance double, norm double, id long, vector array<{component_type}>"
-    keyed = map_batches(usable, assign, schema)
+    carried = f"id long, vector array<{component_type}>, tie long"
+    keyed = map_batches(usable, assign, f"pivot long, distance double, norm double, {carried}")
     segments = materialize(
-        with_offsets(keyed, ["distance", "id"], F.lit(1), "place", ["pivot"])
+        with_offsets(keyed, ["distance", "id", "tie"], F.lit(1), "place", ["pivot"])
         .groupBy("pivot", F.expr(f"place div {min(segment_rows, most_rows)}").alias("segment"))
         .agg(
             F.min("distance").alias("inner_radius"),
