@@ -1,7 +1,7 @@
 """Sharding along a Hilbert curve, so that a filter on any of several columns skips most files.
 
 Only built-in functions are used. The cut points come from the metadata columns alone, and whole
-rows are shuffled once.
+rows are shuffled once. Only a run that one repeated key overfills is cut again.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hornwork.llm.hilbert import hilbert_index
-from hornwork.llm.offsets import with_offsets
+from hornwork.llm.offsets import with_offsets, with_tie_breaker
 from hornwork.plans.concurrency import run_together
 from hornwork.plans.scratch import materialize
-from hornwork.settings import shuffle_partitions
+from hornwork.settings import hot_key_rows, shuffle_partitions
 
 _LEAST_ROW_BYTES = 256
 
@@ -40,7 +40,8 @@ def hilbert_shards(
 
     Null sorts before every value. Rows in one cell are ordered by a hash of ``key``, which spreads
     a crowded cell over tasks, and then by a hash of the whole row, so the result depends on the
-    rows alone. Repeated rows get a slot each. Texts and all other columns are carried unchanged,
+    rows alone. Repeated rows get a slot each; if they overfill a task, their stretch of the curve
+    is spread over many and returned last. Texts and all other columns are carried unchanged,
     unless they bear one of the new names. Fewer rows than shards leave some shards empty.
     """
     spark, rows = rows.sparkSession, rows.drop("curve_index", "shard", "slot")
@@ -56,12 +57,12 @@ def hilbert_shards(
     runs = _quantiles(materialize(keyed.drop("row")), total_weight, n_runs)
     others = [name for name, kind in rows.dtypes if "map<" not in kind and kind != "variant"]
     content = F.xxhash64(*(F.col("row")[name] for name in others))
-    place_in_run = F.row_number().over(Window.partitionBy("run").orderBy("value", content)) - 1
+    most_ties = max(n_rows / n_runs, hot_key_rows(spark))
+    overfull = [number for number, run in enumerate(runs) if run.most_ties > most_ties]
     rows_before = F.get(F.lit([0, *accumulate(run.n_rows for run in runs)]), F.col("run"))
     return (
-        keyed.withColumn("run", _bin_of(F.col("value"), runs))
-        .repartitionById(n_runs, "run")
-        .withColumn("position", rows_before.cast("long") + place_in_run)
+        _placed(keyed.withColumn("run", _bin_of(F.col("value"), runs)), content, n_runs, overfull)
+        .withColumn("position", rows_before.cast("long") + F.col("place"))
         .withColumn("shard", F.expr(f"position * {n_shards} div {n_rows}"))
         .selectExpr(
             "row.*",
@@ -87,6 +88,18 @@ def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str]) -> Da
     return written.groupBy("shard").agg(F.count("*").alias("n_rows"), *bounds)
 
 
+def _placed(rows: DataFrame, content: Column, n_runs: int, overfull: list[int]) -> DataFrame:
+    """Add each row's ``place`` in its ``run``. A run has one task, unless it is ``overfull``."""
+    if not overfull:
+        place = F.row_number().over(Window.partitionBy("run").orderBy("value", content)) - 1
+        return rows.repartitionById(n_runs, "run").withColumn("place", place)
+    is_overfull = F.col("run").isin(overfull)
+    crowd = with_tie_breaker(rows.where(is_overfull).withColumn("content", content), "tie")
+    spread = with_offsets(crowd, ["value", "content", "tie"], F.lit(1), "place", ["run"])
+    others = _placed(rows.where(~is_overfull), content, n_runs, [])
+    return others.unionByName(spread.drop("content", "tie"))
+
+
 def _quantised(rows: DataFrame, name: str, n_rows: int, n_cells: int) -> Column:
     """The share of the rows below a row's value, half of its equals included, in ``n_cells``ths."""
     bins = _quantiles(rows.select(name, F.lit(1)).toDF("value", "weight"), n_rows, n_cells)
@@ -98,13 +111,14 @@ def _quantised(rows: DataFrame, name: str, n_rows: int, n_cells: int) -> Column:
 def _quantiles(values: DataFrame, total_weight: int, n_cells: int) -> list[Row]:
     """At most ``n_cells`` bins of about equal weight, from all rows of ``(value, weight)``.
 
-    Each has its ``cell``, its ``lowest`` value but for null, and its ``n_rows``.
+    Each has its ``cell``, its ``lowest`` value but for null, its ``n_rows``, and the ``most_ties``
+    that one of its values has.
     """
     distinct = values.groupBy("value").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
     placed = with_offsets(distinct, ["value"], F.col("weight"), "before")
     cell = F.expr(f"(before + 0.5BD * weight) * {n_cells} div {total_weight}")
     bins = placed.groupBy(cell.alias("cell")).agg(
-        F.min("value").alias("lowest"), F.sum("n").alias("n_rows")
+        F.min("value").alias("lowest"), F.sum("n").alias("n_rows"), F.max("n").alias("most_ties")
     )
     return sorted(bins.collect(), key=lambda one: one.cell)
 
