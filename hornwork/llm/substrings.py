@@ -38,10 +38,11 @@ from hornwork.plans.scratch import store
 _BUCKET_BASE = 0xD1342543DE82EF95
 _LOAD_WINDOWS = 500_000
 _LAST_ID = 2**63 - 1
-# A start travels in halves, because the high one is nearly always 0 and compresses away.
+# A column that is 0 throughout a load travels as null. That spares the hashes of known repeats, the
+# variants of unique ids, and the high half of the starts in all but very long texts.
 _PACKED = (
     "bucket long, are_repeats boolean, hash array<long>, doc array<long>, variant array<long>, "
-    "start_low array<short>, start_high array<short>"
+    "start_high array<short>, start_low array<short>"
 )
 _INTERVALS = "doc long, variant long, removed array<struct<start: int, end: int>>"
 
@@ -69,15 +70,17 @@ class _Windows(NamedTuple):
         windows = self.take(np.argsort(narrow, kind="stable"))
         rows = np.flatnonzero(run_starts(windows.bucket))
         arrays = {name: getattr(windows, name) for name in ("hash", "doc", "variant")}
-        arrays["start_low"] = windows.start.astype(np.int16)
         arrays["start_high"] = (windows.start >> 16).astype(np.int16)
+        lists = {name: _lists_unless_zero(values, rows) for name, values in arrays.items()}
+        lists["start_low"] = as_lists(windows.start.astype(np.int16), rows)
         heads = {"bucket": windows.bucket[rows], "are_repeats": np.full(len(rows), are_repeats)}
-        return pa.record_batch(heads | {name: as_lists(arrays[name], rows) for name in arrays})
+        return pa.record_batch(heads | lists)
 
     @classmethod
     def unpacked(cls, rows: pa.Table) -> _Windows:
         """The windows of one bucket."""
-        *keys, low, high = (pc.list_flatten(column).to_numpy() for column in rows.columns[2:])
+        lengths = pc.list_value_length(rows["start_low"]).to_numpy()
+        *keys, high, low = (_flattened(column, lengths) for column in rows.columns[2:])
         start = high.astype(np.int32) << 16 | low.view(np.uint16)
         return cls(np.zeros(len(start), bool), *keys, start)
 
@@ -123,6 +126,21 @@ def remove_repeated_passages(
     return cut.withColumn("kept_text", as_text)
 
 
+def _lists_unless_zero(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    lists = as_lists(values, starts)
+    return lists if values.any() else pa.nulls(len(lists), lists.type)
+
+
+def _flattened(lists: pa.ChunkedArray, lengths: np.ndarray) -> np.ndarray:
+    """The values of lists of the given lengths, with zeros for those of a null list."""
+    given = pc.list_flatten(lists).to_numpy()
+    if not lists.null_count:
+        return given
+    values = np.zeros(lengths.sum(), given.dtype)
+    values[np.repeat(lists.is_valid().to_numpy(), lengths)] = given
+    return values
+
+
 def _per_bucket(
     packed: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
