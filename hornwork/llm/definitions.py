@@ -95,3 +95,91 @@ scored AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER
        AS rank, vec_id, score
 FROM scored QUALIFY rank <= 5"""
+
+# DuckDB has no CRC-32, so `remainder` builds its table from the polynomial.
+BENCHMARK_LIKENESS_SQL = f"""
+WITH
+remainder AS (
+    SELECT list(list_reduce(
+        range(8), lambda crc, step: xor(crc >> 1, (crc & 1) * {0xEDB88320}), byte) ORDER BY byte
+    ) AS of_byte
+    FROM range(256) AS bytes(byte)),
+feature AS MATERIALIZED (
+    SELECT doc_id, in_target, unnest({_ALPHANUMERIC_WORDS.format(_LOWER.format("text"))}) AS word
+    FROM (SELECT doc_id, text, false AS in_target FROM documents
+          UNION ALL SELECT NULL, text, true FROM benchmark)),
+hashed AS MATERIALIZED (
+    SELECT word, xor(list_reduce(
+        [('0x' || digits)::BIGINT FOR digits IN regexp_extract_all(hex(word), '..')],
+        lambda crc, byte: xor(of_byte[(xor(crc, byte) & 255) + 1], crc >> 8), {0xFFFFFFFF}
+    ), {0xFFFFFFFF}) % 10000 AS bucket
+    FROM (SELECT DISTINCT word FROM feature), remainder),
+counted AS (
+    SELECT bucket, count(*) FILTER (in_target) AS t, count(*) FILTER (NOT in_target) AS s
+    FROM feature JOIN hashed USING (word) GROUP BY bucket),
+gained AS (
+    SELECT bucket, floor(1000 * ln(
+        ((t + 1) * (sum(s) OVER () + 10000))::DOUBLE / ((s + 1) * (sum(t) OVER () + 10000))::DOUBLE
+    )) AS gain
+    FROM counted),
+scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(floor(avg(gain)), 0)::BIGINT AS weight,
+           weight + floor(-1000 * ln(-ln(
+               (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5)::DOUBLE / 4294967296
+           )))::BIGINT AS score
+    FROM documents
+    LEFT JOIN (feature JOIN hashed USING (word) JOIN gained USING (bucket)) USING (doc_id)
+    GROUP BY doc_id),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scored WHERE n_features >= 20 QUALIFY rank <= count(*) OVER () // 10)
+SELECT * FROM scored LEFT JOIN drawn USING (doc_id)"""
+
+_STRIPPED_LINE = r"regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')"
+
+LINE_REMOVALS_SQL = f"""
+WITH
+cut AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+placed AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM cut),
+keyed AS (SELECT *, {_LOWER.format(_STRIPPED_LINE)} AS key FROM placed),
+judged AS (
+    SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS goes FROM keyed)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id"""
+
+
+def _iteration(number: int) -> str:
+    """``nearest{number}`` from ``centre{number}``, and the centres that follow from it."""
+    return f"""
+nearest{number} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+    FROM component JOIN centre{number} USING (axis) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1),
+centre{number + 1} AS MATERIALIZED (
+    SELECT cluster, axis, coalesce(floor(sum(x) / count(x)), any_value(c))::BIGINT AS c
+    FROM centre{number}
+    LEFT JOIN (nearest{number} JOIN component USING (vec_id)) USING (cluster, axis)
+    GROUP BY cluster, axis)"""
+
+
+EMBEDDING_CLUSTERS_SQL = f"""
+WITH
+kept AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+component AS MATERIALIZED (
+    SELECT vec_id, unnest(vector) AS x, generate_subscripts(vector, 1) AS axis FROM kept),
+drawn AS (
+    SELECT vec_id, (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INTEGER AS cluster
+    FROM kept QUALIFY cluster < 16),
+centre0 AS MATERIALIZED (SELECT cluster, axis, x AS c FROM drawn JOIN component USING (vec_id)),
+{",".join(_iteration(number) for number in range(4))},
+named AS (
+    SELECT cluster, sha256(string_agg(c::VARCHAR, ',' ORDER BY axis)) AS centroid_sha256
+    FROM centre3 GROUP BY cluster)
+SELECT vec_id, cluster, distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM nearest3 JOIN named USING (cluster)"""

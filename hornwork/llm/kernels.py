@@ -93,6 +93,22 @@ def as_lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
 
 
+def as_binary(matrix: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each row."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    buffers = [None, pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(row_type, len(matrix), buffers).cast(pa.binary())
+
+
+def binary_values(rows: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that rows of bytes hold, end to end, and the bounds between the rows."""
+    rows = rows.cast(pa.large_binary())
+    _, offsets, data = rows.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[rows.offset : rows.offset + len(rows) + 1]
+    values = np.frombuffer(data[int(bounds[0]) : int(bounds[-1])], dtype)
+    return values, (bounds - bounds[0]) // values.itemsize
+
+
 def _prefer_small_batches(spark: SparkSession) -> None:
     """Limit Arrow batches, unless the session does: several copies of each lie outside the heap."""
     if spark.conf.get(_BATCH_BYTES, None) is None:

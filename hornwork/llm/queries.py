@@ -19,15 +19,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hornwork.llm import chat, urls
+from hornwork.llm.clustering import cluster_vectors
 from hornwork.llm.decontamination import find_contamination
+from hornwork.llm.importance import HashedNgrams, importance_scores
 from hornwork.llm.language import identify_language, train_language_filters
 from hornwork.llm.mixing import plan_mix
 from hornwork.llm.near_duplicates import near_duplicate_components
 from hornwork.llm.pivot_index import build_pivot_index, usable_vectors
 from hornwork.llm.quality import score_quality, train_neighbour_model
+from hornwork.llm.repeated_lines import remove_repeated_lines
 from hornwork.llm.search import top_inner_products
 from hornwork.llm.sharding import hilbert_shards
 from hornwork.llm.substrings import remove_repeated_passages
+from hornwork.llm.va_file import build_va_file
 
 N_SHARDS = 16
 SHARD_DIMENSIONS = ["lang", "source", "n_chars"]
@@ -148,12 +152,45 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 highest inner products of every 50th vector, with components in 256ths."""
-    finite = usable_vectors(read_table(spark, data_dir, "embeddings"), "double")
-    in_256ths = F.transform("vector", lambda component: F.floor(256 * component))
-    vectors = finite.select(F.col("id").alias("vec_id"), in_256ths.alias("embedding"))
+    vectors = _floored(read_table(spark, data_dir, "embeddings"), scale=256)
     return top_inner_products(build_pivot_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def benchmark_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and a tenth drawn by that."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    words = HashedNgrams(max_words=1, n_buckets=10_000)
+    scored = importance_scores(docs, benchmark, share=0.1, min_words=20, ngrams=words, seed=2024)
+    return scored.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repeated_line_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that ten documents or more have."""
+    docs = read_table(spark, data_dir, "documents")
+    cut = remove_repeated_lines(docs, min_documents=10, min_chars=1)
+    digest = F.sha2(F.coalesce("kept_text", F.lit("")), 256)
+    return cut.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 64-dimensional vector's cluster among 16, after 3 iterations on components in 64ths."""
+    vectors = _floored(read_table(spark, data_dir, "embeddings"), scale=64)
+    index = build_va_file(vectors, n_dimensions=64)
+    clustering = cluster_vectors(index, n_clusters=16, n_iterations=3, seed=1)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    clusters = F.broadcast(clustering.clusters.withColumn("centroid_sha256", digest))
+    return clustering.assignments.join(clusters, "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def _floored(embeddings: DataFrame, scale: int) -> DataFrame:
+    """The vectors whose components are all finite, times ``scale`` and rounded down."""
+    scaled = F.transform("vector", lambda component: F.floor(scale * component))
+    finite = usable_vectors(embeddings, "double")
+    return finite.select(F.col("id").alias("vec_id"), scaled.alias("embedding"))
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether a row's id falls into the fold. A null id falls into none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
+from math import floor, log
+from zlib import crc32
 
 
 def words(text: str | None) -> list[str]:
@@ -16,6 +20,10 @@ def ascii_lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def plain_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", ascii_lower(text))
+
+
 def windows(sequence: Sequence, width: int) -> list[tuple]:
     return [tuple(sequence[at : at + width]) for at in range(len(sequence) - width + 1)]
 
@@ -62,10 +70,6 @@ def passage_removals(docs: Sequence[tuple], width: int) -> dict[int, tuple[set[i
 
 def contamination(text: str | None, items: Sequence[tuple], width: int) -> tuple[int, set, list]:
     """The number of words, the places of those that are hit, and the items."""
-
-    def plain_words(text: str | None) -> list[str]:
-        return re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", ascii_lower(text))
-
     own, hit, found = plain_words(text), set(), set()
     for item_id, item_text in items:
         item = plain_words(item_text)
@@ -91,6 +95,66 @@ def top_products(vectors: Sequence[tuple], queries: Sequence[tuple], k: int) ->
     return sorted(result)
 
 
+def line_removals(docs: Sequence[tuple], min_documents: int, min_chars: int) -> list[tuple]:
+    """Each document's id, number of lines, dropped positions and kept text."""
+
+    def keys(text: str | None) -> list[str]:
+        return [ascii_lower(line.strip(" \t\n\v\f\r")) for line in (text or "").split("\n")]
+
+    counts = Counter(key for _, text in set(docs) for key in set(keys(text)))
+    common = {key for key, n in counts.items() if n >= min_documents and len(key) >= min_chars}
+    result = []
+    for doc_id, text in docs:
+        dropped = [at for at, key in enumerate(keys(text)) if key in common]
+        kept = [line for at, line in enumerate((text or "").split("\n")) if at not in dropped]
+        result.append((doc_id, len(keys(text)), dropped, text and "\n".join(kept)))
+    return result
+
+
+def ngram_buckets(text: str | None, max_words: int, n_buckets: int) -> list[int]:
+    runs = [run for n in range(1, max_words + 1) for run in windows(plain_words(text), n)]
+    return [crc32(" ".join(run).encode()) % n_buckets for run in runs]
+
+
+def importance(docs, target, share: str, min_words, max_words, n_buckets, seed) -> list[tuple]:
+    """Each document's id, numbers of words and features, weight, score and rank."""
+    features = [ngram_buckets(text, max_words, n_buckets) for _, text in docs]
+    s = Counter(bucket for own in features for bucket in own)
+    t = Counter(bucket for text in target for bucket in ngram_buckets(text, max_words, n_buckets))
+    s_all, t_all = s.total() + n_buckets, t.total() + n_buckets
+    gains = {b: floor(1000 * log((t[b] + 1) * s_all / ((s[b] + 1) * t_all))) for b in s}
+
+    scored = []
+    for (doc_id, text), own in zip(docs, features):
+        weight = sum(gains[bucket] for bucket in own) // max(len(own), 1)
+        name = f"{seed}" if doc_id is None else f"{seed}:{doc_id}"
+        uniform = (int(sha256(name.encode()).hexdigest()[:8], 16) + 0.5) / 2**32
+        score = weight + floor(-1000 * log(-log(uniform)))
+        scored.append([doc_id, len(plain_words(text)), len(own), weight, score, None])
+    eligible = [row for row in scored if row[1] >= min_words]
+    eligible.sort(key=lambda row: (-row[4], row[0] is not None, row[0]))
+    for rank, row in enumerate(eligible[: int(Fraction(share) * len(eligible))], start=1):
+        row[5] = rank
+    return list(map(tuple, scored))
+
+
+def k_means(vectors: Sequence[tuple], k: int, n_iterations: int, seed: int) -> tuple[list, list]:
+    """The sorted ids, clusters and squared distances, and the centroids."""
+
+    def nearest(vector: list[int]) -> tuple[int, int]:
+        squares = [sum((a - b) ** 2 for a, b in zip(vector, centre)) for centre in centroids]
+        return squares.index(min(squares)), min(squares)
+
+    drawn = sorted((sha256(f"{seed}:{vec_id}".encode()).digest(), own) for vec_id, own in vectors)
+    centroids = [vector for _, vector in drawn[:k]]
+    for _ in range(n_iterations):
+        assigned = [(nearest(vector)[0], vector) for _, vector in vectors]
+        for number in {cluster for cluster, _ in assigned}:
+            members = [vector for cluster, vector in assigned if cluster == number]
+            centroids[number] = [sum(values) // len(members) for values in zip(*members)]
+    return sorted((vec_id, *nearest(vector)) for vec_id, vector in vectors), centroids
+
+
 def covered(spans) -> set[int]:
     """The places inside half-open spans, which must be in order and apart."""
     assert all(one[1] < other[0] for one, other in zip(spans, spans[1:]))

@@ -15,6 +15,9 @@ STATED_JOBS = {
     queries.url_verdicts: definitions.URL_VERDICTS_SQL,
     queries.benchmark_contamination: definitions.CONTAMINATION_SQL,
     queries.nearest_embeddings: definitions.TOP_INNER_PRODUCTS_SQL,
+    queries.benchmark_likeness: definitions.BENCHMARK_LIKENESS_SQL,
+    queries.repeated_line_removals: definitions.LINE_REMOVALS_SQL,
+    queries.embedding_clusters: definitions.EMBEDDING_CLUSTERS_SQL,
 }
 CLASSIFIERS = [
     (queries.quality_scores, "labels", "quality", "predicted", (1, 3)),
