@@ -17,6 +17,8 @@ _SLICES_WORTH_SPREADING = 8
 # copies of rows that cells need stay under 2% of the result.
 _CELL_SIDE = 128
 _CELL = ["_left", "_right"]
+# A row with no more partners than this is not worth moving to another task.
+_FEW_PARTNERS = 8
 
 
 def balanced_join(
@@ -70,19 +72,22 @@ def pairing_join(
     shuffle partitions. Their number is stated outright, as Spark would otherwise merge them by
     their few input bytes. No cell takes more than about ``slice_rows`` rows of either side.
 
-    A ``right`` table that was measured small is broadcast, and a cell is then one left row with
-    one slice of its partners. Otherwise both sides are read up to twice more to size the grids.
+    A ``right`` table that was measured small is broadcast. A left row with few partners then meets
+    them where it lies, and a cell is one of the other left rows with one slice of its partners.
+    Otherwise both sides are read up to twice more to size the grids.
     """
     spark, keys = left.sparkSession, list(on)
     n_tasks, slice_rows = shuffle_partitions(spark), slice_rows or hot_key_rows(spark)
     table, right = (right, right.df) if isinstance(right, Table) else (None, right)
     key = _key_hash(left, right, keys)
     if table and table.is_small:
-        n_slices = F.ceil(F.count("*") / min(slice_rows, _CELL_SIDE)).alias("_right")
-        crowded = right.groupBy(key.alias("_key")).agg(F.lit(1).alias("_left"), n_slices)
-        grid = table.derive(crowded.where("_right > 1"))
-        cells = _spread(left, key, grid, *_CELL)
-        left = cells.repartition(n_tasks, *cells.columns)
+        counts = right.groupBy(key.alias("_key")).count().where(F.col("count") > _FEW_PARTNERS)
+        n_slices = f"ceil(`count` / {min(slice_rows, _CELL_SIDE)})"
+        grid = table.derive(counts.selectExpr("_key", "1 AS _left", f"{n_slices} AS _right"))
+        crowded_keys, is_crowded = F.broadcast(grid.df), key == F.col("_key")
+        cells = _spread(left.join(crowded_keys, is_crowded, "left_semi"), key, grid, *_CELL)
+        staying = left.join(crowded_keys, is_crowded, "left_anti").select("*", F.lit(0), F.lit(0))
+        left = cells.repartition(n_tasks, *cells.columns).union(staying)
         right = F.broadcast(_spread(right, key, grid, *_CELL[::-1]))
     else:
         grid = _pairing_grid(_sides(key, left, right), slice_rows)

@@ -34,6 +34,14 @@ def test_pairing_join_equals_plain_join(spark, as_at_scale, broadcast_bytes):
     assert rows(pairing_join(left, store(right), ["key"])) == rows(left.join(right, "key"))
 
 
+def test_rows_with_few_partners_are_paired_where_they_lie(spark):
+    left = spark.range(300, numPartitions=3).selectExpr("id % 100 AS key", "id DIV 100 AS home")
+    right = store(spark.range(600).selectExpr("greatest(id - 500, 0) AS key", "id"))
+    paired = pairing_join(left, right, ["key"]).withColumn("task", F.spark_partition_id())
+    homes_of = paired.groupBy(F.col("key") == 0).agg(F.count_distinct("home", "task"))
+    assert dict(homes_of.collect())[False] == 3 < dict(homes_of.collect())[True]
+
+
 def test_slices_have_the_size_asked_for_however_many_that_takes(spark):
     sides = spark.range(50_100).selectExpr("7L AS _key", "id < 50000 AS is_left")
     assert rows(joins._pairing_grid(sides, slice_rows=20).df) == [(7, 2500, 5)]
