@@ -6,25 +6,27 @@ import logging
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hornwork.functions.shapes import RULE_TYPES
+from hornwork.jobs.batches import RuleBatch, prepared_batches
+from hornwork.jobs.provenance import bind_to_inputs
 from hornwork.operators import encoding, lines
-from hornwork.operators.body_join import atom_sizes
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.inference import infer_facts
 from hornwork.operators.profiling import distinct_predicates, find_hubs
 from hornwork.operators.pruning import prune_rules
-from hornwork.operators.rules import BODY, RuleSet, rule_confidence
-from hornwork.operators.scoring import measure_rules, mine_rules, reliable_rules
+from hornwork.operators.rules import BODY, Rules, RuleSet, rule_confidence
+from hornwork.operators.scoring import mine_rules, reliable_rules
 from hornwork.plans.concurrency import run_together
 from hornwork.plans.ordering import number_rows
 from hornwork.plans.scratch import materialize
 from hornwork.settings import MAX_DEGREE
+from hornwork.sources.clustered import ClusteredFacts
 from hornwork.sources.files import Location
 from hornwork.sources.run_files import RunFiles
 from hornwork.sources.text import InputFiles, read_fact_lines, read_rules, read_schema
@@ -52,11 +54,13 @@ def mine_files(
     """Score the candidate rules in ``rules_path``, where ``%d`` stands for the rule type.
 
     The types are scored in turn, and each type's rules in at most ``n_parts`` successive batches,
-    which bounds the shuffle in flight and changes no count.
+    which bounds the shuffle in flight and changes no count. The encoded facts are stored by
+    predicate, and each type or batch reads only the files of the predicates that it names.
 
     Invalid lines are quarantined, or fail the run if ``strict``. An output root that already holds
     results is refused, unless ``reuse_output`` asks to keep what is finished there and add the
-    rest. ``stop_after_type`` ends the run early; :func:`resume_mining` finishes it.
+    rest. That too is refused if an input file has another path, size or time than it had.
+    ``stop_after_type`` ends the run early; :func:`resume_mining` finishes it.
     """
     files = RunFiles(Location(spark, output_root), sorted(set(rule_types)))
     if not files.rule_types or not set(files.rule_types) <= set(RULE_TYPES):
@@ -68,11 +72,12 @@ def mine_files(
 
     with _run_log(spark, log_file) as log:
         attempt = _Attempt(files, log, max_degree, n_parts)
+        inputs = InputFiles(facts_path, schema_path, rules_path)
         if files.has_encoding():
+            _bind_to_files(inputs, files)
             facts, rules = _load_encoding(files)
         else:
             with attempt.timed("encoding"):
-                inputs = InputFiles(facts_path, schema_path, rules_path)
                 facts, rules = encode_files(inputs, files, strict)
         attempt.mine(facts, rules, stop_after_type)
     return files
@@ -103,12 +108,16 @@ def encode_files(
         lines.require_sound(fact_lines)
         lines.require_sound(rule_lines)
 
+    def start_output() -> None:
+        _bind_to_files(inputs, files)
+        files.write_quarantine(lines.line_faults(fact_lines, rule_lines))
+
     triples = lines.sound(fact_lines).select(*TRIPLE)
     entities, rules, _ = run_together(
         spark,
         lambda: encoding.entity_dictionary(triples),
         lambda: materialize(encoding.encode_rules(lines.candidate_rules(rule_lines), predicates)),
-        lambda: files.write_quarantine(lines.line_faults(fact_lines, rule_lines)),
+        start_output,
     )
     facts = materialize(encoding.encode_facts(triples, predicates, entities))
     files.write_encoding(facts, entities, predicates, rules)
@@ -166,21 +175,18 @@ class _Attempt:
         missing = [rule_type for rule_type in files.rule_types if not files.has_stats(rule_type)]
         due = [n for n in missing if stop_after_type is None or n <= stop_after_type]
         with self.timed("mining"):
-            with self.timed("profiling"):
-                hubs, sizes, n_given = run_together(
+            with self.timed("profiling, pruning and storing by predicate"):
+                (kept, n_kept), n_given, clustered = run_together(
                     files.spark,
-                    lambda: self._profile(facts),
-                    lambda: materialize(atom_sizes(facts)),
+                    lambda: self._profile_and_prune(facts, rules),
                     lambda: _count_by_type(rules),
+                    lambda: ClusteredFacts.store(facts),
                 )
-            with self.timed("pruning and planning"):
-                kept, n_kept = self._assign_batches(RuleSet.of(prune_rules(rules, hubs)))
-                plan = partial(self._plan, facts, sizes)
-                planners = [partial(plan, kept.of_type(n), n_kept[n]) for n in due]
-                plans = run_together(files.spark, *planners)
-            for n, batches in zip(due, plans):
-                self.log(f"type {n}: {n_given[n]} rules before pruning, {n_kept[n]} after")
-                self._score(n, n_kept[n], batches)
+            parts = (part for n in due for part in self._parts(kept.of_type(n), n_kept[n]))
+            with closing(prepared_batches(clustered, parts)) as batches:
+                for n in due:
+                    self.log(f"type {n}: {n_given[n]} rules before pruning, {n_kept[n]} after")
+                    self._score(n, n_kept[n], batches)
         if due == missing:
             with self.timed("publishing"):
                 publish_scores(files.stats(), files.predicates(), files)
@@ -192,12 +198,17 @@ class _Attempt:
         yield
         self.log(f"{step} took {time.monotonic() - started:.1f} s")
 
-    def _profile(self, facts: DataFrame) -> DataFrame:
-        if self.files.has_profile():
-            return self.files.hubs()
-        hubs = materialize(find_hubs(facts, self.max_degree))
-        self.files.write_profile(hubs, distinct_predicates(facts))
-        return hubs
+    def _profile_and_prune(self, facts: DataFrame, rules: DataFrame) -> tuple[RuleSet, Counter]:
+        """The unpruned rules with their batches, and their number by type."""
+        files = self.files
+        hubs = files.hubs() if files.has_profile() else find_hubs(facts, self.max_degree)
+        hubs = materialize(hubs)
+        kept, _ = run_together(
+            files.spark,
+            lambda: self._assign_batches(RuleSet.of(prune_rules(rules, hubs))),
+            lambda: files.write_profile(hubs, distinct_predicates(facts)),
+        )
+        return kept
 
     def _batch_size(self, n_rules: int) -> int:
         return n_rules // self.n_parts + 1
@@ -219,26 +230,29 @@ class _Attempt:
         self.files.write_batches(planned)
         return RuleSet(rules.table.derive(planned, growth=2), rules.needs_join), counts
 
-    def _plan(
-        self, facts: DataFrame, sizes: DataFrame, rules: RuleSet, n_rules: int
-    ) -> list[DataFrame]:
-        """The statistics of each batch of one type. No derivation is made until they are read."""
-        if self._n_batches(n_rules) <= 1:
-            return [measure_rules(facts, rules, sizes)]
+    def _parts(self, rules: RuleSet, n_rules: int) -> list[Rules]:
+        """The rules of each batch of one type. A type without rules has one empty part."""
         numbers = range(1, self._n_batches(n_rules) + 1)
-        return [measure_rules(facts, rules.df.where(F.col("batch") == n), sizes) for n in numbers]
+        if len(numbers) <= 1:
+            return [rules]
+        return [rules.df.where(F.col("batch") == number) for number in numbers]
 
-    def _score(self, rule_type: int, n_rules: int, batches: list[DataFrame]) -> None:
-        """Write one type's statistics, finishing each batch before the next starts."""
+    def _score(self, rule_type: int, n_rules: int, batches: Iterator[RuleBatch]) -> None:
+        """Write one type's statistics, finishing each batch before the next reads a fact."""
         name, n_batches = f"type {rule_type}", self._n_batches(n_rules)
         self.log(f"{name}: batch size {self._batch_size(n_rules)}, {n_batches} batches")
+
+        def next_stats() -> DataFrame:
+            batch = next(batches)
+            self.log(f"{name}: reading {len(batch.files)} fact files")
+            return batch.stats()
+
+        def finished(number: int) -> DataFrame:
+            with self.timed(f"{name}: batch {number} of {n_batches}"):
+                return materialize(next_stats())
+
         with self.timed(f"{name}: scoring"):
-            scored = []
-            for number, stats in enumerate(batches, start=1):
-                if n_batches > 1:
-                    with self.timed(f"{name}: batch {number} of {n_batches}"):
-                        stats = materialize(stats)
-                scored.append(stats)
+            scored = map(finished, range(1, n_batches + 1)) if n_batches > 1 else [next_stats()]
             together = reduce(lambda stats, more: stats.union(more), scored)
             self.files.write_stats(rule_type, together, self.number)
 
@@ -247,6 +261,10 @@ def _count_by_type(rules: DataFrame) -> Counter:
     return Counter(dict(rules.groupBy("rule_type").count().collect()))
 
 
+def _bind_to_files(inputs: InputFiles, files: RunFiles) -> None:
+    bind_to_inputs(files.root, input_files=inputs.listing(files.spark, files.rule_types))
+
+
 def _load_encoding(files: RunFiles) -> list[DataFrame]:
     tables = (files.facts(), files.candidates())
     return run_together(files.spark, *[partial(materialize, table) for table in tables])

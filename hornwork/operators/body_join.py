@@ -23,10 +23,10 @@ _MEETING_KEY = ["slot", "via"]
 _UNITS = ("rows", "bytes")
 
 
-def atom_sizes(facts: DataFrame) -> DataFrame:
-    """``pred, size``: the ``rows`` and ``bytes`` of each predicate's facts."""
+def atom_sizes(facts: DataFrame, *aggregates: Column) -> DataFrame:
+    """``pred, size``: the ``rows`` and ``bytes`` of each predicate's facts, and any aggregates."""
     size = F.struct(F.count("*").alias("rows"), F.sum(row_bytes(facts)).alias("bytes"))
-    return facts.groupBy("pred").agg(size.alias("size"))
+    return facts.groupBy("pred").agg(size.alias("size"), *aggregates)
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,11 @@ class BodyJoin:
         both = bodies.withColumn("backwards", F.explode(F.lit([False, True])))
         return cls(store(_routes(both, settings), widest_slot=F.max("slot_width")), settings)
 
+    @property
+    def broadcasts_partners(self) -> bool:
+        """Whether the partner facts of routes :meth:`from_smaller_atom` fit a broadcast."""
+        return self._with_partner_size(self.routes.df).is_small
+
     def starts(self, facts: DataFrame) -> DataFrame:
         """``body_id, backwards, slot, via, near`` for each fact and route that starts at it."""
         routes = self.routes.select("body_id", "backwards", "slot", "pred", "side", *self.settings)
@@ -85,9 +90,8 @@ class BodyJoin:
         The derivations through a popular entity are spread over all tasks, in groups of at most
         about ``max_group_size`` facts of each atom.
         """
-        measured = self.routes.metrics
-        if "partner_bytes" in measured:
-            partners = Table(partners, *[measured[f"partner_{unit}"] or 0 for unit in _UNITS])
+        if "partner_bytes" in self.routes.metrics:
+            partners = self._with_partner_size(partners)
         key = [*_MEETING_KEY, *also_on]
         return _as_derivations(pairing_join(starts, partners, key, max_group_size))
 
@@ -104,6 +108,15 @@ class BodyJoin:
         partners = narrowed(self.partners(facts), starts, _MEETING_KEY)
         return _as_derivations(pairing_join(partners, starts, _MEETING_KEY))
 
+    def reached_from(self, seeds: DataFrame, facts: DataFrame) -> DataFrame:
+        """The ``far`` end of each fact that a seed meets, without listing the derivations."""
+        meeting_points = store(self.starts(seeds).select(*_MEETING_KEY).distinct())
+        met = balanced_join(self.partners(facts), meeting_points, _MEETING_KEY, "left_semi")
+        return met.select("far")
+
+    def _with_partner_size(self, rows: DataFrame) -> Table:
+        return Table(rows, *[self.routes.metrics[f"partner_{unit}"] or 0 for unit in _UNITS])
+
 
 def _settings_of(bodies: DataFrame) -> list[str]:
     return bodies.drop("body_id", *BODY).columns

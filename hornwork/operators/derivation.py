@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hornwork.functions.shapes import both_ends, ends, has_two_atoms
 from hornwork.operators.body_join import BodyJoin, atom_sizes
-from hornwork.operators.facts import TRIPLE
+from hornwork.operators.facts import TRIPLE, entities
 from hornwork.operators.profiling import POSITION
 from hornwork.operators.rules import BODY_PREDICATES, Rules, RuleSet
 from hornwork.plans.joins import balanced_join, narrowed
@@ -41,21 +41,24 @@ def two_atom_derivations(
     rules: RuleSet,
     skipping: Table | None = None,
     max_group_size: int | None = None,
-    sizes: DataFrame | None = None,
+    join: BodyJoin | None = None,
+    between: Table | None = None,
 ) -> DataFrame:
     """The derivations of the two-atom bodies, except through the ``body_id, via`` in ``skipping``.
 
     An entity with more than about ``max_group_size`` facts in an atom is spread over many tasks.
-    A job that applies several rule sets can pass the facts' :func:`atom_sizes`, to find them once.
+    ``join`` may give the bodies' routes, if they are known. ``between`` may list entities, and only
+    the derivations that have both ends among them are then made.
     """
     flags = _flags_of(facts)
     facts = facts.select(*TRIPLE, *flags)
-    sizes = atom_sizes(facts) if sizes is None else sizes
-    join = BodyJoin.from_smaller_atom(rules.bodies().df, sizes)
+    join = join or BodyJoin.from_smaller_atom(rules.bodies().df, atom_sizes(facts))
     starts = join.starts(facts)
     if skipping is not None:
         starts = balanced_join(starts, skipping, ["body_id", "via"], "left_anti")
     partners = join.partners(facts).withColumnsRenamed({flag: f"partner_{flag}" for flag in flags})
+    if between is not None:
+        starts, partners = _among(between, starts, "near"), _among(between, partners, "far")
     derived = join.meet(starts, partners, max_group_size=max_group_size)
     return derived.selectExpr(*PAIR, "via", *[f"{f} AND partner_{f} AS {f}" for f in flags])
 
@@ -64,13 +67,17 @@ def derivations(
     facts: DataFrame,
     rules: RuleSet,
     max_group_size: int | None = None,
-    sizes: DataFrame | None = None,
+    join: BodyJoin | None = None,
+    between: Table | None = None,
 ) -> DataFrame:
-    """The derivations of all bodies. Variables may be equal, and one fact may fill both atoms."""
+    """The derivations of all bodies. Variables may be equal, and one fact may fill both atoms.
+
+    The options are those of :func:`two_atom_derivations`, and concern only such bodies.
+    """
     direct = one_atom_derivations(facts.select(*TRIPLE, *_flags_of(facts)), rules.bodies())
     if not rules.needs_join:
         return direct
-    joined = two_atom_derivations(facts, rules, max_group_size=max_group_size, sizes=sizes)
+    joined = two_atom_derivations(facts, rules, None, max_group_size, join, between)
     return direct.unionByName(joined)
 
 
@@ -148,6 +155,14 @@ class Consequences:
         direct = one_atom_derivations(seeds.df, self.rules.bodies())
         return direct.unionByName(joined.drop("backwards"), allowMissingColumns=True)
 
+    def ends(self, seeds: DataFrame, facts: DataFrame) -> DataFrame:
+        """The entities of the seeds, and those at the ends of the derivations :meth:`of` them."""
+        return entities(seeds).union(self._join.reached_from(seeds, facts)).distinct()
+
+
+def _among(listed: Table, rows: DataFrame, column: str) -> DataFrame:
+    return balanced_join(rows, listed.derive(listed.df.toDF(column)), column, "left_semi")
+
 
 def _flags_of(facts: DataFrame) -> list[str]:
     return [name for name, data_type in facts.dtypes if data_type == "boolean"]

@@ -85,12 +85,17 @@ class RuleSet:
         bodies = self.with_two_atoms().bodies()
         return bodies.derive(bodies.df.select("body_id", "rule_type", F.inline(F.array(*atoms))), 2)
 
+    def predicates(self, roles: Sequence[str] = RULE_PREDICATES) -> Table:
+        """The ``pred`` that each rule has in each of the roles."""
+        named = self.df.select(F.explode(F.array(*roles)).alias("pred"))
+        return self.table.derive(named, len(roles))
+
     def relevant(self, rows: DataFrame, roles: Sequence[str] = RULE_PREDICATES) -> DataFrame:
         """The rows whose ``pred`` some rule has in one of the roles.
 
         For a short rule set this is a list of names, which Spark pushes into the scan.
         """
-        used = self.select(F.explode(F.array(*roles)).alias("pred"))
+        used = self.predicates(roles)
         if self.table.n_rows > _MAX_RULES_FOR_NAME_LIST:
             return balanced_join(rows, used.distinct(), "pred", "left_semi")
         names = used.df.toArrow()["pred"].drop_null().unique().to_pylist()

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
@@ -14,8 +15,22 @@ from pyspark.util import inheritable_thread_target
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at once, so one fills the cores another leaves idle; return their results."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
-        ]
+        running = [_start(pool, spark, action) for action in actions]
         return [action.result() for action in running]
+
+
+def run_ahead(
+    spark: SparkSession, actions: Iterable[Callable[[], Any]], n_ahead: int = 3
+) -> Iterator[Any]:
+    """Yield the actions' results in order. While the caller uses one, the next few actions run."""
+    with ThreadPoolExecutor(max_workers=n_ahead) as pool:
+        running = deque()
+        for action in actions:
+            running.append(_start(pool, spark, action))
+            if len(running) > n_ahead:
+                yield running.popleft().result()
+        yield from (action.result() for action in running)
+
+
+def _start(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], Any]) -> Future:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

@@ -37,6 +37,12 @@ class InputFiles:
     schema: str
     rules: str
 
+    def listing(self, spark: SparkSession, rule_types: Sequence[int]) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of each file. None is opened."""
+        paths = [self.facts, self.schema, *(path_for(self.rules, n) for n in rule_types)]
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        return files.drop("content")
+
 
 def read_fact_lines(spark: SparkSession, path: str) -> DataFrame:
     """The checked lines of a fact dump, each ``pred subj obj``."""

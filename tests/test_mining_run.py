@@ -105,6 +105,7 @@ def test_log_has_rule_counts_and_times(finished):
     log = (finished.parent / "log").read_text()
     assert "type 6: 2 rules before pruning, 1 after" in log
     assert "type 1: batch size 3, 2 batches" in log and "type 1: batch 2 of 2 took" in log
+    assert "type 5: reading 0 fact files" in log
     steps = [line.split(":")[0] for line in log.splitlines() if line.startswith("type ")]
     assert steps == sorted(steps)
     assert all(f"type {n}: scoring took" in log for n in range(1, 7))
@@ -137,6 +138,19 @@ def test_used_output_root_is_refused(spark, inputs, finished):
         mine_files(spark, *inputs, str(finished), max_degree=3, reuse_output=True)
 
 
+def test_a_reused_output_root_takes_only_the_files_it_was_made_from(
+    spark, inputs, finished, tmp_path
+):
+    root = shutil.copytree(finished, tmp_path / "output")
+    settings = {"max_degree": 2, "n_parts": 2, "reuse_output": True}
+    untouched = files_in(root)
+    mine_files(spark, *inputs, str(root), **settings)
+    assert untouched.items() <= files_in(root).items()
+    other_facts = write_lines(tmp_path / "facts", samples.FAMILY_FACTS[1:])
+    with pytest.raises(ValueError, match="other input_files"):
+        mine_files(spark, other_facts, *inputs[1:], str(root), **settings)
+
+
 def test_strict_mode_quotes_the_line(spark, inputs, tmp_path):
     with pytest.raises(InvalidLineError, match="'knows ann'"):
         mine_files(spark, *inputs, str(tmp_path / "mined"), strict=True)
