@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hornwork.jobs.provenance import bind_to_inputs
 from hornwork.operators.changes import Edit, check_changes, last_changes
 from hornwork.operators.derivation import Consequences
-from hornwork.operators.facts import TRIPLE, dedup_facts, edges
+from hornwork.operators.facts import TRIPLE, complete_triples, dedup_facts, edges
 from hornwork.operators.inference import infer_new_facts
 from hornwork.operators.lines import faulty
 from hornwork.operators.profiling import PLACE, degrees
@@ -33,7 +33,11 @@ class FactStore:
         self.quarantine = VersionedTable(root / "quarantine")
 
     def create(self, rows: DataFrame) -> None:
-        """Store the initial facts, which precede every change, unless that was done before."""
+        """Store the initial facts, which precede every change, unless that was done before.
+
+        A store that was created from other rows is refused.
+        """
+        bind_to_inputs(self.table.location, facts=complete_triples(rows))
         untouched = {
             "present": F.lit(True),
             "change_id": F.lit(None).cast("long"),
@@ -104,9 +108,12 @@ class HubStore:
         held = narrowed(self.degrees.read(version - 1), steps, PLACE).toDF(*PLACE, "old_degree")
         moved = steps.df.join(held, PLACE, "left").fillna(0, "old_degree")
         moved = materialize(moved.withColumn("degree", F.col("old_degree") + F.col("step")))
-        self.degrees.commit(moved.select(*PLACE, "degree"), version)
         ever_hubs = moved.where(F.greatest("old_degree", "degree") > self.max_degree)
-        self.table.commit(ever_hubs.select(*PLACE, "degree"), version)
+        run_together(
+            moved.sparkSession,
+            lambda: self.degrees.commit(moved.select(*PLACE, "degree"), version),
+            lambda: self.table.commit(ever_hubs.select(*PLACE, "degree"), version),
+        )
         return materialize(self._hubs(self.table.read(version)))
 
     def _hubs(self, places: DataFrame) -> DataFrame:
@@ -148,15 +155,21 @@ class ScoreStore:
         kept = prune_rules(touched, self.hubs.update(edit, version)) if self.hubs else touched
         was_pruned = F.col("support").isNull()
         live = store(kept.join(stored, "rule_id"), n_revived=F.count_if(was_pruned))
-        running = live.df.where(~was_pruned)
-        parts = edit.score_shifts(Consequences(RuleSet.of(running)))
-        parts = parts.union(running.select("rule_id", *COUNTS))
+        running, revived = live.df.where(~was_pruned), live.df.where(was_pruned).select(*RULE)
+        counting = [lambda: edit.score_shifts(RuleSet.of(running))]
         if live.metrics["n_revived"]:
-            revived = measure_all_rules(edit.after, live.df.where(was_pruned).select(*RULE))
-            parts = parts.union(revived.select("rule_id", *COUNTS))
+            counting.append(lambda: self._score_afresh(edit, RuleSet.of(revived)))
+        parts = running.select("rule_id", *COUNTS)
+        for counts in run_together(parts.sparkSession, *counting):
+            parts = parts.union(counts)
         totals = parts.groupBy("rule_id").agg(*[F.sum(count).alias(count) for count in COUNTS])
         return self._padded(totals, touched)
 
+    @staticmethod
+    def _score_afresh(edit: Edit, rules: RuleSet) -> DataFrame:
+        facts = materialize(rules.relevant(edit.after))
+        return materialize(measure_all_rules(facts, rules).select("rule_id", *COUNTS))
+
     @staticmethod
     def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
         old = old.withColumnsRenamed({count: f"old_{count}" for count in COUNTS})

@@ -13,13 +13,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hornwork.operators.derivation import Consequences, label_predictions, with_heads
+from hornwork.operators.derivation import Consequences, derivations, label_predictions, with_heads
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.inference import rule_at_priority
 from hornwork.operators.lines import sound
 from hornwork.operators.proving import prove
-from hornwork.operators.rules import RULE_PREDICATES
-from hornwork.plans.joins import balanced_join, narrowed
+from hornwork.operators.rules import COUNTS, RULE_PREDICATES, RuleSet
+from hornwork.operators.tallying import Tally
+from hornwork.plans.concurrency import run_together
+from hornwork.plans.joins import attach, balanced_join, narrowed
 from hornwork.plans.scratch import Table, materialize, store
 
 ADD = "add"
@@ -77,18 +79,13 @@ class Edit:
     @cached_property
     def graph(self) -> DataFrame:
         """Every triple that is a fact at either time, with flags ``before`` and ``after``."""
-        removed = self.flips.where(~F.col("present"))
-        old = balanced_join(self.before, removed, TRIPLE, "left").select(
-            *TRIPLE, F.lit(True).alias("before"), F.col("present").isNull().alias("after")
-        )
-        added = self.flips.df.where("present").select(*TRIPLE, F.lit(False), F.lit(True))
-        graph = old.union(added)
+        graph = self._with_flips(self.before)
         return graph if self.flips.is_small else materialize(graph)
 
     @property
     def after(self) -> DataFrame:
         """The facts once the edit is made."""
-        return self.graph.where("after").select(*TRIPLE)
+        return self._with_flips(self.before).where("after").select(*TRIPLE)
 
     def touching(self, rules: DataFrame) -> DataFrame:
         """The rules that name a predicate with a flip. No other rule's figures can change."""
@@ -119,32 +116,38 @@ class Edit:
             )
             .where("differs")
         )
-        facts = narrowed(self.after, revised, TRIPLE)
+        facts = narrowed(self.graph.where("after"), revised, TRIPLE)
         labelled = label_predictions(revised.df.drop("differs"), facts)
         standing = rule_at_priority(labelled, rules, "confidence", "rule_id")
         return store(standing.withColumnRenamed("known", "is_fact"))
 
-    def score_shifts(self, consequences: Consequences) -> DataFrame:
-        """``rule_id, support, n_predictions``: what the edit adds to each rule's counts."""
-        rules = consequences.rules
-        reached = with_heads(self._affected_derivations(consequences), rules, "rule_id")
-        relabelled = balanced_join(self.flips.df, rules.select("pred", "rule_id"), "pred")
-        goal = ["rule_id", *TRIPLE]
-        goals = store(reached.select(*goal).union(relabelled.select(*goal)).distinct())
-        known = narrowed(self.graph, goals, TRIPLE).toDF(*TRIPLE, "known_before", "known_after")
-
-        def supported(era: str) -> Column:
-            return F.count_if(F.col(era) & F.col(f"known_{era}"))
-
-        return (
-            prove(goals.df, self.graph, rules, _ERAS)
-            .join(known, TRIPLE, "left")
-            .groupBy("rule_id")
-            .agg(
-                (supported("after") - supported("before")).alias("support"),
-                (F.count_if("after") - F.count_if("before")).alias("n_predictions"),
-            )
+    def score_shifts(self, rules: RuleSet) -> DataFrame:
+        """``rule_id, support, n_predictions``: what the edit adds to each rule's counts.
+
+        A pair can gain or lose a derivation or a fact only if a flip reaches both its ends. The
+        pairs between such entities are counted again, for both times in one pass, and once for all
+        rules that share a body. So a small edit costs its neighbourhood, and none costs much more
+        than scoring afresh.
+        """
+        before, flips = rules.relevant(self.before), rules.relevant(self.flips.df).select(*TRIPLE)
+        tally, ends = run_together(
+            before.sparkSession,
+            lambda: Tally(rules),
+            lambda: store(Consequences(rules).ends(flips, before.union(flips))),
+        )
+        listed = ends.select("entity", F.lit(True))
+        marked = attach(before, listed, subj_is_end="subj", obj_is_end="obj")
+        nearby = materialize(self._with_flips(marked.where("subj_is_end OR obj_is_end")))
+        shifts = tally.count_shifts(derivations(nearby, rules, between=ends), nearby)
+        return shifts.select("rule_id", *COUNTS)
+
+    def _with_flips(self, facts: DataFrame) -> DataFrame:
+        """Some of the earlier facts and all the added ones, with flags ``before`` and ``after``."""
+        removed = self.flips.where(~F.col("present"))
+        old = balanced_join(facts, removed, TRIPLE, "left").select(
+            *TRIPLE, F.lit(True).alias("before"), F.col("present").isNull().alias("after")
         )
+        return old.union(self.flips.df.where("present").select(*TRIPLE, F.lit(False), F.lit(True)))
 
     def _affected_derivations(self, consequences: Consequences) -> DataFrame:
         return consequences.of(self.flips.select(*TRIPLE), self.graph.select(*TRIPLE))

@@ -28,13 +28,11 @@ def prove(
 ) -> DataFrame:
     """``rule_id, pred, subj, obj, n_derivations`` for each goal and rule that predicts it.
 
-    ``goals`` holds distinct triples, optionally each with the one ``rule_id`` to try.
-    ``flags`` names boolean columns of ``facts`` that each select a subgraph; the result has them
-    too, true where that subgraph alone yields the prediction.
+    ``goals`` holds distinct triples. ``flags`` names boolean columns of ``facts`` that each select
+    a subgraph; the result has them too, true where that subgraph alone yields the prediction.
     """
     rules = RuleSet.of(rules)
-    key = ["pred", "rule_id"] if "rule_id" in goals.columns else ["pred"]
-    attempts = store(balanced_join(goals, rules.select("rule_id", "pred", *BODY), key))
+    attempts = store(balanced_join(goals, rules.select("rule_id", "pred", *BODY), "pred"))
     usable = rules.relevant(facts, BODY_PREDICATES)
 
     halfway = _first_premises(attempts.where(has_two_atoms()), usable)

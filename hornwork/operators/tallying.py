@@ -12,7 +12,7 @@ A large rule set is cut into pages with separate bits, which keeps the rows narr
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from hornwork.plans.scratch import store
 
 RULES_PER_PAGE = 2048
 _WORD_BITS = 64
+_PAIR_ON_PAGE = ["page", "subj", "obj"]
 
 
 class Tally:
@@ -51,19 +52,31 @@ class Tally:
         """The rules that predict anything, with a count per mark and ``n_predictions``."""
         return self.count(self.pair_sets(derived, marks), list(marks))
 
+    def count_shifts(self, derived: DataFrame, facts: DataFrame) -> DataFrame:
+        """What each rule's counts gain from the rows flagged ``before`` to those flagged ``after``.
+
+        Pairs whose sets are the same at both times are dropped before they are unpacked.
+        """
+        signs = {"before": -1, "after": 1}
+        eras = [
+            F.struct(
+                _bit_set(0, self._body_words, era).alias("bodies"),
+                _bit_set(self._body_words, self._head_words, era).alias("support"),
+                F.lit(sign).alias("n_pairs"),
+            ).alias(era)
+            for era, sign in signs.items()
+        ]
+        sets = self._bits(derived, [facts], *signs).groupBy(*_PAIR_ON_PAGE).agg(*eras)
+        changed = sets.where("before.bodies != after.bodies OR before.support != after.support")
+        return self.count(changed.select("page", F.inline(F.array(*signs))), ["support"])
+
     def pair_sets(self, derived: DataFrame, marks: Mapping[str, DataFrame]) -> DataFrame:
         """``page, subj, obj, n_pairs`` with the set of ``bodies``, and one of heads per mark."""
-        bodies = self._rules.where("rule_id = body_id")
-        bodies = bodies.select("body_id", "page", F.col("body_bit").alias("bit"))
-        key = ["page", "subj", "obj"]
-        bits = balanced_join(derived, bodies, "body_id").select(*key, "bit")
         sets = [_bit_set(0, self._body_words).alias("bodies")]
-        for index, (name, triples) in enumerate(marks.items()):
-            first_word = self._body_words + index * self._head_words
-            bit = F.col("bit") + first_word * _WORD_BITS
-            bits = bits.union(self._head_bits(triples).select(*key, bit))
-            sets.append(_bit_set(first_word, self._head_words).alias(name))
-        return bits.groupBy(*key).agg(*sets, F.lit(1).alias("n_pairs"))
+        for index, name in enumerate(marks):
+            sets.append(_bit_set(self._first_word(index), self._head_words).alias(name))
+        pairs = self._bits(derived, marks.values()).groupBy(*_PAIR_ON_PAGE)
+        return pairs.agg(*sets, F.lit(1).alias("n_pairs"))
 
     def subject_sets(self, facts: DataFrame, name: str) -> DataFrame:
         """``page, subj`` with the set of heads for which the subject has a fact."""
@@ -89,16 +102,30 @@ class Tally:
             .agg(*hits, F.sum("n_pairs").alias("n_predictions"))
         )
 
+    def _bits(self, derived: DataFrame, marks: Iterable[DataFrame], *flags: str) -> DataFrame:
+        """The ``bit`` that each derivation and each marked triple sets for its pair."""
+        bodies = self._rules.where("rule_id = body_id")
+        bodies = bodies.select("body_id", "page", F.col("body_bit").alias("bit"))
+        bits = balanced_join(derived, bodies, "body_id").select(*_PAIR_ON_PAGE, *flags, "bit")
+        for index, triples in enumerate(marks):
+            bit = F.col("bit") + self._first_word(index) * _WORD_BITS
+            bits = bits.union(self._head_bits(triples).select(*_PAIR_ON_PAGE, *flags, bit))
+        return bits
+
+    def _first_word(self, mark_index: int) -> int:
+        return self._body_words + mark_index * self._head_words
+
     def _head_bits(self, triples: DataFrame) -> DataFrame:
         heads = self._rules.where("previous_head IS DISTINCT FROM head")
         heads = heads.select(F.col("head").alias("pred"), "page", F.col("head_bit").alias("bit"))
         return balanced_join(triples, heads, "pred")
 
 
-def _bit_set(first_word: int, n_words: int) -> Column:
-    """Aggregate the values of column ``bit`` that fall in a range of words, as an array of them."""
+def _bit_set(first_word: int, n_words: int, flag: str = "true") -> Column:
+    """Aggregate the flagged rows' ``bit``s that fall in a range of words, as an array of those."""
+    bit = f"shiftleft(1L, bit % {_WORD_BITS})"
     words = [
-        f"bit_or(if(bit DIV {_WORD_BITS} = {word}, shiftleft(1L, bit % {_WORD_BITS}), 0L))"
+        f"bit_or(if({flag} AND bit DIV {_WORD_BITS} = {word}, {bit}, 0L))"
         for word in range(first_word, first_word + n_words)
     ]
     return F.expr(f"array({', '.join(words)})")

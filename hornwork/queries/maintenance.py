@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from hornwork.jobs.ingestion import EncodedStore
 from hornwork.jobs.maintenance import FactStore, InferredStore, ScoreStore
 from hornwork.operators.changes import valid_adds
-from hornwork.operators.facts import diff_facts
+from hornwork.operators.facts import TRIPLE, diff_facts
 from hornwork.operators.lines import stated_triples
 from hornwork.operators.rules import COUNTS, RuleSet
+from hornwork.plans.concurrency import run_together
 from hornwork.plans.scratch import materialize, scratch_path
 from hornwork.queries.definitions import (
     DUMPED,
@@ -106,7 +107,12 @@ def rescore_after_changes(
     scores = ScoreStore(root, data.candidates(), MAX_DEGREE)
     knowledge_base = FactStore(root)
     knowledge_base.create(data.table("facts"))
-    knowledge_base.merge(data.table("fact_changes"))
+    initial_facts = knowledge_base.facts(0).select(*TRIPLE)
+    run_together(
+        spark,
+        lambda: scores.create(initial_facts),
+        lambda: knowledge_base.merge(data.table("fact_changes")),
+    )
     knowledge_base.catch_up(scores)
     return scores.changes().withColumnsRenamed({count: f"new_{count}" for count in COUNTS})
 
