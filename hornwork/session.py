@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -13,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Several copies of each Arrow batch lie outside the heap.
+    _ARROW_BATCH_BYTES: "4m",
 }
 
 
@@ -22,3 +25,9 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that sets no limit on Arrow batches the recommended one."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, RECOMMENDED_SETTINGS[_ARROW_BATCH_BYTES])
