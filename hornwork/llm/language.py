@@ -11,6 +11,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hornwork.llm.kernels import map_batches, text_slices, utf8, with_text_columns
+from hornwork.llm.offsets import with_offsets
 from hornwork.llm.words import GOLDEN, SPACE, scramble
+from hornwork.plans.scratch import materialize
 
 UNDETERMINED = "und"
 NGRAM_CHARS = 4
 MAX_LANGUAGES = 512
+# The East Asian scripts begin here. Two of their characters say as much as four letters.
+_FIRST_WIDE_CHAR = 0x2E80
+_WIDE_NGRAM_CHARS = 2
 _N_HASHES = 3
-_HASH_BITS = 64 // _N_HASHES
 _TRAINING_SLICE_BYTES = 2 * 1024**2
 # Row v says which of a byte's eight languages the mask v holds.
 _BITS_OF_MASK = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -33,34 +38,54 @@ _BITS_OF_MASK = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Language ``i`` owns bit ``i % 8`` of every slot in row ``i // 8`` of ``slices``."""
+    """Language ``i`` owns bit ``i % 8`` of every slot in row ``i // 8`` of ``slices``.
 
-    languages: list[str]
+    ``expected_scores`` lists the languages in order, each with what a new text in it should score.
+    """
+
+    expected_scores: Mapping[str, float]
     slices: np.ndarray
     false_positive_rates: np.ndarray
 
     @classmethod
-    def of(cls, ngrams: Mapping[str, np.ndarray], slot_bits: int) -> LanguageFilters:
-        """Filters of ``2 ** slot_bits`` slots for each language's n-gram hashes."""
-        if not 0 < slot_bits <= _HASH_BITS:
-            raise ValueError(f"slot_bits must lie between 1 and {_HASH_BITS}, not {slot_bits}.")
-        bits = np.zeros((len(ngrams), 1 << slot_bits), bool)
-        for own_bits, hashes in zip(bits, ngrams.values()):
-            for slots in _slots(hashes, len(own_bits)):
-                own_bits[slots] = True
-        slices = np.packbits(bits, axis=0, bitorder="little")
-        return cls(list(ngrams), slices, bits.mean(axis=1) ** _N_HASHES)
+    def of(cls, ngrams: DataFrame, expected_scores: Mapping[str, float], slot_bits: int) -> Self:
+        """Filters of ``2 ** slot_bits`` slots for rows of ``(lang, ngram)``, the n-gram hashed.
+
+        Spark sets the bits, so only the filters' words are collected, and no n-gram.
+        """
+        if not 3 <= slot_bits <= 32:
+            raise ValueError(f"slot_bits must lie between 3 and 32, not {slot_bits}.")
+        n_languages, n_slots = len(expected_scores), 1 << slot_bits
+        number = F.array_position(F.lit(list(expected_scores)), F.col("lang")) - 1
+        slots = [f"(ngram & {2**32 - 1}) + {n} * shiftright(ngram, 32)" for n in range(_N_HASHES)]
+        words = (
+            ngrams.withColumn("number", number)
+            .withColumn("slot", F.expr(f"explode(array({', '.join(slots)}))"))
+            .withColumn("byte", F.expr(f"number div 8 * {n_slots} + pmod(slot, {n_slots})"))
+            .groupBy(F.expr("byte div 8 AS word"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(byte % 8 * 8 + number % 8))) AS bits"))
+            .toArrow()
+        )
+        slices = np.zeros((-(-n_languages // 8), n_slots), np.uint8)
+        slices.ravel().view("<i8")[words["word"].to_numpy()] = words["bits"].to_numpy()
+        n_set = [np.count_nonzero(slices[n // 8] & 1 << n % 8) for n in range(n_languages)]
+        return cls(expected_scores, slices, (np.array(n_set) / n_slots) ** _N_HASHES)
+
+    @property
+    def languages(self) -> list[str]:
+        """The learned languages, those with more texts first."""
+        return list(self.expected_scores)
 
     def predict(self, texts: Sequence[bytes]) -> tuple[list[str], np.ndarray]:
         """Each text's language, and the corrected share of its n-grams that this language has."""
-        if not self.languages:
+        if not (languages := self.languages):
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         hashes, n_ngrams, has_letter = _ngram_hashes(texts)
         shares = self._popcounts(hashes, n_ngrams) / np.maximum(n_ngrams, 1)[:, None]
         chance = self.false_positive_rates
         corrected = (shares - chance) / np.maximum(1 - chance, np.finfo(float).eps)
         best = zip(corrected.argmax(axis=1), has_letter)
-        names = [self.languages[number] if known else UNDETERMINED for number, known in best]
+        names = [languages[number] if known else UNDETERMINED for number, known in best]
         return names, corrected.max(axis=1).clip(0, 1) * has_letter
 
     def _popcounts(self, hashes: np.ndarray, n_ngrams: np.ndarray) -> np.ndarray:
@@ -78,42 +103,43 @@ class LanguageFilters:
 def train_language_filters(
     docs: DataFrame,
     docs_per_language: int = 10_000,
-    ngrams_per_language: int = 10_000,
     min_relative_rate: float = 0.25,
-    slot_bits: int = 17,
+    bits_per_ngram: int = 16,
+    max_bytes: int = 64 * 1024**2,
 ) -> LanguageFilters:
-    """Learn filters from the rows of ``(text, lang)`` that have both.
-
-    A language learns from about ``docs_per_language`` texts at most, picked by their hashes. Its
-    filter holds its ``ngrams_per_language`` most frequent n-grams, among those that it uses at
-    least ``min_relative_rate`` times as often as any other language, which keeps out quotations
-    and boilerplate. These bounds and ``MAX_LANGUAGES`` fix the size of the model.
+    """Learn filters from the rows of ``(text, lang)`` that have a label and a letter.
+
+    A language learns from its ``docs_per_language`` distinct texts with the smallest hashes, so
+    repeated rows count once. Its filter holds all their n-grams that it uses at least
+    ``min_relative_rate`` times as often as any other language, which keeps out quotations and
+    boilerplate. The filters are sized for the language with the most n-grams. Where together they
+    would pass ``max_bytes``, they still hold every n-gram, and have more false positives to
+    correct. Without such rows, no language is learned.
     """
-    labelled = docs.where("lang IS NOT NULL").select("text", "lang")
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"Column lang holds more than {MAX_LANGUAGES} languages.")
-    sample = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang").where(
-        F.pmod(F.xxhash64("text"), F.col("count")) < docs_per_language
-    )
-    schema = "lang string, ngram long, n long"
-    counts = (
-        map_batches(sample.select(utf8().alias("text"), "lang"), _count_ngrams, schema)
+    sample, languages = _training_texts(docs, docs_per_language)
+    counts = materialize(
+        map_batches(sample, _count_ngrams, "lang string, ngram long, n long")
         .groupBy("lang", "ngram")
         .agg(F.sum("n").alias("n"))
     )
-    typical = _typical_ngrams(counts, ngrams_per_language, min_relative_rate).toArrow()
-    by_size = sizes.sort_by([("count", "descending"), ("lang", "ascending")])["lang"].to_pylist()
-    found = dict(zip(typical["lang"].to_pylist(), typical["ngrams"]))
-    hashes = {lang: found[lang].values.to_numpy() for lang in by_size if lang in found}
-    return LanguageFilters.of(hashes, slot_bits)
+    typical = materialize(_typical_ngrams(counts, min_relative_rate))
+    # An n-gram that was seen once stands for those that a new text will bring (Good, 1953).
+    expected = F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)) / F.max("total")
+    sizes = typical.groupBy("lang").agg(F.count("*").alias("size"), expected.alias("expected"))
+    learned = {row.lang: row for row in sizes.collect()}
+
+    wanted_slots = bits_per_ngram * max((row.size for row in learned.values()), default=0)
+    affordable_slots = max_bytes // max(-(-len(learned) // 8), 1)
+    slot_bits = max(min(wanted_slots.bit_length(), affordable_slots.bit_length() - 1), 3)
+    expected_scores = {lang: learned[lang].expected for lang in languages if lang in learned}
+    return LanguageFilters.of(typical, expected_scores, slot_bits)
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, from 0 to 1, to rows of ``text``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
-    was learned. A long text counts whole. Ties go to the language with more training rows. Each
+    was learned. A long text counts whole. Ties go to the language with more labelled texts. Each
     row is judged alone and by its text only, so ids and repeated rows do not matter. Other columns
     are kept unless they bear one of the new names. No rows give no rows.
     """
@@ -124,30 +150,51 @@ def keep_languages(
     docs: DataFrame,
     filters: LanguageFilters,
     languages: Sequence[str] | None = None,
-    min_score: float = 0.2,
+    min_relative_score: float = 0.2,
 ) -> DataFrame:
-    """The rows, with all their columns, that reach ``min_score`` in one of the ``languages``.
+    """The rows, with all their columns, that are in one of the ``languages``, by default in any.
 
-    By default, every learned language is wanted.
+    A text must reach ``min_relative_score`` times the score expected in its language, so a language
+    with few training texts or a large script is not held to the others' bar. To ask for a language
+    that was not learned, or for any when none was, is an error: all its rows would be lost.
     """
-    wanted = [name for name in languages or filters.languages if name != UNDETERMINED]
-    judged = identify_language(docs.select("text", F.struct("*").alias("row")), filters)
-    is_wanted = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
-    return judged.where(is_wanted).select("row.*")
+    wanted = set(languages or filters.languages) - {UNDETERMINED}
+    if not wanted or not wanted <= set(filters.languages):
+        asked = sorted(wanted) or "any language"
+        raise ValueError(f"Cannot keep {asked}, as the filters learned {filters.languages}.")
+    bars = {lang: min_relative_score * filters.expected_scores[lang] for lang in wanted}
+
+    def judge(texts: Sequence[bytes]) -> tuple:
+        predicted = zip(*filters.predict(texts))
+        return ([lang in bars and score >= bars[lang] for lang, score in predicted],)
+
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return with_text_columns(rows, judge, "is_wanted boolean").where("is_wanted").select("row.*")
+
+
+def _training_texts(docs: DataFrame, per_language: int) -> tuple[DataFrame, list[str]]:
+    """The sample as ``(text, lang)``, and its languages, those with more distinct texts first."""
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    hashed = labelled.select("lang", "text", F.xxhash64("text").alias("hash"))
+    placed = with_offsets(hashed.drop("text").distinct(), ["hash"], F.lit(1), "place", ["lang"])
+    last = F.max(F.when(F.col("place") < per_language, F.col("hash")))
+    cuts = placed.groupBy("lang").agg(F.count("*").alias("n_texts"), last.alias("last_hash"))
+    cuts = cuts.orderBy(F.desc("n_texts"), "lang").limit(MAX_LANGUAGES + 1).toArrow()
+    if len(cuts) > MAX_LANGUAGES:
+        raise ValueError(f"Column lang holds more than {MAX_LANGUAGES} languages.")
+    chosen = hashed.join(F.broadcast(docs.sparkSession.createDataFrame(cuts)), "lang")
+    sample = chosen.where("hash <= last_hash").select(utf8().alias("text"), "lang").distinct()
+    return sample, cuts["lang"].to_pylist()
 
 
-def _typical_ngrams(counts: DataFrame, per_language: int, min_relative_rate: float) -> DataFrame:
-    """One row per language, with the list of its typical n-grams."""
+def _typical_ngrams(counts: DataFrame, min_relative_rate: float) -> DataFrame:
+    """The counts of the n-grams that are typical of their language, with its ``total`` of all."""
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     rates = counts.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))
     return (
         rates.withColumn("highest", F.max("rate").over(Window.partitionBy("ngram")))
         .where(F.col("rate") >= min_relative_rate * F.col("highest"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= per_language)
-        .groupBy("lang")
-        .agg(F.collect_list("ngram").alias("ngrams"))
+        .drop("rate", "highest")
     )
 
 
@@ -165,7 +212,8 @@ def _ngram_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.nd
     """The hashes of all n-grams, their number in each text, and whether each text has a letter.
 
     Letters are lower-cased, and each run of other characters becomes one space. One n-gram ends at
-    every character that is left, as if spaces stood before the text.
+    every character that is left, as if spaces stood before the text. It has only its last two
+    characters if one of them is wide.
     """
     padding = " " * (NGRAM_CHARS - 1)
     decoded = [f"{padding}{text.decode(errors='replace')} " for text in texts]
@@ -180,7 +228,10 @@ def _ngram_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.nd
     is_kept[origins[:, None] + np.arange(len(padding))] = True
     chars = chars[is_kept]
     hashes = np.zeros(len(chars) - len(padding), np.uint64)
+    is_narrow, first_of_wide = chars < _FIRST_WIDE_CHAR, NGRAM_CHARS - _WIDE_NGRAM_CHARS
     for offset in range(NGRAM_CHARS):
+        if offset == first_of_wide:
+            hashes *= is_narrow[offset:-1] & is_narrow[offset + 1 :]
         hashes += chars[offset : offset + len(hashes)]
         hashes *= np.uint64(GOLDEN)
     return (
@@ -203,4 +254,6 @@ def _character_tables(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _slots(hashes: np.ndarray, n_slots: int) -> list[np.ndarray]:
-    return [(hashes >> _HASH_BITS * number) & (n_slots - 1) for number in range(_N_HASHES)]
+    """The same slots as in :meth:`LanguageFilters.of`, by double hashing."""
+    stride = hashes >> 32
+    return [(hashes + number * stride) & (n_slots - 1) for number in range(_N_HASHES)]

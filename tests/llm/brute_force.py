@@ -155,6 +155,71 @@ def k_means(vectors: Sequence[tuple], k: int, n_iterations: int, seed: int) -> t
     return sorted((vec_id, *nearest(vector)) for vec_id, vector in vectors), centroids
 
 
+def character_ngrams(text: str) -> list[str]:
+    """Four characters, or two East Asian ones, ending at each letter and after each word."""
+    spaced = "   " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+    runs = map("".join, windows(spaced, 4))
+    return [run[2:] if max(run[2:]) >= "\u2e80" else run for run in runs]
+
+
+def language_shares(labelled: Sequence[tuple], texts: Sequence[str]) -> list[dict[str, float]]:
+    """For each text, the share of its n-grams in each language's exact set of typical ones."""
+    counts = {lang: Counter() for _, lang in labelled}
+    for text, lang in set(labelled):
+        counts[lang].update(character_ngrams(text))
+    totals = {lang: own.total() for lang, own in counts.items()}
+
+    def is_typical(ngram: str, lang: str) -> bool:
+        rates = {other: own[ngram] / totals[other] for other, own in counts.items()}
+        return rates[lang] >= 0.25 * max(rates.values())
+
+    sets = {lang: {one for one in own if is_typical(one, lang)} for lang, own in counts.items()}
+    return [
+        {lang: sum(ngram in own for ngram in ngrams) / len(ngrams) for lang, own in sets.items()}
+        for ngrams in map(character_ngrams, texts)
+    ]
+
+
+def url_parts(url: str | None) -> tuple[str, str, str]:
+    """The host, the path and the canonical form."""
+    address, _, query = (url or "").partition("://")[2].partition("#")[0].partition("?")
+    host, slash, rest = address.partition("/")
+    server = ascii_lower(host).rpartition("@")[2].removeprefix("www.")
+    server = server.rpartition(":")[0] if server.endswith((":80", ":443")) else server
+    names = {parameter: parameter.partition("=")[0].lower() for parameter in query.split("&")}
+    tracking = {p for p, name in names.items() if re.fullmatch("utm_.*|[fg]b?clid|ref", name)}
+    kept = "&".join(sorted(p for p in query.split("&") if p and p not in tracking))
+    canonical = server.rstrip(".") + (slash + rest).rstrip("/") + f"?{kept}" * bool(kept)
+    return ascii_lower(host), slash + rest, canonical
+
+
+def url_verdicts(urls: Sequence, rules: Sequence[tuple], blocked: Sequence) -> list[tuple]:
+    """Each URL with its host, path and rule, whether it is listed, and its verdict."""
+    listed, result = {url_parts(url)[2] for url in blocked} - {""}, []
+    for url in urls:
+        host, path, canonical = url_parts(url)
+        fitting = [
+            (len(domain + prefix), len(domain), verdict, domain + prefix)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        otherwise = ("block" if canonical in listed else "allow", None)
+        *_, verdict, rule = max(fitting, default=otherwise)
+        result.append((url, host, path, rule, canonical in listed, verdict))
+    return result
+
+
+def golden_schedule(n_blocks: Sequence[int], step: int) -> list[tuple[int, int]]:
+    """The source and the block of each slot."""
+    owners = [source for source, count in enumerate(n_blocks) for _ in range(count)]
+    used, result = Counter(), []
+    for slot in range(len(owners)):
+        source = owners[slot * step % len(owners)]
+        result.append((source, used[source]))
+        used[source] += 1
+    return result
+
+
 def covered(spans) -> set[int]:
     """The places inside half-open spans, which must be in order and apart."""
     assert all(one[1] < other[0] for one, other in zip(spans, spans[1:]))

@@ -12,6 +12,7 @@ from hornwork.llm.language import (
     train_language_filters,
 )
 from tests.comparison import rows
+from tests.llm import brute_force
 from tests.llm.samples import TEXTS, assert_columns_survive, prose, table, with_clashing_columns
 
 LABELLED = "text string, lang string"
@@ -63,10 +64,10 @@ def test_a_text_counts_whole_and_apart_from_its_neighbours(filters):
     assert together == [next(zip(*filters.predict([text]))) for text in texts]
 
 
-def test_a_crowded_filter_does_not_win_by_false_positives():
-    rng = np.random.default_rng(0)
-    ngrams = {"crowded": rng.integers(-(2**63), 2**63, 40_000), "sparse": np.array([1])}
-    filters = LanguageFilters.of(ngrams, slot_bits=16)
+def test_a_crowded_filter_does_not_win_by_false_positives(spark):
+    owner = "if(id = 0, 'sparse', 'crowded') AS lang"
+    ngrams = spark.range(40_001).selectExpr(owner, "xxhash64(id) AS ngram")
+    filters = LanguageFilters.of(ngrams, {"crowded": 1.0, "sparse": 1.0}, slot_bits=16)
     stranger = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=50_000))
     assert filters.false_positive_rates[0] > 0.5
     assert filters.predict([stranger.encode()])[1][0] < 0.03
@@ -88,6 +89,48 @@ def test_filtering_keeps_wanted_languages_with_all_columns(spark, filters):
     assert_columns_survive(identify_language(docs, filters), replaced=["score"])
 
 
+@pytest.mark.parametrize("max_bytes, tolerance", [(2**20, 0.01), (2**12, 0.1)])
+def test_scores_match_exact_sets_of_ngrams(labelled, max_bytes, tolerance):
+    rng = random.Random(5)
+    mixed = [SYLLABLES[one] * 9 + SYLLABLES["l8"][:3] for one in SYLLABLES]
+    texts = [prose(rng, syllables, 400) for syllables in mixed]
+    examples = [row for row in rows(labelled) if row[0] and row[1] in SYLLABLES]
+    filters = train_language_filters(labelled, max_bytes=max_bytes)
+    assert filters.slices.nbytes <= max_bytes
+    found = zip(*filters.predict([text.encode() for text in texts]))
+    for (lang, score), shares in zip(found, brute_force.language_shares(examples, texts)):
+        assert lang == max(shares, key=shares.get)
+        assert score == pytest.approx(shares[lang], abs=tolerance)
+
+
+@pytest.mark.parametrize("first_char, n_chars", [(0x4E00, 3000), (0x1401, 600)])
+def test_a_language_with_a_large_script_keeps_its_unseen_documents(
+    spark, labelled, first_char, n_chars
+):
+    rng, script = random.Random(6), [chr(first_char + n) for n in range(n_chars)]
+    vocabulary = ["".join(rng.choices(script, k=rng.randint(1, 4))) for _ in range(20_000)]
+    zipf = np.cumsum(1 / np.arange(1, 20_001)).tolist()
+    texts = ["".join(rng.choices(vocabulary, cum_weights=zipf, k=300)) for _ in range(1000)]
+    docs = labelled.union(table(spark, [(text, "large") for text in texts], LABELLED))
+    kept = keep_languages(docs, train_language_filters(docs, docs_per_language=300), ["large"])
+    assert kept.where("lang = 'large'").count() >= 990
+
+
+def test_copies_of_a_text_count_once_and_their_language_is_learned(spark, labelled):
+    copies = spark.range(100_000).selectExpr("'Zwölf Wölfe würfeln' AS text", "'de' AS lang")
+    many, one = (train_language_filters(labelled.union(de), 5) for de in (copies, copies.limit(1)))
+    assert many.predict(["zwölf Würfel".encode()])[0] == ["de"]
+    assert np.array_equal(many.slices, one.slices)
+
+
+def test_keeping_a_language_that_was_not_learned_is_refused(spark, filters):
+    docs = table(spark, [("some words", None)], LABELLED)
+    with pytest.raises(ValueError, match="any language"):
+        keep_languages(docs, train_language_filters(docs))
+    with pytest.raises(ValueError, match="unheard"):
+        keep_languages(docs, filters, ["l0", "unheard"])
+
+
 def test_empty_tables(spark, filters):
     untrained = train_language_filters(table(spark, [], LABELLED))
     docs = table(spark, [(None, "words")], TEXTS)
