@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from fractions import Fraction
 from itertools import groupby
 from operator import itemgetter
 
@@ -11,130 +13,136 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hornwork.llm.components import smallest_reachable
 from hornwork.llm.kernels import map_batches
-from hornwork.plans.joins import balanced_join
-from hornwork.plans.scratch import Table, store
+from hornwork.llm.prefix_filter import blocks_with_candidates, prefix_entries
+from hornwork.plans.joins import attach, balanced_join
+from hornwork.plans.scratch import Table, materialize, store
 from hornwork.settings import shuffle_partitions
 
 # Given a tile's payloads, a test of which of some members are similar to one other member.
 Matcher = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
-# A member with a larger payload counts as several, which bounds a block's bytes too.
-_MEMBER_BYTES = 16 * 1024
+# A larger set counts as several members, which bounds a block's bytes too.
+_MEMBER_HASHES = 2048
 _OUTPUT_ROWS = 10_000
-_LABELLED = "group long, member long, leader long, node long, root long"
+_SEAT = ["tile", "node", "seeks", "payload"]
 
 
-def spanning_links(members: DataFrame, matcher: Matcher, block_rows: int) -> DataFrame:
-    """``(node, root)`` links that connect exactly what the similar pairs of each group connect.
+@dataclass(frozen=True)
+class SetLinker:
+    """Finds the components of the sets whose Jaccard similarity reaches ``threshold``.
 
-    ``members`` has distinct rows of ``group``, ``node`` and ``payload``; a node may have any number
-    of payloads. A task holds one tile of at most two blocks, each of about ``block_rows`` members,
-    and returns one link per member at most.
+    A task holds one tile of at most two blocks, each of about ``block_rows`` members. A group that
+    fits a block is one tile. In a larger one, :mod:`hornwork.llm.prefix_filter` says who meets:
 
-    A group larger than a block is cut into blocks that all get the group's pivot. The members that
-    reach the pivot inside their block need not meet each other, so a crowd of near copies costs
-    linear work. The remaining strays meet every block of their group, so that no link is lost.
+    1. Members without a token at which they could link drop out. That is all of a template's pages.
+    2. Each token's leader visits the blocks that have the token. That connects every crowd of near
+       copies, in linear work.
+    3. Where a token still spans components, the members of the smaller ones visit the blocks that
+       have it, so that no link is lost.
     """
-    weight = F.greatest(F.length("payload") / _MEMBER_BYTES, F.lit(1)) / block_rows
-    stored = store(members.withColumns({"member": F.xxhash64("node", "payload"), "weight": weight}))
-    large = _large_groups(stored.df, matcher)
-    placed = balanced_join(stored.df, large, "group", "left").fillna(1, ["n_blocks"])
-
-    is_pivot = F.col("member") == F.col("pivot")
-    tiles = F.when(is_pivot, _every("n_blocks")).otherwise(F.array(_own("n_blocks")))
-    inside = store(_link_tiles(placed.withColumn("tile", F.explode(tiles)), matcher))
-    links = inside.df
-    if large.n_rows:
-        links = links.union(_stray_links(placed, inside.df, large, matcher))
-    stored.release()
-    return links.where("node != root").select("node", "root")
-
-
-def _large_groups(members: DataFrame, matcher: Matcher) -> Table:
-    """The groups of several blocks, each with a pivot from its first block's largest component."""
-    sizes = members.groupBy("group").agg(F.ceil(F.sum("weight")).alias("n_blocks"))
-    large = store(sizes.where("n_blocks > 1"))
-    if not large.n_rows:
-        return large.derive(large.df.withColumn("pivot", F.lit(None).cast("long")))
-    first_blocks = balanced_join(members, large, "group").withColumn("tile", _own("n_blocks"))
-    pivots = (
-        _link_tiles(first_blocks.where("tile = 0"), matcher)
-        .groupBy("group")
-        .agg(F.mode("leader", deterministic=True).alias("pivot"))
-    )
-    return store(large.df.join(pivots, "group", "left"))
-
-
-def _stray_links(placed: DataFrame, inside: DataFrame, large: Table, matcher: Matcher) -> DataFrame:
-    """Compare each block of a large group's strays with each block of its members."""
-    labelled = balanced_join(inside, large, "group")
-    anchors = store(labelled.where("member = pivot").select("group", "leader").distinct())
-    unreached = balanced_join(labelled, anchors, ["group", "leader"], "left_anti")
-    stray_keys = store(unreached.select("group", "member"))
-    if not stray_keys.n_rows:
-        return inside.limit(0)
-    strays = balanced_join(placed, stray_keys, ["group", "member"], "left_semi")
-    counts = store(strays.groupBy("group").agg(F.ceil(F.sum("weight")).alias("n_stray_blocks")))
-    seekers = (
-        balanced_join(strays, counts, "group")
-        .withColumn("block", F.explode(_every("n_blocks")))
-        .withColumns({"stray_block": _own("n_stray_blocks"), "seeks": F.lit(True)})
-    )
-    sought = (
-        balanced_join(placed, counts, "group")
-        .withColumn("stray_block", F.explode(_every("n_stray_blocks")))
-        .withColumns({"block": _own("n_blocks"), "seeks": F.lit(False)})
-    )
-    tiles = seekers.unionByName(sought).withColumn("tile", F.expr("stray_block * n_blocks + block"))
-    return store(_link_tiles(tiles, matcher, seeks="seeks").where("node != root")).df
-
-
-def _own(n_blocks: str) -> Column:
-    return F.pmod("member", F.col(n_blocks))
-
-
-def _every(n_blocks: str) -> Column:
-    return F.sequence(F.lit(0), F.col(n_blocks) - 1)
-
-
-def _link_tiles(tiles: DataFrame, matcher: Matcher, seeks: str = "true") -> DataFrame:
-    """Each member with its ``leader``: the one of the smallest node that it reaches in its tile.
-
-    That node is its ``root``.
+
+    threshold: Fraction
+    matcher: Matcher
+    block_rows: int
+
+    def components(self, sets: DataFrame, known_links: DataFrame) -> Table:
+        """``(node, root)`` for each node that known and found links connect to a smaller one.
+
+        ``sets`` has distinct rows of ``group``, ``node`` and ``payload``, the set's sorted 64-bit
+        hashes. Only sets of one group are compared, and a node may have any number of sets.
+        """
+        size = F.expr("length(payload) div 8")
+        members = store(sets.withColumns({"member": F.xxhash64("node", "payload"), "size": size}))
+        sizes = members.df.groupBy("group").agg(self._n_blocks().alias("n_blocks"))
+        large = store(sizes.where("n_blocks > 1"))
+        small = balanced_join(members.df, large, "group", "left_anti")
+        tiles = small.withColumns({"tile": F.col("group"), "seeks": F.lit(True)}).select(*_SEAT)
+        if large.n_rows:
+            block = F.xxhash64("group", F.pmod("member", "n_blocks"))
+            crowd = balanced_join(members.df, large, "group").withColumn("block", block)
+            roots = self._with_large_groups(crowd, tiles, known_links)
+        else:
+            roots = smallest_reachable(link_tiles(tiles, self.matcher).union(known_links))
+        members.release()
+        return roots
+
+    def _with_large_groups(self, crowd: DataFrame, tiles: DataFrame, links: DataFrame) -> Table:
+        entries = prefix_entries(crowd, self.threshold)
+        hosts = materialize(entries.df.select("member", "block").distinct())
+        leaders = store(entries.df.select("leader.member", "leader.size", "block").distinct())
+        # Hosts seek too: a member at a crowd's fringe may link to any of it but its leaders.
+        visited = self._seated(crowd, hosts, leaders).withColumn("seeks", F.lit(True))
+        roots = smallest_reachable(link_tiles(tiles.union(visited), self.matcher).union(links))
+        if entries.n_rows:
+            strays = store(blocks_with_candidates(_ranked(entries.df, roots)).distinct())
+            if strays.n_rows:
+                further = link_tiles(self._seated(crowd, hosts, strays), self.matcher)
+                roots = smallest_reachable(further.union(roots.df))
+        entries.release()
+        return roots
+
+    def _seated(self, crowd: DataFrame, hosts: DataFrame, visits: Table) -> DataFrame:
+        """Tiles of one block's hosts and as many of its visitors, who seek."""
+        shifts = store(visits.df.groupBy("block").agg(self._n_blocks().alias("n_shifts")))
+        visitors = visits.df.select("member", "block", F.lit(True).alias("seeks"))
+        shift = F.expr("if(seeks, array(pmod(member, n_shifts)), sequence(0, n_shifts - 1))")
+        seats = store(
+            balanced_join(visitors.union(hosts.select("*", F.lit(False))), shifts, "block")
+            .withColumn("shift", F.explode(shift))
+            .select("member", "seeks", F.xxhash64("block", "shift").alias("tile"))
+        )
+        payloads = crowd.select("member", "node", "payload")
+        return balanced_join(payloads, seats, "member").select(*_SEAT)
+
+    def _n_blocks(self) -> Column:
+        weight = F.sum(F.greatest("size", F.lit(_MEMBER_HASHES)))
+        return F.ceil(weight / (_MEMBER_HASHES * self.block_rows))
+
+
+def link_tiles(seats: DataFrame, matcher: Matcher) -> DataFrame:
+    """``(node, root)`` for each member that reaches a smaller node within its tile.
+
+    ``seats`` has ``(tile, node, seeks, payload)``, and a tile must fit a task.
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        labelled, n_labelled = [], 0
-        for _, tile in groupby(rows, key=itemgetter(0, 1)):
-            *columns, payloads = zip(*tile)
-            group, _, member, node, seeking = map(np.array, columns)
-            leader = _flood(node, seeking, matcher(payloads))
-            labelled.append(np.stack([group, member, member[leader], node, node[leader]]))
-            n_labelled += len(node)
-            if n_labelled >= _OUTPUT_ROWS:
-                yield np.hstack(labelled)
-                labelled, n_labelled = [], 0
-        if labelled:
-            yield np.hstack(labelled)
-
-    arranged = (
-        tiles.selectExpr("`group`", "tile", "member", "node", f"{seeks} AS seeks", "payload")
-        .repartition(shuffle_partitions(tiles.sparkSession), "group", "tile")
-        .sortWithinPartitions("group", "tile")
-    )
-    return map_batches(arranged, link, _LABELLED)
+        links, n_members = [], 0
+        for _, tile in groupby(rows, key=itemgetter(0)):
+            _, nodes, seeks, payloads = zip(*tile)
+            nodes = np.array(nodes)
+            roots = _flood(nodes, np.array(seeks), matcher(payloads))
+            links.append(np.stack([nodes, roots])[:, nodes != roots])
+            n_members += len(nodes)
+            if n_members >= _OUTPUT_ROWS:
+                yield np.hstack(links)
+                links, n_members = [], 0
+        if links:
+            yield np.hstack(links)
+
+    tiles = seats.select(*_SEAT).repartition(shuffle_partitions(seats.sparkSession), "tile")
+    return map_batches(tiles.sortWithinPartitions("tile"), link, "node long, root long")
+
+
+def _ranked(entries: DataFrame, roots: Table) -> DataFrame:
+    """The entries with a ``rank`` that names their component, and grows with its size."""
+    sizes = store(roots.df.groupBy("root").count())
+    own = F.coalesce("root", "node")
+    sized = attach(attach(entries.drop("leader"), roots, root="node"), sizes, n_linked=own)
+    rank = F.struct(F.coalesce("n_linked", F.lit(0)).alias("n_linked"), own.alias("root"))
+    return materialize(sized.withColumn("rank", rank).drop("root", "n_linked"))
 
 
 def _flood(
     nodes: np.ndarray, seeks: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """The place of the smallest node in each member's component.
+    """The smallest node in each member's component.
 
     Only pairs with a seeker that are not yet joined are tested.
     """
-    leaders = np.arange(len(nodes))
+    roots = nodes.copy()
     unseen = np.ones(len(nodes), bool)
     for seed in np.flatnonzero(seeks):
         if not unseen[seed]:
@@ -147,5 +155,5 @@ def _flood(
                 joined = others[similar(member, others)]
                 unseen[joined] = False
                 component.extend(joined)
-        leaders[component] = component[nodes[component].argmin()]
-    return leaders
+        roots[component] = nodes[component].min()
+    return roots

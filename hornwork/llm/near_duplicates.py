@@ -3,10 +3,11 @@
 1. One pass over the texts sketches each document's shingles. Equal sets are linked by a digest,
    and only one document of each goes on.
 2. Documents that agree in a band of registers share a bucket. Those whose collision-corrected
-   Jaccard estimate is not clearly too low are joined into clusters of suspects.
+   Jaccard estimate is not clearly too low are joined into clusters of suspects. A crowded bucket
+   joins a cluster whole, and its estimates wait until the next step has picked the pairs.
 3. Each suspect's full set travels to its cluster, where the links are confirmed exactly.
 
-Neither comparison lists pairs; see :mod:`hornwork.llm.linking`.
+Neither step lists pairs; see :mod:`hornwork.llm.linking`.
 """
 
 from __future__ import annotations
@@ -24,13 +25,15 @@ from pyspark.sql import functions as F
 from hornwork.llm import hyperminhash
 from hornwork.llm.components import smallest_reachable
 from hornwork.llm.kernels import as_lists, run_starts, spread, with_text_columns
-from hornwork.llm.linking import spanning_links
+from hornwork.llm.linking import SetLinker, link_tiles
 from hornwork.llm.words import CASE_FOLDED, rabin_karp, scramble, split_words
 from hornwork.plans.joins import attach, balanced_join
 from hornwork.plans.scratch import Table, materialize, store
 
 # A pair stays suspect unless its estimate is this many standard errors below the threshold.
 _TOLERATED_ERRORS = 5
+# A document is in dozens of buckets, so only small ones are worth comparing within.
+_BUCKETS_PER_BLOCK = 8
 _SKETCH = np.dtype([("size", "<i8"), ("registers", "<u2", hyperminhash.N_BUCKETS)])
 
 
@@ -39,7 +42,7 @@ def near_duplicate_components(
     threshold: float = 0.8,
     shingle_words: int = 5,
     miss_rate: float = 1e-5,
-    block_rows: int = 512,
+    block_rows: int = 256,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``(doc_id, text)``.
 
@@ -78,8 +81,8 @@ def near_duplicate_components(
 
     kernel = partial(_serialized_sets, shingle_words)
     sets = once(with_text_columns(suspects, kernel, "payload binary").drop("text", "key"))
-    confirmed = spanning_links(sets, partial(_exact_matcher, exact), block_rows)
-    roots = smallest_reachable(confirmed.union(linkable.select("node", "first_copy")))
+    linker = SetLinker(exact, partial(_exact_matcher, exact), block_rows)
+    roots = linker.components(sets, known_links=linkable.select("node", "first_copy"))
     return attach(sketches.select("node", "n_shingles"), roots, root="node").selectExpr(
         "node AS doc_id",
         "n_shingles",
@@ -136,14 +139,19 @@ def _with_first_copy(sketches: DataFrame) -> DataFrame:
 def _suspects(sketches: DataFrame, threshold: Fraction, block_rows: int) -> Table:
     """``(key, group)``: clusters of the nodes, which are hashes, with no link between any two."""
     bands = sketches.select("node", F.explode("bands").alias("band"))
+    is_crowded = F.count("*") > block_rows / _BUCKETS_PER_BLOCK
     # Close documents share many bands. Naming a bucket by its members compares them only once.
-    name = F.bit_xor("node").alias("group")
-    buckets = bands.groupBy("band").agg(name, F.count("*").alias("n_members"))
+    name = F.when(is_crowded, F.min("node")).otherwise(F.bit_xor("node"))
+    buckets = bands.groupBy("band").agg(
+        name.alias("tile"), is_crowded.alias("is_crowded"), F.count("*").alias("n_members")
+    )
     shared = store(buckets.where("n_members > 1").drop("n_members"))
-    memberships = store(balanced_join(bands, shared, "band").select("node", "group").distinct())
-    members = balanced_join(sketches.select("node", "payload"), memberships, "node")
-    links = spanning_links(members, partial(_estimating_matcher, threshold), block_rows)
-    roots = smallest_reachable(links)
+    memberships = store(balanced_join(bands, shared, "band").drop("band").distinct())
+    payloads = sketches.select("node", "payload", F.lit(True).alias("seeks"))
+    seats = balanced_join(payloads, memberships.where("NOT is_crowded"), "node")
+    estimated = link_tiles(seats, partial(_estimating_matcher, threshold))
+    unexamined = memberships.df.where("is_crowded").select("node", "tile")
+    roots = smallest_reachable(estimated.union(unexamined))
     with_roots = roots.df.union(roots.df.select("root", "root").distinct())
     suspects = store(with_roots.toDF("key", "group"))
     for table in (shared, memberships, roots):
@@ -151,14 +159,19 @@ def _suspects(sketches: DataFrame, threshold: Fraction, block_rows: int) -> Tabl
     return suspects
 
 
+def _sketches(sets: Sequence[np.ndarray]) -> np.ndarray:
+    sketches = np.empty(len(sets), _SKETCH)
+    sketches["size"] = [len(members) for members in sets]
+    sketches["registers"] = hyperminhash.sketch(sets)
+    return sketches
+
+
 def _sketch_texts(shingle_words: int, band_width: int, texts: Sequence[bytes]) -> tuple:
     sets = shingle_sets(texts, shingle_words)
-    sketches = np.empty(len(sets), _SKETCH)
-    sketches["size"] = sizes = [len(members) for members in sets]
-    sketches["registers"] = registers = hyperminhash.sketch(sets)
-    bands = hyperminhash.band_keys(registers, band_width)
+    sketches = _sketches(sets)
+    bands = hyperminhash.band_keys(sketches["registers"], band_width)
     return (
-        sizes,
+        sketches["size"].tolist(),
         [blake2b(members, digest_size=16).digest() for members in sets],
         [one.tobytes() for one in sketches],
         as_lists(bands.ravel(), np.arange(0, bands.size, bands.shape[1])),
@@ -175,7 +188,7 @@ def _estimating_matcher(threshold: Fraction, payloads: Sequence[bytes]) -> Calla
     odds = hyperminhash.zero_count_odds(sizes)
     # One register more than the standard errors allows for their skew near a threshold of 1.
     spare = _TOLERATED_ERRORS * sqrt(threshold * (1 - threshold) * hyperminhash.N_BUCKETS) + 1
-    lowest = threshold - spare / hyperminhash.N_BUCKETS
+    lowest = float(threshold) - spare / hyperminhash.N_BUCKETS
 
     def plausible(one: int, others: np.ndarray) -> np.ndarray:
         estimates = hyperminhash.estimate_jaccard(
@@ -189,16 +202,29 @@ def _estimating_matcher(threshold: Fraction, payloads: Sequence[bytes]) -> Calla
 
 def _exact_matcher(threshold: Fraction, payloads: Sequence[bytes]) -> Callable:
     sets = [np.frombuffer(payload, np.uint64) for payload in payloads]
-    sizes = np.array([len(members) for members in sets])
+    sketches, bits = _sketches(sets), _shared_bits(sets)
+    sizes, plausible = sketches["size"], _estimating_matcher(threshold, [sketches.tobytes()])
 
     def similar(one: int, others: np.ndarray) -> np.ndarray:
-        theirs = np.concatenate([sets[other] for other in others])
-        is_shared = sets[one].take(np.searchsorted(sets[one], theirs), mode="clip") == theirs
-        shared = np.add.reduceat(is_shared, np.cumsum(sizes[others]) - sizes[others], dtype=int)
-        return _reaches(shared, sizes[one] + sizes[others] - shared, threshold)
+        is_similar = plausible(one, others)
+        others = others[is_similar]
+        shared = np.bitwise_count(bits[one] & bits[others]).sum(axis=1, dtype=int)
+        is_similar[is_similar] = _reaches(shared, sizes[one] + sizes[others] - shared, threshold)
+        return is_similar
 
     return similar
 
 
+def _shared_bits(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """Each set as a row of 64-bit words, with a bit for every hash that two of the sets have."""
+    _, kind, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, _ = spread(np.array([len(members) for members in sets]))
+    is_shared, n_words = counts[kind] > 1, np.count_nonzero(counts > 1) // 64 + 1
+    places = (row * n_words * 64 + np.cumsum(counts > 1)[kind])[is_shared]
+    bits = np.zeros(len(sets) * n_words, np.uint64)
+    np.add.at(bits, places // 64, np.uint64(1) << (places % 64).view(np.uint64))
+    return bits.reshape(len(sets), n_words)
+
+
 def _reaches(part: np.ndarray, whole: np.ndarray, threshold: Fraction) -> np.ndarray:
     return part * threshold.denominator >= whole * threshold.numerator

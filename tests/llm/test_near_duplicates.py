@@ -1,13 +1,17 @@
 """HyperMinHash near-duplicate detection, on made-up texts."""
 
 import random
+from fractions import Fraction
+from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from hornwork.llm import hyperminhash
-from hornwork.llm.linking import spanning_links
+from hornwork.llm import hyperminhash, near_duplicates
+from hornwork.llm.linking import SetLinker
 from hornwork.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
+from hornwork.llm.words import scramble
 from tests.comparison import in_order, rows
 from tests.llm import brute_force
 from tests.llm.samples import (
@@ -63,21 +67,72 @@ def test_short_unrelated_texts_share_no_band():
     assert not (left == right).any()
 
 
-def test_groups_beyond_a_block_lose_no_link_and_list_no_pairs(spark, as_at_scale):
-    def within_one(payloads):
-        values = np.array([int(payload) for payload in payloads])
-        return lambda one, others: abs(values[others] - values[one]) <= 1
-
-    values = [0] * 80 + list(range(1, 6)) + list(range(50, 70)) + list(range(100, 160, 3))
-    random.Random(0).shuffle(values)
-    members = [(7, node, str(value).encode()) for node, value in enumerate(values)]
-    given = table(spark, [*members, (8, 999, b"0")], "group long, node long, payload binary")
-    links = rows(spanning_links(given, within_one, block_rows=16))
-
-    nodes = range(len(values))
-    pairs = [(a, b) for a in nodes for b in range(a) if abs(values[a] - values[b]) <= 1]
-    assert brute_force.components(nodes, links) == brute_force.components(nodes, pairs)
-    assert len(links) < len(pairs) / 8
+@pytest.fixture
+def comparisons(spark, monkeypatch):
+    """Counts of the pairs that the estimate is asked about, in either step, and the exact test."""
+    counts = {}
+    for kind in ("estimating", "exact"):
+        counts[kind] = count = spark.sparkContext.accumulator(0)
+        matcher = getattr(near_duplicates, f"_{kind}_matcher")
+
+        def counting(threshold, payloads, matcher=matcher, count=count):
+            similar = matcher(threshold, payloads)
+            return lambda one, others: count.add(len(others)) or similar(one, others)
+
+        monkeypatch.setattr(near_duplicates, f"_{kind}_matcher", counting)
+    return counts
+
+
+def test_groups_beyond_a_block_lose_no_link(spark, as_at_scale):
+    rng, threshold = random.Random(0), Fraction(4, 5)
+    crowd = [{*range(40), 1000 + n} for n in range(80)]
+    chain = [set(range(start, start + 36)) for start in range(100, 140, 4)]
+    near_misses = [set(rng.sample(range(500, 530), rng.randint(20, 24))) for _ in range(60)]
+    sets = rng.sample(crowd + chain + near_misses, 150)
+    payloads = [np.sort(scramble(np.fromiter(own, np.uint64))).tobytes() for own in sets]
+    members = [(8, 999, payloads[0]), *((7, *member) for member in enumerate(payloads))]
+    given = table(spark, members, "group long, node long, payload binary")
+    linker = SetLinker(threshold, partial(near_duplicates._exact_matcher, threshold), block_rows=4)
+    found = linker.components(given, known_links=table(spark, [], "node long, root long"))
+
+    pairs = combinations(enumerate(sets), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if len(x & y) >= threshold * len(x | y)]
+    roots = brute_force.components(range(150), links)
+    assert rows(found.df) == [(node, root) for node, root in roots.items() if node != root]
+
+
+@pytest.mark.parametrize("n_own", [45, 90])
+def test_pages_of_one_template_are_hardly_compared(spark, comparisons, n_own):
+    rng = random.Random(1)
+    template = random_words(rng, 300)
+    texts = [" ".join(template + random_words(rng, n_own)) for _ in range(3000)]
+    docs = table(spark, enumerate([*texts, f"{texts[5]} again"]), TEXTS)
+    found = near_duplicate_components(docs, 0.85).where("NOT kept")
+    assert rows(found, "doc_id", "component_id") == [(3000, 5)]
+    assert 0 < comparisons["exact"].value <= comparisons["estimating"].value < 3000
+
+
+def test_crowds_on_one_template_cost_a_few_comparisons_for_each_member(spark, comparisons):
+    rng = random.Random(2)
+    template = random_words(rng, 300)
+    pages = [" ".join(template + random_words(rng, 45)) for _ in range(3)]
+    docs = table(spark, [(n, f"{pages[n % 3]} v{n}") for n in range(3000)], TEXTS)
+    found = rows(near_duplicate_components(docs, 0.85, block_rows=16), "doc_id", "component_id")
+    assert found == [(n, n % 3) for n in range(3000)]
+    assert comparisons["exact"].value <= comparisons["estimating"].value < 16 * 3000
+
+
+def test_a_long_chain_of_edits_matches_brute_force(spark):
+    rng, texts = random.Random(4), []
+    text = random_words(rng, 150)
+    for step in range(300):
+        for place in rng.sample(range(150), 2 if step % 100 else 4):
+            text[place] = f"edit{step}at{place}"
+        texts.append(" ".join(text))
+    docs = list(zip(rng.sample(range(300), 300), texts))
+    found = rows(near_duplicate_components(table(spark, docs, TEXTS), 0.85, block_rows=8))
+    assert found == in_order(brute_force.near_duplicates(docs, "0.85"))
+    assert sum(kept for *_, kept in found) <= 3
 
 
 def test_components_match_brute_force(spark):
