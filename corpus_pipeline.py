@@ -1,45 +1,79 @@
 """From raw documents to sharded training data, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
+All of them read whole texts, carry further columns along, and turn no rows into no rows.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hornwork.llm import queries
 from hornwork.llm.decontamination import drop_contaminated
-from hornwork.llm.language import keep_languages, train_language_filters
+from hornwork.llm.language import UNDETERMINED, keep_languages, train_language_filters
 from hornwork.llm.mixing import resample_documents
 from hornwork.llm.near_duplicates import drop_near_duplicates
 from hornwork.llm.sharding import hilbert_shards
 from hornwork.plans.scratch import materialize
+from hornwork.session import limit_arrow_batches
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the corpus is labelled with."""
-    return keep_languages(docs, train_language_filters(docs))
+    """Drop the documents that are in none of the languages that the corpus is labelled with.
+
+    A text that is null or has no letter goes. Each row is judged by its text alone, so a null label
+    or id and repeated rows do not matter. If no text has a label, there is nothing to judge by: the
+    stage warns, and keeps every row.
+    """
+    limit_arrow_batches(spark)
+    filters = train_language_filters(docs)
+    if set(filters.languages) - {UNDETERMINED}:
+        return keep_languages(docs, filters)
+    if not docs.isEmpty():
+        warnings.warn("No text has a language label, so none is judged or dropped.", stacklevel=2)
+    return docs
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A row without words or without an id is like no other. Of the rows that share an id, one stays.
+    """
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with the benchmark."""
+    """Drop the documents that share ten consecutive words with the benchmark.
+
+    Null and empty texts stay. Each row is judged by its text alone, whatever its id.
+    """
+    limit_arrow_batches(spark)
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its target number of words."""
+    """Drop or repeat documents until each source has its target number of words.
+
+    After the documents' columns, each copy has its ``mix_slot`` in the order of training, and its
+    ``epoch``. A text without words is never taken. Null is a source like any other, and every row
+    counts, whatever its id.
+    """
     weights = queries.source_weights
     return resample_documents(docs, weights, queries.MIX_SHARE, queries.MIX_MAX_EPOCHS)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order the documents along a Hilbert curve, and give each a shard and a slot."""
-    return hilbert_shards(docs, queries.SHARD_DIMENSIONS, queries.N_SHARDS, size="n_chars")
+    """Order the documents along a Hilbert curve, and give each a shard and a slot.
+
+    Where the rows have a ``mix_slot``, it is one of the curve's dimensions. A stretch of training
+    then lies in few of the files, and a document's epochs lie apart. Every row gets a place,
+    repeated ones too, and null sorts first in each dimension.
+    """
+    dimensions = queries.SHARD_DIMENSIONS + ["mix_slot"] * ("mix_slot" in docs.columns)
+    return hilbert_shards(docs, dimensions, queries.N_SHARDS, size="n_chars")
 
 
 STAGES = [

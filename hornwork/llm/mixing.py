@@ -1,9 +1,12 @@
 """Mixing sources to target weights with a golden-ratio schedule.
 
-Each source's documents are shuffled, laid end to end and cut into blocks of equally many words.
-Slot ``i`` of the mix belongs to the source in whose share of the unit interval the fractional part
-of ``i / φ`` falls, and a source's ``k``-th slot takes its ``k``-th block. These points have low
-discrepancy, so every stretch of the mix holds the sources in nearly their target proportions.
+Each source's documents are shuffled, laid end to end, once per epoch, and cut into blocks of
+equally many words. Slot ``i`` of the mix belongs to the source in whose share of the unit interval
+the fractional part of ``i / φ`` falls. A source's ``k``-th slot takes its ``k``-th block, and a
+block that gets no slot stays out. These points have low discrepancy, so every stretch of the mix
+holds the sources in nearly their target proportions.
+
+Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -11,18 +14,21 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from math import gcd, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hornwork.llm.kernels import with_text_columns
+from hornwork.llm.expressions import count_at_most, long_array
 from hornwork.llm.offsets import with_offsets, with_tie_breaker
-from hornwork.llm.words import GOLDEN, VERBATIM, split_words
 from hornwork.plans.joins import balanced_join
 from hornwork.plans.scratch import materialize, store
 
+_INVERSE_GOLDEN_RATIO = (sqrt(5) - 1) / 2
+_STEPS_TRIED = 64
+_PLACE = ["source_no", "offset", "size"]
 MAX_SOURCES = 100_000
 # A weight for each source, or a function from the sorted sources, null last, to their weights.
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
@@ -34,19 +40,27 @@ class Mix:
 
     ``layout`` has a row for each document, with its ``offset`` in its source's shuffled words.
     ``pieces`` says what to read: in the order of ``slot`` and ``position``, the ``n_words`` words
-    of ``doc_id`` from ``first_word`` on.
+    of ``doc_id`` from ``first_word`` on, in its source's ``epoch``, which counts from 0.
     """
 
     layout: DataFrame
     pieces: DataFrame
 
     def documents(self) -> DataFrame:
-        """The layout with ``taken``: how many words the pieces take, repeats counted."""
-        place = ["source_no", "offset", "size"]
-        taken = self.pieces.groupBy(*place).agg(F.sum("n_words").alias("taken"))
+        """The layout with the words ``taken``, repeats counted, and their ``slots``."""
+        taken = self.pieces.groupBy(*_PLACE).agg(
+            F.sum("n_words").alias("taken"), F.sort_array(F.collect_set("slot")).alias("slots")
+        )
         # Any number of wordless documents can share a place, so they stay out of the join.
-        worded = self.layout.where("size > 0").join(taken, place, "left").fillna(0, ["taken"])
-        return worded.unionByName(self.layout.where("size = 0").withColumn("taken", F.lit(0)))
+        worded = self.layout.where("size > 0").join(taken, _PLACE, "left")
+        every = worded.unionByName(self.layout.where("size = 0"), allowMissingColumns=True)
+        return every.fillna(0, ["taken"]).withColumn("slots", F.coalesce("slots", F.array()))
+
+    def copies(self) -> DataFrame:
+        """A row for each epoch that takes at least half of a document, with its first ``slot``."""
+        passes = self.pieces.groupBy(*_PLACE, "doc_id", "fingerprint", "epoch")
+        taken = passes.agg(F.sum("n_words").alias("taken"), F.min("slot").alias("slot"))
+        return taken.where("2 * taken >= size")
 
 
 def plan_mix(
@@ -67,8 +81,9 @@ def plan_mix(
     gets none. Ids may be null or repeated: every row is a document, and the result depends only on
     the rows and the seed. Other columns are ignored. No rows give an empty mix.
     """
-    rows = docs.select("doc_id", "source", "text", _fingerprint(seed).alias("fingerprint"))
-    sized = with_tie_breaker(with_text_columns(rows, _word_counts, "size long").drop("text"), "tie")
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
+    rows = docs.select("doc_id", "source", _fingerprint(seed), size.alias("size"))
+    sized = with_tie_breaker(rows, "tie")
     sources = _source_targets(sized, weights, share, max_epochs)
     targets = F.broadcast(docs.sparkSession.createDataFrame(sources))
     labelled = sized.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name")
@@ -76,30 +91,42 @@ def plan_mix(
     placed = with_offsets(labelled, shuffled, F.col("size"), "offset", ["source_no"])
     layout = materialize(placed.drop("tie"))
 
-    n_blocks = -(-sources["quota"].to_numpy() // block_words)
-    slots = schedule_slots(docs.sparkSession, n_blocks)
-    return Mix(layout, _cut_blocks(layout, block_words).join(slots, ["source_no", "block"]))
+    slots = schedule_slots(docs.sparkSession, -(-sources["quota"].to_numpy() // block_words))
+    # The slot in which a source's target ends has room only for the rest of it.
+    room = F.expr(f"if(block = quota div {block_words}, quota % {block_words}, {block_words})")
+    pieces = (
+        _cut_blocks(layout, block_words)
+        .join(slots, ["source_no", "block"])
+        .withColumn("n_words", F.least("n_words", room - F.col("position")))
+    )
+    return Mix(layout, pieces.where("n_words > 0").drop("quota"))
 
 
 def resample_documents(
-    docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs: float = 2, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    share: float = 1.0,
+    max_epochs: float = 2,
+    block_words: int = 2048,
+    seed: int = 0,
 ) -> DataFrame:
-    """Each row, with all its columns, as many times as :func:`plan_mix` takes it.
+    """Each row, with all its columns, once for each ``epoch`` in which :func:`plan_mix` takes it.
 
-    Texts stay whole, so the one document at which a source reaches its target is rounded to the
-    nearest number of copies. Wholly repeated rows share their mean number.
+    ``mix_slot`` is the slot in which that copy begins, and so gives the order of training. Both
+    replace columns of their names. Texts stay whole, so the one document at which a source reaches
+    its target is rounded to the nearest number of copies. Rows that agree in id, source and text
+    count each, and one of them stands for all.
     """
-    counts = (
-        plan_mix(docs, weights, share, max_epochs, seed=seed)
-        .documents()
-        .where("size > 0")
-        .groupBy(F.struct("doc_id", "fingerprint").alias("key"))
-        .agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
-    )
-    key = F.struct("doc_id", _fingerprint(seed).alias("fingerprint"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    taken = balanced_join(rows, store(counts.where("copies > 0")), "key")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    copies = plan_mix(docs, weights, share, max_epochs, block_words, seed).copies()
+    key = F.struct("doc_id", "fingerprint").alias("key")
+    copies = store(copies.select(key, F.col("slot").alias("mix_slot"), "epoch"))
+    key = F.struct("doc_id", _fingerprint(seed)).alias("key")
+    rows = docs.drop("mix_slot", "epoch").select(key, F.struct("*").alias("row"))
+    [ids_repeat] = docs.agg(F.count_distinct("doc_id") < F.count("*")).first()
+    if ids_repeat:
+        first = F.min_by("row", F.xxhash64(F.to_json("row")))
+        rows = materialize(rows.groupBy("key").agg(first.alias("row")))
+    return balanced_join(rows, copies, "key").select("row.*", "mix_slot", "epoch")
 
 
 def capped_targets(
@@ -124,38 +151,44 @@ def capped_targets(
 
 
 def schedule_slots(spark: SparkSession, n_blocks: np.ndarray) -> DataFrame:
-    """``(slot, source_no, block)``, with a slot for each of the given blocks of each source.
+    """``(slot, source_no, block)`` for a mix in which the sources weigh this many blocks.
 
-    The points miss a source's number by a few at most. Its surplus slots find no block, and the
-    blocks that it has left over follow at the end.
+    Each slot's point picks its source, and ``block`` ranks the slots of that source from 0.
     """
-    n_slots = int(n_blocks.sum())
-    cumulative = np.cumsum(n_blocks)[:-1] / max(n_slots, 1)
-
-    @F.arrow_udf("long")
-    def source_of(slots: pa.Array) -> pa.Array:
-        points = (slots.to_numpy().view(np.uint64) * np.uint64(GOLDEN) >> 11) / 2.0**53
-        return pa.array(np.searchsorted(cumulative, points, "right"))
-
-    owned = spark.range(n_slots).toDF("slot").withColumn("source_no", source_of("slot"))
-    ranked = with_offsets(owned, ["slot"], F.lit(1), "block", ["source_no"])
-    n_owned = dict(ranked.groupBy("source_no").count().collect())
-    left_over = [
-        (source, block)
-        for source, count in enumerate(n_blocks)
-        for block in range(n_owned.get(source, 0), count)
-    ]
-    source_no, block = np.array(left_over, np.int64).reshape(-1, 2).T
-    slot = n_slots + np.arange(len(left_over))
-    return ranked.union(spark.createDataFrame(pa.table([slot, source_no, block], ranked.columns)))
+    ends, n_slots = np.cumsum(n_blocks), int(n_blocks.sum())
+    source_no = count_at_most(golden_point("slot", n_slots), long_array(ends), len(ends))
+    owned = spark.range(n_slots).toDF("slot").withColumn("source_no", source_no.cast("long"))
+    return with_offsets(owned, ["slot"], F.lit(1), "block", ["source_no"])
 
 
-def _fingerprint(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "doc_id", "source", "text")
+def golden_point(slot: str, n_slots: int) -> Column:
+    """The fractional part of ``slot / φ``, in ``n_slots``ths."""
+    product = f"CAST(`{slot}` AS decimal(18, 0)) * {golden_step(n_slots)}"
+    return F.expr(f"CAST({product} % {max(n_slots, 1)} AS long)")
+
 
+def golden_step(n_slots: int) -> int:
+    """A numerator that makes a fraction of ``n_slots``, in lowest terms, stand in for ``1 / φ``.
+
+    Its multiples hit every ``n_slots``th exactly once, so even a source of one block gets its
+    slot. Of the numerators nearby, the one whose continued fraction has the smallest sum is taken,
+    since that sum bounds the discrepancy of every stretch.
+    """
 
-def _word_counts(texts: Sequence[bytes]) -> tuple[np.ndarray]:
-    return (split_words(texts, VERBATIM).counts,)
+    def quotient_sum(step: int) -> int:
+        total, whole = 0, n_slots
+        while step:
+            total, whole, step = total + whole // step, step, whole % step
+        return total
+
+    ideal = round(n_slots * _INVERSE_GOLDEN_RATIO)
+    nearby = range(max(ideal - _STEPS_TRIED, 1), min(ideal + _STEPS_TRIED, n_slots))
+    coprime = [step for step in nearby if gcd(step, n_slots) == 1]
+    return min(coprime, key=lambda step: (quotient_sum(step), abs(step - ideal)), default=1)
+
+
+def _fingerprint(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("fingerprint")
 
 
 def _source_targets(
@@ -181,12 +214,13 @@ def _source_targets(
 
 
 def _cut_blocks(layout: DataFrame, block_words: int) -> DataFrame:
-    """The part of each document, in each pass over its source, that falls into each block."""
+    """The part of each document that falls into each block, in every epoch that a target begins."""
     block_start = f"block * {block_words}"
     return (
-        layout.where("size > 0 AND `offset` < quota")
-        .withColumn("start", F.expr("explode(sequence(`offset`, quota - 1, source_size))"))
-        .withColumn("stop", F.expr("least(start + size, quota)"))
+        layout.where("size > 0 AND quota > 0")
+        .withColumn("epoch", F.expr("explode(sequence(0, int((quota - 1) div source_size)))"))
+        .withColumn("start", F.expr("epoch * source_size + `offset`"))
+        .withColumn("stop", F.expr("start + size"))
         .withColumn(
             "block",
             F.expr(f"explode(sequence(start div {block_words}, (stop - 1) div {block_words}))"),
@@ -199,8 +233,11 @@ def _cut_blocks(layout: DataFrame, block_words: int) -> DataFrame:
             "doc_id",
             "cut - start AS first_word",
             f"least(stop, {block_start} + {block_words}) - cut AS n_words",
+            "epoch",
             "source",
+            "fingerprint",
             "`offset`",
             "size",
+            "quota",
         )
     )

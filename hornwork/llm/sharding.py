@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from hornwork.llm.expressions import count_at_most, long_array
 from hornwork.llm.hilbert import hilbert_index
 from hornwork.llm.offsets import with_offsets, with_tie_breaker
 from hornwork.plans.concurrency import run_together
@@ -41,8 +42,8 @@ def hilbert_shards(
     Null sorts before every value. Rows in one cell are ordered by a hash of ``key``, which spreads
     a crowded cell over tasks, and then by a hash of the whole row, so the result depends on the
     rows alone. Repeated rows get a slot each; if they overfill a task, their stretch of the curve
-    is spread over many and returned last. Texts and all other columns are carried unchanged,
-    unless they bear one of the new names. Fewer rows than shards leave some shards empty.
+    is spread over many. Texts and all other columns are carried unchanged, unless
+    they bear one of the new names. Fewer rows than shards leave some shards empty.
     """
     spark, rows = rows.sparkSession, rows.drop("curve_index", "shard", "slot")
     weight = F.greatest(F.col(size).cast("long"), F.lit(_LEAST_ROW_BYTES)) if size else F.lit(1)
@@ -57,12 +58,8 @@ def hilbert_shards(
     runs = _quantiles(materialize(keyed.drop("row")), total_weight, n_runs)
     others = [name for name, kind in rows.dtypes if "map<" not in kind and kind != "variant"]
     content = F.xxhash64(*(F.col("row")[name] for name in others))
-    most_ties = max(n_rows / n_runs, hot_key_rows(spark))
-    overfull = [number for number, run in enumerate(runs) if run.most_ties > most_ties]
-    rows_before = F.get(F.lit([0, *accumulate(run.n_rows for run in runs)]), F.col("run"))
     return (
-        _placed(keyed.withColumn("run", _bin_of(F.col("value"), runs)), content, n_runs, overfull)
-        .withColumn("position", rows_before.cast("long") + F.col("place"))
+        _placed(keyed.withColumn("run", _bin_of(F.col("value"), runs)), content, runs, n_runs)
         .withColumn("shard", F.expr(f"position * {n_shards} div {n_rows}"))
         .selectExpr(
             "row.*",
@@ -88,16 +85,31 @@ def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str]) -> Da
     return written.groupBy("shard").agg(F.count("*").alias("n_rows"), *bounds)
 
 
-def _placed(rows: DataFrame, content: Column, n_runs: int, overfull: list[int]) -> DataFrame:
-    """Add each row's ``place`` in its ``run``. A run has one task, unless it is ``overfull``."""
-    if not overfull:
-        place = F.row_number().over(Window.partitionBy("run").orderBy("value", content)) - 1
-        return rows.repartitionById(n_runs, "run").withColumn("place", place)
-    is_overfull = F.col("run").isin(overfull)
-    crowd = with_tie_breaker(rows.where(is_overfull).withColumn("content", content), "tie")
-    spread = with_offsets(crowd, ["value", "content", "tie"], F.lit(1), "place", ["run"])
-    others = _placed(rows.where(~is_overfull), content, n_runs, [])
-    return others.unionByName(spread.drop("content", "tie"))
+def _placed(rows: DataFrame, content: Column, runs: Sequence[Row], n_runs: int) -> DataFrame:
+    """The rows in order, with their ``position``.
+
+    A run has one task, unless its tied rows alone overfill one. Then it has as many as it fills.
+    """
+    task_rows = sum(run.n_rows for run in runs) // n_runs + 1
+    tasks = [
+        [min(task_rows, run.n_rows - start) for start in range(0, run.n_rows, task_rows)]
+        if run.most_ties > max(task_rows, hot_key_rows(rows.sparkSession))
+        else [run.n_rows]
+        for run in runs
+    ]
+    first_task = F.get(long_array(accumulate(map(len, tasks), initial=0)), F.col("run"))
+    dealt = rows.withColumn("task", first_task.cast("int"))
+    if overfull := [number for number, own in enumerate(tasks) if len(own) > 1]:
+        is_overfull = F.col("run").isin(overfull)
+        crowd = with_tie_breaker(dealt.where(is_overfull).withColumn("content", content), "tie")
+        crowd = with_offsets(crowd, ["value", "content", "tie"], F.lit(1), "place", ["run"])
+        crowd = crowd.withColumn("task", F.expr(f"int(task + place div {task_rows})"))
+        dealt = dealt.where(~is_overfull).union(crowd.select(*dealt.columns))
+
+    sizes = [size for own in tasks for size in own]
+    before = F.get(long_array(accumulate(sizes, initial=0)), F.col("task"))
+    place = F.row_number().over(Window.partitionBy("task").orderBy("value", content)) - 1
+    return dealt.repartitionById(max(len(sizes), 1), "task").withColumn("position", before + place)
 
 
 def _quantised(rows: DataFrame, name: str, n_rows: int, n_cells: int) -> Column:
@@ -124,16 +136,6 @@ def _quantiles(values: DataFrame, total_weight: int, n_cells: int) -> list[Row]:
 
 
 def _bin_of(value: Column, bins: Sequence[Row]) -> Column:
-    """The number of the bin that holds a value, by binary search. Null is in the first."""
-    if len(bins) < 2:
-        return F.lit(0)
-    cuts = F.lit([one.lowest for one in bins[1:]])
-    strides = F.lit([2**power for power in reversed(range(len(bins).bit_length()))])
-
-    def advance(state: Column, stride: Column) -> Column:
-        further = state["bin"] + stride
-        is_reached = F.get(cuts, further - 1) <= state["value"]
-        return state.withField("bin", F.when(is_reached, further).otherwise(state["bin"]))
-
-    start = F.struct(value.alias("value"), F.lit(0).alias("bin"))
-    return F.aggregate(strides, start, advance)["bin"]
+    """The number of the bin that holds a value. Null is in the first."""
+    cuts = [one.lowest for one in bins[1:]]
+    return count_at_most(value, F.lit(cuts), len(cuts))

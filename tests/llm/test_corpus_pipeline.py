@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import pairwise, product
 
 import pytest
 
 import corpus_pipeline
 from hornwork.plans.scratch import materialize
+from tests.comparison import in_order, rows
 from tests.llm.samples import DOCUMENTS, assert_columns_survive, prose, table, with_clashing_columns
 
 SYLLABLES = {"aa": "ka lo mi ren to sa".split(), "bb": "zu schi eg wam ub fy".split()}
@@ -35,7 +37,7 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, copies = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:
-        assert docs.columns == columns
+        assert docs.drop("mix_slot", "epoch").columns == columns
         docs = materialize(stage(spark, docs, folder))
         copies.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
     identified, deduplicated, decontaminated, mixed, sharded = copies
@@ -48,6 +50,54 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, folder):
     assert_columns_survive(docs, replaced=["shard"])
 
 
+def test_shards_carry_the_mix_order_and_keep_a_documents_epochs_apart(spark):
+    rng = random.Random(1)
+    sizes = [rng.randint(50, 400) for _ in range(1000)]
+    docs = [(n, "w " * size, "aa", f"s{n % 3}", 2 * size) for n, size in enumerate(sizes)]
+    mixed = materialize(corpus_pipeline.mix_sources(spark, table(spark, docs, DOCUMENTS), ""))
+    sharded = corpus_pipeline.shard(spark, mixed, "").collect()
+    slots = {(row.doc_id, row.epoch): row.mix_slot for row in sharded}
+    repeated = [doc_id for doc_id, epoch in slots if epoch]
+    assert len(repeated) > 400 and all(slots[one, 0] < slots[one, 1] for one in repeated)
+    assert sum(one.doc_id == other.doc_id for one, other in pairwise(sharded)) < len(repeated) / 20
+
+
+WORDS = "ka lo mi ren to sa"
+ODD_ROWS = [
+    (1, None, "aa", "web", None),
+    (2, "", None, None, 0),
+    (3, f"{WORDS} " * 50_000, "aa", "web", 950_000),
+    *[(4, WORDS, "aa", "web", 18)] * 2,
+    (None, WORDS, None, "web", None),
+]
+# How many copies of each odd row a stage returns. The long text is most of its source's target.
+COPIES_OF_ODD_ROWS = {
+    "language_id": [[0, 0, 1, 1, 1, 1]],
+    "near_dedup": [[1, 1, 1, 1, 0, 1]],
+    "decontamination": [[1] * 6],
+    "source_mixing": [[0, 0, *more] for more in product([1, 2], repeat=4)],
+    "sharding": [[1] * 6],
+}
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_odd_rows(spark, folder, name, stage):
+    docs = with_clashing_columns(table(spark, ODD_ROWS, DOCUMENTS))
+    result = materialize(stage(spark, docs, folder))
+    allowed = [
+        in_order(row for row, n_copies in zip(ODD_ROWS, copies) for _ in range(n_copies))
+        for copies in COPIES_OF_ODD_ROWS[name]
+    ]
+    assert rows(result, *result.columns[:5]) in allowed
+    assert_columns_survive(result, replaced=["shard"] * (name == "sharding"))
+
+
+def test_a_corpus_without_labels_is_kept_with_a_warning(spark):
+    docs = table(spark, [(n, WORDS, None, "web", 18) for n in range(5)], DOCUMENTS)
+    with pytest.warns(UserWarning, match="No text has a language label"):
+        assert corpus_pipeline.identify_languages(spark, docs, "").count() == 5
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     table(spark, [], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hornwork.llm import near_duplicates, offsets
+from hornwork.llm import linking, near_duplicates, offsets
 from hornwork.llm.mixing import plan_mix
 from hornwork.llm.pivot_index import build_pivot_index
 from hornwork.llm.sharding import hilbert_shards
@@ -54,18 +54,19 @@ def documents_with_a_repeated_row(spark):
 
 def test_near_duplicates_under_one_id_are_compared_once_and_in_blocks(spark, monkeypatch):
     rng, block_rows, n_members = random.Random(0), 16, []
-    spanning_links = near_duplicates.spanning_links
+    link_tiles, components = linking.link_tiles, linking.SetLinker.components
 
-    def watched(members, matcher, block_rows):
-        def bounded(payloads):
-            if len(payloads) > 4 * block_rows:
-                raise ValueError(f"A tile holds {len(payloads)} members.")
-            return matcher(payloads)
+    def in_bounded_tiles(seats, matcher):
+        assert (seats.groupBy("tile").count().agg(F.max("count")).first()[0] or 0) <= 4 * block_rows
+        return link_tiles(seats, matcher)
 
-        n_members.append(members.groupBy("group").count().agg(F.max("count")).first()[0])
-        return spanning_links(members, bounded, block_rows)
+    def counting(linker, sets, known_links):
+        n_members.append(sets.count())
+        return components(linker, sets, known_links)
 
-    monkeypatch.setattr(near_duplicates, "spanning_links", watched)
+    monkeypatch.setattr(linking, "link_tiles", in_bounded_tiles)
+    monkeypatch.setattr(near_duplicates, "link_tiles", in_bounded_tiles)
+    monkeypatch.setattr(linking.SetLinker, "components", counting)
     common, rare = (" ".join(random_words(rng, 200)) for _ in range(2))
     docs = [(7, common)] * 300 + [(7, f"{common} v{number}") for number in range(150)]
     docs += [(7, rare), (3, f"{rare} more"), (9, f"{common} more"), (5, "on its own")]
@@ -90,7 +91,7 @@ def test_texts_without_ids_keep_their_own_removals(spark):
 
 def test_a_repeated_row_is_sharded_by_many_tasks(spark, many_tasks):
     sharded = hilbert_shards(documents_with_a_repeated_row(spark), ["source", "n_chars"], 8)
-    found = rows(sharded.select("shard", "slot", "curve_index", F.spark_partition_id()))
+    found = sharded.select("shard", "slot", "curve_index", F.spark_partition_id()).collect()
     shards, slots, curve, tasks = zip(*found)
     assert list(zip(shards, slots)) == [divmod(position, 1000) for position in range(8000)]
     assert list(curve) == sorted(curve)

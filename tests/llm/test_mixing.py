@@ -5,9 +5,18 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-
-from hornwork.llm.mixing import capped_targets, plan_mix, resample_documents, schedule_slots
+from pyspark.sql import functions as F
+
+from hornwork.llm import mixing
+from hornwork.llm.mixing import (
+    capped_targets,
+    golden_step,
+    plan_mix,
+    resample_documents,
+    schedule_slots,
+)
 from tests.comparison import rows
+from tests.llm import brute_force
 from tests.llm.samples import assert_columns_survive, table, with_clashing_columns
 
 SOURCED = "doc_id long, source string, text string"
@@ -42,7 +51,7 @@ def test_every_stretch_of_the_schedule_is_in_proportion(spark):
     _, sources, blocks = np.array(rows(schedule_slots(spark, n_blocks))).T
     for source, count in enumerate(n_blocks):
         own = sources == source
-        assert blocks[own].tolist() == list(range(own.sum())) and count <= own.sum() <= count + 4
+        assert blocks[own].tolist() == list(range(own.sum())) and own.sum() == count
         due = np.arange(1, len(own) + 1) * count / n_blocks.sum()
         assert abs(own.cumsum() - due).max() < 5
 
@@ -65,6 +74,51 @@ def test_each_source_gives_its_target(docs, mix):
         assert max(epochs) <= 2 and max(epochs) - min(epochs) <= 1
 
 
+def dealt_by_hand(mix) -> list[tuple]:
+    """``(slot, doc_id, epoch)`` for every word that a plain schedule takes from the layout."""
+    layout = mix.layout.orderBy("source_no", "fingerprint").collect()
+    quotas, streams = {row.source_no: row.quota for row in layout}, defaultdict(list)
+    for epoch in range(2):
+        for row in layout:
+            streams[row.source_no] += [(row.doc_id, epoch)] * row.size
+    n_blocks = [-(-quota // 16) for quota in quotas.values()]
+    schedule = brute_force.golden_schedule(n_blocks, golden_step(sum(n_blocks)))
+    return [
+        (slot, *word)
+        for slot, (source, block) in enumerate(schedule)
+        for word in streams[source][16 * block : min(16 * block + 16, quotas[source])]
+    ]
+
+
+def test_slots_and_taken_words_match_a_plain_schedule(mix):
+    slots = defaultdict(list)
+    for slot, doc_id, _ in dealt_by_hand(mix):
+        slots[doc_id].append(slot)
+    for row in mix.documents().collect():
+        assert (row.taken, row.slots) == (len(slots[row.doc_id]), sorted(set(slots[row.doc_id])))
+
+
+def test_copies_carry_the_slot_and_epoch_of_a_plain_schedule(docs, mix):
+    slots, sizes = defaultdict(list), dict(rows(mix.layout, "doc_id", "size"))
+    for slot, doc_id, epoch in dealt_by_hand(mix):
+        slots[doc_id, epoch].append(slot)
+    expected = [(*copy, own[0]) for copy, own in slots.items() if 2 * len(own) >= sizes[copy[0]]]
+    found = resample_documents(docs, WEIGHTS, block_words=16)
+    assert rows(found, "doc_id", "epoch", "mix_slot") == sorted(expected)
+
+
+def test_other_points_take_other_words(docs, mix, monkeypatch):
+    monkeypatch.setattr(mixing, "golden_point", lambda slot, n: F.pmod(F.xxhash64(slot), F.lit(n)))
+    scattered = plan_mix(docs, WEIGHTS, block_words=16).documents()
+    assert rows(scattered, "doc_id", "taken") != rows(mix.documents(), "doc_id", "taken")
+
+
+@pytest.mark.parametrize("n_slots", [1, 2, 610, 2**20, 9_699_690])
+def test_the_step_is_golden_and_reaches_every_point(n_slots):
+    step = golden_step(n_slots)
+    assert np.gcd(step, n_slots) == 1 and abs(step - 0.6180339887 * n_slots) < 65
+
+
 def test_pieces_fill_equal_blocks_with_each_word_once_per_epoch(mix):
     slots, uses = defaultdict(list), Counter()
     for piece in mix.pieces.orderBy("slot", "position").collect():

@@ -57,6 +57,25 @@ def test_shards_are_even_runs_of_the_curve(spark, documents):
     assert {tuple(own) for own in slots.values()} == {tuple(range(18)), tuple(range(19))}
 
 
+def test_places_match_a_plain_sort_along_the_curve(spark):
+    def curve(bits):
+        """The cells of a square in Hilbert's order, from four turned copies of a smaller one."""
+        if not bits:
+            return [(0, 0)]
+        part, side = curve(bits - 1), 2 ** (bits - 1)
+        upper = [(x + shift, y + side) for shift in (0, side) for x, y in part]
+        last = [(2 * side - 1 - y, side - 1 - x) for x, y in part]
+        return [(y, x) for x, y in part] + upper + last
+
+    cells = [(16 * x + y, 3**x, f"s{y:02}") for x, y in product(range(16), repeat=2)]
+    given = table(spark, cells, "doc_id long, x long, y string")
+    found = hilbert_shards(given, ["x", "y"], 8, bits=4)
+    places = [divmod(position, 32) for position in range(256)]
+    mirrored = [[16 * x + y for x, y in curve(4)], [16 * y + x for x, y in curve(4)]]
+    expected = [[(*place, doc_id) for place, doc_id in zip(places, ids)] for ids in mirrored]
+    assert rows(found, "shard", "slot", "doc_id") in expected
+
+
 def test_a_crowded_cell_is_spread_and_partitioning_does_not_matter(spark, documents, capsys):
     sharded = hilbert_shards(table(spark, documents, DOCUMENTS), DIMENSIONS, 8)
     plan = physical_plan(sharded, capsys)
