@@ -1,30 +1,38 @@
 """Finding passages of a benchmark in a corpus, by Wu-Manber search.
 
-The benchmark's windows travel to the tasks, and the corpus is scanned where it lies: no shuffle.
+The benchmark's tables are built a small part at a time and broadcast once. The corpus is scanned
+where it lies, and each text is split once for all the parts.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hornwork.llm.expressions import wide_hash
 from hornwork.llm.kernels import run_starts, spread, utf8, with_text_columns
 from hornwork.llm.offsets import with_offsets
 from hornwork.llm.words import ALPHANUMERIC, SPACE, Words, merge_spans, split_words
-from hornwork.llm.wu_manber import PatternSet
-from hornwork.plans.scratch import measure, row_bytes, store
+from hornwork.llm.wu_manber import PatternSet, Wording
+from hornwork.plans.joins import balanced_join
+from hornwork.plans.scratch import materialize, measure, row_bytes, store
 
+# This much of the benchmark, and at most one item more, is collected at a time.
+_PART_BYTES = 4 * 1024**2
 _SPANS = "array<struct<start: int, end: int>>"
+_FINDINGS = ["spans", "item_ids"]
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, pass_bytes: int = 4 * 1024**2
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, table_bytes: int = 256 * 1024**2
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``spans``, ``item_ids`` and ``contaminated`` to rows of ``text``.
 
@@ -33,8 +41,9 @@ def find_contamination(
     are a window, and so is a whole shorter item. ``spans`` are the maximal half-open intervals of
     a document's words inside any window, and ``item_ids`` the sorted items of those windows.
 
-    One scan of the corpus looks for ``pass_bytes`` of the benchmark, which bounds what is sent to
-    the tasks. A larger benchmark takes several scans and gives the same result.
+    The tables take about four times the benchmark's bytes, and a Python worker holds up to
+    ``table_bytes`` of them, as measured. More tables take more scans, of which only the hits are
+    stored, and give the same result.
 
     A null text has no words, and a long one is searched whole. Each row is judged alone, so ids
     and repeated rows do not matter. Items that share an id are listed once; one without an id
@@ -42,17 +51,19 @@ def find_contamination(
     they bear one of the new names. No rows give no rows.
     """
     ids = f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"
-    schema = f"n_words long, n_hit long, spans {_SPANS}, item_ids {ids}"
-    found = docs.withColumns({"spans": F.array().cast(_SPANS), "item_ids": F.array().cast(ids)})
-    previous = None
-    for number, items in enumerate(_passes(benchmark, pass_bytes)):
-        if number:
-            so_far = store(found)
-            if previous:
-                previous.release()
-            found, previous = so_far.df, so_far
-        scan = _Scanner(items["item_id"].to_pylist(), items["text"].to_pylist(), window_words)
-        found = with_text_columns(found, scan, schema, F.col("spans"), F.col("item_ids"))
+    parts, n_bytes, hits = [], 0, []
+    for items in _parts(benchmark, min(_PART_BYTES, table_bytes // 8 + 1)):
+        tables, size = _build_tables(items, window_words)
+        if parts and n_bytes + size > table_bytes:
+            found = _scan(_with_hits(docs.select("text"), [], ids), parts, ids).where("n_hit > 0")
+            keyed = found.select(wide_hash(F.col("text")).alias("key"), *_FINDINGS)
+            hits.append(materialize(keyed.distinct()))
+            for part in parts:
+                part.destroy()
+            parts, n_bytes = [], 0
+        parts.append(docs.sparkSession.sparkContext.broadcast(tables))
+        n_bytes += size
+    found = _scan(_with_hits(docs, hits, ids), parts, ids)
     return found.withColumn("contaminated", F.col("n_hit") > 0)
 
 
@@ -63,76 +74,94 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     return judged.where("NOT contaminated").select("row.*")
 
 
-def _passes(benchmark: DataFrame, pass_bytes: int) -> Iterator[pa.Table]:
-    """The items in parts of at most ``pass_bytes`` plus one item."""
+def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
+    """The items by size, so that few parts need tables for windows of every length."""
     items = benchmark.select("item_id", utf8().alias("text"))
-    n_passes = measure(items).n_bytes // pass_bytes + 1
-    if n_passes == 1:
+    n_parts = measure(items).n_bytes // part_bytes + 1
+    if n_parts == 1:
         yield items.toArrow()
         return
-    placed = store(with_offsets(items, ["item_id", "text"], row_bytes(items), "offset"))
-    for number in range(n_passes):
-        yield placed.df.where(f"`offset` div {pass_bytes} = {number}").toArrow()
+    sized = items.withColumns({"size": row_bytes(items), "content": F.xxhash64("item_id", "text")})
+    placed = store(with_offsets(sized, ["size", "content"], F.col("size"), "offset"))
+    for number in range(n_parts):
+        yield placed.df.where(f"`offset` div {part_bytes} = {number}").toArrow()
     placed.release()
 
 
-class _Scanner:
-    """Searches texts for the windows of some items.
+def _build_tables(items: pa.Table, window_words: int) -> tuple[tuple, int]:
+    """The items' ids, their first words and the fields of their pattern sets; and the bytes of all.
 
-    Words are numbered by the items' vocabulary, all others being 0, so comparisons are exact.
-    Windows of each length have tables of their own, lest one short item limit every shift.
+    Windows of each length have tables of their own, lest one short item limit every shift. These
+    are plain values, which executors can read without a copy of this library.
     """
-
-    def __init__(self, item_ids: Sequence, texts: Sequence[bytes], window_words: int):
-        words = split_words(texts, ALPHANUMERIC)
-        self.item_ids = item_ids
-        self.vocabulary = _spellings(words).unique()
-        numbers = self._numbers(words)
-        widths = np.minimum(words.counts, window_words)
-        self.searches = []
-        for width in np.unique(widths[widths > 0]):
-            item, place = spread(np.where(widths == width, words.counts - width + 1, 0))
-            starts = words.first[item] + place
-            columns = [numbers[starts + offset] for offset in range(width)]
-            order = np.lexsort(columns)
-            windows = np.column_stack(columns)[order]
-            firsts = np.flatnonzero(run_starts(*windows.T))
-            bounds = np.append(firsts, len(order))
-            self.searches.append((PatternSet.of(windows[firsts]), item[order], bounds))
-
-    def __call__(self, texts: Sequence[bytes], spans: list[list], item_ids: list[list]) -> tuple:
-        """Add this scanner's findings to the spans and items that the texts have already."""
-        words = split_words(texts, ALPHANUMERIC)
-        spans = [[(span["start"], span["end"]) for span in own] for own in spans]
-        items_by_row = defaultdict(set)
-        for row, new_spans, items in self._occurrences(words):
-            spans[row] = merge_spans(*np.array(spans[row] + new_spans).T)
-            items_by_row[row].update(self.item_ids[item] for item in items)
-        for row, items in items_by_row.items():
-            item_ids[row] = sorted(items.union(item_ids[row]) - {None})
-        n_hit = [sum(end - start for start, end in own) for own in spans]
-        return words.counts, n_hit, spans, item_ids
-
-    def _occurrences(self, words: Words) -> Iterator[tuple[int, list, np.ndarray]]:
-        """For each window length, each text that is hit, with its spans and items."""
-        numbers = self._numbers(words)
-        for patterns, items, bounds in self.searches:
-            starts, found = patterns.find(numbers)
-            rows = np.searchsorted(words.first, starts, "right") - 1
-            in_one_text = starts + patterns.length <= words.first[rows + 1]
-            for row in np.unique(rows[in_one_text]):
-                own = in_one_text & (rows == row)
-                places = starts[own] - words.first[row]
-                owners = [items[bounds[one] : bounds[one + 1]] for one in np.unique(found[own])]
-                spans = merge_spans(places, places + patterns.length)
-                yield row, spans, np.unique(np.concatenate(owners))
-
-    def _numbers(self, words: Words) -> np.ndarray:
-        places = pc.index_in(_spellings(words), value_set=self.vocabulary).fill_null(-1)
-        return (places.to_numpy() + 1).astype(np.uint32)
-
-
-def _spellings(words: Words) -> pa.Array:
-    offsets = np.append(0, np.cumsum(words.ends - words.starts))
+    words = split_words(items["text"].to_pylist(), ALPHANUMERIC)
+    wording, widths, searches = _wording(words), np.minimum(words.counts, window_words), []
+    for width in np.unique(widths[widths > 0]).tolist():
+        item, place = spread(np.where(widths == width, words.counts - width + 1, 0))
+        searches.append(PatternSet.of(wording, words.first[item] + place, width))
+    item_ids = items["item_id"].combine_chunks()
+    n_bytes = item_ids.nbytes + words.first.nbytes + wording.spellings.nbytes
+    n_bytes += sum(patterns.table_bytes for patterns in searches)
+    return (item_ids, words.first, [vars(patterns) for patterns in searches]), n_bytes
+
+
+def _with_hits(docs: DataFrame, hits: Sequence[DataFrame], ids: str) -> DataFrame:
+    """Add the ``spans`` and ``item_ids`` that earlier scans found, or else nulls."""
+    if not hits:
+        null = F.lit(None)
+        return docs.withColumns({"spans": null.cast(_SPANS), "item_ids": null.cast(ids)})
+    by_text = reduce(lambda some, more: some.union(more), hits).groupBy("key")
+    merged = store(by_text.agg(*(F.flatten(F.collect_list(c)).alias(c) for c in _FINDINGS)))
+    rows = docs.drop(*_FINDINGS).select(wide_hash(F.col("text")), F.struct("*")).toDF("key", "row")
+    return balanced_join(rows, merged, "key", "left").select("row.*", *_FINDINGS)
+
+
+def _scan(docs: DataFrame, parts: Sequence[Broadcast], ids: str) -> DataFrame:
+    schema = f"n_words long, n_hit long, spans {_SPANS}, item_ids {ids}"
+    return with_text_columns(docs, partial(_search, parts), schema, *map(F.col, _FINDINGS))
+
+
+def _search(
+    parts: Sequence[Broadcast], texts: Sequence[bytes], spans: list[list], item_ids: list[list]
+) -> tuple:
+    """Add the findings of these parts to the spans and items that the texts have already."""
+    words = split_words(texts, ALPHANUMERIC)
+    wording, intervals, items = _wording(words), defaultdict(list), defaultdict(set)
+    for row, earlier in enumerate(spans):
+        if earlier:
+            intervals[row] = [(span["start"], span["end"]) for span in earlier]
+            items[row].update(item_ids[row])
+    for part in parts:
+        for row, more_spans, more_items in _occurrences(words, wording, *part.value):
+            intervals[row] += more_spans
+            items[row].update(more_items)
+
+    spans, item_ids = [[]] * len(texts), [[]] * len(texts)
+    for row, own in intervals.items():
+        spans[row], item_ids[row] = merge_spans(*np.array(own).T), sorted(items[row] - {None})
+    n_hit = [sum(end - start for start, end in own) for own in spans]
+    return words.counts, n_hit, spans, item_ids
+
+
+def _occurrences(
+    words: Words, wording: Wording, item_ids: pa.Array, first_words: np.ndarray, searches: list
+) -> Iterator[tuple[int, list, list]]:
+    """For each window length of one part, each text that is hit, with its spans and items."""
+    for fields in searches:
+        patterns = PatternSet(**fields)
+        starts, found = patterns.find(wording)
+        rows = np.searchsorted(words.first, starts, "right") - 1
+        in_one_text = starts + patterns.length <= words.first[rows + 1]
+        rows, starts, found = rows[in_one_text], starts[in_one_text], found[in_one_text]
+        for begin, end in pairwise([*np.flatnonzero(run_starts(rows)), len(rows)]):
+            places = starts[begin:end] - words.first[rows[begin]]
+            given_at = patterns.all_starts(np.unique(found[begin:end]))
+            owners = np.unique(np.searchsorted(first_words, given_at, "right") - 1)
+            spans = merge_spans(places, places + patterns.length)
+            yield rows[begin], spans, item_ids.take(owners).to_pylist()
+
+
+def _wording(words: Words) -> Wording:
+    offsets = np.append(0, np.cumsum(words.ends - words.starts)).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(words.data[words.data != SPACE])]
-    return pa.Array.from_buffers(pa.large_binary(), len(words.starts), buffers)
+    return Wording(words.hashes(), pa.Array.from_buffers(pa.binary(), len(words.starts), buffers))

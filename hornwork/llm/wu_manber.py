@@ -1,73 +1,94 @@
-"""Wu-Manber search for many sequences of word numbers at once (Wu and Manber, 1994)."""
+"""Wu-Manber search for many sequences of words at once (Wu and Manber, 1994)."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from hornwork.llm.kernels import run_starts, spread
 from hornwork.llm.words import GOLDEN
 
 # The text is scanned by many cursors in step, each over a lane of this many words.
 _LANE_WORDS = 64
-_MAX_TABLE_BITS = 24
+_SLOTS_PER_BLOCK = 8
+_BUCKET_BITS = 24
+
+
+class Wording(NamedTuple):
+    """Words laid end to end: their 64-bit hashes for the tables, and themselves for comparison."""
+
+    hashes: np.ndarray
+    spellings: pa.Array
 
 
 @dataclass(frozen=True)
 class PatternSet:
-    """Distinct patterns of one length, with the tables that find them.
+    """Patterns of one ``length``, with the tables that find them.
 
-    ``shift`` says, for the hash of the block of words under a cursor, how far the cursor can move
-    before a pattern could end. ``patterns`` are sorted by ``keys``: the hash of their last block,
-    then that of their first. ``numbers`` are their rows in the order they were given.
+    A pattern is not stored, only where it ``starts`` in the ``spellings``, so overlapping patterns
+    share their words. ``shift`` says, for the hash of the block of words under a cursor, how far
+    the cursor can move before a pattern could end. The patterns are sorted by ``keys``: the bucket
+    of their last block, then a hash of all their words. A pattern that was given again is listed
+    once, and ``repeats`` pairs its number with each further start.
     """
 
-    patterns: np.ndarray
-    numbers: np.ndarray
+    spellings: pa.Array
+    length: int
+    starts: np.ndarray
     keys: np.ndarray
     shift: np.ndarray
+    repeats: np.ndarray
 
     @classmethod
-    def of(cls, patterns: np.ndarray) -> PatternSet:
-        """Build the tables for the rows of a matrix."""
-        length = patterns.shape[1]
-        block = _block_words(length)
-        table_size = 1 << min((8 * patterns.size).bit_length(), _MAX_TABLE_BITS)
-        flat, ends = patterns.ravel(), np.arange(length - 1, patterns.size, length)
-        shift = np.full(table_size, length - block + 1, np.min_scalar_type(length))
+    def of(cls, source: Wording, starts: np.ndarray, length: int) -> Self:
+        """Build the tables for the ``length`` words from each of the starts."""
+        block, ends = _block_words(length), starts + length - 1
+        n_blocks = min(len(source.hashes), len(starts) * (length - block + 1))
+        n_slots = min(_SLOTS_PER_BLOCK * n_blocks, 1 << _BUCKET_BITS)
+        shift = np.full(n_slots, length - block + 1, np.min_scalar_type(length))
         for distance in range(length - block, -1, -1):
-            shift[_block_hash(flat, ends - distance, block, table_size)] = distance
-        keys = _bucket_keys(flat, ends, length, table_size)
+            shift[_bucket(source.hashes, ends - distance, block, n_slots)] = distance
+
+        keys = _keys(source.hashes, ends, length, n_slots)
         order = np.argsort(keys)
-        return cls(patterns[order], order, keys[order], shift)
+        keys, starts, words = keys[order], starts[order].astype(np.uint32), source.spellings
+        is_new = run_starts(keys)
+        again = np.flatnonzero(~is_new)
+        is_new[again] = ~_are_equal(words, starts[again], words, starts[again - 1], length)
+        numbers = np.cumsum(is_new, dtype=np.uint32) - 1
+        repeats = np.stack([numbers[~is_new], starts[~is_new]])
+        return cls(words, length, starts[is_new], keys[is_new], shift, repeats)
 
     @property
-    def length(self) -> int:
-        """The number of words in each pattern."""
-        return self.patterns.shape[1]
-
-    def find(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the pattern number of every occurrence, overlapping ones included."""
-        ends = self._possible_ends(text)
-        keys = _bucket_keys(text, ends, self.length, len(self.shift))
-        entry, stop = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
-        starts, found = ends - self.length + 1, np.zeros(len(ends), bool)
-        pending = np.flatnonzero(entry < stop)
-        while len(pending):
-            seen = text[starts[pending, None] + np.arange(self.length)]
-            found[pending] = (seen == self.patterns[entry[pending]]).all(axis=1)
-            pending = pending[~found[pending]]
-            entry[pending] += 1
-            pending = pending[entry[pending] < stop[pending]]
-        return starts[found], self.numbers[entry[found]]
-
-    def _possible_ends(self, text: np.ndarray) -> np.ndarray:
+    def table_bytes(self) -> int:
+        """The memory taken besides the spellings."""
+        return sum(table.nbytes for table in (self.starts, self.keys, self.shift, self.repeats))
+
+    def find(self, text: Wording) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the pattern number of every occurrence, overlapping ones too, in order."""
+        ends = np.sort(self._possible_ends(text.hashes))
+        keys = _keys(text.hashes, ends, self.length, len(self.shift))
+        stop, number = _equal_places(self.keys, keys)
+        starts = ends[stop] - self.length + 1
+        found = _are_equal(text.spellings, starts, self.spellings, self.starts[number], self.length)
+        return starts[found], number[found]
+
+    def all_starts(self, numbers: np.ndarray) -> np.ndarray:
+        """Every start at which one of these patterns was given."""
+        _, places = _equal_places(self.repeats[0], numbers.astype(np.uint32))
+        return np.append(self.starts[numbers], self.repeats[1, places])
+
+    def _possible_ends(self, hashes: np.ndarray) -> np.ndarray:
         """The positions at which the cursors find a shift of zero."""
-        cursors = np.arange(self.length - 1, len(text), _LANE_WORDS)
-        limits = np.minimum(cursors + _LANE_WORDS, len(text))
+        cursors = np.arange(self.length - 1, len(hashes), _LANE_WORDS)
+        limits = np.minimum(cursors + _LANE_WORDS, len(hashes))
         block, stops = _block_words(self.length), [cursors[:0]]
         while len(cursors):
-            shifts = self.shift[_block_hash(text, cursors, block, len(self.shift))]
+            shifts = self.shift[_bucket(hashes, cursors, block, len(self.shift))]
             stops.append(cursors[shifts == 0])
             cursors = cursors + np.maximum(shifts, 1)
             running = cursors < limits
@@ -80,14 +101,34 @@ def _block_words(pattern_length: int) -> int:
     return min(3, (pattern_length + 1) // 2)
 
 
-def _block_hash(text: np.ndarray, ends: np.ndarray, block: int, table_size: int) -> np.ndarray:
+def _run_hash(hashes: np.ndarray, ends: np.ndarray, n_words: int) -> np.ndarray:
     value = np.zeros(len(ends), np.uint64)
-    for back in range(block):
-        value = (value + text[ends - back]) * np.uint64(GOLDEN)
-    return ((value >> 32) * table_size >> 32).view(np.int64)
+    for back in range(n_words):
+        value = (value + hashes[ends - back]) * np.uint64(GOLDEN)
+    return value
+
+
+def _bucket(hashes: np.ndarray, ends: np.ndarray, block: int, n_slots: int) -> np.ndarray:
+    return ((_run_hash(hashes, ends, block) >> 32) * n_slots >> 32).view(np.int64)
+
+
+def _keys(hashes: np.ndarray, ends: np.ndarray, length: int, n_slots: int) -> np.ndarray:
+    suffix = _bucket(hashes, ends, _block_words(length), n_slots).view(np.uint64)
+    return suffix << 64 - _BUCKET_BITS | _run_hash(hashes, ends, length) >> _BUCKET_BITS
+
+
+def _equal_places(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a place in ``wanted`` and one in ``ordered`` that hold the same value."""
+    first = np.searchsorted(ordered, wanted)
+    asking, skipped = spread(np.searchsorted(ordered, wanted, "right") - first)
+    return asking, first[asking] + skipped
 
 
-def _bucket_keys(text: np.ndarray, ends: np.ndarray, length: int, table_size: int) -> np.ndarray:
-    block = _block_words(length)
-    suffix = _block_hash(text, ends, block, table_size)
-    return suffix * table_size + _block_hash(text, ends - length + block, block, table_size)
+def _are_equal(
+    words: pa.Array, starts: np.ndarray, others: pa.Array, other_starts: np.ndarray, length: int
+) -> np.ndarray:
+    equal = np.ones(len(starts), bool)
+    for offset in range(length if len(starts) else 0):
+        agree = pc.equal(words.take(starts + offset), others.take(other_starts + offset))
+        equal &= agree.to_numpy(zero_copy_only=False)
+    return equal

@@ -3,10 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from hornwork.llm import decontamination
 from hornwork.llm.decontamination import drop_contaminated, find_contamination
-from hornwork.llm.wu_manber import PatternSet
+from hornwork.llm.words import scramble
+from hornwork.llm.wu_manber import PatternSet, Wording
 from tests.comparison import rows
 from tests.llm import brute_force
 from tests.llm.samples import (
@@ -22,8 +26,19 @@ from tests.llm.samples import (
 ITEMS = "item_id long, text string"
 
 
+def wording(numbers, hashing=scramble):
+    return Wording(hashing(numbers.astype(np.uint64)), pa.array(numbers))
+
+
+def pattern_set(patterns, hashing=scramble):
+    length = patterns.shape[1]
+    starts = np.arange(0, patterns.size, length)
+    return PatternSet.of(wording(patterns.ravel(), hashing), starts, length)
+
+
+@pytest.mark.parametrize("hashing", [scramble, np.zeros_like], ids=["good", "colliding"])
 @pytest.mark.parametrize("length", [1, 2, 3, 7, 10])
-def test_search_finds_every_occurrence(length):
+def test_search_finds_every_occurrence(length, hashing):
     rng = np.random.default_rng(length)
     text = rng.integers(2, size=3000, dtype=np.uint32)
     patterns = np.unique(rng.integers(2, size=(length**2, length), dtype=np.uint32), axis=0)
@@ -31,16 +46,19 @@ def test_search_finds_every_occurrence(length):
     seen = enumerate(brute_force.windows(text, length))
     expected = [(at, numbers[window]) for at, window in seen if window in numbers]
     assert expected
-    assert sorted(zip(*PatternSet.of(patterns).find(text))) == expected
+    searched = pattern_set(patterns, hashing)
+    starts, found = searched.find(wording(text, hashing))
+    assert list(zip(starts, searched.starts[found] // length)) == expected
 
 
 def test_most_blocks_allow_the_longest_shift():
     patterns = np.random.default_rng(0).integers(10**6, size=(500, 10), dtype=np.uint32)
-    assert (PatternSet.of(patterns).shift == 8).mean() > 0.85
+    assert (pattern_set(patterns).shift == 8).mean() > 0.85
 
 
-@pytest.mark.parametrize("pass_bytes", [300, 10**6])
-def test_findings_match_brute_force(spark, pass_bytes):
+@pytest.mark.parametrize("part_bytes, table_bytes", [(10**6, 10**8), (300, 10**8), (300, 2000)])
+def test_findings_match_brute_force(spark, monkeypatch, part_bytes, table_bytes):
+    monkeypatch.setattr(decontamination, "_PART_BYTES", part_bytes)
     rng = random.Random(5)
     long_items = [random_words(rng, n_words) for n_words in (10, 11, 25, 40)]
     items = [(n * 7, " ".join(item)) for n, item in enumerate(long_items)]
@@ -55,7 +73,7 @@ def test_findings_match_brute_force(spark, pass_bytes):
     docs = [*enumerate(texts), (None, "twin"), (None, "twin")]
 
     given = table(spark, docs, TEXTS), table(spark, items, ITEMS)
-    found = find_contamination(*given, pass_bytes=pass_bytes).collect()
+    found = find_contamination(*given, table_bytes=table_bytes).collect()
     assert len(found) == len(docs)
     for row in found:
         n_words, hit, item_ids = brute_force.contamination(row.text, items, 10)
@@ -77,6 +95,26 @@ def test_other_columns_survive_and_texts_are_scanned_once_without_a_shuffle(spar
     assert_columns_survive(found, replaced=["n_words", "spans"])
 
 
+@pytest.mark.parametrize("table_bytes", [10**8, 60_000], ids=["one scan", "several"])
+def test_a_benchmark_of_many_parts_has_no_document_written(spark, monkeypatch, table_bytes):
+    rng, written, write = random.Random(6), [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        write(writer, path)
+        written.append(spark.read.parquet(path).toArrow())
+
+    monkeypatch.setattr(decontamination, "_PART_BYTES", 8000)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    items = [(number, " ".join(random_words(rng, 30))) for number in range(100)]
+    docs = [(n, f"unwritten {items[n][1]} {items[99 - n][1]}") for n in range(20)]
+    given = with_clashing_columns(table(spark, docs, TEXTS)), table(spark, items, ITEMS)
+    found = find_contamination(*given, table_bytes=table_bytes)
+    assert rows(found, "n_hit", "item_ids") == [(60, [n, 99 - n]) for n in range(20)]
+    assert "unwritten" not in str([stored.to_pylist() for stored in written])
+    assert any("spans" in stored.column_names for stored in written) == (table_bytes < 10**8)
+    assert_columns_survive(found, replaced=["n_words", "spans"])
+
+
 def test_empty_tables(spark):
     docs, benchmark = table(spark, [(1, "a b")], TEXTS), table(spark, [(1, "a b")], ITEMS)
     assert rows(find_contamination(docs, benchmark.limit(0)), "n_words", "n_hit") == [(2, 0)]
