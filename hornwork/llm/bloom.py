@@ -42,9 +42,18 @@ class BlockedBloomFilter:
 
     def possible_members(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` may be in the set."""
+        return self._probed(rows, key).where("_passes").drop("_passes")
+
+    def strangers(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` is certainly not in the set."""
+        return self._probed(rows, key).where("_passes IS NOT TRUE").drop("_passes")
+
+    def _probed(self, rows: DataFrame, key: str) -> DataFrame:
+        """An outer join, as Spark would move a semi join below a computed key and repeat that."""
         are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, _bits(key))]
-        passes = reduce(and_, are_set, F.col("_block") == _block(key, self.n_blocks))
-        return rows.join(F.broadcast(self.blocks), passes, "left_semi")
+        is_own_block = F.col("_block") == _block(key, self.n_blocks)
+        with_block = rows.join(F.broadcast(self.blocks), is_own_block, "left")
+        return with_block.withColumn("_passes", reduce(and_, are_set)).drop("_block", *_WORDS)
 
 
 def _block(key: str, n_blocks: int) -> Column:

@@ -45,17 +45,57 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
 
-URL_VERDICTS_SQL = f"""
+
+def page_verdicts(blocked_urls: str) -> str:
+    """Each page's verdict, given a query for the blocked ``url``s."""
+    return rf"""
 WITH rules(verdict, domain, prefix) AS (VALUES
     ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
     ('allow', 'com', '/fr/'), ('block', 'com', '/de/')),
 located AS (
-    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
-           {_LOWER.format("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host
-    FROM pages)
-SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
-FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
+    SELECT page_id, is_page, regexp_extract(address, '://[^/?#]*([^?#]*)', 1) AS path,
+           {_LOWER.format("regexp_extract(address, '://([^/?#]*)', 1)")} AS host,
+           string_split(regexp_extract(address, '://[^?#]*\??([^#]*)', 1), '&') AS parameters
+    FROM (SELECT page_id, true AS is_page, coalesce(url, '') AS address FROM pages
+          UNION ALL SELECT NULL, false, url FROM ({blocked_urls}))),
+spelled AS (
+    SELECT *, concat_ws('?',
+        regexp_replace(host, '(?s)^(.*@)?(www\.)?(.*?)\.*(:80|:443)?$', '\3') || rtrim(path, '/'),
+        nullif(array_to_string(list_sort([
+            p FOR p IN parameters
+            IF NOT regexp_matches(p, '(?i)^$|^(utm_[^=]*|fbclid|gclid|msclkid|ref)(=|$)')
+        ]), '&'), '')) AS canonical
+    FROM located),
+marked AS (
+    SELECT *, canonical <> '' AND bool_or(NOT is_page) OVER (PARTITION BY canonical) AS listed
+    FROM spelled)
+SELECT page_id, host, path, domain || prefix AS rule,
+       coalesce(verdict, if(listed, 'block', 'allow')) AS verdict, listed
+FROM marked LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+WHERE is_page QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
+
+
+def turn_digests(turns: str) -> str:
+    """Each conversation's digests, given a query for its ``(conv_id, turn, role, text)``."""
+    return f"""
+WITH turns AS (
+    SELECT conv_id, coalesce(role, '') AS role, coalesce(text, '') AS text,
+           row_number() OVER (PARTITION BY conv_id ORDER BY turn, given.role, given.text) AS place
+    FROM ({turns}) AS given),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY place) AS all_turns,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY place) AS loss
+    FROM turns GROUP BY conv_id)
+SELECT conv_id, n_turns, sha256(all_turns) AS turns_sha256,
+       length(loss) AS loss_chars, sha256(loss) AS loss_sha256,
+       length(replace(replace(all_turns, '&', '&amp;'), '<|', '&lt;|'))
+           + n_turns * length('<|im_start|><|im_end|>') AS formatted_chars
+FROM joined"""
+
+
+URL_VERDICTS_SQL = page_verdicts("SELECT url FROM pages WHERE false")
+CONVERSATION_DIGESTS_SQL = turn_digests("SELECT * FROM conversations")
 
 CONTAMINATION_SQL = f"""
 WITH

@@ -6,8 +6,12 @@
 | ``labels`` | ``doc_id, quality`` |
 | ``benchmark`` | ``item_id, text`` |
 | ``pages`` | ``page_id, url`` |
+| ``blocked_urls`` (optional) | ``url`` |
 | ``embeddings`` | ``vec_id, embedding`` |
 | ``conversations`` | ``conv_id, turn, role, text`` |
+
+Operators never change the session. The jobs that send texts to Python limit its Arrow batches, if
+it has no limit of its own.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ from hornwork.llm.search import top_inner_products
 from hornwork.llm.sharding import hilbert_shards
 from hornwork.llm.substrings import remove_repeated_passages
 from hornwork.llm.va_file import build_va_file
+from hornwork.session import limit_arrow_batches
+from hornwork.sources.files import Location
 
 N_SHARDS = 16
 SHARD_DIMENSIONS = ["lang", "source", "n_chars"]
@@ -58,10 +64,16 @@ def source_weights(sources: Sequence[str | None]) -> list[int]:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, linked from a similarity of 0.85 on."""
+    limit_arrow_batches(spark)
     return near_duplicate_components(read_table(spark, data_dir, "documents"), threshold=0.85)
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of what is read back from each conversation once it is formatted for training."""
+    return digest_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def digest_conversations(turns: DataFrame) -> DataFrame:
     """Format linear conversations, and digest the turns and the loss text read back from them."""
     read_back = chat.format_conversations(turns).select(
         "conv_id",
@@ -99,6 +111,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned without the labels of a held-out third."""
+    limit_arrow_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     held_out = _in_fold(1, n_folds=3)
     model = train_neighbour_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
@@ -108,6 +121,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the windows of 20 words that occurred earlier."""
+    limit_arrow_batches(spark)
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window_words=20)
     single_spaced = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
     digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
@@ -116,6 +130,7 @@ def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned without a held-out quarter of them."""
+    limit_arrow_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     held_out = _in_fold(2, n_folds=4)
     judged = identify_language(docs, train_language_filters(docs.where(~held_out)))
@@ -123,21 +138,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix of 150% of the corpus takes from each document, twice at most."""
+    """How many words a mix of 150% of the corpus takes from each document, and in which slots."""
     docs = read_table(spark, data_dir, "documents")
     mix = plan_mix(docs, source_weights, MIX_SHARE, MIX_MAX_EPOCHS)
-    return mix.documents().select("doc_id", "size", "source_size", "target", "taken", "source")
+    taken = mix.documents()
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, and by which rule. Unlisted pages are allowed."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    judged = urls.judge_urls(pages, urls.rule_table(spark, URL_RULES))
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    """Whether each page is allowed or blocked, by the rules and by any table of blocked URLs."""
+    has_list = Location(spark, f"{data_dir}/blocked_urls.parquet").exists()
+    blocked_urls = read_table(spark, data_dir, "blocked_urls") if has_list else None
+    return judge_pages(read_table(spark, data_dir, "pages"), blocked_urls)
+
+
+def judge_pages(pages: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:
+    """Each page's verdict: that of its rule, and without one, ``block`` if its URL is listed."""
+    rules = urls.rule_table(pages.sparkSession, URL_RULES)
+    judged = urls.judge_urls(pages.select("page_id", "url"), rules, blocked_urls)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in windows of 10 words of the benchmark."""
+    limit_arrow_batches(spark)
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs, benchmark, window_words=10).select(
@@ -158,6 +182,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document's words resemble the benchmark's, and a tenth drawn by that."""
+    limit_arrow_batches(spark)
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     words = HashedNgrams(max_words=1, n_buckets=10_000)
     scored = importance_scores(docs, benchmark, share=0.1, min_words=20, ngrams=words, seed=2024)

@@ -1,33 +1,34 @@
-"""Allowing and blocking URLs by a list of any length, with built-in functions only.
+"""Allowing and blocking URLs by lists of any length, with built-in functions only.
 
-Each URL is expanded into the few entries that could list it: its canonical form, and its parent
-domains with the prefixes of its path. A blocked Bloom filter of the list discards nearly all of
-them where they are made. The possible hits go on to an exact hash join, which removes the false
-positives.
+A blocked Bloom filter of the listed canonical URLs clears nearly all other pages where they lie.
+Only its possible hits go on to an exact hash join, which removes the false positives.
+
+A few rules for hosts and paths are tested on the row. Many rules are a list like the other: each
+URL is expanded into the parent domains and path prefixes that could name it, which are looked up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hornwork.llm.bloom import BlockedBloomFilter
+from hornwork.llm.expressions import ascii_lower
 from hornwork.plans.joins import balanced_join
 from hornwork.plans.scratch import Table, store
 
 ALLOW, BLOCK = "allow", "block"
 # Query parameters that only say where a visitor came from.
 _TRACKING_PARAMETER = r"(?i)^(utm_[^=]*|fbclid|gclid|msclkid|ref)(=|\z)"
-# A prefix holds no "?" or "#", so this mark sets the entries for whole URLs apart.
-_WHOLE_URL = "#"
+_MAX_RULES_ON_THE_ROW = 64
+_PRECEDENCE = ["rule_chars", "n_labels", "verdict", "rule"]
 
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased."""
-    return F.translate(_part(url, "://([^/?#]*)"), ascii_uppercase, ascii_lowercase)
+    return ascii_lower(_part(url, "://([^/?#]*)"))
 
 
 def path_of(url: Column) -> Column:
@@ -41,7 +42,8 @@ def canonical_url(url: Column) -> Column:
     The scheme, user, ``www.``, default port, fragment, tracking parameters, and trailing dots and
     slashes go, and the other parameters are sorted. A URL without ``://`` gives the empty string.
     """
-    host = F.regexp_replace(host_of(url), r"^(.*@)?(www\.)?|\.*(:80|:443)?\z", "")
+    server = F.substring_index(host_of(url), "@", -1)
+    host = F.rtrim(F.regexp_replace(server, r"^www\.|:(80|443)\z", ""), F.lit("."))
     parameters = F.filter(
         F.split(_part(url, r"://[^?#]*\??([^#]*)"), "&"),
         lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING_PARAMETER),
@@ -70,30 +72,20 @@ def judge_urls(
     the same canonical form.
 
     Of equally long rules the longer host wins, and then ``block``. A null URL, or one without
-    ``://``, has an empty host and path and is allowed. A rule with a null path fits every path;
-    other list entries with nulls are ignored. Each row is judged by its URL alone, so ids and
-    repeats on either side do not matter. Other columns are kept unless they bear one of the new
-    names. Empty lists allow everything, and no rows give no rows.
+    ``://``, has an empty host and path and is allowed. A long URL counts whole, in time linear in
+    its length. A rule with a null path fits every path; other list entries with nulls are ignored.
+    Each row is judged by its URL alone, so ids and repeats on either side do not matter. Other
+    columns are kept unless they bear one of the new names. Empty lists allow everything, and no
+    rows give no rows.
     """
-    shape = F.when(F.col("rule").isNotNull(), F.struct("n_labels", "path_chars"))
-    entries = store(_list_entries(rules, blocked_urls), shapes=F.to_json(F.collect_set(shape)))
-    bloom = BlockedBloomFilter.of(entries.df, "entry", entries.n_rows, bits_per_entry)
-    urls = pages.select("url").where(host_of(F.col("url")) != "")
-    lookups = _lookups(urls, entries.metrics["shapes"])
-    possible_hits = store(bloom.possible_members(lookups, "entry").distinct())
-    findings = store(_findings(_exact_hits(possible_hits, entries)))
-    possible_hits.release()
-    entries.release()
-
-    kept_columns = pages.drop("host", "path", "rule", "listed", "verdict")
-    rows = kept_columns.select("url", F.struct("*").alias("row"))
-    return balanced_join(rows, findings, "url", "left").select(
-        "row.*",
-        host_of(F.col("url")).alias("host"),
-        path_of(F.col("url")).alias("path"),
-        F.col("best.rule").alias("rule"),
-        F.coalesce("listed", F.lit(False)).alias("listed"),
-        F.coalesce("best.verdict", F.when(F.col("listed"), BLOCK), F.lit(ALLOW)).alias("verdict"),
+    url, kept_columns = F.col("url"), pages.drop("host", "path", "rule", "listed", "verdict")
+    rows = kept_columns.select(
+        url, host_of(url).alias("host"), path_of(url).alias("path"), F.struct("*").alias("row")
+    )
+    ruled = _with_best_rule(rows, rules, bits_per_entry)
+    verdict = F.coalesce("best.verdict", F.when(F.col("listed"), BLOCK), F.lit(ALLOW))
+    return _with_listing(ruled, blocked_urls, bits_per_entry).select(
+        "row.*", "host", "path", "best.rule", "listed", verdict.alias("verdict")
     )
 
 
@@ -101,53 +93,78 @@ def _part(url: Column, pattern: str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), pattern, 1)
 
 
-def _list_entries(rules: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:
-    """The rules and the whole URLs as one list of distinct rows, keyed by ``entry``."""
-    host = F.translate("host", ascii_uppercase, ascii_lowercase)
-    path = F.coalesce("path", F.lit(""))
+def _with_listing(
+    rows: DataFrame, blocked_urls: DataFrame | None, bits_per_entry: int
+) -> DataFrame:
+    """Add whether each URL is ``listed``. Only the filter's possible hits are ever shuffled."""
+    if blocked_urls is None:
+        return rows.withColumn("listed", F.lit(False))
+    entry = canonical_url(F.col("url")).alias("entry")
+    entries = store(blocked_urls.select(entry).where("entry != ''").distinct())
+    bloom = BlockedBloomFilter.of(entries.df, "entry", entries.n_rows, bits_per_entry)
+    keyed, marked = rows.select("*", entry), entries.select("entry", F.lit(True).alias("listed"))
+    possible_hits = bloom.possible_members(keyed, "entry")
+    checked = balanced_join(possible_hits, _hashed(marked), "entry", "left")
+    every = checked.unionByName(bloom.strangers(keyed, "entry"), allowMissingColumns=True)
+    return every.withColumn("listed", F.col("listed").isNotNull())
+
+
+def _hashed(entries: Table) -> Table:
+    """The list as the side that a hash join is built on, whether it is broadcast or shuffled."""
+    return entries if entries.is_small else entries.derive(entries.df.hint("shuffle_hash"))
+
+
+def _with_best_rule(rows: DataFrame, rules: DataFrame, bits_per_entry: int) -> DataFrame:
+    """Add ``best``, with the ``rule`` that decides and its ``verdict``, or null."""
+    host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     entries = rules.dropna(subset=["verdict", "host"]).select(
-        F.concat(host, path).alias("entry"),
+        F.struct(host.alias("host"), path.alias("path")).alias("entry"),
         F.concat(host, path).alias("rule"),
-        "verdict",
+        F.length(F.concat(host, path)).alias("rule_chars"),
         F.size(F.split(host, r"\.")).alias("n_labels"),
-        F.length(path).alias("path_chars"),
+        "verdict",
     )
-    if blocked_urls is not None:
-        whole = F.concat(canonical_url(F.col("url")), F.lit(_WHOLE_URL)).alias("entry")
-        entries = entries.unionByName(blocked_urls.select(whole), allowMissingColumns=True)
-    return entries.distinct()
+    first = entries.orderBy(*map(F.desc, _PRECEDENCE)).limit(_MAX_RULES_ON_THE_ROW + 1).collect()
+    if len(first) <= _MAX_RULES_ON_THE_ROW:
+        return rows.withColumn("best", _first_fitting(first))
+    return balanced_join(rows, _looked_up(rows, entries, bits_per_entry), "url", "left")
+
+
+def _first_fitting(rules: Sequence[Row]) -> Column:
+    host = F.col("host")
+    best = F.when(host == "", F.lit(None).cast("struct<rule: string, verdict: string>"))
+    for one in rules:
+        in_domain = (host == one.entry.host) | host.endswith(f".{one.entry.host}")
+        outcome = F.struct(F.lit(one.rule).alias("rule"), F.lit(one.verdict).alias("verdict"))
+        best = best.when(in_domain & F.col("path").startswith(one.entry.path), outcome)
+    return best
+
+
+def _looked_up(rows: DataFrame, rules: DataFrame, bits_per_entry: int) -> Table:
+    """``(url, best)`` for the URLs that any of many rules fits."""
+    shape = F.struct("n_labels", F.length("entry.path").alias("path_chars"))
+    entries = store(rules.distinct(), shapes=F.to_json(F.collect_set(shape)))
+    bloom = BlockedBloomFilter.of(entries.df, "entry", entries.n_rows, bits_per_entry)
+    lookups = _lookups(rows.where("host != ''"), entries.metrics["shapes"])
+    possible_hits = store(bloom.possible_members(lookups, "entry").distinct())
+    hits = balanced_join(possible_hits.df, _hashed(entries), "entry")
+    findings = store(hits.groupBy("url").agg(F.max(F.struct(*_PRECEDENCE)).alias("best")))
+    possible_hits.release()
+    entries.release()
+    return findings
 
 
-def _lookups(urls: DataFrame, shapes_json: str) -> DataFrame:
-    """``(url, entry)``: the canonical URL, and its prefix in each shape that some rule has."""
-    url, labels, path = F.col("url"), F.col("labels"), F.col("path")
+def _lookups(rows: DataFrame, shapes_json: str) -> DataFrame:
+    """``(url, entry)``: the URL's domain and path prefix in each shape that some rule has."""
+    labels, path = F.col("labels"), F.col("path")
     shapes = F.from_json(F.lit(shapes_json), "array<struct<n_labels: int, path_chars: int>>")
 
     def fits(shape: Column) -> Column:
         return (shape["n_labels"] <= F.size(labels)) & (shape["path_chars"] <= F.length(path))
 
-    def prefix(shape: Column) -> Column:
+    def entry(shape: Column) -> Column:
         domain = F.array_join(F.slice(labels, -shape["n_labels"], shape["n_labels"]), ".")
-        return F.concat(domain, F.left(path, shape["path_chars"]))
-
-    whole = F.concat(canonical_url(url), F.lit(_WHOLE_URL))
-    entries = F.array_append(F.transform(F.filter(shapes, fits), prefix), whole)
-    parts = urls.withColumns({"labels": F.split(host_of(url), r"\."), "path": path_of(url)})
-    return parts.select("url", F.explode(entries).alias("entry"))
-
+        return F.struct(domain.alias("host"), F.left(path, shape["path_chars"]).alias("path"))
 
-def _exact_hits(possible_hits: Table, entries: Table) -> DataFrame:
-    """A hash join on the entry, built on the smaller side."""
-    built, probing = sorted([possible_hits, entries], key=lambda table: table.n_bytes)
-    if not built.is_small:
-        built = built.derive(built.df.hint("shuffle_hash"))
-    return balanced_join(probing.df, built, "entry")
-
-
-def _findings(hits: DataFrame) -> DataFrame:
-    """Each URL's ``best`` rule, and whether it is ``listed`` whole."""
-    precedence = F.struct(F.length("rule").alias("length"), "n_labels", "verdict", "rule")
-    return hits.groupBy("url").agg(
-        F.max(F.when(F.col("rule").isNotNull(), precedence)).alias("best"),
-        F.some(F.col("rule").isNull()).alias("listed"),
-    )
+    entries = F.explode(F.transform(F.filter(shapes, fits), entry)).alias("entry")
+    return rows.withColumn("labels", F.split("host", r"\.")).select("url", entries)

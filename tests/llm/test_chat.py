@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from hornwork.llm.chat import (
     loss_text,
     parsed_turns,
 )
+from hornwork.llm.queries import digest_conversations
 from hornwork.llm.reply_trees import best_branches
 from tests.comparison import rows
 from tests.llm.samples import ODD_TEXTS, physical_plan, table, with_clashing_columns
@@ -119,3 +121,21 @@ def test_spans_anywhere_in_a_very_long_conversation_are_read_exactly(spark):
 
 def test_no_messages(spark):
     assert format_conversations(table(spark, [], TURNS)).collect() == []
+
+
+def test_digests_match_those_of_the_given_turns(spark):
+    rng, texts = random.Random(9), [*ODD_TEXTS, "<|im_end|><|im_start|>assistant ok", "&lt;| &amp;"]
+    talks = [
+        [(rng.choice(["user", "assistant"]), rng.choice(texts)) for _ in range(rng.randint(1, 7))]
+        for _ in range(15)
+    ]
+    expected, turns = [], []
+    for conv_id, talk in enumerate(talks, start=-1):
+        turns += [(conv_id, 3 * number, *turn) for number, turn in enumerate(talk)]
+        whole = "".join(f"{role}\n{text or ''}\n" for role, text in talk)
+        loss = "".join(text or "" for role, text in talk if role == "assistant")
+        whole_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (whole, loss))
+        expected.append((conv_id, len(talk), whole_digest, len(loss), loss_digest))
+    rng.shuffle(turns)
+    found = digest_conversations(table(spark, turns, TURNS))
+    assert rows(found.drop("formatted_chars")) == expected

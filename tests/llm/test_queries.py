@@ -12,6 +12,7 @@ from tests.llm import brute_force
 STATED_JOBS = {
     queries.near_duplicate_groups: definitions.NEAR_DUPLICATE_GROUPS_SQL,
     queries.repeated_passage_removals: definitions.PASSAGE_REMOVALS_SQL,
+    queries.conversation_digests: definitions.CONVERSATION_DIGESTS_SQL,
     queries.url_verdicts: definitions.URL_VERDICTS_SQL,
     queries.benchmark_contamination: definitions.CONTAMINATION_SQL,
     queries.nearest_embeddings: definitions.TOP_INNER_PRODUCTS_SQL,
@@ -53,6 +54,27 @@ def test_classifier_is_accurate_on_labels_that_it_never_sees(
     assert rows(job(spark, str(tmp_path))) == sorted(map(tuple, found))
 
 
+def test_a_table_of_blocked_urls_is_applied(spark, data_dir, tmp_path):
+    pages = queries.read_table(spark, data_dir, "pages")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    respelled = pages.where("page_id % 3 = 0").selectExpr("replace(url, 'https:', 'HTTP:') AS url")
+    respelled.write.parquet(str(tmp_path / "blocked_urls.parquet"))
+    found = queries.url_verdicts(spark, str(tmp_path)).toArrow()
+    assert_matches_sql(found, str(tmp_path), definitions.page_verdicts("FROM blocked_urls"))
+    assert sum(found["listed"].to_pylist()) >= respelled.count()
+
+
+def test_languages_match_exact_sets_of_ngrams(spark, data_dir):
+    docs = dict(sql_rows(data_dir, "SELECT doc_id, (text, lang) FROM documents"))
+    found = queries.document_languages(spark, data_dir).collect()
+    judged = [row for row in found if row.held_out and row.lang_pred != "und"]
+    labelled = [docs[row.doc_id] for row in found if not row.held_out]
+    exact = brute_force.language_shares(labelled, [docs[row.doc_id][0] for row in judged])
+    for row, shares in zip(judged, exact):
+        assert shares[row.lang_pred] == max(shares.values())
+        assert row.score == pytest.approx(shares[row.lang_pred], abs=0.02)
+
+
 def test_shards_hold_every_text_once(spark, data_dir):
     found = queries.document_shards(spark, data_dir).collect()
     texts = sql_rows(data_dir, "SELECT doc_id, encode(text) FROM documents ORDER BY doc_id")

@@ -1,12 +1,18 @@
 """URL filtering. All addresses are made up."""
 
+import random
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from hornwork.llm.bloom import BlockedBloomFilter
 from hornwork.llm.queries import URL_RULES
 from hornwork.llm.urls import canonical_url, judge_urls, rule_table
+from hornwork.settings import MAX_BROADCAST_BYTES
 from tests.comparison import in_order, rows
-from tests.llm.samples import assert_columns_survive, table, with_clashing_columns
+from tests.llm import brute_force
+from tests.llm.samples import assert_columns_survive, physical_plan, table, with_clashing_columns
 
 URLS = "url string"
 LONG_PATH = "/es/" + "x" * 50_000
@@ -33,7 +39,12 @@ def urls(spark, *addresses):
     return table(spark, [(address,) for address in addresses], URLS)
 
 
-def test_the_longest_fitting_rule_decides(spark):
+@pytest.fixture(params=[64, 0], ids=["on the row", "looked up"])
+def either_rule_plan(request, monkeypatch):
+    monkeypatch.setattr("hornwork.llm.urls._MAX_RULES_ON_THE_ROW", request.param)
+
+
+def test_the_longest_fitting_rule_decides(spark, either_rule_plan):
     pages = with_clashing_columns(urls(spark, *[case[0] for case in JUDGED * 2]))
     judged = judge_urls(pages, rule_table(spark, URL_RULES))
     assert rows(judged, "url", "host", "path", "rule", "verdict") == in_order(JUDGED * 2)
@@ -70,7 +81,48 @@ def test_false_positives_of_a_full_filter_are_removed(spark, as_at_scale):
         assert (row.verdict == "block") == (row.listed and number // 100 != 6)
 
 
-def test_tied_repeated_and_incomplete_rules(spark):
+def test_verdicts_match_brute_force(spark, either_rule_plan):
+    rng = random.Random(0)
+    choices = [
+        ["http://", "HTTPS://", "https://me@", "//"],
+        ["", "www.", "WWW.", "m."],
+        ["example.org", "Example.com", "example.net", "example.net.", "é.test"],
+        ["", "", "", ":80", ":443", ":8080"],
+        ["", "/", "/es/", "/en/12", "/fr/a/", "/fr/a", "/de/", "/DE//"],
+        ["", "?", "?b=2&a=1", "?a=1&b=2&utm_medium=x", "?REF=y", "?refer=y", "#x?z"],
+    ]
+    addresses, blocked = (["".join(map(rng.choice, choices)) for _ in range(n)] for n in (900, 200))
+    given = urls(spark, *addresses), rule_table(spark, URL_RULES), urls(spark, None, *blocked)
+    expected = brute_force.url_verdicts(addresses, URL_RULES, blocked)
+    assert rows(judge_urls(*given)) == in_order(expected)
+    assert sum(listed and url not in blocked for url, *_, listed, _ in expected) > 100
+
+
+def test_only_possible_hits_of_the_list_are_shuffled(spark, as_at_scale, capsys):
+    spark.conf.set(MAX_BROADCAST_BYTES, 4000)
+    pages = spark.range(5000).selectExpr("concat('http://example.org/es/', id) AS url", "id")
+    rules = rule_table(spark, URL_RULES)
+    assert "Exchange" not in physical_plan(judge_urls(pages, rules), capsys)
+
+    judged = judge_urls(pages, rules, pages.where("id < 500"))
+    plan = physical_plan(judged, capsys)
+    possible_hits, strangers = plan.split("\n   +- ")
+    assert "ShuffledHashJoin" in possible_hits and "hashpartitioning(entry" not in strangers
+    assert "Python" not in plan
+    assert rows(judged.where("listed"), "id") == [(number,) for number in range(500)]
+
+
+def test_very_long_urls_take_linear_time(spark):
+    runs = [run * 200_000 for run in (".", "@", ":", "/", "a.", "É")]
+    addresses = [f"http://a{run}b/{run}c?{run}" for run in runs]
+    pages, blocked = urls(spark, *addresses), urls(spark, addresses[0])
+    judged = judge_urls(pages, rule_table(spark, URL_RULES), blocked)
+    started = time.monotonic()
+    assert rows(judged, "listed") == [(False,)] * 5 + [(True,)]
+    assert time.monotonic() - started < 20
+
+
+def test_tied_repeated_and_incomplete_rules(spark, either_rule_plan):
     listed = [
         *[(verdict, "tie.test", "/") for verdict in ("allow", "block", "allow")],
         ("allow", "A.test", "/"),
