@@ -154,7 +154,8 @@ def bucket_counts(segments: DataFrame, ngrams: HashedNgrams) -> np.ndarray:
             np.add.at(counts, buckets, batch["n_occurrences"].to_numpy().repeat(np.diff(bounds)))
         yield np.flatnonzero(counts), counts[counts > 0]
 
-    by_task = map_batches(segments.select("features", "n_occurrences"), count, "bucket long, n long")
+    repeated = segments.select("features", "n_occurrences")
+    by_task = map_batches(repeated, count, "bucket long, n long")
     totals = by_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(ngrams.n_buckets, np.int64)
     counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
@@ -169,7 +170,12 @@ def bucket_gains(in_target: np.ndarray, in_corpus: np.ndarray) -> np.ndarray:
 
 
 def _ranked(
-    docs: DataFrame, target: DataFrame, share: float, min_words: int, ngrams: HashedNgrams, seed: int
+    docs: DataFrame,
+    target: DataFrame,
+    share: float,
+    min_words: int,
+    ngrams: HashedNgrams,
+    seed: int,
 ) -> DataFrame:
     is_eligible = F.col("n_words") >= min_words
     noisy = _weights(docs, target, ngrams).withColumn("score", F.col("weight") + _gumbel(seed))

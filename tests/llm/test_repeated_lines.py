@@ -40,7 +40,8 @@ def test_documents_are_counted_and_not_lines_or_rows(spark):
     given = with_clashing_columns(table(spark, docs, TEXTS))
     found = remove_repeated_lines(given, min_documents=3)
     expected = [(1, 4, [3], "a\na\na"), (None, 2, [0], "c"), (None, 2, [0], "")]
-    assert rows(found, *RESULT) == in_order([*expected, *[(2, 1, [], "a")] * 2, (None, 1, [], None)])
+    expected += [(2, 1, [], "a"), (2, 1, [], "a"), (None, 1, [], None)]
+    assert rows(found, *RESULT) == in_order(expected)
     assert_columns_survive(found)
     assert remove_repeated_lines(found).columns == found.columns
 
