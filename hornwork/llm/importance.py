@@ -28,7 +28,7 @@ from hornwork.llm.offsets import with_offsets
 from hornwork.llm.words import ALPHANUMERIC
 from hornwork.plans.concurrency import run_together
 from hornwork.plans.joins import balanced_join
-from hornwork.plans.scratch import store
+from hornwork.plans.scratch import materialize, store
 
 # Logarithms are floored to thousandths, so their sums are exact in any order.
 _UNITS_PER_NAT = 1000
@@ -196,7 +196,8 @@ def _weights(docs: DataFrame, target: DataFrame, ngrams: HashedNgrams) -> DataFr
         lambda: bucket_counts(distinct_segments(target, ngrams), ngrams),
     )
     gains = bucket_gains(in_target, bucket_counts(segments.df, ngrams))
-    weighed = store(_weighed_segments(segments.df, ngrams, gains))
+    # Most segments occur once, so neither side of the join below is worth a broadcast.
+    weighed = materialize(_weighed_segments(segments.df, ngrams, gains))
     segments.release()
     floored_mean = F.expr("(gain - pmod(gain, n_features)) div n_features")
     return (
