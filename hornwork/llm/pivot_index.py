@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from hornwork.llm.kernels import map_batches, spread
+from hornwork.llm.kernels import as_binary, map_batches, spread
 from hornwork.llm.offsets import with_offsets, with_tie_breaker
 from hornwork.plans.scratch import materialize
 
@@ -30,16 +30,22 @@ class Pivots:
     inner_radius: np.ndarray
     outer_radius: np.ndarray
     max_norm: np.ndarray
-    n_segments: np.ndarray
+    n_rows: np.ndarray
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """``segments`` has a row for each run of a pivot's ``members``, in order of distance."""
+    """``segments`` has a row for each run of ``segment_rows`` of a pivot's ``members``.
+
+    They are in order of distance, with their vectors as the bytes of arrays of ``stored_type``,
+    the narrowest that holds all components.
+    """
 
     pivots: Pivots
     segments: DataFrame
+    segment_rows: int
     component_type: str
+    stored_type: np.dtype
 
 
 def build_pivot_index(
@@ -54,31 +60,39 @@ def build_pivot_index(
     integral = isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
     component_type = "long" if integral else "double"
     usable = with_tie_breaker(usable_vectors(vectors, component_type), "tie")
-    n_rows, width = usable.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    extremes = F.min(F.array_min("vector")), F.max(F.array_max("vector"))
+    widest = F.greatest(F.max(F.size("vector")), F.lit(1))
+    n_rows, width, least, most = usable.agg(F.count("*"), widest, *extremes).first()
+    stored_type = np.min_scalar_type(min(least or 0, ~(most or 0))) if integral else np.dtype(float)
     most_rows = max(MAX_COMPONENTS // width, 1)
+    segment_rows = min(segment_rows, most_rows)
     sample = usable.orderBy(F.xxhash64("id"), "id").limit(min(sample_rows, 8 * most_rows)).toArrow()
     points = as_matrix(sample["vector"].combine_chunks(), width).astype(float)
     centres = _cluster(points, min(max_pivots, isqrt(n_rows) // 4 + 1))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for block in row_blocks(batches, min(_BLOCK_ROWS, most_rows)):
-            matrix = as_matrix(block["vector"], width).astype(float)
+            stored = as_matrix(block["vector"], width).astype(stored_type)
+            matrix = stored.astype(float)
             to_pivots, norms = distances(matrix, centres), np.linalg.norm(matrix, axis=1)
-            yield to_pivots.argmin(axis=1), to_pivots.min(axis=1), norms, *block.columns
+            own = block["id"], as_binary(stored), block["tie"]
+            yield to_pivots.argmin(axis=1), to_pivots.min(axis=1), norms, *own
 
-    carried = f"id long, vector array<{component_type}>, tie long"
+    carried = "id long, vector binary, tie long"
     keyed = map_batches(usable, assign, f"pivot long, distance double, norm double, {carried}")
     segments = materialize(
         with_offsets(keyed, ["distance", "id", "tie"], F.lit(1), "place", ["pivot"])
-        .groupBy("pivot", F.expr(f"place div {min(segment_rows, most_rows)}").alias("segment"))
+        .groupBy("pivot", F.expr(f"place div {segment_rows}").alias("segment"))
         .agg(
             F.min("distance").alias("inner_radius"),
             F.max("distance").alias("outer_radius"),
             F.max("norm").alias("max_norm"),
+            F.count("*").alias("n_rows"),
             F.sort_array(F.collect_list(F.struct("distance", "id", "vector"))).alias("members"),
         )
     )
-    return PivotIndex(_extents(segments, centres), segments, component_type)
+    pivots = _extents(segments, centres)
+    return PivotIndex(pivots, segments, segment_rows, component_type, stored_type)
 
 
 def usable_vectors(vectors: DataFrame, component_type: str) -> DataFrame:
@@ -125,7 +139,7 @@ def _cluster(points: np.ndarray, n_centres: int) -> np.ndarray:
 
 def _extents(segments: DataFrame, centres: np.ndarray) -> Pivots:
     totals = segments.groupBy("pivot").agg(
-        F.min("inner_radius"), F.max("outer_radius"), F.max("max_norm"), F.count("*")
+        F.min("inner_radius"), F.max("outer_radius"), F.max("max_norm"), F.sum("n_rows")
     )
     extents = np.zeros((len(centres), 4))
     for pivot, *extent in totals.collect():

@@ -4,24 +4,29 @@ A query visits pivots in ever wider waves, the most promising first, and within
 annuli of vectors at similar distances. The triangle inequality bounds the score in each pivot and
 annulus, and whatever cannot reach the query's bar, its ``k``-th best score so far, is skipped.
 
-Queries travel to the segments in packs, so neither side is broadcast, and a wave reads a segment
-once however many packs visit it. How much is skipped depends on the data: vectors without clusters
-leave a blocked comparison of all queries with all rows.
+Neither side is broadcast. The index is cut into stripes of many segments and the queries into
+bands, and a task holds one stripe while one band streams past it. So a query travels once per
+stripe, for all the pivots that it visits there. How much is skipped depends on the data: vectors
+without clusters leave a blocked comparison of all queries with all rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from math import isqrt
 from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hornwork.llm.kernels import map_batches
+from hornwork.llm.expressions import long_array
+from hornwork.llm.kernels import as_binary, binary_values, map_batches
 from hornwork.llm.pivot_index import (
     MAX_COMPONENTS,
     PivotIndex,
@@ -31,18 +36,61 @@ from hornwork.llm.pivot_index import (
     row_blocks,
     usable_vectors,
 )
+from hornwork.llm.words import scramble
 from hornwork.plans.ordering import first_rows
-from hornwork.plans.scratch import materialize, store
+from hornwork.plans.scratch import store
 from hornwork.settings import shuffle_partitions
 
 _PACK_QUERIES = 1024
 _ANNULUS_ROWS = 256
-# A task takes this many segments of a pivot, so that a crowded pivot is spread.
-_LANE_SEGMENTS = 4
+_STRIPE_BYTES = 64 * 1024**2
+# Fewer pairs of a query and a row than this are not worth the copies that one more task needs.
+_TILE_PAIRS = 2**23
+_PACKS_PER_LOAD = 8
 _WAVE_GROWTH = 8
 _LONG = np.iinfo(np.int64)
 
 
+@dataclass(frozen=True)
+class Tiling:
+    """``n_bands`` of queries by ``n_stripes`` of the index, whose segments lie in pivot order.
+
+    A segment belongs to the stripe of its first row. A pivot's first segment begins at row
+    ``first_rows`` of the index, and its last one at ``last_rows``.
+    """
+
+    first_rows: np.ndarray
+    last_rows: np.ndarray
+    stripe_rows: int
+    n_stripes: int
+    n_bands: int
+
+    @classmethod
+    def of(cls, index: PivotIndex, n_queries: int, n_tasks: int) -> Self:
+        """The tiles that copy the fewest rows of both sides, with stripes that fit a task."""
+        sizes, width = index.pivots.n_rows, index.pivots.centres.shape[1]
+        n_rows = max(int(sizes.sum()), 1)
+        n_tiles = min(n_tasks, n_rows * n_queries // _TILE_PAIRS + 1)
+        cheapest = min(isqrt(n_tiles * n_rows // max(n_queries, 1)) or 1, n_tiles)
+        fitting_rows = _STRIPE_BYTES // (width * index.stored_type.itemsize + 16) or 1
+        stripe_rows = min(-(-n_rows // cheapest), fitting_rows)
+        n_stripes = -(-n_rows // stripe_rows)
+        first_rows = np.cumsum(sizes) - sizes
+        last_rows = first_rows + (sizes - 1) // index.segment_rows * index.segment_rows
+        return cls(first_rows, last_rows, stripe_rows, n_stripes, n_tiles // n_stripes or 1)
+
+    def tiles_of_segment(self) -> Column:
+        """The tiles of each row of ``(pivot, segment_start)``: those of its stripe."""
+        start = F.get(long_array(self.first_rows), F.col("pivot").cast("int"))
+        stripe = F.floor((start + F.col("segment_start")) / self.stripe_rows).cast("int")
+        return F.sequence(stripe * self.n_bands, (stripe + 1) * self.n_bands - 1)
+
+    def pivots_in(self, stripe: int) -> np.ndarray:
+        """The pivots that may have a segment in the stripe."""
+        first, last = self.first_rows // self.stripe_rows, self.last_rows // self.stripe_rows
+        return np.flatnonzero((first <= stripe) & (stripe <= last))
+
+
 def top_inner_products(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best rows for each ``(vec_id, embedding)``.
 
@@ -55,16 +103,17 @@ def top_inner_products(index: PivotIndex, queries: DataFrame, k: int) -> DataFra
     gets fewer than ``k`` rows if the index has no more, and no rows if it has none.
     """
     usable = usable_vectors(queries, index.component_type)
-    asked = materialize(usable.groupBy("id").agg(F.min("vector").alias("vector")))
+    asked = store(usable.groupBy("id").agg(F.min("vector").alias("vector")))
+    tiling = Tiling.of(index, asked.n_rows, shuffle_partitions(queries.sparkSession))
     top = partial(first_rows, group=["query_id"], order=[F.desc("score"), "vec_id"], count=k)
 
     wave = slice(0, 1)
     no_bar = F.lit(None).cast(index.component_type)
-    best = store(top(_search_wave(index, asked.withColumn("bar", no_bar), wave, k)))
+    best = store(top(_search_wave(index, tiling, asked.df.withColumn("bar", no_bar), wave, k)))
     while wave.stop < len(index.pivots.centres):
         wave = slice(wave.stop, wave.stop * _WAVE_GROWTH)
         bars = best.df.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS bar")
-        found = _search_wave(index, asked.join(bars, "id", "left"), wave, k)
+        found = _search_wave(index, tiling, asked.df.join(bars, "id", "left"), wave, k)
         previous, best = best, store(top(found.union(best.df.drop("rank"))))
         previous.release()
     return best.df.select("query_id", "rank", "vec_id", "score")
@@ -87,24 +136,24 @@ def score_bounds(
     return np.maximum(bounds + rounding, _LONG.min)
 
 
-def _search_wave(index: PivotIndex, queries: DataFrame, wave: slice, k: int) -> DataFrame:
+def _search_wave(
+    index: PivotIndex, tiling: Tiling, queries: DataFrame, wave: slice, k: int
+) -> DataFrame:
     """The answers that reach their query's bar, in the pivots that it ranks within ``wave``."""
-    kind, lane = index.component_type, ["pivot", "lane"]
-    query = f"struct<id: long, vector: array<{kind}>, bar: {kind}>"
-    packing = partial(_pack_queries, index.pivots, wave)
-    packs = map_batches(queries, packing, f"pivot long, lane long, queries array<{query}>")
-    own_lane = f"segment div {_LANE_SEGMENTS} AS lane"
-    segments = index.segments.selectExpr("pivot", own_lane, "members")
-    # The work follows the pairs, not the bytes, so Spark must not merge these partitions.
-    n_tasks = shuffle_partitions(queries.sparkSession)
-    lanes = (
-        segments.unionByName(packs, allowMissingColumns=True)
-        .select(*lane, F.col("members").isNull().alias("is_pack"), "members", "queries")
-        .repartition(n_tasks, *lane)
-        .sortWithinPartitions(*lane, "is_pack")
+    kind = index.component_type
+    query = f"struct<id: long, vector: array<{kind}>, bar: {kind}, visits: binary>"
+    packing = partial(_pack_queries, index.pivots, tiling, wave)
+    packs = map_batches(queries, packing, f"tile int, queries array<{query}>")
+    segments = index.segments.withColumn("segment_start", F.col("segment") * index.segment_rows)
+    tiles = (
+        segments.select(F.explode(tiling.tiles_of_segment()).alias("tile"), "pivot", "members")
+        .unionByName(packs, allowMissingColumns=True)
+        .select("tile", F.col("pivot").isNull().alias("is_pack"), "pivot", "members", "queries")
+        .repartitionById(tiling.n_stripes * tiling.n_bands, "tile")
+        .sortWithinPartitions("tile", "is_pack")
     )
-    searching = partial(_search_lanes, index.pivots.centres, k)
-    return map_batches(lanes, searching, f"query_id long, vec_id long, score {kind}")
+    searching = partial(_search_tiles, index.pivots.centres, index.stored_type, tiling, k)
+    return map_batches(tiles, searching, f"query_id long, vec_id long, score {kind}")
 
 
 def _pack_size(width: int) -> int:
@@ -112,8 +161,9 @@ def _pack_size(width: int) -> int:
 
 
 def _pack_queries(
-    pivots: Pivots, wave: slice, batches: Iterator[pa.RecordBatch]
+    pivots: Pivots, tiling: Tiling, wave: slice, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple]:
+    """Each tile's queries, with a bit for each of its pivots that says whether they visit it."""
     width = pivots.centres.shape[1]
     extents = pivots.inner_radius, pivots.outer_radius, pivots.max_norm
     for block in row_blocks(batches, _pack_size(width)):
@@ -121,12 +171,15 @@ def _pack_queries(
         in_reach = score_bounds(matrix, pivots.centres, *extents) >= _bars(block["bar"])[:, None]
         visits = np.zeros_like(in_reach)
         np.put_along_axis(visits, _nearest_first(matrix, pivots.centres)[:, wave], True, axis=1)
-        for pivot, visitors in enumerate((visits & in_reach).T):
-            if visitors.any():
-                queries = block.filter(visitors).to_struct_array()
+        visits &= in_reach
+        bands = scramble(block["id"].to_numpy().view(np.uint64)) % tiling.n_bands
+        for stripe in range(tiling.n_stripes):
+            own = visits[:, tiling.pivots_in(stripe)]
+            marked = block.append_column("visits", as_binary(np.packbits(own, axis=1)))
+            for band in np.unique(bands[own.any(axis=1)]).tolist():
+                queries = marked.filter(own.any(axis=1) & (bands == band)).to_struct_array()
                 pack = pa.ListArray.from_arrays([0, len(queries)], queries)
-                for lane in range(-(-pivots.n_segments[pivot] // _LANE_SEGMENTS)):
-                    yield [pivot], [lane], pack
+                yield [stripe * tiling.n_bands + band], pack
 
 
 def _nearest_first(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -140,20 +193,46 @@ def _nearest_first(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argsort((centres**2).sum(axis=1) - 2 * points @ centres.T, axis=1, kind="stable")
 
 
-def _search_lanes(
-    centres: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]
+def _search_tiles(
+    centres: np.ndarray,
+    stored_type: np.dtype,
+    tiling: Tiling,
+    k: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple]:
-    """Hold each lane's few segments, which come first, while its packs stream past them."""
+    """Hold each tile's segments, which come first, while its packs stream past them."""
     rows = (row for batch in batches for row in zip(*batch.columns))
-    segments = []
-    for (pivot, _, is_pack), run in groupby(rows, key=itemgetter(0, 1, 2)):
-        if not is_pack.as_py():
-            segments = [members.values for *_, members, _ in run]
-            continue
-        packs = (queries.values for *_, queries in run)
-        for pack in _refilled(packs, _pack_size(centres.shape[1])):
-            for members in segments:
-                yield _search_annuli(centres[[pivot.as_py()]], pack, members, k)
+    for tile, own_rows in groupby(rows, key=itemgetter(0)):
+        pivots, segments = tiling.pivots_in(tile.as_py() // tiling.n_bands), []
+        for is_pack, run in groupby(own_rows, key=itemgetter(1)):
+            if not is_pack.as_py():
+                segments = [(pivots.searchsorted(row[2].as_py()), row[3].values) for row in run]
+                continue
+            packs = (row[4].values for row in run)
+            for load in _refilled(packs, _PACKS_PER_LOAD * _pack_size(centres.shape[1])):
+                yield from _search_segments(centres[pivots], stored_type, segments, load, k)
+
+
+def _search_segments(
+    centres: np.ndarray,
+    stored_type: np.dtype,
+    segments: list[tuple[int, pa.StructArray]],
+    load: pa.StructArray,
+    k: int,
+) -> Iterator[tuple]:
+    """Take each query through the segments of the pivots it visits, carrying its bar along."""
+    width, n_at_once = centres.shape[1], _pack_size(centres.shape[1])
+    ids, queries = load.field("id").to_numpy(), as_matrix(load.field("vector"), width)
+    bars, (packed, _) = _bars(load.field("bar")), binary_values(load.field("visits"), np.uint8)
+    visits = np.unpackbits(packed.reshape(len(load), -1), axis=1)
+    for pivot, members in segments:
+        visitors = np.flatnonzero(visits[:, pivot])
+        vectors = binary_values(members.field("vector"), stored_type)[0].reshape(-1, width)
+        for start in range(0, len(visitors), n_at_once):
+            own = visitors[start : start + n_at_once]
+            asking = ids[own], queries[own], bars[own]
+            *found, bars[own] = _search_annuli(centres[[pivot]], members, vectors, *asking, k)
+            yield found
 
 
 def _refilled(packs: Iterator[pa.StructArray], n_queries: int) -> Iterator[pa.StructArray]:
@@ -170,18 +249,21 @@ def _refilled(packs: Iterator[pa.StructArray], n_queries: int) -> Iterator[pa.St
 
 
 def _search_annuli(
-    centre: np.ndarray, pack: pa.StructArray, members: pa.StructArray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's best answers in one segment, raising its bar from annulus to annulus."""
-    query_ids, ids = pack.field("id").to_numpy(), members.field("id").to_numpy()
-    queries = as_matrix(pack.field("vector"), centre.shape[1])
-    vectors = as_matrix(members.field("vector"), centre.shape[1])
+    centre: np.ndarray,
+    members: pa.StructArray,
+    vectors: np.ndarray,
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    bars: np.ndarray,
+    k: int,
+) -> tuple[np.ndarray, ...]:
+    """Each query's best answers in one segment, and its bar, raised from annulus to annulus."""
+    ids = members.field("id").to_numpy()
     radii, starts = members.field("distance").to_numpy(), np.arange(0, len(ids), _ANNULUS_ROWS)
     outer = np.maximum.reduceat(radii, starts)
     norms = np.maximum.reduceat(np.linalg.norm(vectors, axis=1), starts)
     bounds = score_bounds(queries.astype(float), centre, radii[starts], outer, norms)
 
-    bars = _bars(pack.field("bar"))
     asker, answer, score = ids[:0], ids[:0], bars[:0]
     for annulus in np.argsort(-bounds.mean(axis=0)):
         active = np.flatnonzero(bounds[:, annulus] >= bars)
@@ -199,7 +281,7 @@ def _search_annuli(
         last = order[rank == k - 1]
         bars[asker[last]] = score[last]
         asker, answer, score = (column[order[rank < k]] for column in (asker, answer, score))
-    return query_ids[asker], answer, score
+    return query_ids[asker], answer, score, bars
 
 
 def _contenders(scores: np.ndarray, eligible: np.ndarray, bars: np.ndarray, k: int) -> np.ndarray:

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hornwork.llm.pivot_index import build_pivot_index
-from hornwork.llm.search import score_bounds, top_inner_products
+from hornwork.llm.pivot_index import PivotIndex, Pivots, build_pivot_index
+from hornwork.llm.search import Tiling, score_bounds, top_inner_products
 from tests.comparison import rows
 from tests.llm import brute_force
 from tests.llm.samples import table, with_clashing_columns
@@ -47,6 +47,27 @@ def test_more_queries_than_fit_one_pack_visit_a_crowded_pivot(spark):
     assert found == brute_force.top_products(vectors, queries, 3)
 
 
+@pytest.mark.parametrize("stripe_bytes, every", [(10**6, 1), (3000, 15)])
+def test_bands_and_stripes_lose_no_answer(spark, monkeypatch, stripe_bytes, every):
+    monkeypatch.setattr("hornwork.llm.search._TILE_PAIRS", 1)
+    monkeypatch.setattr("hornwork.llm.search._STRIPE_BYTES", stripe_bytes)
+    matrix = np.vstack([np.random.default_rng(3).integers(-200, 200, (600, 5)), [[7] * 5] * 300])
+    vectors = list(enumerate(matrix.tolist()))
+    found = search(spark, vectors, vectors[::every], 4, segment_rows=150)
+    assert found == brute_force.top_products(vectors, vectors[::every], 4)
+
+
+def test_copies_of_a_query_follow_the_tasks_and_not_the_rows_or_pivots():
+    def tiling(n_pivots, rows_each):
+        pivots = Pivots(np.zeros((n_pivots, 64)), None, None, None, np.full(n_pivots, rows_each))
+        index = PivotIndex(pivots, None, 4096, "long", np.dtype(np.int16))
+        return Tiling.of(index, n_queries=n_pivots * rows_each // 50, n_tasks=200)
+
+    small, large, vast = tiling(250, 4000), tiling(1000, 16_000), tiling(1000, 10**6)
+    assert (small.n_stripes, small.n_bands) == (large.n_stripes, large.n_bands) == (100, 2)
+    assert vast.n_bands == 1 and 2**25 < vast.stripe_rows * 128 <= 2**26
+
+
 def test_every_row_is_indexed_and_the_bounds_hold_and_prune(spark):
     matrix = clustered(6000)
     index = build_pivot_index(table(spark, enumerate(matrix.tolist()), WHOLE), segment_rows=200)
