@@ -81,18 +81,10 @@ def pairing_join(
     table, right = (right, right.df) if isinstance(right, Table) else (None, right)
     key = _key_hash(left, right, keys)
     if table and table.is_small:
-        counts = right.groupBy(key.alias("_key")).count().where(F.col("count") > _FEW_PARTNERS)
-        n_slices = f"ceil(`count` / {min(slice_rows, _CELL_SIDE)})"
-        grid = table.derive(counts.selectExpr("_key", "1 AS _left", f"{n_slices} AS _right"))
-        crowded_keys, is_crowded = F.broadcast(grid.df), key == F.col("_key")
-        cells = _spread(left.join(crowded_keys, is_crowded, "left_semi"), key, grid, *_CELL)
-        staying = left.join(crowded_keys, is_crowded, "left_anti").select("*", F.lit(0), F.lit(0))
-        left = cells.repartition(n_tasks, *cells.columns).union(staying)
-        right = F.broadcast(_spread(right, key, grid, *_CELL[::-1]))
-    else:
-        grid = _pairing_grid(_sides(key, left, right), slice_rows)
-        left = _spread(left, key, grid, *_CELL).repartition(n_tasks, *keys, *_CELL)
-        right = _spread(right, key, grid, *_CELL[::-1]).repartition(n_tasks, *keys, *_CELL)
+        return _broadcast_pairs(left, right, keys, key, min(slice_rows, _CELL_SIDE))
+    grid = _pairing_grid(_sides(key, left, right), slice_rows)
+    left = _spread(left, key, grid, *_CELL).repartition(n_tasks, *keys, *_CELL)
+    right = _spread(right, key, grid, *_CELL[::-1]).repartition(n_tasks, *keys, *_CELL)
     return left.join(right, [*keys, *_CELL]).drop(*_CELL)
 
 
@@ -159,6 +151,21 @@ def _estimated_sizes(sides: DataFrame, slice_rows: int) -> DataFrame:
     return _sizes(sides.sample(fraction, seed=0), fraction)
 
 
+def _broadcast_pairs(
+    left: DataFrame, right: DataFrame, keys: list[str], key: Column, slice_rows: int
+) -> DataFrame:
+    """:func:`pairing_join` for a right side that fits a broadcast."""
+    crowded = right.groupBy(key.alias("_key")).count().where(f"`count` > {_FEW_PARTNERS}")
+    slices = F.broadcast(crowded.selectExpr("_key", f"ceil(`count` / {slice_rows}) AS _slices"))
+    own_slice = F.coalesce(F.pmod(_content(right), "_slices"), F.lit(0))
+    left, right = (side.join(slices, key == F.col("_key"), "left") for side in (left, right))
+    cells = left.withColumn("_slice", F.expr("explode(sequence(0, _slices - 1))"))
+    moved = cells.repartition(shuffle_partitions(left.sparkSession), *cells.columns)
+    staying = left.where("_slices IS NULL").withColumn("_slice", F.lit(0))
+    partners = F.broadcast(right.withColumn("_slice", own_slice).drop("_key", "_slices"))
+    return moved.union(staying).join(partners, [*keys, "_slice"]).drop("_key", "_slices", "_slice")
+
+
 def _pairing_grid(sides: DataFrame, slice_rows: int) -> Table:
     """How many slices each side of each crowded key gets.
 
@@ -185,9 +192,7 @@ def _spread(rows: DataFrame, key: Column, grid: Table, own: str, other: str) ->
 
     A grid too large to broadcast is looked up by a plain join, whose skew Spark can split.
     """
-    # Spark hashes no maps, but it does hash their text.
-    values = [F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
-    content = F.xxhash64(*values)
+    content = _content(rows)
     return (
         rows.withColumn("_key", key)
         .join(F.broadcast(grid.df) if grid.is_small else grid.df, "_key", "left")
@@ -197,3 +202,9 @@ def _spread(rows: DataFrame, key: Column, grid: Table, own: str, other: str) ->
             F.explode(F.sequence(F.lit(0), F.coalesce(F.col(other) - 1, F.lit(0)))).alias(other),
         )
     )
+
+
+def _content(rows: DataFrame) -> Column:
+    """A hash of the whole row. Spark hashes no maps, but it does hash their text."""
+    values = [F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
+    return F.xxhash64(*values)

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Jobs run many similar plans, and the default of 100 would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Batches differ in their lists of predicates. Kept out of the code, those let them share it.
+    "spark.sql.optimizer.inSetSwitchThreshold": "0",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Several copies of each Arrow batch lie outside the heap.
