@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from hornwork.llm.kernels import as_binary, as_lists, binary_values, run_starts
 from hornwork.llm.pivot_index import MAX_COMPONENTS, as_matrix, usable_vectors
@@ -32,14 +33,14 @@ class Grid:
     bits: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, magnitude: int, bits: int) -> Self:
-        """Cells with equally many of the sample's distinct values, reaching to ``±magnitude``."""
+    def fit(cls, sample: np.ndarray, least: np.ndarray, most: np.ndarray, bits: int) -> Self:
+        """Cells with equally many of the sample's distinct values, from ``least`` to ``most``."""
         n_cells = 2**bits
-        edges = np.empty((sample.shape[1], n_cells + 1), np.int64)
-        edges[:, 0], edges[:, -1] = -magnitude, magnitude + 1
-        for own_edges, values in zip(edges, sample.T):
-            distinct = np.unique(values) if len(values) else np.zeros(1, np.int64)
-            own_edges[1:-1] = distinct[np.arange(1, n_cells) * len(distinct) // n_cells]
+        edges = np.empty((len(least), n_cells + 1), np.int64)
+        edges[:, -1] = most + 1
+        for own_edges, values in zip(edges, np.vstack([least, sample]).T):
+            distinct = np.unique(values)
+            own_edges[:-1] = distinct[np.arange(n_cells) * len(distinct) // n_cells]
         return cls(edges[:, :-1], edges[:, 1:] - 1, bits)
 
     def compress(self, vectors: np.ndarray) -> np.ndarray:
@@ -115,20 +116,21 @@ def build_va_file(
     stretched to hold all. They decide how many vectors must be fetched, and never what is nearest.
 
     Rows without an id or a vector, with a null component or with another number of components take
-    no part. Repeated rows and ids all stay. Other columns are ignored. Components so large that a
-    squared distance might not fit 64 bits are refused.
+    no part. Repeated rows and ids all stay. Other columns are ignored. Vectors that lie so far
+    apart that a squared distance might not fit 64 bits are refused.
     """
     if not 1 <= bits <= 8 or n_dimensions < 1:
         raise ValueError("A vector needs at least one dimension, and each gets 1 to 8 bits.")
-    whole = usable_vectors(vectors, "long").where(F.size("vector") == n_dimensions)
-    usable = store(whole, least=F.min(F.array_min("vector")), most=F.max(F.array_max("vector")))
-    magnitude = max(abs(usable.metrics[end] or 0) for end in ("least", "most"))
-    if n_dimensions * (2 * magnitude + 1) ** 2 >= 2**63:
-        raise ValueError(f"With components up to {magnitude}, distances overflow. Scale them down.")
+    if not isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType):
+        raise TypeError("The components must be integers. Scale and round them first.")
+    usable = store(usable_vectors(vectors, "long").where(F.size("vector") == n_dimensions))
+    least, most = _extent(usable.df, n_dimensions)
+    if sum((int(high) - int(low)) ** 2 for low, high in zip(least, most)) >= 2**63:
+        raise ValueError("The squared distances between these vectors overflow. Scale them down.")
 
     n_sampled = min(sample_rows, max(8 * MAX_COMPONENTS // n_dimensions, 1))
     sample = usable.df.orderBy(F.xxhash64("id"), "id").limit(n_sampled).toArrow()
-    grid = Grid.fit(as_matrix(sample["vector"].combine_chunks(), n_dimensions), magnitude, bits)
+    grid = Grid.fit(as_matrix(sample["vector"].combine_chunks(), n_dimensions), least, most, bits)
 
     @F.arrow_udf("binary")
     def compress(column: pa.Array) -> pa.Array:
@@ -139,6 +141,16 @@ def build_va_file(
     return VaFile(rows, grid)
 
 
+def _extent(vectors: DataFrame, n_dimensions: int) -> np.ndarray:
+    """The least and the greatest component in each dimension."""
+    components = vectors.select(F.posexplode("vector").alias("dimension", "value"))
+    found = components.groupBy("dimension").agg(F.min("value"), F.max("value")).toArrow()
+    dimension, *ends = (column.to_numpy() for column in found.columns)
+    extent = np.zeros((2, n_dimensions), np.int64)
+    extent[:, dimension] = ends
+    return extent
+
+
 def _nearest_candidates(candidates: pa.Array, vectors: pa.Array, points: np.ndarray) -> pa.Array:
     """The only candidate where the vector is null, and else the nearest one with its distance."""
     lengths = candidates.value_lengths().to_numpy()

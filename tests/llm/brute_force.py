@@ -187,7 +187,7 @@ def url_parts(url: str | None) -> tuple[str, str, str]:
     server = ascii_lower(host).rpartition("@")[2].removeprefix("www.")
     server = server.rpartition(":")[0] if server.endswith((":80", ":443")) else server
     names = {parameter: parameter.partition("=")[0].lower() for parameter in query.split("&")}
-    tracking = {p for p, name in names.items() if re.fullmatch("utm_.*|[fg]b?clid|ref", name)}
+    tracking = {p for p in names if re.fullmatch("utm_.*|fbclid|gclid|msclkid|ref", names[p])}
     kept = "&".join(sorted(p for p in query.split("&") if p and p not in tracking))
     canonical = server.rstrip(".") + (slash + rest).rstrip("/") + f"?{kept}" * bool(kept)
     return ascii_lower(host), slash + rest, canonical

@@ -25,7 +25,7 @@ def squared_distances(vectors, points):
 @pytest.mark.parametrize("bits", [1, 3, 6, 8])
 def test_intervals_hold_the_distances_of_vectors_beyond_the_sample(bits):
     points, vectors = blobs(500)
-    grid = Grid.fit(vectors[:50], np.abs(vectors).max(), bits)
+    grid = Grid.fit(vectors[:50], vectors.min(axis=0), vectors.max(axis=0), bits)
     packed = grid.compress(vectors)
     least, greatest = grid.intervals(packed, points)
     assert packed.shape == (500, -(-11 * bits // 8))
@@ -79,7 +79,9 @@ def test_large_components_stay_exact_or_are_refused(spark):
     assert set(rows(found.assignments, "distance")) == {((2**30 + 1) ** 2,)}
     assert rows(found.clusters) == [(0, [0], 20, None, None)]
     with pytest.raises(ValueError, match="overflow"):
-        build_va_file(table(spark, [(1, [-(2**63)])], VECTORS), 1)
+        build_va_file(table(spark, [(1, [-(2**63)]), (2, [0])], VECTORS), 1)
+    with pytest.raises(TypeError, match="integers"):
+        build_va_file(table(spark, [(1, [0.5])], "vec_id long, embedding array<float>"), 1)
 
 
 def test_no_vectors(spark):
