@@ -5,13 +5,16 @@ each hash's occurrences are counted. All but the earliest of a repeated hash are
 a bucket that their document picks, and merge into intervals there.
 
 A task counts its own windows before the shuffle, so a passage that fills a third of the corpus
-reaches its bucket once per load of windows. Windows travel as arrays, one row per load and bucket.
+reaches its bucket once per load of windows. Windows travel as arrays, one row per load and *lane*.
+A lane is one bucket while there are few. Where that would leave rows of a few windows, a lane
+carries many buckets, which the receiving task sorts apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -37,16 +40,38 @@ from hornwork.plans.scratch import store
 # chance of a false match depends on the size of a bucket, and not on that of the corpus.
 _BUCKET_BASE = 0xD1342543DE82EF95
 _LOAD_WINDOWS = 500_000
+_PREFERRED_LANES = 2048
+# With fewer buckets than this, a lane saves less than it costs to sort them apart.
+_MIN_BUCKETS_PER_LANE = 4
+_MAX_BUCKETS_PER_LANE = 128
+_LEAST_TASK_BYTES = 1024**2
 _LAST_ID = 2**63 - 1
 # A column that is 0 throughout a load travels as null. That spares the hashes of known repeats, the
-# variants of unique ids, and the high half of the starts in all but very long texts.
+# variants of unique ids, the high half of the starts in all but very long texts, and the part of a
+# lane that is a single bucket.
 _PACKED = (
-    "bucket long, are_repeats boolean, hash array<long>, doc array<long>, variant array<long>, "
-    "start_high array<short>, start_low array<short>"
+    "lane long, are_repeats boolean, part array<byte>, hash array<long>, doc array<long>, "
+    "variant array<long>, start_high array<short>, start_low array<short>"
 )
 _INTERVALS = "doc long, variant long, removed array<struct<start: int, end: int>>"
 
 
+class _Routes(NamedTuple):
+    """Bucket ``b`` is part ``b // n_lanes`` of lane ``b % n_lanes``."""
+
+    n_buckets: int
+    n_lanes: int
+    n_tasks: int
+
+    @classmethod
+    def of(cls, n_bytes: int, bucket_bytes: int) -> _Routes:
+        n_buckets = n_bytes // bucket_bytes + 1
+        n_lanes = max(_PREFERRED_LANES, -(-n_buckets // _MAX_BUCKETS_PER_LANE))
+        if n_buckets < _MIN_BUCKETS_PER_LANE * n_lanes:
+            n_lanes = n_buckets
+        return cls(n_buckets, n_lanes, min(n_lanes, n_bytes // _LEAST_TASK_BYTES + 1))
+
+
 class _Windows(NamedTuple):
     """Parallel arrays. ``(doc, variant, start)`` is a window's place in the corpus."""
 
@@ -64,25 +89,26 @@ class _Windows(NamedTuple):
         homes = scramble((self.doc ^ self.variant).view(np.uint64)) % n_buckets
         return self._replace(bucket=homes.view(np.int64), hash=np.zeros_like(self.hash))
 
-    def packed(self, are_repeats: bool) -> pa.RecordBatch:
-        """One row per bucket. The order within it stays, so that runs of one document compress."""
-        narrow = self.bucket.astype(np.min_scalar_type(self.bucket.max(initial=0)))
-        windows = self.take(np.argsort(narrow, kind="stable"))
-        rows = np.flatnonzero(run_starts(windows.bucket))
-        arrays = {name: getattr(windows, name) for name in ("hash", "doc", "variant")}
+    def packed(self, n_lanes: int, are_repeats: bool) -> pa.RecordBatch:
+        """One row per lane. The order within it stays, so that runs of one document compress."""
+        part, lane = np.divmod(self.bucket, n_lanes)
+        order = np.argsort(lane.astype(np.min_scalar_type(n_lanes)), kind="stable")
+        windows, lane = self._replace(bucket=part.astype(np.int8)).take(order), lane[order]
+        rows = np.flatnonzero(run_starts(lane))
+        arrays = dict(zip(("part", "hash", "doc", "variant"), windows))
         arrays["start_high"] = (windows.start >> 16).astype(np.int16)
         lists = {name: _lists_unless_zero(values, rows) for name, values in arrays.items()}
         lists["start_low"] = as_lists(windows.start.astype(np.int16), rows)
-        heads = {"bucket": windows.bucket[rows], "are_repeats": np.full(len(rows), are_repeats)}
+        heads = {"lane": lane[rows], "are_repeats": np.full(len(rows), are_repeats)}
         return pa.record_batch(heads | lists)
 
     @classmethod
     def unpacked(cls, rows: pa.Table) -> _Windows:
-        """The windows of one bucket."""
+        """The rows' windows, with their parts in place of their buckets."""
         lengths = pc.list_value_length(rows["start_low"]).to_numpy()
         *keys, high, low = (_flattened(column, lengths) for column in rows.columns[2:])
         start = high.astype(np.int32) << 16 | low.view(np.uint16)
-        return cls(np.zeros(len(start), bool), *keys, start)
+        return cls(*keys, start)
 
 
 def remove_repeated_passages(
@@ -108,12 +134,13 @@ def remove_repeated_passages(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc"),
         (F.lit(0) if totals.ids_are_unique else F.xxhash64("text")).cast("long").alias("variant"),
     ]
-    n_buckets = totals.n_bytes // bucket_bytes + 1
+    routes = _Routes.of(totals.n_bytes, bucket_bytes)
     # Where a window goes depends on its load, so a retried task must read the same order.
     texts = docs.select(utf8().alias("text"), *place).sortWithinPartitions("doc", "variant")
-    windows = map_batches(texts, partial(_pack_windows, window_words, n_buckets), _PACKED)
-    repeats = _per_bucket(windows, partial(_find_repeats, n_buckets), _PACKED)
-    intervals = store(_per_bucket(repeats, partial(_merge_repeats, window_words), _INTERVALS))
+    windows = map_batches(texts, partial(_pack_windows, window_words, routes), _PACKED)
+    repeats = _per_bucket(windows, routes, partial(_find_repeats, routes), _PACKED)
+    merging = partial(_merge_repeats, window_words)
+    intervals = store(_per_bucket(repeats, routes, merging, _INTERVALS))
 
     added = ["n_words", "n_removed", "removed", "kept_text"]
     rows = docs.drop(*added).select(*place, F.struct("*").alias("row"))
@@ -142,24 +169,51 @@ def _flattened(lists: pa.ChunkedArray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _per_bucket(
-    packed: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str
+    packed: DataFrame, routes: _Routes, kernel: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
+    """Shuffle the rows by lane, and apply the kernel to the rows of each bucket."""
+
     def apply(rows: pa.Table) -> pa.Table:
         return kernel(rows)
 
-    return packed.groupBy("bucket").applyInArrow(apply, schema)
+    def apply_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+        for _, rows in groupby(_single_rows(batches), key=lambda row: row["lane"][0]):
+            yield from (batch.columns for batch in kernel(pa.Table.from_batches(rows)).to_batches())
+
+    if routes.n_lanes == routes.n_buckets:
+        return packed.groupBy("lane").applyInArrow(apply, schema)
+    lanes = packed.repartitionById(routes.n_tasks, (F.col("lane") % routes.n_lanes).cast("int"))
+    buckets = map_batches(lanes, partial(_split_lanes, routes), _PACKED)
+    return map_batches(buckets.sortWithinPartitions("lane"), apply_in_turn, schema)
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _split_lanes(routes: _Routes, batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    """Pack the windows anew, with a lane for every bucket."""
+    for batch in batches:
+        for are_repeats in batch["are_repeats"].unique().to_pylist():
+            rows = pa.table(batch.filter(pc.equal(batch["are_repeats"], are_repeats)))
+            windows = _Windows.unpacked(rows)
+            lanes = rows["lane"].to_numpy()[pc.list_parent_indices(rows["start_low"])]
+            buckets = lanes + windows.bucket.astype(np.int64) * routes.n_lanes
+            yield windows._replace(bucket=buckets).packed(routes.n_buckets, are_repeats).columns
 
 
-def _pack_windows(width: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _pack_windows(
+    width: int, routes: _Routes, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list[pa.Array]]:
     load, n_windows = [], 0
     for part in (part for batch in batches for part in text_slices(batch)):
-        load.append(_hash_windows(part, width, n_buckets))
+        load.append(_hash_windows(part, width, routes.n_buckets))
         n_windows += len(load[-1].hash)
         if n_windows >= _LOAD_WINDOWS:
-            yield from _pack_load(load, n_buckets)
+            yield from _pack_load(load, routes)
             load, n_windows = [], 0
     if n_windows:
-        yield from _pack_load(load, n_buckets)
+        yield from _pack_load(load, routes)
 
 
 def _hash_windows(part: pa.RecordBatch, width: int, n_buckets: int) -> _Windows:
@@ -176,11 +230,11 @@ def _hash_windows(part: pa.RecordBatch, width: int, n_buckets: int) -> _Windows:
     )
 
 
-def _pack_load(load: Sequence[_Windows], n_buckets: int) -> Iterator[list[pa.Array]]:
+def _pack_load(load: Sequence[_Windows], routes: _Routes) -> Iterator[list[pa.Array]]:
     """Rows of the load's earliest windows, and rows of those that repeat within the load."""
     earliest, repeats = _split_repeats(_Windows(*map(np.concatenate, zip(*load))))
-    yield earliest.packed(are_repeats=False).columns
-    yield repeats.homeward(n_buckets).packed(are_repeats=True).columns
+    yield earliest.packed(routes.n_lanes, are_repeats=False).columns
+    yield repeats.homeward(routes.n_buckets).packed(routes.n_lanes, are_repeats=True).columns
 
 
 def _split_repeats(windows: _Windows) -> tuple[_Windows, _Windows]:
@@ -197,10 +251,10 @@ def _split_repeats(windows: _Windows) -> tuple[_Windows, _Windows]:
     return windows.take(is_earliest), windows.take(repeats)
 
 
-def _find_repeats(n_buckets: int, rows: pa.Table) -> pa.Table:
+def _find_repeats(routes: _Routes, rows: pa.Table) -> pa.Table:
     """The rows that hold repeats already, and rows of the repeats among the others."""
     _, repeats = _split_repeats(_Windows.unpacked(rows.filter(pc.invert(rows["are_repeats"]))))
-    found = pa.table(repeats.homeward(n_buckets).packed(are_repeats=True))
+    found = pa.table(repeats.homeward(routes.n_buckets).packed(routes.n_lanes, are_repeats=True))
     return pa.concat_tables([rows.filter(rows["are_repeats"]), found.cast(rows.schema)])
 
 

@@ -18,9 +18,13 @@ from tests.llm.samples import (
 )
 
 
-@pytest.mark.parametrize("width, bucket_bytes", [(4, 20_000), (20, 10**9)])
-def test_removals_match_brute_force(spark, as_at_scale, monkeypatch, width, bucket_bytes):
+@pytest.mark.parametrize(
+    "width, bucket_bytes, n_lanes", [(4, 20_000, 100), (4, 20_000, 3), (20, 10**9, 100)]
+)
+def test_removals_match_brute_force(spark, as_at_scale, monkeypatch, width, bucket_bytes, n_lanes):
     monkeypatch.setattr(substrings, "_LOAD_WINDOWS", 1000)
+    monkeypatch.setattr(substrings, "_PREFERRED_LANES", n_lanes)
+    monkeypatch.setattr(substrings, "_LEAST_TASK_BYTES", 500_000)
     rng = random.Random(width)
     passage, long = random_words(rng, 55), random_words(rng, 90_000)
     texts = [random_words(rng, rng.randint(0, 80), n_kinds=3) for _ in range(40)]
