@@ -10,6 +10,8 @@ Any further boolean columns of theirs are *flags*, which a derivation has if all
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,11 +76,11 @@ def derivations(
 
     The options are those of :func:`two_atom_derivations`, and concern only such bodies.
     """
-    direct = one_atom_derivations(facts.select(*TRIPLE, *_flags_of(facts)), rules.bodies())
+    direct = partial(one_atom_derivations, facts.select(*TRIPLE, *_flags_of(facts)), rules.bodies())
     if not rules.needs_join:
-        return direct
+        return direct()
     joined = two_atom_derivations(facts, rules, None, max_group_size, join, between)
-    return direct.unionByName(joined)
+    return joined if rules.only_joins else direct().unionByName(joined)
 
 
 def body_pairs(derived: DataFrame) -> DataFrame:

@@ -31,11 +31,13 @@ class RuleSet:
     Rules with the same body share a ``body_id``, the lowest of their ids, so that the body is
     evaluated once for all of them. Rules that have a ``confidence`` also get a ``priority`` among
     those with their head: 1 is the most confident, and ties go to the lowest ``rule_id``.
-    ``needs_join`` is false if the set is known to hold one-atom rules only.
+    ``needs_join`` is false if the set is known to hold one-atom rules only, and ``only_joins`` is
+    true if it is known to hold none.
     """
 
     table: Table
     needs_join: bool
+    only_joins: bool = False
 
     @classmethod
     def of(cls, rules: Rules) -> RuleSet:
@@ -48,7 +50,8 @@ class RuleSet:
             best_first = Window.partitionBy("head").orderBy(F.desc("confidence"), "rule_id")
             rules = rules.withColumn("priority", F.row_number().over(best_first))
         table = store(rules, n_joins=F.count_if(has_two_atoms()))
-        return cls(table, table.metrics["n_joins"] > 0)
+        n_joins = table.metrics["n_joins"]
+        return cls(table, needs_join=n_joins > 0, only_joins=n_joins == table.n_rows)
 
     @property
     def df(self) -> DataFrame:
@@ -57,12 +60,13 @@ class RuleSet:
 
     def with_two_atoms(self) -> RuleSet:
         """Only the rules of types 3 to 6."""
-        return RuleSet(self.table.where(has_two_atoms()), self.needs_join)
+        return RuleSet(self.table.where(has_two_atoms()), self.needs_join, only_joins=True)
 
     def of_type(self, rule_type: int) -> RuleSet:
         """Only the rules of one type."""
         chosen = self.table.where(F.col("rule_type") == rule_type)
-        return RuleSet(chosen, self.needs_join and rule_type in TWO_ATOM_TYPES)
+        joins = rule_type in TWO_ATOM_TYPES
+        return RuleSet(chosen, self.needs_join and joins, only_joins=joins)
 
     def select(self, *columns: Column | str) -> Table:
         """Some of the rules' columns. The head can also be selected as ``pred``."""
