@@ -17,6 +17,9 @@ from hornwork.plans.scratch import scratch_path
 from hornwork.settings import shuffle_partitions
 from hornwork.sources.files import Location
 
+# Up to this many predicates are written into a scan's filter. More are joined to its rows.
+_MAX_PUSHED_PREDICATES = 10_000
+
 
 @dataclass(frozen=True)
 class ClusteredFacts:
@@ -48,19 +51,28 @@ class ClusteredFacts:
     def relevant_to(self, rules: RuleSet, roles: Sequence[str] = RULE_PREDICATES) -> DataFrame:
         """The facts whose predicate some rule has in one of the roles.
 
-        No file without such a fact is opened. Within the others, the predicates of a short rule set
-        are pushed into the scan, which skips the row groups and pages of the rest.
+        No file without such a fact is opened. Within the others, the predicates are pushed into the
+        scan, however many rules name them, and it skips the row groups and pages of the rest.
         """
-        entries = balanced_join(self.catalog, rules.predicates(roles), "pred", "left_semi")
+        named = rules.predicates(roles)
+        entries = balanced_join(self.catalog.drop("size"), named, "pred", "left_semi")
+        listed = entries.orderBy("pred").take(_MAX_PUSHED_PREDICATES + 1)
+        if len(listed) <= _MAX_PUSHED_PREDICATES:
+            opened = self._read({name for entry in listed for name in entry.files})
+            return opened.where(F.col("pred").isin([entry.pred for entry in listed]))
         names = entries.select(F.explode("files")).distinct().collect()
-        paths = sorted((self.folder / name).path for [name] in names)
-        reader = self.folder.spark.read.schema(self.df.schema)
-        return rules.relevant(reader.parquet(*paths), roles) if paths else self.df.limit(0)
+        opened = self._read({name for [name] in names})
+        return balanced_join(opened, named.distinct(), "pred", "left_semi")
 
     def files_in(self, plan: DataFrame) -> set[str]:
         """The files of these facts that a plan opens."""
         return set(plan.inputFiles()).intersection(self.df.inputFiles())
 
+    def _read(self, names: set[str]) -> DataFrame:
+        paths = sorted((self.folder / name).path for name in names)
+        reader = self.folder.spark.read.schema(self.df.schema)
+        return reader.parquet(*paths) if paths else self.df.limit(0)
+
 
 def _published(rows: DataFrame, folder: Location) -> DataFrame:
     folder.publish(rows.write.parquet)

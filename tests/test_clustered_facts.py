@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hornwork.jobs.batches import RuleBatch, mine_rules_batched
-from hornwork.operators import rules as rule_sets
 from hornwork.operators.rules import RuleSet
 from hornwork.plans.concurrency import run_ahead
+from hornwork.sources import clustered as clustering
 from hornwork.sources.clustered import ClusteredFacts
 from tests import brute_force
 from tests.brute_force import Rule
@@ -39,11 +39,9 @@ def test_a_hot_predicate_fills_several_files_of_even_size(clustered):
     assert listed["vast"].size.rows == 2000 and len(listed["vast"].files) > 1
 
 
-@pytest.mark.parametrize("most_listed_rules", [0, 10])
-def test_rules_open_only_the_files_of_their_predicates(
-    spark, clustered, monkeypatch, most_listed_rules
-):
-    monkeypatch.setattr(rule_sets, "_MAX_RULES_FOR_NAME_LIST", most_listed_rules)
+@pytest.mark.parametrize("most_pushed", [0, 10])
+def test_rules_open_only_the_files_of_their_predicates(spark, clustered, monkeypatch, most_pushed):
+    monkeypatch.setattr(clustering, "_MAX_PUSHED_PREDICATES", most_pushed)
     rules = RuleSet.of(rules_frame(spark, [*RULES, Rule(3, 2, "vast", "unused")]))
     premises, wanted = clustered.relevant_to(rules, ["body1", "body2"]), {"p01", "p02", "p04"}
     assert rows(premises) == sorted(fact for fact in FACTS if fact[0] in wanted)
@@ -60,6 +58,19 @@ def test_a_batch_pushes_its_predicates_into_every_scan_of_facts(spark, clustered
     assert counts(stats) == brute_force.scores(FACTS, RULES, 100)
 
 
+def test_the_few_predicates_of_very_many_rules_are_pushed_too(spark, clustered, capsys):
+    many = spark.range(50_000).selectExpr(
+        "id AS rule_id", "4 AS rule_type", "concat('h', id) AS head", "'p01' AS body1"
+    )
+    rules = RuleSet.of(many.withColumn("body2", F.lit("p02")))
+    premises = clustered.relevant_to(rules)
+    premises.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "In(pred, [p01,p02])" in plan and "Join" not in plan
+    assert rows(premises) == rows(rules.relevant(clustered.df))
+    assert rows(premises) == sorted(fact for fact in FACTS if fact[0] in ("p01", "p02"))
+
+
 def test_each_batch_reads_fewer_rows_than_the_table_holds(spark, tmp_path, monkeypatch):
     n_read, stats_of = [], RuleBatch.stats
 
