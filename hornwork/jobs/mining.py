@@ -7,7 +7,8 @@ import time
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
-from functools import partial, reduce
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ from hornwork.jobs.provenance import bind_to_inputs
 from hornwork.operators import encoding, lines
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.inference import infer_facts
-from hornwork.operators.profiling import distinct_predicates, find_hubs
+from hornwork.operators.profiling import find_hubs
 from hornwork.operators.pruning import prune_rules
-from hornwork.operators.rules import BODY, Rules, RuleSet, rule_confidence
+from hornwork.operators.rules import BODY, BODY_PREDICATES, Rules, RuleSet, rule_confidence
 from hornwork.operators.scoring import mine_rules, reliable_rules
 from hornwork.plans.concurrency import run_together
 from hornwork.plans.ordering import number_rows
@@ -34,6 +35,7 @@ from hornwork.sources.text import InputFiles, read_fact_lines, read_rules, read_
 logger = logging.getLogger(__name__)
 
 _ATTEMPTS = "_attempts"
+_Stored = TypeVar("_Stored")
 
 
 def mine_files(
@@ -55,7 +57,8 @@ def mine_files(
 
     The types are scored in turn, and each type's rules in at most ``n_parts`` successive batches,
     which bounds the shuffle in flight and changes no count. The encoded facts are stored by
-    predicate, and each type or batch reads only the files of the predicates that it names.
+    predicate, and each type or batch reads only the files of the predicates that it names. That
+    store and every finished batch lie in the output root, so a stop costs only the batch in flight.
 
     Invalid lines are quarantined, or fail the run if ``strict``. An output root that already holds
     results is refused, unless ``reuse_output`` asks to keep what is finished there and add the
@@ -78,7 +81,7 @@ def mine_files(
             facts, rules = _load_encoding(files)
         else:
             with attempt.timed("encoding"):
-                facts, rules = encode_files(inputs, files, strict)
+                facts, rules = _encode(inputs, files, strict, partial(_cluster, files))
         attempt.mine(facts, rules, stop_after_type)
     return files
 
@@ -92,10 +95,15 @@ def resume_mining(spark: SparkSession, output_root: str, log_file: str | None =
     return files
 
 
-def encode_files(
-    inputs: InputFiles, files: RunFiles, strict: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Write the dictionaries, the encoded facts and the encoded rules; return the last two."""
+def encode_files(inputs: InputFiles, files: RunFiles, strict: bool = False) -> None:
+    """Write the dictionaries, the encoded facts and the encoded rules as text."""
+    _encode(inputs, files, strict, files.write_facts)
+
+
+def _encode(
+    inputs: InputFiles, files: RunFiles, strict: bool, store_facts: Callable[[DataFrame], _Stored]
+) -> tuple[_Stored, DataFrame]:
+    """Write the encoding. Returns what ``store_facts`` makes of the facts, and the rules."""
     spark = files.spark
     schema = read_schema(spark, inputs.schema)
     fact_lines, rule_lines, predicates = run_together(
@@ -119,11 +127,22 @@ def encode_files(
         lambda: materialize(encoding.encode_rules(lines.candidate_rules(rule_lines), predicates)),
         start_output,
     )
-    facts = materialize(encoding.encode_facts(triples, predicates, entities))
-    files.write_encoding(facts, entities, predicates, rules)
+    facts, *_ = run_together(
+        spark,
+        lambda: store_facts(encoding.encode_facts(triples, predicates, entities)),
+        lambda: files.write_dictionaries(entities, predicates),
+        lambda: files.write_candidates(rules),
+    )
     return facts, rules
 
 
+def _cluster(files: RunFiles, facts: DataFrame) -> ClusteredFacts:
+    """Store the facts by predicate as they are encoded, and write their text from that store."""
+    clustered = files.clustered_facts(facts)
+    files.write_facts(clustered.df)
+    return clustered
+
+
 def publish_scores(stats: DataFrame, predicates: DataFrame, files: RunFiles) -> None:
     """Write encoded rule statistics as the final rule files, with names and confidence."""
     files.write_scored_rules(materialize(rule_confidence(encoding.decode_rules(stats, predicates))))
@@ -132,10 +151,14 @@ def publish_scores(stats: DataFrame, predicates: DataFrame, files: RunFiles) ->
 def infer_from_run(
     spark: SparkSession, output_root: str, min_support: int = 0, min_confidence: float = 0.0
 ) -> DataFrame:
-    """Apply a finished run's rules to its encoded facts, and return the inferred facts by name."""
+    """Apply a finished run's rules to its encoded facts, and return the inferred facts by name.
+
+    Only the files that hold the body predicates of the rules that reach both bars are read.
+    """
     files, _ = _started_run(Location(spark, output_root))
-    rules = reliable_rules(files.stats(), min_support, min_confidence)
-    inferred = materialize(infer_facts(materialize(files.facts()), rules))
+    rules = RuleSet.of(reliable_rules(files.stats(), min_support, min_confidence))
+    premises = files.clustered_facts().relevant_to(rules, BODY_PREDICATES)
+    inferred = materialize(infer_facts(premises, rules))
     return encoding.decode_facts(inferred, files.predicates(), materialize(files.entities()))
 
 
@@ -168,22 +191,23 @@ class _Attempt:
         self.number = len(earlier) + 1
         log(f"attempt {self.number} in {files.root.path} with {self.settings}")
 
-    def mine(self, facts: DataFrame, rules: DataFrame, stop_after_type: int | None = None) -> None:
+    def mine(
+        self, facts: ClusteredFacts, rules: DataFrame, stop_after_type: int | None = None
+    ) -> None:
         """Profile, score the missing types in turn, and publish once all are there."""
         files = self.files
         (files.root / _ATTEMPTS / f"{self.number:06d}").mark_finished(**self.settings)
         missing = [rule_type for rule_type in files.rule_types if not files.has_stats(rule_type)]
         due = [n for n in missing if stop_after_type is None or n <= stop_after_type]
         with self.timed("mining"):
-            with self.timed("profiling, pruning and storing by predicate"):
-                (kept, n_kept), n_given, clustered = run_together(
+            with self.timed("profiling and pruning"):
+                (kept, n_kept), n_given = run_together(
                     files.spark,
                     lambda: self._profile_and_prune(facts, rules),
                     lambda: _count_by_type(rules),
-                    lambda: ClusteredFacts.store(facts),
                 )
-            parts = (part for n in due for part in self._parts(kept.of_type(n), n_kept[n]))
-            with closing(prepared_batches(clustered, parts)) as batches:
+            parts = (part for n in due for part in self._parts(kept, n, n_kept[n]))
+            with closing(prepared_batches(facts, parts)) as batches:
                 for n in due:
                     self.log(f"type {n}: {n_given[n]} rules before pruning, {n_kept[n]} after")
                     self._score(n, n_kept[n], batches)
@@ -198,15 +222,17 @@ class _Attempt:
         yield
         self.log(f"{step} took {time.monotonic() - started:.1f} s")
 
-    def _profile_and_prune(self, facts: DataFrame, rules: DataFrame) -> tuple[RuleSet, Counter]:
+    def _profile_and_prune(
+        self, facts: ClusteredFacts, rules: DataFrame
+    ) -> tuple[RuleSet, Counter]:
         """The unpruned rules with their batches, and their number by type."""
         files = self.files
-        hubs = files.hubs() if files.has_profile() else find_hubs(facts, self.max_degree)
+        hubs = files.hubs() if files.has_profile() else find_hubs(facts.df, self.max_degree)
         hubs = materialize(hubs)
         kept, _ = run_together(
             files.spark,
             lambda: self._assign_batches(RuleSet.of(prune_rules(rules, hubs))),
-            lambda: files.write_profile(hubs, distinct_predicates(facts)),
+            lambda: files.write_profile(hubs, facts.catalog.select("pred")),
         )
         return kept
 
@@ -230,12 +256,13 @@ class _Attempt:
         self.files.write_batches(planned)
         return RuleSet(rules.table.derive(planned, growth=2), rules.needs_join), counts
 
-    def _parts(self, rules: RuleSet, n_rules: int) -> list[Rules]:
-        """The rules of each batch of one type. A type without rules has one empty part."""
-        numbers = range(1, self._n_batches(n_rules) + 1)
+    def _parts(self, rules: RuleSet, rule_type: int, n_rules: int) -> list[Rules]:
+        """The rules of each unfinished batch of one type. One without rules has an empty part."""
+        rules, numbers = rules.of_type(rule_type), range(1, self._n_batches(n_rules) + 1)
         if len(numbers) <= 1:
             return [rules]
-        return [rules.df.where(F.col("batch") == number) for number in numbers]
+        due = [n for n in numbers if not self.files.batch_stats(rule_type, n).is_finished()]
+        return [rules.df.where(F.col("batch") == number) for number in due]
 
     def _score(self, rule_type: int, n_rules: int, batches: Iterator[RuleBatch]) -> None:
         """Write one type's statistics, finishing each batch before the next reads a fact."""
@@ -247,14 +274,22 @@ class _Attempt:
             self.log(f"{name}: reading {len(batch.files)} fact files")
             return batch.stats()
 
-        def finished(number: int) -> DataFrame:
-            with self.timed(f"{name}: batch {number} of {n_batches}"):
-                return materialize(next_stats())
+        def finished(number: int) -> str:
+            folder = self.files.batch_stats(rule_type, number)
+            step = f"{name}: batch {number} of {n_batches}"
+            if folder.is_finished():
+                self.log(f"{step} is kept from attempt {folder.notes()['attempt']}")
+            else:
+                with self.timed(step):
+                    folder.publish(next_stats().write.parquet, attempt=self.number)
+            return folder.path
 
         with self.timed(f"{name}: scoring"):
-            scored = map(finished, range(1, n_batches + 1)) if n_batches > 1 else [next_stats()]
-            together = reduce(lambda stats, more: stats.union(more), scored)
-            self.files.write_stats(rule_type, together, self.number)
+            if n_batches > 1:
+                stats = self.files.spark.read.parquet(*map(finished, range(1, n_batches + 1)))
+            else:
+                stats = next_stats()
+            self.files.write_stats(rule_type, stats, self.number)
 
 
 def _count_by_type(rules: DataFrame) -> Counter:
@@ -265,9 +300,8 @@ def _bind_to_files(inputs: InputFiles, files: RunFiles) -> None:
     bind_to_inputs(files.root, input_files=inputs.listing(files.spark, files.rule_types))
 
 
-def _load_encoding(files: RunFiles) -> list[DataFrame]:
-    tables = (files.facts(), files.candidates())
-    return run_together(files.spark, *[partial(materialize, table) for table in tables])
+def _load_encoding(files: RunFiles) -> tuple[ClusteredFacts, DataFrame]:
+    return files.clustered_facts(), materialize(files.candidates())
 
 
 def _started_run(root: Location) -> tuple[RunFiles, dict]:

@@ -1,4 +1,4 @@
-"""The text outputs of a mining run. Each is a folder under one root; N is the rule type.
+"""The outputs of a mining run. Each is a folder under one root; N is the rule type.
 
 ======================  =======================================================
 ``entMap``              ``(entity,entity_id)``
@@ -11,6 +11,8 @@
 ``out_rules_int-N``     ``rule_id head body1 [body2] support n_predictions``
 ``output_rules_str-N``  ``head body1 [body2] support confidence``, as names
 ``quarantine``          the rejected input lines, as JSON
+``facts_by_pred``       the encoded facts as sorted Parquet, with a catalog
+``batch_stats-N``       a Parquet table for each finished one of several batches
 ======================  =======================================================
 """
 
@@ -28,6 +30,7 @@ from hornwork.functions.text import spaced
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.rules import COUNTS, RULE, RULE_PREDICATES
 from hornwork.plans.concurrency import run_together
+from hornwork.sources.clustered import ClusteredFacts
 from hornwork.sources.files import Location
 from hornwork.sources.text import read_each_type
 
@@ -42,6 +45,8 @@ BATCHES = "batches"
 STATS = "out_rules_int-{}"
 SCORED_RULES = "output_rules_str-{}"
 QUARANTINE = "quarantine"
+CLUSTERED_FACTS = "facts_by_pred"
+BATCH_STATS = "batch_stats-{}"
 
 
 class RunFiles:
@@ -58,8 +63,10 @@ class RunFiles:
 
     def require_unused(self) -> RunFiles:
         """Fail if any output exists, finished or not, since the writers would keep it."""
-        typed = [name.format(n) for name in (CANDIDATES, STATS, SCORED_RULES) for n in RULE_TYPES]
-        outputs = {ENTITIES, PREDICATES, FACTS, *HUBS.values(), USED_PREDICATES, QUARANTINE, *typed}
+        typed = CANDIDATES, BATCH_STATS, STATS, SCORED_RULES
+        outputs = {name.format(n) for name in typed for n in RULE_TYPES}
+        outputs |= {ENTITIES, PREDICATES, FACTS, CLUSTERED_FACTS, QUARANTINE}
+        outputs |= {*HUBS.values(), USED_PREDICATES, BATCHES}
         if not outputs.isdisjoint(self.root.children()):
             raise FileExistsError(f"The output root already holds results: {self.root.path}")
         return self
@@ -68,19 +75,23 @@ class RunFiles:
         """Whether the dictionaries, the encoded facts and the encoded rules are all finished."""
         return self._finished(ENTITIES, PREDICATES, FACTS, *map(CANDIDATES.format, self.rule_types))
 
-    def write_encoding(
-        self, facts: DataFrame, entities: DataFrame, predicates: DataFrame, rules: DataFrame
-    ) -> None:
-        """Write both dictionaries, and the facts and rules that were encoded with them."""
+    def write_dictionaries(self, entities: DataFrame, predicates: DataFrame) -> None:
+        """Write the entity and the predicate dictionary."""
         entity_line = F.concat(F.lit("("), "entity", F.lit(","), "entity_id", F.lit(")"))
         run_together(
             self.spark,
-            partial(self._write, FACTS, facts, spaced(*TRIPLE)),
             partial(self._write, ENTITIES, entities, entity_line),
             partial(self._write, PREDICATES, predicates, spaced("pred", "pred_id")),
-            partial(self._write_each_type, CANDIDATES, rules, spaced("rule_id", *RULE_PREDICATES)),
         )
 
+    def write_facts(self, facts: DataFrame) -> None:
+        """Write the encoded facts as text."""
+        self._write(FACTS, facts, spaced(*TRIPLE))
+
+    def write_candidates(self, rules: DataFrame) -> None:
+        """Write the encoded candidate rules."""
+        self._write_each_type(CANDIDATES, rules, spaced("rule_id", *RULE_PREDICATES))
+
     def write_quarantine(self, faults: DataFrame) -> None:
         """Write the rejected lines with their reasons."""
         (self.root / QUARANTINE).publish(faults.write.json)
@@ -89,6 +100,11 @@ class RunFiles:
         """The encoded facts."""
         return self._numbers(FACTS, "pred int, subj long, obj long")
 
+    def clustered_facts(self, facts: DataFrame | None = None) -> ClusteredFacts:
+        """The encoded facts by predicate. The first call stores ``facts``, or those of the text."""
+        facts = self.facts() if facts is None else facts
+        return ClusteredFacts.store(facts, self.root / CLUSTERED_FACTS)
+
     def entities(self) -> DataFrame:
         """The entity dictionary."""
         # A name may hold commas and brackets, so the id is whatever follows the last comma.
@@ -155,6 +171,10 @@ class RunFiles:
         """``rule_id, batch`` of the rules that were not pruned."""
         return self._numbers(BATCHES, "rule_id long, batch int")
 
+    def batch_stats(self, rule_type: int, batch: int) -> Location:
+        """Where one batch's statistics wait for those of the rest of its type."""
+        return self.root / BATCH_STATS.format(rule_type) / f"{batch:06d}"
+
     def has_stats(self, rule_type: int) -> bool:
         """Whether one type's statistics are finished."""
         return self._finished(STATS.format(rule_type))

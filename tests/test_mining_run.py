@@ -6,15 +6,16 @@ from itertools import combinations
 from math import ceil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hornwork import cli
 from hornwork.jobs import splitting
-from hornwork.jobs.batches import mine_rules_batched
+from hornwork.jobs.batches import RuleBatch, mine_rules_batched
 from hornwork.jobs.chaining import forward_chain
 from hornwork.jobs.expansion import ExpandingKnowledgeBase
 from hornwork.jobs.ingestion import ingest_dump
-from hornwork.jobs.mining import mine_files, publish_scores, resume_mining
+from hornwork.jobs.mining import infer_from_run, mine_files, publish_scores, resume_mining
 from hornwork.jobs.reporting import read_report
 from hornwork.operators.lines import InvalidLineError
 from hornwork.queries import loading, mining, reports
@@ -42,6 +43,13 @@ def files_in(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
 
 
+def copy_without(root: Path, target: Path, patterns: list[str]) -> Path:
+    def left_out(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if any(map(Path(folder, name).match, patterns))]
+
+    return shutil.copytree(root, target, ignore=left_out)
+
+
 @pytest.fixture(scope="module")
 def inputs(tmp_path_factory) -> list[str]:
     """The family graph, with lines that are damaged on purpose."""
@@ -174,6 +182,56 @@ def test_resuming_redoes_only_the_half_written_type(spark, finished, tmp_path):
         assert lines_in(root / name) == lines_in(finished / name)
 
 
+def test_a_stop_within_a_type_costs_only_the_batch_in_flight(
+    spark, inputs, finished, tmp_path, monkeypatch
+):
+    scored, stats_of = [], RuleBatch.stats
+
+    def stopping_once(batch):
+        scored.append(batch)
+        if len(scored) == 2:
+            raise InterruptedError
+        return stats_of(batch)
+
+    monkeypatch.setattr(RuleBatch, "stats", stopping_once)
+    root, log = tmp_path / "output", tmp_path / "log"
+    with pytest.raises(InterruptedError):
+        mine_files(spark, *inputs, str(root), max_degree=2, rule_types=[1, 4], n_parts=2)
+    untouched = files_in(root)
+    # A made-up torn file, as a stopped writer might leave it.
+    (root / "batch_stats-1" / "000002").mkdir()
+    write_lines(root / "batch_stats-1" / "000002" / "part-torn", ["PAR1"])
+
+    resume_mining(spark, str(root), str(log))
+    assert untouched.items() <= files_in(root).items()
+    assert "type 1: batch 1 of 2 is kept from attempt 1" in log.read_text()
+    assert (len(list(root.glob("batch_stats-*/0*"))), len(scored)) == (4, 5)
+    for name in ("output_rules_str-1", "output_rules_str-4"):
+        assert lines_in(root / name) == lines_in(finished / name)
+
+
+@pytest.mark.parametrize("lost", ["facts_int/part-*", "facts_by_pred"])
+def test_a_run_resumes_from_either_form_of_its_facts(spark, finished, tmp_path, lost):
+    left_out = [lost, "*_stats-*", "out_rules_int-4", "output_rules_str-*"]
+    root = copy_without(finished, tmp_path / "output", left_out)
+    resume_mining(spark, str(root))
+    assert lines_in(root / "output_rules_str-4") == lines_in(finished / "output_rules_str-4")
+
+
+def test_inference_opens_only_the_files_of_its_premises(spark, finished, tmp_path):
+    bars = {"min_support": 3, "min_confidence": 0.9}
+    premises = {samples.FAMILY_SCHEMA.index(name) + 1 for name in ("marriedTo", "hasChild")}
+    parts = (finished / "facts_by_pred" / "rows").glob("part-*")
+    others = [part for part in parts if not premises & {*pq.read_table(part)["pred"].to_pylist()}]
+    root = copy_without(finished, tmp_path / "output", ["facts_int/part-*"])
+    for part in others:
+        # Made-up damage, which fails any task that opens the file.
+        write_lines(root / part.relative_to(finished), ["no table"])
+    inferred = rows(infer_from_run(spark, str(root), **bars))
+    assert others and len(inferred) == 4
+    assert inferred == rows(infer_from_run(spark, str(finished), **bars))
+
+
 def test_inference_from_a_finished_run_is_decoded(spark, finished, tmp_path):
     destination = str(tmp_path / "inferred")
     cli.main(["infer", str(finished), destination, "--min-support", "2", "--min-confidence", "0.6"])
