@@ -40,6 +40,11 @@ class BlockedBloomFilter:
         words = [F.bit_or(bit).alias(word) for word, bit in zip(_WORDS, _bits(key))]
         return cls(rows.groupBy(_block(key, n_blocks).alias("_block")).agg(*words), n_blocks)
 
+    @property
+    def n_bits(self) -> int:
+        """The filter's size, with the blocks that are not in use."""
+        return self.n_blocks * _BLOCK_BITS
+
     def possible_members(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` may be in the set."""
         return self._probed(rows, key).where("_passes").drop("_passes")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hornwork.llm.expressions import ascii_lower, document_key, lines_of, wide_hash
+from hornwork.llm.findings import with_findings
 from hornwork.plans.joins import balanced_join
 from hornwork.plans.scratch import Table, store
 
@@ -33,7 +34,7 @@ def remove_repeated_lines(
     columns are kept unless they bear one of the new names. No rows give no rows.
     """
     rows = docs.drop(*_ADDED).select(document_key().alias("doc"), F.struct("*").alias("row"))
-    marked = balanced_join(rows, _dropped_positions(docs, min_documents, min_chars), "doc", "left")
+    marked = with_findings(rows, _dropped_positions(docs, min_documents, min_chars), "doc")
     text, dropped = F.col("row.text"), F.coalesce("dropped", F.array())
     is_cut = text.isNotNull() & F.col("dropped").isNotNull()
     return marked.select(
