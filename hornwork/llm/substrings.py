@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hornwork.llm.findings import with_findings
 from hornwork.llm.kernels import (
     as_lists,
     map_batches,
@@ -33,7 +34,6 @@ from hornwork.llm.kernels import (
     with_text_columns,
 )
 from hornwork.llm.words import VERBATIM, rabin_karp, scramble, split_words
-from hornwork.plans.joins import balanced_join
 from hornwork.plans.scratch import store
 
 # A second hash picks the bucket. Windows are confused only if both hashes agree, so a window's
@@ -144,7 +144,7 @@ def remove_repeated_passages(
 
     added = ["n_words", "n_removed", "removed", "kept_text"]
     rows = docs.drop(*added).select(*place, F.struct("*").alias("row"))
-    marked = balanced_join(rows, intervals, ["doc", "variant"], "left").select(
+    marked = with_findings(rows, intervals, "doc", "variant").select(
         "row.*", F.coalesce("removed", F.array()).alias("removed")
     )
     schema = "n_words long, n_removed long, kept_text binary"
