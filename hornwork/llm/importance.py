@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hornwork.llm.expressions import document_key, lines_of, wide_hash
+from hornwork.llm.findings import having_findings
 from hornwork.llm.kernels import binary_values, map_batches, with_text_columns
 from hornwork.llm.offsets import with_offsets
 from hornwork.llm.words import ALPHANUMERIC
@@ -127,7 +128,7 @@ def resample_by_importance(
     ranked = _ranked(docs, target, share, min_words, ngrams, seed)
     drawn = store(ranked.where("rank IS NOT NULL").select("doc").distinct())
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
-    return balanced_join(rows, drawn, "doc", "left_semi").select("row.*")
+    return having_findings(rows, drawn, "doc").select("row.*")
 
 
 def distinct_segments(texts: DataFrame, ngrams: HashedNgrams) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from hornwork.llm import hyperminhash
 from hornwork.llm.components import smallest_reachable
+from hornwork.llm.findings import with_findings
 from hornwork.llm.kernels import as_lists, run_starts, spread, with_text_columns
 from hornwork.llm.linking import SetLinker, link_tiles
 from hornwork.llm.words import CASE_FOLDED, rabin_karp, scramble, split_words
@@ -103,8 +104,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .agg(F.every("kept").alias("kept"), F.count("*").alias("n_rows"))
     )
     exceptions = store(verdicts.where("NOT kept OR n_rows > 1"), n_repeated=F.count_if("kept"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    judged = balanced_join(rows, exceptions, "doc_id", "left")
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    judged = with_findings(rows, exceptions, "doc_id")
     survivors = judged.where("kept IS NULL").select("row.*")
     if not exceptions.metrics["n_repeated"]:
         return survivors
