@@ -18,6 +18,8 @@ from hornwork.settings import shuffle_partitions
 _ANY_ENTITY = "any"
 # Added to the count of every feature with every class.
 _SMOOTHING = 0.1
+# A task weighs about this many pairs of a profile and a class, which it holds in memory.
+_OPTIONS_PER_TASK = 250_000
 
 
 def predict_entity_classes(rows: DataFrame) -> DataFrame:
@@ -84,32 +86,41 @@ class _Model:
 
         While the model fits a broadcast, a profile's classes are weighed and trimmed in one task.
         """
-        n_tasks = shuffle_partitions(features.sparkSession)
-        profiles = features.distinct().repartition(n_tasks, "features")
-        each = F.explode(F.array_append("features", _ANY_ENTITY))
-        occurrences = profiles.withColumn("feature", each)
-        weighed = self._options(balanced_join(occurrences, self.counts, "feature"), [], own=0)
-        best = first_rows(weighed, ["features"], ["option"], self.depth)
-        return best.groupBy("features").agg(F.collect_list("option").alias("ranking"))
+        numbered = features.distinct().withColumn("profile", F.monotonically_increasing_id())
+        profiles = store(numbered)
+        n_options = profiles.n_rows * self.classes.n_rows
+        n_tasks = max(shuffle_partitions(features.sparkSession), n_options // _OPTIONS_PER_TASK)
+        each = F.explode(F.array_append("features", _ANY_ENTITY)).alias("feature")
+        dealt = _with_length(profiles.df.repartition(n_tasks, "profile"))
+        counted = balanced_join(dealt.select("profile", "length", each), self.counts, "feature")
+        weighed = self._options(counted, "profile", own=0)
+        best = first_rows(weighed, ["profile"], ["option"], self.depth)
+        ranked = best.groupBy("profile").agg(F.collect_list("option").alias("ranking"))
+        return dealt.join(ranked, "profile").select("features", "ranking")
 
     def own_options(self, cases: DataFrame) -> DataFrame:
         """``entity, option`` for each entity's labels, with its own share taken off the counts."""
-        occurrences = cases.select("entity", "features", F.explode("labels").alias("label"))
-        occurrences = occurrences.withColumn("feature", F.explode("features"))
+        labelled = _with_length(cases).withColumn("label", F.explode("labels"))
+        each = F.explode("features").alias("feature")
+        occurrences = labelled.select("entity", "length", "label", each)
         counted = balanced_join(occurrences, self.counts, ["feature", "label"])
-        return self._options(counted, ["entity"], own=1).drop("features")
+        return self._options(counted, "entity", own=1)
 
-    def _options(self, counted: DataFrame, key: list[str], own: int) -> DataFrame:
+    def _options(self, counted: DataFrame, key: str, own: int) -> DataFrame:
         evidence = F.sum(F.log1p((F.col("count") - own) / _SMOOTHING)).alias("evidence")
-        weighed = counted.groupBy(*key, "features", "label").agg(evidence)
+        weighed = counted.groupBy(key, "length", "label").agg(evidence)
         possible = balanced_join(weighed, self.classes.where(F.col("n_members") > own), "label")
-        return possible.select(*key, "features", self._option(own).alias("option"))
+        return possible.select(key, self._option(own).alias("option"))
 
     def _option(self, own: int) -> Column:
         """Classes with evidence come first by their score, and the others by their size."""
-        evidence, length = F.col("evidence"), F.size("features")
+        evidence, length = F.col("evidence"), F.col("length")
         spread = (F.col("n_words") - own * length) / _SMOOTHING + self.n_features
         fit = F.when(evidence > 0, evidence - length * F.log(spread)).otherwise(0)
         # Equal scores go to the first name, whatever order their terms were added in.
         cost = F.rint((F.log(F.col("n_members") - own) + fit) * -1e9)
         return F.struct((evidence == 0).alias("is_guess"), cost.alias("cost"), "label")
+
+
+def _with_length(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("length", F.size("features"))
