@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hornwork.operators.body_join import BodyJoin, atom_sizes
+from hornwork.operators.codes import EntityCodes
 from hornwork.operators.derivation import PAIR, one_atom_derivations
 from hornwork.operators.facts import TRIPLE, edges
 from hornwork.operators.profiling import PLACE
@@ -44,11 +45,14 @@ class CrossValidation:
         self._folds = list(range(n_folds))
         self._all_folds = F.lit(2**n_folds - 1).cast("long")
         visible = self._all_folds - _only("fold")
-        self._facts, self._rules = run_together(
+        folded, codes, self._rules = run_together(
             facts.sparkSession,
-            lambda: materialize(with_folds(facts, n_folds).withColumn("visible", visible)),
+            lambda: with_folds(facts, n_folds),
+            lambda: EntityCodes.of(facts),
             lambda: RuleSet.of(rules),
         )
+        # Only the folds depend on the names.
+        self._facts = materialize(codes.encode(folded).withColumn("visible", visible))
         self._sizes, self._bodies = run_together(
             facts.sparkSession,
             lambda: materialize(atom_sizes(self._facts)),
