@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hornwork.functions.shapes import OBJ, SUBJ, ends, has_two_atoms, joining_side
 from hornwork.operators.body_join import BodyJoin, atom_sizes
+from hornwork.operators.codes import compacted
 from hornwork.operators.derivation import PAIR
 from hornwork.operators.facts import TRIPLE
 from hornwork.operators.profiling import degrees, find_hubs
@@ -81,15 +82,17 @@ def estimate_pruned_rules(
 
     Support is found by proving each head fact, which does not need the rule's join.
     """
-    hubs = materialize(find_hubs(facts, max_degree))
+    # Only the sample depends on the names.
+    graph = compacted(facts)
+    hubs = materialize(find_hubs(graph, max_degree))
     pruned = RuleSet.of(judge_rules(rules, hubs).where("pruned").select(*RULE))
 
     def count_support() -> DataFrame:
-        proofs = prove(pruned.relevant(facts, HEAD_PREDICATE), facts, pruned)
+        proofs = prove(pruned.relevant(graph, HEAD_PREDICATE), graph, pruned)
         return materialize(proofs.groupBy("rule_id").agg(F.count("*").alias("support")))
 
     def estimate_sizes() -> DataFrame:
-        costs = join_costs(facts, pruned).select("rule_id", "body_id", *BODY, "n_derivations")
+        costs = join_costs(graph, pruned).select("rule_id", "body_id", *BODY, "n_derivations")
         costs = materialize(costs)
         bodies = costs.drop("rule_id").distinct()
         return costs.join(_estimate_pairs(facts, bodies, sample_size), "body_id")
