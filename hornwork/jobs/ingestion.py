@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hornwork.operators import lines
-from hornwork.operators.encoding import translate
-from hornwork.operators.facts import TRIPLE, dedup_facts, entities
+from hornwork.operators.encoding import renamed_facts
+from hornwork.operators.facts import TRIPLE, complete_triples, entities
 from hornwork.plans.concurrency import run_together
 from hornwork.plans.joins import absent_from, balanced_join
 from hornwork.plans.ordering import number_rows
@@ -45,9 +45,10 @@ class EncodedStore:
     def load(self, rows: DataFrame) -> None:
         """Append the unseen entities, numbered on in name order, and then the unseen facts.
 
-        Loading the same rows again adds nothing, and completes a load that was stopped.
+        Loading the same rows again adds nothing, and completes a load that was stopped. The rows
+        are read several times, so pass a stored table.
         """
-        delivered = materialize(dedup_facts(rows))
+        delivered = complete_triples(rows)
         names = store(entities(delivered))
 
         unseen, last_id = names.df, 0
@@ -60,7 +61,7 @@ class EncodedStore:
         ids = self.dictionary.read()
         if last_id:
             ids = balanced_join(ids, names, "entity", "left_semi")
-        encoded = translate(delivered, ["subj", "obj"], names.derive(ids, growth=2))
+        encoded = renamed_facts(delivered, names.derive(ids, growth=2))
         if self.facts.latest_version() >= 0:
             encoded = absent_from(store(encoded), self.facts.read(), TRIPLE)
         self.facts.commit(encoded)
