@@ -24,3 +24,17 @@ def first_call(owner, name: str, action) -> tuple:
 def joined_entity_type(action) -> str:
     """The type of the entities in the first join of rule bodies that ``action`` plans."""
     return dict(first_call(body_join, "pairing_join", action)[0].dtypes)["via"]
+
+
+def calls(owner, name: str, action) -> list[tuple]:
+    """The positional arguments of every call of ``owner.name`` while ``action`` runs in full."""
+    made, original = [], getattr(owner, name)
+
+    def record(*args, **options):
+        made.append(args)
+        return original(*args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, record)
+        action()
+    return made
