@@ -1,6 +1,10 @@
 """Scoring moves no more rows than it must, and its counts stay exact."""
 
+import pytest
+
 from hornwork.operators import scoring
+from hornwork.operators.profiling import PLACE
+from hornwork.settings import MAX_BROADCAST_BYTES
 from tests import brute_force, samples
 from tests.brute_force import Rule
 from tests.comparison import rows
@@ -8,6 +12,14 @@ from tests.samples import facts_frame, rules_frame
 from tests.spying import calls
 
 
+@pytest.fixture
+def few_broadcasts(spark):
+    """A few rules fit a broadcast, and some hundred facts do not."""
+    spark.conf.set(MAX_BROADCAST_BYTES, "5000")
+    yield
+    spark.conf.unset(MAX_BROADCAST_BYTES)
+
+
 def test_only_paths_between_crowded_pairs_are_merged_before_the_join(spark, as_at_scale):
     facts = samples.random_facts(1, size=60) | {("p", "x", "y"), ("r", "x", "y")}
     facts |= {("q", "x", f"z{n}") for n in range(40)} | {("r", f"z{n}", "y") for n in range(40)}
@@ -22,3 +34,17 @@ def test_only_paths_between_crowded_pairs_are_merged_before_the_join(spark, as_a
 
     [(merged,)] = calls(scoring, "body_pairs", score)
     assert rows(merged.groupBy("subj", "obj").count()) == [("x", "y", 40)]
+
+
+def test_only_likely_hubs_have_their_degrees_counted(spark, few_broadcasts):
+    sizes = {"hub": 101, "almost": 100} | {f"z{n}": 1 for n in range(2000)}
+    facts = [("q", via, f"{via}-{n}") for via, size in sizes.items() for n in range(size)]
+    graph, rules = facts_frame(spark, facts), rules_frame(spark, [Rule(1, 3, "p", "q", "q")])
+
+    def score():
+        stats = scoring.score_around_hubs(graph, rules)
+        assert rows(stats.select("n_skipped", "n_predictions")) == [(1, 100 * 100 + 2000)]
+
+    groupings = calls(type(graph), "groupBy", score)
+    [counted] = [edges for edges, *key in groupings if list(map(str, key)) == PLACE]
+    assert counted.count() < len(facts) / 5
