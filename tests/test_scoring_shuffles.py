@@ -2,9 +2,10 @@
 
 import pytest
 
-from hornwork.operators import scoring
+from hornwork.operators import evaluation, scoring
 from hornwork.operators.profiling import PLACE
 from hornwork.settings import MAX_BROADCAST_BYTES
+from hornwork.sources.dataset import SCHEMAS
 from tests import brute_force, samples
 from tests.brute_force import Rule
 from tests.comparison import rows
@@ -48,3 +49,17 @@ def test_only_likely_hubs_have_their_degrees_counted(spark, few_broadcasts):
     groupings = calls(type(graph), "groupBy", score)
     [counted] = [edges for edges, *key in groupings if list(map(str, key)) == PLACE]
     assert counted.count() < len(facts) / 5
+
+
+def test_a_backtest_ignores_edits_of_known_facts_without_joining_them(spark):
+    known = [("p", "a", "0"), ("p", "a", "1")]
+    graph = facts_frame(spark, [*known, *[("q", "a", str(n)) for n in range(6)]])
+    ops = ["add", "remove", "add", "add", "remove"]
+    edits = [(n, op, "p", "a", str(n), samples.START, samples.START) for n, op in enumerate(ops)]
+    changes = samples.frame(spark, edits, SCHEMAS["fact_changes"])
+
+    def score():
+        stats = evaluation.backtest(graph, rules_frame(spark, [Rule(1, 1, "p", "q")]), changes)
+        assert rows(stats) == [(1, 4, 2, 1, 0.5)]
+
+    assert not any(right is graph for _, right, *_ in calls(type(graph), "join", score))
