@@ -36,5 +36,5 @@ def test_heads_and_bodies_may_fill_several_words(spark):
 def test_only_crowded_subjects_are_shuffled_by_pair_first(spark, as_at_scale):
     facts = [("q", subj, f"o{n}") for n in range(50) for subj in ("hub", f"s{n}")]
     graph, rules = facts_frame(spark, facts), rules_frame(spark, [Rule(1, 1, "p", "q")])
-    _, by_pair, _ = first_call(Tally, "pair_sets", lambda: partial_completeness_scores(graph, rules))
+    by_pair = first_call(Tally, "pair_sets", lambda: partial_completeness_scores(graph, rules))[1]
     assert rows(by_pair.groupBy("subj").count()) == [("hub", 50)]

@@ -1,9 +1,12 @@
 """Scoring moves no more rows than it must, and its counts stay exact."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from hornwork.operators import evaluation, scoring
+from hornwork.operators import body_join, evaluation, scoring
+from hornwork.operators.derivation import derivations
 from hornwork.operators.profiling import PLACE
+from hornwork.operators.rules import RuleSet
 from hornwork.settings import MAX_BROADCAST_BYTES
 from hornwork.sources.dataset import SCHEMAS
 from tests import brute_force, samples
@@ -63,3 +66,21 @@ def test_a_backtest_ignores_edits_of_known_facts_without_joining_them(spark):
         assert rows(stats) == [(1, 4, 2, 1, 0.5)]
 
     assert not any(right is graph for _, right, *_ in calls(type(graph), "join", score))
+
+
+@pytest.mark.parametrize("n_paths, n_tasks", [(300, 6), (900, 18)])
+def test_more_facts_are_joined_by_more_tasks(spark, few_broadcasts, monkeypatch, n_paths, n_tasks):
+    monkeypatch.setattr(body_join, "_ROWS_PER_TASK", 100, raising=False)
+    facts = [(pred, f"z{n}", f"{pred}{n}") for pred in "qr" for n in range(n_paths)]
+    rules = RuleSet.of(rules_frame(spark, [Rule(1, 3, "p", "q", "r")]))
+    derived = derivations(facts_frame(spark, facts), rules)
+    assert derived.rdd.getNumPartitions() == n_tasks
+    assert rows(derived.select("subj", "obj")) == sorted((f"q{n}", f"r{n}") for n in range(n_paths))
+
+
+def test_the_copies_of_a_fact_for_several_bodies_go_to_one_task(spark, few_broadcasts):
+    facts = [(pred, f"z{n}", f"{pred}{n}") for pred in "qrstu" for n in range(100)]
+    rules = rules_frame(spark, [Rule(n, 3, "p", "q", pred) for n, pred in enumerate("rstu")])
+    derived = derivations(facts_frame(spark, facts), RuleSet.of(rules))
+    loads = derived.groupBy("via", F.spark_partition_id()).count()
+    assert rows(loads.select("count")) == [(4,)] * 100
