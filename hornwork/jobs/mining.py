@@ -17,7 +17,8 @@ from hornwork.functions.shapes import RULE_TYPES
 from hornwork.jobs.batches import RuleBatch, prepared_batches
 from hornwork.jobs.provenance import bind_to_inputs
 from hornwork.operators import encoding, lines
-from hornwork.operators.facts import TRIPLE
+from hornwork.operators.codes import EntityCodes
+from hornwork.operators.facts import TRIPLE, store_sorted
 from hornwork.operators.inference import infer_facts
 from hornwork.operators.profiling import find_hubs
 from hornwork.operators.pruning import prune_rules
@@ -25,7 +26,7 @@ from hornwork.operators.rules import BODY, BODY_PREDICATES, Rules, RuleSet, rule
 from hornwork.operators.scoring import mine_rules, reliable_rules
 from hornwork.plans.concurrency import run_together
 from hornwork.plans.ordering import number_rows
-from hornwork.plans.scratch import materialize
+from hornwork.plans.scratch import materialize, measure
 from hornwork.settings import MAX_DEGREE
 from hornwork.sources.clustered import ClusteredFacts
 from hornwork.sources.files import Location
@@ -171,7 +172,12 @@ def mine_all(
         lambda: materialize(encoding.predicate_dictionary(schema)),
         lambda: encoding.entity_dictionary(triples),
     )
-    facts = materialize(encoding.encode_facts(triples, predicates, entities))
+    dictionary = measure(entities)
+    if not dictionary.is_small:
+        # The facts are shuffled to the dictionary, and codes find the same ids in far fewer bytes.
+        codes = EntityCodes.of_names(dictionary.select("entity"))
+        triples, entities = codes.encode(triples), codes.encode(entities, ["entity"])
+    facts = store_sorted(encoding.encode_facts(triples, predicates, entities))
     stats = mine_rules(facts, encoding.encode_rules(rules, predicates), max_degree)
     return rule_confidence(encoding.decode_rules(stats, predicates))
 
