@@ -6,6 +6,8 @@ own, a derivation where both its premises are, and a prediction where any of its
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from hornwork.operators.body_join import BodyJoin, atom_sizes
 from hornwork.operators.codes import EntityCodes
 from hornwork.operators.derivation import PAIR, one_atom_derivations
 from hornwork.operators.facts import TRIPLE, edges
-from hornwork.operators.profiling import PLACE
+from hornwork.operators.profiling import PLACE, crowded_degrees
 from hornwork.operators.pruning import meetings
 from hornwork.operators.rules import BODY, COUNTS, HEAD_PREDICATE, Rules, RuleSet
 from hornwork.operators.scoring import reliable_rules
@@ -139,12 +141,19 @@ class CrossValidation:
         """``body_id, subj, obj, visible`` for each derivation."""
         facts, is_needed = self._facts.drop("fold"), "visible & folds != 0"
         join = BodyJoin.from_smaller_atom(bodies.df, self._sizes)
+        if not join.broadcasts_partners:
+            join = join.sized_by(self._crowded)
         partners = join.partners(facts).where(is_needed)
         partners = partners.selectExpr("slot", "via", "far", "visible AS partner_visible")
         met = join.meet(join.starts(facts).where(is_needed), partners)
         joined = met.selectExpr(*PAIR, "visible & partner_visible & folds AS visible")
         return one_atom_derivations(facts, bodies).select(*PAIR, "visible").union(joined)
 
+    @cached_property
+    def _crowded(self) -> DataFrame:
+        """The degrees by which every join is cut up. No fold has higher ones than all the facts."""
+        return materialize(crowded_degrees(self._facts))
+
     def _in_each_fold(self, rows: DataFrame) -> DataFrame:
         """The distinct rows with their ``count``, once for every ``fold``."""
         return rows.groupBy(*rows.columns).count().withColumn("fold", F.explode(F.lit(self._folds)))
